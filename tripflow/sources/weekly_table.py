@@ -1,0 +1,74 @@
+"""Derived tables that are updated in place, one week at a time."""
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from tripflow.functions.time import week_of
+from tripflow.operators.merge import without_equal_rows
+from tripflow.sources.folder import JournaledFolder, partition_name, write_partitions
+from tripflow.sources.trip_table import on_days
+
+WEEK = "stored_week"
+
+
+class WeeklyTable:
+    """Rows stored by the week of their `period` column, or all together if they have none.
+
+    An update reads and rewrites only the weeks it touches. It is computed more than once, so it should be a
+    scan of kept rows. An update that names its `change` is applied once, however often it is retried.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str | None = None):
+        self.spark = spark
+        self.folder = JournaledFolder(spark, path)
+        self._schema = schema
+        self._period = period
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The stored rows; a condition on `stored_week` prunes whole weeks."""
+        schema = StructType([*self._schema, StructField(WEEK, DateType())])
+        rows = self.spark.read.schema(schema).parquet(self.folder.path)
+        return (rows if where is None else rows.where(where)).drop(WEEK)
+
+    def read_weeks(self, weeks: Iterable[date | None]) -> DataFrame:
+        return self.read(on_days(weeks, WEEK))
+
+    def weeks_of(self, rows: DataFrame) -> set[date | None]:
+        """The weeks under which rows are stored. The calendar bounds how many there are."""
+        return {row[0] for row in rows.select(self._week()).distinct().collect()}
+
+    def replace_weeks(self, rows: DataFrame, weeks: Iterable[date | None], change: str | None = None) -> None:
+        """Empty some weeks and add rows, as one change. The rows may read this table."""
+        if change is not None and self.folder.is_applied(change):
+            return
+        spread = rows.select(*self._schema.fieldNames(), self._week().alias(WEEK)).hint("rebalance", WEEK)
+        with self.folder.draft() as draft:
+            write_partitions(spread, draft.path, WEEK)
+            self.folder.publish(draft.path, change, [partition_name(WEEK, week) for week in weeks])
+
+    def append(self, rows: DataFrame, change: str | None = None) -> None:
+        self.replace_weeks(rows, (), change)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        values = (name.removeprefix(f"{WEEK}=") for name in self.folder.partitions())
+        self.replace_weeks(rows, values)
+
+    def add(self, amounts: DataFrame, keys: Sequence[str], change: str | None = None) -> set[date | None]:
+        """Add amounts to the stored ones of the same key, summing all other columns. Returns the weeks touched."""
+        weeks = self.weeks_of(amounts)
+        totals = [F.sum(name).alias(name) for name in self._schema.fieldNames() if name not in keys]
+        self.replace_weeks(self.read_weeks(weeks).unionByName(amounts).groupBy(*keys).agg(*totals), weeks, change)
+        return weeks
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], change: str | None = None) -> None:
+        """Store rows in place of those of the same key."""
+        weeks = self.weeks_of(rows)
+        kept = without_equal_rows(self.read_weeks(weeks), rows, keys)
+        self.replace_weeks(kept.unionByName(rows), weeks, change)
+
+    def _week(self) -> Column:
+        return week_of(self._period) if self._period else F.lit(None).cast("date")
