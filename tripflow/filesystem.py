@@ -1,5 +1,6 @@
 """Folder bookkeeping on shared storage (HDFS, an object store, a mounted disk). No trip data passes here."""
 
+import re
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -11,11 +12,18 @@ class FolderSize(NamedTuple):
     size_bytes: int
 
 
+def glob_literal(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds a path, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        apache = spark._jvm.org.apache
+        self._path = apache.hadoop.fs.Path
+        self._paths_of, self._printed = apache.hadoop.fs.FileUtil.stat2Paths, apache.commons.lang3.ArrayUtils.toString
         self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualify(self, path: str) -> str:
@@ -27,9 +35,12 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return self._relative(self._fs.listStatus(self._path(folder)), folder) if self.exists(folder) else []
+
+    def nested_names(self, folder: str) -> list[tuple[str, str]]:
+        """Each entry one level further down, with the name of the subfolder it is in."""
+        listed = self._fs.globStatus(self._path(f"{glob_literal(folder)}/*/*"))
+        return [tuple(path.split("/")) for path in self._relative(listed, folder)]
 
     def size(self, folder: str) -> FolderSize:
         summary = self._fs.getContentSummary(self._path(folder))
@@ -57,6 +68,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def _relative(self, statuses, folder: str) -> list[str]:
+        """Listed paths below a folder. The JVM prints them as {a,b}, which takes one call instead of six per entry."""
+        printed = self._printed(self._paths_of(statuses))[1:-1]
+        paths = f",{printed}".split(f",{self.qualify(folder)}/")[1:]
+        if len(paths) != len(statuses):
+            raise OSError(f"cannot make sense of the listing of {folder}")
+        return sorted(paths)
+
 
 class WorkFolder(FileSystem):
     """A folder under a new, random name. It is the only kind of path that the library ever removes.

@@ -12,7 +12,6 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
-# In the order of Spark's dayofweek.
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
@@ -57,13 +56,13 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def day_name(day: Column | str) -> Column:
-    """The full English weekday name of a date."""
-    return F.element_at(F.array(*map(F.lit, WEEKDAY_NAMES)), F.dayofweek(day))
+def name_of_weekday(dayofweek: Column) -> Column:
+    """The full English name of a weekday numbered from 1 for Sunday."""
+    return F.elt(dayofweek, *map(F.lit, WEEKDAY_NAMES))
 
 
 def weekday_name(instant: Column | str) -> Column:
-    return day_name(utc_date(instant))
+    return name_of_weekday(F.dayofweek(utc_date(instant)))
 
 
 def is_weekend(instant: Column | str) -> Column:

@@ -20,15 +20,15 @@ def cluster_station_profiles(trips: DataFrame, clusters: int = 4, min_departures
     Returns each station's `cluster` and its `distance` from that cluster's mean profile.
     """
     profiles = materialize(_hourly_profiles(trips).where(F.col("departures") >= min_departures))
-    stations = profiles.count()
-    if stations < 2:
+    stations, different = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if different < 2:
         return profiles.select("Station", "departures", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     # K-means draws its start per partition, so both the split and the order are fixed by the names alone.
     ordered = profiles.repartition(1 + stations // _STATIONS_PER_TASK, "Station").sortWithinPartitions("Station")
     vectors = ordered.withColumn("features", array_to_vector("profile")).persist()
     try:
-        k_means = KMeans(k=clusters, maxIter=100, tol=0, predictionCol="cluster")
+        k_means = KMeans(k=min(clusters, different), initSteps=clusters, maxIter=100, tol=0, predictionCol="cluster")
         fits = [k_means.setSeed(seed).fit(vectors) for seed in _SEEDS]
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
         assigned = materialize(best.transform(vectors).drop("features"))

@@ -1,20 +1,21 @@
 """Keeping the three count models as tables, and updating them from new trips alone.
 
 The merge only inserts, so a count can only grow by the inserted rows. Old trips are never counted again, and
-only the weeks that the new rows fall in are rewritten.
+only the months that the new rows fall in are rewritten.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.time import month_of
 from tripflow.models.definitions import DAILY_TRIPS, END_STATIONS, START_STATIONS, daily_counts, weekly_station_counts
 from tripflow.models.publish import stack_models
-from tripflow.schema import ROUTE, TRIP_SCHEMA
+from tripflow.schema import ROUTE
 from tripflow.scratch import materialize
-from tripflow.sources.weekly_table import WeeklyTable
+from tripflow.sources.period_table import PeriodTable
 from tripflow.sources.warehouse import Warehouse
 
-_KEYS = ["model", "Station", "CustomerType", "RideableType", "Period"]
+_CHANGE_KEYS = ["model", "Station", "CustomerType", "RideableType", "Period"]
 
 
 def count_models(trips: DataFrame) -> dict[str, DataFrame]:
@@ -25,40 +26,35 @@ def count_models(trips: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def stored_name(model: str) -> str:
+    """The table that holds a count model, beside the view of the model's own name."""
+    return f"{model}_Stored"
+
+
 def store_count_models(warehouse: Warehouse, trips: DataFrame) -> None:
     """Build the stored count models from scratch."""
     for model, counts in count_models(trips).items():
         _table(warehouse, model, counts).overwrite(counts)
 
 
-def stored_count_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    shapes = count_models(warehouse.spark.createDataFrame([], TRIP_SCHEMA))
-    return {model: _table(warehouse, model, counts).read() for model, counts in shapes.items()}
-
-
 def refresh_count_models(warehouse: Warehouse, inserted: DataFrame, load: str) -> DataFrame:
     """Add a load's inserted trips to the stored models and return the model rows that changed or appeared.
 
     A retry under the same `load` name adds nothing twice and reports the same changes.
     """
-    inserted = materialize(inserted.select("member_casual", "rideable_type", "started_at", *ROUTE))
-    added, touched = count_models(inserted), {}
+    added = count_models(materialize(inserted.select("member_casual", "rideable_type", "started_at", *ROUTE)))
+    touched = {}
     for model, counts in added.items():
         table = _table(warehouse, model, counts)
-        weeks = table.add(counts, _keys_of(counts), load)
-        touched[model] = table.read_weeks(weeks)
-    after = stack_models(touched).withColumn("added", F.lit(0))
-    additions = stack_models(added).withColumnRenamed("TripsCount", "added").withColumn("TripsCount", F.lit(0))
-    changes = after.unionByName(additions).groupBy(*_KEYS).agg(
-        (F.sum("TripsCount") - F.sum("added")).alias("count_before"), F.sum("TripsCount").alias("TripsCount")
-    )
-    return changes.where(F.col("count_before") != F.col("TripsCount"))
-
+        touched[model] = table.read(table.add(counts, counts.drop("TripsCount").columns, load))
 
-def _keys_of(counts: DataFrame) -> list[str]:
-    return [name for name in counts.columns if name != "TripsCount"]
+    after, gain = F.sum("TripsCount"), F.sum("gain")
+    gains = stack_models(added).withColumnRenamed("TripsCount", "gain")
+    compared = stack_models(touched).unionByName(gains, allowMissingColumns=True).groupBy(*_CHANGE_KEYS)
+    changes = compared.agg((after - gain).alias("count_before"), after.alias("TripsCount"))
+    return changes.where(F.col("count_before").isNotNull())
 
 
-def _table(warehouse: Warehouse, model: str, counts: DataFrame) -> WeeklyTable:
+def _table(warehouse: Warehouse, model: str, counts: DataFrame) -> PeriodTable:
     period = "WEEK" if "WEEK" in counts.columns else "Day"
-    return WeeklyTable(warehouse.spark, warehouse.path("counts", model), counts.schema, period)
+    return warehouse.period_table(stored_name(model), counts.schema, month_of(period))

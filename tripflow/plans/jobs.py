@@ -40,7 +40,7 @@ def backfill_history(
 def merge_new_rides(spark: SparkSession, data_dir: str, month: str = "2021-06") -> DataFrame:
     """Merge one staged month into the stored trips, and return the table."""
     _, table = _warehouse_with_trips(spark, data_dir)
-    loading.merge_new_rides(table, read_staged(spark, data_dir).where(F.col("load_month") == month))
+    loading.merge_new_rides(table, read_staged(spark, data_dir).where(F.col("load_month") == month), month)
     return table.scan()
 
 

@@ -13,13 +13,12 @@ from tripflow.plans.schedule import month_due, months_due
 from tripflow.plans.staging import stage_landing
 from tripflow.scratch import Scratch
 from tripflow.sources.archives import scan_archives
-from tripflow.sources.trip_table import TripTable
+from tripflow.sources.trip_table import TripTable, month_position
 from tripflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 MONTHS_PER_PASS = 12
-_MONTH_CHANGE = "month "
 
 
 class MissingMonthError(LookupError):
@@ -34,12 +33,12 @@ class LoadResult:
     missing_months: list[str] = field(default_factory=list)
 
 
-def merge_new_rides(table: TripTable, source: DataFrame, change: str | None = None) -> int:
-    """Insert the source's distinct rows whose ride id is unseen, and return their number.
+def merge_new_rides(table: TripTable, source: DataFrame, month: str, run_id: str | None = None) -> int:
+    """Insert a month's distinct rows whose ride id is unseen, and return their number.
 
-    Merging again adds the rows without an id again, unless both merges name the same `change`.
+    Merging a month again adds its rows without an id again, unless it is a retry under the same `run_id`.
     """
-    return table.append(new_rides(source, table.scan()), change)
+    return table.append(new_rides(source, table.scan()), run_id and f"run {run_id}", [month])
 
 
 def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id: str | None = None) -> LoadResult:
@@ -56,7 +55,7 @@ def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id
     warehouse.replace_staging_table(month)
     with Scratch(warehouse.spark) as scratch:
         staged = stage_landing(warehouse, landing, scratch)
-        inserted = merge_new_rides(warehouse.ensure_trip_table(), staged.trips, run_id and f"run {run_id}")
+        inserted = merge_new_rides(warehouse.ensure_trip_table(), staged.trips, month, run_id)
     logger.info("loaded %s: %d rows inserted", month, inserted)
     return LoadResult([month], inserted, staged.rejected)
 
@@ -82,10 +81,10 @@ def backfill(
     """Load every month due between two dates in one merge, then publish the models once.
 
     The table ends as if the months had been loaded singly, oldest first. A month without an archive is
-    reported and skipped. Loaded months are recorded, and a later backfill leaves them out.
+    reported and skipped. Months that the table records as completed are left out.
     """
     table = warehouse.ensure_trip_table()
-    loaded = set(completed_months(table))
+    loaded = set(table.completed_months())
     months = [month for month in months_due(warehouse.spark, first_run, as_of) if month not in loaded]
     landing = warehouse.raw_zone.land(scan_archives(archives, months))
     missing = [month for month in months if month not in landing.months]
@@ -93,7 +92,8 @@ def backfill(
         logger.warning("no archive has been published for %s", ", ".join(missing))
     with Scratch(warehouse.spark) as scratch:
         staged = stage_landing(warehouse, landing, scratch)
-        inserted = _merge_months(table, staged.trips, landing.months)
+        inserts = _inserts(table, staged.trips, landing.months)
+        inserted = table.append(inserts, months=landing.months)
     publish_models(warehouse, materialize)
     return LoadResult(landing.months, inserted, staged.rejected, missing)
 
@@ -104,23 +104,15 @@ def backfill_staged(table: TripTable, staged: DataFrame, months_per_pass: int =
     Every month is applied, and recorded as completed, on its own. Several are computed per pass so that the
     stored ids are not shuffled again for each; a stop costs at most the work of one pass.
     """
-    loaded = set(completed_months(table))
+    loaded = set(table.completed_months())
     months = sorted({row.load_month for row in staged.select("load_month").distinct().collect()} - loaded)
     for first in range(0, len(months), months_per_pass):
-        _merge_months(table, staged, months[first : first + months_per_pass])
+        batch = months[first : first + months_per_pass]
+        table.append_month_by_month(_inserts(table, staged, batch), "position", batch)
     return months
 
 
-def completed_months(table: TripTable) -> list[str]:
-    """The months that backfills have merged, from the table's own journal."""
-    changes = table.folder.applied_changes()
-    return sorted(change.removeprefix(_MONTH_CHANGE) for change in changes if change.startswith(_MONTH_CHANGE))
-
-
-def _merge_months(table: TripTable, staged: DataFrame, months: list[str]) -> int:
-    if not months:
-        return 0
-    step = (F.array_position(F.lit(months), F.col("load_month")) - 1).cast("int")
-    deliveries = staged.where(F.col("load_month").isin(months)).withColumn("step", step)
-    inserts = new_rides_in_order(deliveries, table.scan(), "step")
-    return table.append_in_steps(inserts, "step", [_MONTH_CHANGE + month for month in months])
+def _inserts(table: TripTable, staged: DataFrame, months: list[str]) -> DataFrame:
+    """What merging the months in the given order adds to the table, with each row's month as `position`."""
+    deliveries = staged.where(F.col("load_month").isin(months)).withColumn("position", month_position(months))
+    return new_rides_in_order(deliveries, table.scan(), "position")

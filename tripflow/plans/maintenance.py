@@ -12,7 +12,8 @@ from tripflow.operators.merge import new_rides, newest_versions, ride_ids
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 from tripflow.scratch import Scratch
-from tripflow.sources.trip_table import DAY, STATION_ORDER, Day, TripTable, on_days
+from tripflow.sources.dated_table import Day
+from tripflow.sources.trip_table import DAY, STATION_ORDER, TripTable, cluster_by_station
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -27,7 +28,7 @@ def upsert_corrections(table: TripTable, staged: DataFrame) -> None:
         corrected = ride_ids(newest)
         old_days = table.stored().select("ride_id", DAY).distinct().join(corrected, "ride_id", "left_semi")
         days = {row[0] for row in old_days.select(DAY).distinct().collect()}
-        kept = skew_join(project_trips(table.stored().where(on_days(days))), corrected, ["ride_id"], "left_anti")
+        kept = skew_join(project_trips(table.stored().where(table.on_dates(days))), corrected, ["ride_id"], "left_anti")
         table.replace_days(kept.unionByName(newest), days)
 
 
@@ -40,7 +41,7 @@ def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:
     following = (first + timedelta(days=31)).replace(day=1)
     days = [first + timedelta(days=offset) for offset in range((following - first).days)]
     began_in_month = (F.col("started_at") >= midnight(F.lit(first))) & (F.col("started_at") < midnight(F.lit(following)))
-    remaining = table.stored().where(~on_days(days) | F.col(DAY).isNull())
+    remaining = table.stored().where(~table.on_dates(days) | F.col(DAY).isNull())
     table.replace_days(new_rides(staged.where(began_in_month), remaining), days)
 
 
@@ -52,24 +53,25 @@ def compact(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Day
     """
     sizes = {
         day: size.size_bytes
-        for day, size in table.day_sizes().items()
+        for day, size in table.sizes().items()
         if size.files > 1 and size.size_bytes < size.files * target_bytes / 2
     }
     if sizes:
-        is_large = on_days(day for day, size_bytes in sizes.items() if size_bytes > target_bytes)
+        is_large = table.on_dates(day for day, size_bytes in sizes.items() if size_bytes > target_bytes)
         # The last key lets a range end inside one route, even among copies of one row.
         finer = [*map(F.col, STATION_ORDER), F.xxhash64(F.col("_metadata.file_path"), "_metadata.row_index")]
-        rows = table.stored().where(on_days(sizes)).withColumn("_range", F.when(is_large, F.struct(*finer)))
+        rows = table.stored().where(table.on_dates(sizes)).withColumn("_range", F.when(is_large, F.struct(*finer)))
         tasks = max(math.ceil(sum(sizes.values()) / target_bytes), table.spark.sparkContext.defaultParallelism)
-        table.write_spread(rows.repartitionByRange(tasks, DAY, "_range").select(*TRIP_COLUMNS, DAY), sizes)
+        spread = rows.repartitionByRange(tasks, DAY, "_range").select(*TRIP_COLUMNS, DAY)
+        table.write(cluster_by_station(spread), replace=sizes)
     return list(sizes)
 
 
 def compact_and_report(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the table, then list each day's trips, distinct ride ids and files before and after."""
-    before = table.day_sizes()
+    before = table.sizes()
     compact(table, target_bytes)
-    after = table.day_sizes()
+    after = table.sizes()
     files = pa.table(
         {
             "day": pa.array(list(after), pa.date32()),

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.months import month_number
 from tripflow.functions.numeric import growth
-from tripflow.functions.time import WEEKDAY_NAMES, duration_minutes, midnight, month_label, month_of, utc_date, utc_hour
+from tripflow.functions.time import (
+    duration_minutes,
+    midnight,
+    month_label,
+    month_of,
+    name_of_weekday,
+    utc_date,
+    utc_hour,
+)
 from tripflow.models.definitions import RIDER_AND_BIKE, count_trips, customer_type, rideable_type
 from tripflow.operators.daily import fill_days, start_date_range
 from tripflow.operators.running import up_to_here
@@ -80,7 +88,7 @@ def hourly_demand_profile(trips: DataFrame) -> DataFrame:
     count = F.col("TripsCount")
     return hourly.select(
         "CustomerType",
-        F.element_at(F.lit(list(WEEKDAY_NAMES)), F.col("weekday")).alias("DayOfWeek"),
+        name_of_weekday(F.col("weekday")).alias("DayOfWeek"),
         "hour",
         count,
         (count / such_days).alias("trips_per_day"),

@@ -3,10 +3,9 @@
 It holds deliveries from each stage of a load, so every job can be run on it alone.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.filesystem import glob_literal
 from tripflow.schema import STAGED_SCHEMA, TRIP_SCHEMA
 
 SCHEMAS = {
@@ -36,6 +35,5 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's files as a stream. A stream takes no single file by name, but it does take a pattern."""
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{glob_literal(str(data_dir))}/{{{table}.parquet}}")

@@ -65,6 +65,16 @@ def unzip(batches: Iterable[pa.RecordBatch], folder: str | None = None) -> Itera
         yield pa.RecordBatch.from_pylist(rows, MEMBER_SCHEMA)
 
 
+def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `file_name` and `path` of the CSV files in each folder. Spark's own listing omits empty files."""
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            files, path = _locate(folder)
+            names = [entry.base_name for entry in files.get_file_info(fs.FileSelector(path)) if entry.extension == "csv"]
+            if names:
+                yield pa.record_batch({"file_name": names, "path": [f"{folder}/{name}" for name in names]})
+
+
 def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The size and checksum of each file."""
     for batch in batches:
@@ -80,13 +90,14 @@ def cut_into_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iter
     for batch in batches:
         for file in batch.to_pylist():
             with _open(file) as stream:
-                for records_before, block in _blocks(stream, block_bytes):
+                for records_before, block in blocks_of(stream, block_bytes):
                     yield pa.record_batch(
                         {"file_name": [file["file_name"]], "records_before": [records_before], "block": [block]}
                     )
 
 
-def _blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]:
+def blocks_of(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """One file's blocks, each with the number of records before it."""
     record = re.compile(RECORD_PATTERN.encode())
     records_before = 0
     pending = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)

@@ -7,6 +7,7 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -65,8 +66,8 @@ class RawZone:
                 target = f"{draft.path}/{partition_name(_MONTH, '{month}')}/{name}"
                 unzip_archives(scan_archives(archives), target).write.parquet(f"{draft.path}/_manifests/{name}")
                 months = [entry for entry in draft.names(draft.path) if entry.startswith(_MONTH)]
-                self.folder.publish(draft.path, name, replace=months if replace else ())
-        months = [month for month in self._months() if self.folder.files.exists(f"{self.month_location(month)}/{name}")]
+                self.folder.publish(draft.path, [name], replace=months if replace else ())
+        months = [month.removeprefix(f"{_MONTH}=") for month, landing in self._landings() if landing == name]
         files = list_csv_files(self.spark, [f"{self.month_location(month)}/{name}" for month in months])
         return Landing(months, self._members(f"{self.folder.path}/_manifests/{name}"), files)
 
@@ -74,15 +75,19 @@ class RawZone:
         """Every file now in the raw folder, with its origin and the size and checksum of its stored bytes."""
         members = self._members(f"{self.folder.path}/_manifests").where(F.col("landed_as").isNotNull())
         origins = members.select("landed_as", _MONTH, F.col("file_name").alias("archive"), "member").distinct()
-        landed = list_csv_files(self.spark, [self.month_location(month) for month in self._months()])
-        stored = landed.select("file_name", "path").mapInArrow(
-            file_tasks.fingerprint, from_arrow_schema(file_tasks.FINGERPRINT_SCHEMA)
+        folders = [f"{self.folder.path}/{month}/{name}" for month, name in self._landings()]
+        stored = (
+            self.spark.createDataFrame(pa.table({"path": pa.array(folders, pa.string())}))
+            .mapInArrow(file_tasks.list_folders, "file_name string, path string")
+            .repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+            .mapInArrow(file_tasks.fingerprint, from_arrow_schema(file_tasks.FINGERPRINT_SCHEMA))
         )
         traced = stored.join(origins, F.col("file_name") == F.col("landed_as"), "left")
         return traced.select(_MONTH, "archive", "member", "size_bytes", "sha256")
 
-    def _months(self) -> list[str]:
-        return [name.removeprefix(f"{_MONTH}=") for name in self.folder.partitions()]
+    def _landings(self) -> list[tuple[str, str]]:
+        """The name of each month's folder with that of each landing in it."""
+        return [names for names in self.folder.files.nested_names(self.folder.path) if names[0].startswith(_MONTH)]
 
     def _members(self, path: str) -> DataFrame:
         reader = self.spark.read.schema(from_arrow_schema(file_tasks.MEMBER_SCHEMA))

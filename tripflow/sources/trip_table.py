@@ -1,69 +1,38 @@
-"""The trip table: Parquet, one partition per UTC start day, each file ordered by start then end station id."""
+"""The trip table: one partition per UTC start day, each file ordered by start and then end station id."""
 
 from collections.abc import Iterable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.filesystem import FileSystem, FolderSize
+from tripflow.filesystem import FileSystem
 from tripflow.functions.time import utc_date
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA, project_trips
-from tripflow.sources.folder import NULL_PARTITION, JournaledFolder, partition_name, write_partitions
+from tripflow.sources.dated_table import DatedTable, Day, spread_over_tasks, write_partitions
+from tripflow.sources.folder import partition_name
 
 DAY = "trip_date"
 STATION_ORDER = ["start_station_id", "end_station_id"]
-# Enough shuffle partitions for most days to get their own; adaptive execution then fits them to the data.
-_DAY_BUCKETS = 1_024
 
-Day = date | None
+_MONTH_CHANGE = "month "
 
 
-def with_trip_date(trips: DataFrame) -> DataFrame:
-    return trips.withColumn(DAY, utc_date("started_at"))
-
-
-def on_days(days: Iterable[Day], column: str = DAY) -> Column:
-    """A partition filter for some dates, where None stands for the rows without one."""
-    days = set(days)
-    dated = F.col(column).isin(sorted(days - {None}))
-    return dated | F.col(column).isNull() if None in days else dated
-
-
-def spread_by_day(trips: DataFrame, *outer: str) -> DataFrame:
-    """Shuffle trips for writing: quiet days share a task and a busy day is split over as many as it needs."""
-    return with_trip_date(trips).hint("rebalance", _DAY_BUCKETS, *outer, DAY)
-
-
-def cluster_by_station(spread: DataFrame, *outer: str) -> DataFrame:
+def cluster_by_station(dated: DataFrame, *outer: str) -> DataFrame:
     """Order each task's rows by day and station, so that Parquet statistics can skip by station."""
-    return spread.sortWithinPartitions(*outer, DAY, *STATION_ORDER)
+    return dated.sortWithinPartitions(*outer, DAY, *STATION_ORDER)
 
 
-class TripTable:
-    """The stored trips, registered in the catalog so that SQL users can query them too.
+def month_position(months: Sequence[str]) -> Column:
+    """The place of a row's `load_month` in a list of months, from 0."""
+    return (F.array_position(F.lit(list(months)).cast("array<string>"), F.col("load_month")) - 1).cast("int")
 
-    Opening it creates the table if it is absent, leaves an existing one alone and completes an interrupted
-    change. A write that names its `change` is applied once, however often it is retried.
-    """
+
+class TripTable(DatedTable):
+    """The stored trips, and the record of which months have been merged into them."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, files: FileSystem | None = None):
-        self.spark = spark
-        self.name = name
-        self.folder = JournaledFolder(spark, location, files)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({TRIP_SCHEMA.toDDL()}, {DAY} DATE) "
-            f"USING parquet PARTITIONED BY ({DAY}) LOCATION {sql_text(self.folder.path)}"
-        )
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if self.folder.files.qualify(details["Location"]) != self.folder.path:
-            raise ValueError(f"{name} is stored at {details['Location']}, not at {location}")
-        if self.folder.partitions():
-            self._register_partitions()
-
-    def stored(self) -> DataFrame:
-        """All rows with the day they are stored under."""
-        return self.spark.table(self.name)
+        super().__init__(spark, name, location, TRIP_SCHEMA, DAY, files)
 
     def scan(
         self, start: datetime | None = None, end: datetime | None = None, stations: Sequence[str] | None = None
@@ -84,60 +53,45 @@ class TripTable:
             rows = rows.where(F.col("start_station_id").isin(list(stations)))
         return project_trips(rows)
 
-    def day_sizes(self) -> dict[Day, FolderSize]:
-        folder = self.folder
-        return {_day_of(name): folder.files.size(f"{folder.path}/{name}") for name in folder.partitions()}
+    def completed_months(self) -> list[str]:
+        changes = self.folder.applied_changes()
+        return sorted(change.removeprefix(_MONTH_CHANGE) for change in changes if change.startswith(_MONTH_CHANGE))
+
+    def append(self, trips: DataFrame, change: str | None = None, months: Sequence[str] = ()) -> int:
+        """Add trips as they are, record `months` as completed, and return the number of rows.
 
-    def append(self, trips: DataFrame, change: str | None = None) -> int:
-        """Add trips as they are and return their number."""
+        An append that names its `change` is applied once, however often it is retried.
+        """
         if change is not None and self.folder.is_applied(change):
             return 0
-        return self.replace_days(trips, (), change)
+        changes = [_MONTH_CHANGE + month for month in months]
+        return self.replace_days(trips, (), changes if change is None else [change, *changes])
 
-    def append_in_steps(self, trips: DataFrame, step: str, changes: Sequence[str]) -> int:
-        """Write several appends with one job, then apply them in order, each as a change of its own.
+    def append_month_by_month(self, trips: DataFrame, position: str, months: Sequence[str]) -> int:
+        """Write several months with one job, then apply and record them in order, each as a change of its own.
 
-        The integer column `step` holds each row's position in `changes`. Returns the number of rows.
+        The column `position` holds each row's place in `months`. Returns the number of rows.
         """
-        spread, written = _counted(spread_by_day(trips.select(*TRIP_COLUMNS, step), step))
+        rows, written = _laid_out(trips, position)
         with self.folder.draft() as draft:
-            write_partitions(cluster_by_station(spread, step), draft.path, step, DAY)
-            for position, change in enumerate(changes):
-                self.folder.publish(f"{draft.path}/{partition_name(step, position)}", change)
-        self._register_partitions()
+            write_partitions(rows, draft.path, position, DAY)
+            for place, month in enumerate(months):
+                self.folder.publish(f"{draft.path}/{partition_name(position, place)}", [_MONTH_CHANGE + month])
+        self.register_partitions()
         return written.get["rows"]
 
-    def replace_days(self, trips: DataFrame, days: Iterable[Day], change: str | None = None) -> int:
+    def replace_days(self, trips: DataFrame, days: Iterable[Day], changes: Sequence[str] = ()) -> int:
         """Empty some days and add trips, as one change, and return their number. They may read this table."""
-        spread, written = _counted(spread_by_day(project_trips(trips)))
-        self.write_spread(spread, days, change)
+        rows, written = _laid_out(trips)
+        self.write(rows, days, changes)
         return written.get["rows"]
 
-    def write_spread(self, spread: DataFrame, replace: Iterable[Day], change: str | None = None) -> None:
-        """Store rows that carry their day and are already shuffled into the files they should form."""
-        with self.folder.draft() as draft:
-            write_partitions(cluster_by_station(spread), draft.path, DAY)
-            self.folder.publish(draft.path, change, [partition_name(DAY, day) for day in replace])
-        self._register_partitions()
-
-    def _register_partitions(self) -> None:
-        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-
 
-def sql_text(text: str) -> str:
-    """A string literal, for the statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+def _laid_out(trips: DataFrame, *outer: str) -> tuple[DataFrame, Observation]:
     written = Observation()
-    return rows.observe(written, F.count("*").alias("rows")), written
+    spread = spread_over_tasks(trips.select(*TRIP_COLUMNS, *outer, utc_date("started_at").alias(DAY)), *outer, DAY)
+    return cluster_by_station(spread.observe(written, F.count("*").alias("rows")), *outer), written
 
 
 def _in_utc(instant: datetime) -> datetime:
     return instant.replace(tzinfo=UTC) if instant.tzinfo is None else instant.astimezone(UTC)
-
-
-def _day_of(partition: str) -> Day:
-    value = partition.removeprefix(f"{DAY}=")
-    return None if value == NULL_PARTITION else date.fromisoformat(value)

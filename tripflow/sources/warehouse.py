@@ -7,14 +7,17 @@ from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripflow.filesystem import FileSystem
 from tripflow.schema import TRIP_SCHEMA
 from tripflow.scratch import Scratch, write_and_read
+from tripflow.sources.dated_table import sql_text
 from tripflow.sources.folder import JournaledFolder
+from tripflow.sources.period_table import PeriodTable
 from tripflow.sources.raw_zone import RawZone
-from tripflow.sources.trip_table import TripTable, sql_text
+from tripflow.sources.trip_table import TripTable
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +60,10 @@ class Warehouse:
         """Open the trip table, creating it if it is absent."""
         return TripTable(self.spark, self.table_name(TRIP_TABLE), self.path(TRIP_TABLE))
 
+    def period_table(self, name: str, schema: StructType, period: Column | None = None) -> PeriodTable:
+        """Open a derived table that is updated in place, creating it if it is absent."""
+        return PeriodTable(self.spark, self.table_name(name), self.path("derived", name), schema, period)
+
     def attach_trips(self, path: str) -> str:
         """Register Parquet files kept elsewhere as the namespace's trip table, for reading. Nothing is copied."""
         name = self.table_name(TRIP_TABLE)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripflow.functions.time import month_of, week_of
 from tripflow.operators.merge import new_rides, new_rides_in_order, without_equal_rows
 from tripflow.operators.skew import skew_join
 from tripflow.plans.staging import stage_landing
@@ -12,7 +13,6 @@ from tripflow.scratch import Scratch
 from tripflow.sources.trip_csv import accepted_records, parse_records, rejected_files
 from tripflow.sources.trip_table import TripTable
 from tripflow.sources.warehouse import Warehouse
-from tripflow.sources.weekly_table import WeeklyTable
 from tripflow.streaming.batches import drain
 
 RECORD_SCHEMA = StructType([StructField("file_name", StringType()), *TRIP_SCHEMA])
@@ -44,7 +44,7 @@ def stage_new_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     A file with a bad record is reported and set aside whole. Nothing is merged or folded.
     """
-    table = WeeklyTable(warehouse.spark, warehouse.path("streamed", "records"), RECORD_SCHEMA)
+    table = warehouse.period_table("streamed_records", RECORD_SCHEMA, month_of("started_at"))
 
     def append(batch: DataFrame, change: str, scratch: Scratch) -> None:
         if table.folder.is_applied(change):
@@ -61,13 +61,13 @@ def pass_on_unseen_rides(warehouse: Warehouse, staged: DataFrame, trips: DataFra
 
     Equal rows share a start time, so a batch is checked only against the stored weeks that it falls in.
     """
-    table = WeeklyTable(warehouse.spark, warehouse.path("streamed", "unseen_rides"), TRIP_SCHEMA, "started_at")
+    table = warehouse.period_table("unseen_rides", TRIP_SCHEMA, week_of("started_at"))
 
     def append(batch: DataFrame, change: str, scratch: Scratch) -> None:
         if table.folder.is_applied(change):
             return
         unseen = scratch.keep(new_rides(batch, trips))
-        table.append(without_equal_rows(unseen, table.read_weeks(table.weeks_of(unseen))), change)
+        table.append(without_equal_rows(unseen, table.read(table.periods_of(unseen))), change)
 
     drain(project_trips(staged), warehouse.path("checkpoints", "unseen_rides"), append)
     return table.read()

@@ -1,9 +1,9 @@
 """Streams that keep stored aggregates current. Each call takes in the new trips and returns the stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import MICROS_PER_SECOND, week_of
+from tripflow.functions.time import MICROS_PER_SECOND, month_of, week_of
 from tripflow.models.definitions import (
     RIDER_AND_BIKE,
     daily_counts,
@@ -14,8 +14,8 @@ from tripflow.models.definitions import (
 from tripflow.operators.intervals import spell_pieces, unite_spells
 from tripflow.schema import ELECTRIC_BIKE
 from tripflow.scratch import Scratch
+from tripflow.sources.period_table import PERIOD
 from tripflow.sources.warehouse import Warehouse
-from tripflow.sources.weekly_table import WEEK, WeeklyTable
 from tripflow.streaming.batches import drain
 
 SPELL_GAP_SECONDS = 30 * 60
@@ -23,13 +23,14 @@ SPELL_GAP_SECONDS = 30 * 60
 
 def daily_trip_counts(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Trips per day, rider type and bike type."""
-    return _keep_current(warehouse, "daily_trip_counts", daily_counts(trips), [*RIDER_AND_BIKE, "Day"], "Day")
+    keys = [*RIDER_AND_BIKE, "Day"]
+    return _keep_current(warehouse, "daily_trip_counts", daily_counts(trips), keys, month_of("Day"))
 
 
 def weekly_station_counts(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Departures and arrivals per station and week, from one pass over the stream."""
     counts = weekly_counts_by_direction(trips)
-    return _keep_current(warehouse, "weekly_station_counts", counts, ["direction", "Station", "WEEK"], "WEEK")
+    return _keep_current(warehouse, "weekly_station_counts", counts, ["direction", "Station", "WEEK"], month_of("WEEK"))
 
 
 def avg_trip_duration(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def sliding_station_demand(
         return counts.select("Station", *bounds, "departures", "electric_departures")
 
     departures = _departures(trips)
-    table = _table(warehouse, "sliding_station_demand", windows(departures), "window_start")
+    table = warehouse.period_table("sliding_station_demand", windows(departures).schema, week_of("window_start"))
 
     def add(batch: DataFrame, change: str, scratch: Scratch) -> None:
         table.add(scratch.keep(windows(batch)), ["Station", "window_start", "window_end"], change)
@@ -71,27 +72,27 @@ def station_busy_spells(warehouse: Warehouse, trips: DataFrame, gap_seconds: int
     reach; with trips arriving in order, that is the latest week or two.
     """
     departures = _departures(trips).drop("rideable_type")
-    table = _table(warehouse, "busy_spells", spell_pieces(departures, ["Station"], "started_at", gap_seconds), "last")
+    schema = spell_pieces(departures, ["Station"], "started_at", gap_seconds).schema
+    table = warehouse.period_table("busy_spells", schema, week_of("last"))
     gap = gap_seconds * MICROS_PER_SECOND
 
     def unite(batch: DataFrame, change: str, scratch: Scratch) -> None:
         pieces = scratch.keep(spell_pieces(batch, ["Station"], "started_at", gap_seconds))
         bounds = pieces.agg(F.unix_micros(F.min("first")) - gap, F.unix_micros(F.max("last")) + gap).first()
         since, until = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
-        in_reach = table.read((F.col(WEEK) >= week_of(since)) & (F.col("last") >= since) & (F.col("first") <= until))
-        weeks = table.weeks_of(in_reach.unionByName(pieces))
-        spells = unite_spells(table.read_weeks(weeks).unionByName(pieces), ["Station"], gap_seconds)
-        table.replace_weeks(spells, weeks, change)
+        in_reach = (F.col(PERIOD) >= week_of(since)) & (F.col("last") >= since) & (F.col("first") <= until)
+        weeks = table.periods_of(table.stored().where(in_reach).drop(PERIOD).unionByName(pieces))
+        table.replace(unite_spells(table.read(weeks).unionByName(pieces), ["Station"], gap_seconds), weeks, change)
 
     drain(departures, warehouse.path("checkpoints", "busy_spells"), unite)
     return table.read().toDF("Station", "first_departure", "last_departure", "departures")
 
 
 def _keep_current(
-    warehouse: Warehouse, name: str, aggregate: DataFrame, keys: list[str], period: str | None = None
+    warehouse: Warehouse, name: str, aggregate: DataFrame, keys: list[str], period: Column | None = None
 ) -> DataFrame:
     """Store the rows of a streaming aggregation as they change."""
-    table = _table(warehouse, name, aggregate, period)
+    table = warehouse.period_table(name, aggregate.schema, period)
 
     def upsert(changed: DataFrame, change: str, scratch: Scratch) -> None:
         # Reading the batch is what advances Spark's state, so it is read even if it was stored before.
@@ -101,9 +102,5 @@ def _keep_current(
     return table.read()
 
 
-def _table(warehouse: Warehouse, name: str, like: DataFrame, period: str | None) -> WeeklyTable:
-    return WeeklyTable(warehouse.spark, warehouse.path("streamed", name), like.schema, period)
-
-
 def _departures(trips: DataFrame) -> DataFrame:
     return trips.select(station("start"), "started_at", "rideable_type").dropna(subset=["Station", "started_at"])
