@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, csv_text, files_frame, read_rows, rows, zipped
 from tripflow.sources import archives, jobs
+from tripflow.sources.files import list_files
 
 
 def live_files(warehouse) -> dict[str, list[bytes]]:
@@ -35,7 +36,7 @@ def test_archives_in_a_folder_expand_like_those_in_a_table(spark, awkward_dir, t
         (tmp_path / archive["file_name"]).write_bytes(archive["content"])
     # Spark does not list files of no bytes.
     listed = [archive for archive in published if archive["content"]]
-    assert_same_rows(archives.expand_archives(archives.list_archives(spark, str(tmp_path))), expanded(listed))
+    assert_same_rows(archives.expand_archives(list_files(spark, str(tmp_path), "*.zip")), expanded(listed))
 
 
 def test_landed_files_equal_their_members(spark, data_dir):

@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import HEADER, assert_same_rows, at, csv_text, files_frame, read_rows, records, rows
 from tripflow.sources import file_tasks, jobs, trip_csv
 from tripflow.sources.dataset import read_table
+from tripflow.sources.files import list_files
 from tripflow.sources.quarantine import GOOD_RECORDS_TABLE, stage_with_quarantine
 
 
@@ -102,7 +103,7 @@ def test_large_files_cut_into_blocks_read_the_same(spark, awkward_dir, tmp_path,
     if on_storage:
         for file in read_rows(awkward_dir, "raw_trip_files"):
             (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
-        files = trip_csv.list_csv_files(spark, str(tmp_path))
+        files = list_files(spark, str(tmp_path), "*.csv")
     assert_same_rows(trip_csv.parse_records(files, block_bytes=700), whole)
 
 

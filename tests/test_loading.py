@@ -9,7 +9,7 @@ from tests.test_against_sql import SQL_FILES
 from tripflow.models import definitions, publish
 from tripflow.plans import jobs, loading, schedule
 from tripflow.schema import TRIP_COLUMNS
-from tripflow.sources.archives import list_archives
+from tripflow.sources.files import list_files
 from tripflow.sources.warehouse import STAGING_TABLE
 
 # Two made-up months with repeats, a correction, short records, a missing id and a quoted line break.
@@ -38,7 +38,7 @@ LOADS_JANUARY, LOADS_FEBRUARY = date(2024, 2, 15), date(2024, 3, 15)
 def published(spark, tmp_path):
     (tmp_path / "202401-trips.zip").write_bytes(zipped({"202401-trips.csv": JANUARY, "__MACOSX/._202401.csv": "x"}))
     (tmp_path / "202402-trips.zip").write_bytes(zipped({"202402-trips.csv": FEBRUARY}))
-    return list_archives(spark, str(tmp_path))
+    return list_files(spark, str(tmp_path), "*.zip")
 
 
 def loaded_june(data_dir) -> list[tuple]:
@@ -76,6 +76,7 @@ def test_loading_again_adds_only_rows_without_an_id_and_a_retry_nothing(spark, w
 def test_backfill_publishes_the_expected_models_in_order(warehouse, published):
     result = loading.backfill(warehouse, published, date(2024, 1, 15), LOADS_FEBRUARY)
     assert (result.months, result.missing_months, result.inserted_rows) == (["2024-01", "2024-02"], ["2023-12"], 12)
+    assert rows(warehouse.reports("missing_months")) == [("2023-12",)]
     models = publish.read_models(warehouse)
     assert rows(models[definitions.AVG_DURATION]) == [
         (None, None, None, None),
@@ -145,3 +146,16 @@ def test_backfill_equals_loading_each_month_in_turn(spark, data_dir):
     months = [f"2020-{month:02}" for month in range(4, 13)] + [f"2021-{month:02}" for month in range(1, 6)]
     expected = brute_force.merged([], *(brute_force.month_rows(archives, month) for month in months))
     assert_same_rows(jobs.backfill_history(spark, data_dir), expected)
+
+
+def test_the_audit_gives_each_archive_its_verdict(spark, data_dir):
+    expected = []
+    for archive in read_rows(data_dir, "trip_archives"):
+        name, texts = archive["file_name"], [text.decode() for text in brute_force.trip_members(archive).values()]
+        found = [each for text in texts for each in enumerate(map(brute_force.faults, brute_force.csv_records(text)))]
+        bad = sorted((number, faults[0]) for number, faults in found if faults)
+        unusable = "unreadable" if brute_force.members(archive["content"]) is None else "no_trip_member"
+        reason = (bad[0][1] if bad else None) if texts else unusable
+        if name[:6].isdigit() and name.endswith(".zip"):
+            expected.append((name, f"{name[:4]}-{name[4:6]}", len(found), len(bad), reason, reason is None))
+    assert_same_rows(jobs.audit_archives(spark, data_dir), expected)

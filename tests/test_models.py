@@ -1,9 +1,11 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, records, rows, trip, trips_frame
 from tripflow.functions.numeric import rounded_mean
-from tripflow.models import definitions, incremental, jobs, publish
+from tripflow.models import checks, definitions, incremental, jobs, publish
 from tripflow.operators.merge import new_rides
 from tripflow.sources.dataset import read_staged, read_trips, table_path
 
@@ -82,3 +84,17 @@ def test_dashboard_panels_add_up_to_the_trips(spark, awkward_dir):
         top = {figure["Station"]: figure["value"] for figure in panel(f"top_{side}_stations")}
         assert top == {name: names.count(name) for name in busiest}
         assert [figure["value"] for figure in panel(f"trips_without_{side}_station")] == [names.count(None)]
+
+
+def test_checks_pass_on_fresh_models_and_catch_broken_ones(spark, awkward_dir):
+    assert {row[2:] for row in rows(jobs.check_published_models(spark, awkward_dir))} == {(0, True)}
+
+    trips = read_trips(spark, awkward_dir)
+    stale = definitions.daily_counts(trips.where(F.col("started_at").isNotNull()))
+    mondays = definitions.weekly_station_counts(trips, "start").withColumn("WEEK", F.col("WEEK") + timedelta(days=1))
+    doubled = definitions.avg_trip_duration_dow(trips).withColumn("DayOfWeek", F.lit("Friday"))
+    broken = {definitions.DAILY_TRIPS: stale, definitions.START_STATIONS: mondays, definitions.AVG_DURATION: doubled}
+    assert_same_rows(
+        checks.check_models(broken, trips).where(~F.col("passed")).select("model", "check"),
+        zip(broken, ("matches_trips", "valid_periods", "unique_keys")),
+    )

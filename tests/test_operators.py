@@ -1,17 +1,18 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows
-from tripflow.operators import nearest
+from tripflow.operators import merge, nearest
 from tripflow.operators.components import connected_components
-from tripflow.operators.merge import new_rides
 from tripflow.operators.neighbours import count_neighbours
-from tripflow.operators.quantiles import exact_percentiles
+from tripflow.operators.quantiles import banded_percentiles, exact_percentiles
+from tripflow.operators.running import balance_extremes
 from tripflow.operators.sampling import stratified_sample
 from tripflow.operators.skew import heavy_keys, skew_join
 from tripflow.schema import TRIP_SCHEMA
@@ -52,6 +53,11 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
     assert Counter(rows(salted)) == Counter(rows(plain))
 
 
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        skew_join(skewed, spark.range(1).select(F.lit(0).alias("key")), ["key"])
+
+
 def test_a_salted_join_spreads_hot_keys_over_the_tasks(spark, skewed):
     facts = spark.range(0, 1_000).select(F.col("id").alias("key"), F.lit(1).alias("fact"))
     with default_settings(spark, SHUFFLE_AS_ON_A_CLUSTER):
@@ -59,29 +65,50 @@ def test_a_salted_join_spreads_hot_keys_over_the_tasks(spark, skewed):
         assert largest_task_share(skew_join(skewed, facts, ["key"], "left").where(F.hash("fact") != 1)) < 1 / 4
 
 
-def test_the_merge_spreads_a_mangled_id_over_the_tasks(spark):
+@pytest.mark.parametrize("small_delivery_bytes", [0, merge.SMALL_DELIVERY_BYTES])
+def test_the_merge_spreads_a_mangled_id_over_the_tasks(spark, monkeypatch, small_delivery_bytes):
+    monkeypatch.setattr(merge, "SMALL_DELIVERY_BYTES", small_delivery_bytes)
     ride_id = F.when(F.col("id") % 3 == 0, "4.52E+15").otherwise(F.col("id").cast("string"))
     blank = {field.name: F.lit(None).cast(field.dataType) for field in TRIP_SCHEMA}
     source = spark.range(300_000).withColumns({**blank, "ride_id": ride_id, "start_lat": F.col("id").cast("double")})
     with default_settings(spark, SHUFFLE_AS_ON_A_CLUSTER):
-        inserted = new_rides(source, source.where(F.col("id") % 3 == 1))
+        inserted = merge.new_rides(source, source.where(F.col("id") % 3 == 1))
         assert inserted.count() == 200_000
         assert largest_task_share(inserted) < 1 / 4
 
 
-@pytest.mark.parametrize("banded", [False, True])
-def test_percentiles_match_sorting(spark, banded):
+def test_percentiles_match_sorting(spark):
     draw = random.Random(1)
-    values = [(draw.choice(["a", "b", None]), draw.choice([None, draw.randrange(-40, 40) / 8])) for _ in range(500)]
+    values = [(draw.choice(["a", "b", ""]), draw.choice([None, draw.randrange(-40, 40) / 8])) for _ in range(500)]
     values += [("lone", 3.0), ("nothing", None)]
     percents = {"p0": 0, "p25": 25, "p50": 50, "p99": 99, "p100": 100}
     expected = []
-    for key in ("a", "b", None, "lone"):
+    for key in ("a", "b", "", "lone"):
         ordered = sorted(value for group, value in values if group == key and value is not None)
         places = (max(math.ceil(len(ordered) * percent / 100), 1) for percent in percents.values())
         expected.append((key, len(ordered), *(ordered[place - 1] for place in places)))
-    band = F.floor("value") if banded else None
-    assert_same_rows(exact_percentiles(frame(spark, "key value", values), ["key"], "value", percents, band), expected)
+    measured = frame(spark, "key value", values)
+    assert_same_rows(exact_percentiles(measured, ["key"], "value", percents), expected)
+    histogram = measured.dropna().groupBy("key", "value").count()
+    assert_same_rows(banded_percentiles(histogram, ["key"], "value", percents, F.floor("value")), expected)
+
+
+def test_the_balance_of_a_heavy_group_matches_a_plain_running_sum(spark):
+    events = spark.range(150_000).select(
+        F.least(F.col("id") % 100, F.lit(3)).alias("key"),
+        F.timestamp_millis(F.pmod(F.hash("id"), F.lit(20_000)) * 500).alias("at"),
+        (F.pmod(F.hash("id", "id"), F.lit(2)) * 2 - 1).alias("change"),
+    )
+    changes = defaultdict(Counter)
+    for key, instant, change in rows(events):
+        changes[key][instant] += change
+    expected = []
+    for key, by_instant in changes.items():
+        instants = sorted(by_instant)
+        balances = list(accumulate(by_instant[instant] for instant in instants))
+        expected.append((key, balances[-1], min(balances), max(balances), instants[balances.index(max(balances))]))
+    assert len(heavy_keys(events, ["key"])) == 1
+    assert_same_rows(balance_extremes(events, ["key"]), expected)
 
 
 @pytest.mark.parametrize("points_per_task", [250_000, 700])

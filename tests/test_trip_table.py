@@ -35,7 +35,7 @@ class FailingFileSystem(FileSystem):
 
 
 def failing_table(warehouse: Warehouse, renames: int) -> TripTable:
-    spark, location = warehouse.spark, warehouse.path(TRIP_TABLE)
+    spark, location = warehouse.spark, warehouse.trip_location
     return TripTable(spark, warehouse.table_name(TRIP_TABLE), location, FailingFileSystem(spark, location, renames))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.months import month_date, month_number
 from tripflow.functions.time import month_label, utc_date
 from tripflow.operators.cells import CELL, has_value, trip_cells
-from tripflow.operators.merge import count_copies, ride_ids, without_equal_rows
+from tripflow.operators.merge import count_copies, known_ids, ride_ids, without_equal_rows
 from tripflow.operators.running import up_to_here
 from tripflow.operators.skew import skew_join
 from tripflow.schema import RIDE_DETAILS, TRIP_COLUMNS
@@ -24,7 +24,7 @@ def load_reconciliation(staged: DataFrame, trips: DataFrame) -> DataFrame:
         count_copies(staged)
         .groupBy("ride_id", "load_month")
         .agg(F.sum("copies").alias("staged_rows"), F.count("*").alias("distinct_rows"))
-        .join(ride_ids(trips).withColumn("is_stored", F.lit(True)), "ride_id", "left")
+        .join(known_ids(staged, trips).withColumn("is_stored", F.lit(True)), "ride_id", "left")
     )
     has_id = F.col("ride_id").isNotNull()
     came_before = has_id & (F.col("load_month") > F.min("load_month").over(Window.partitionBy("ride_id")))
@@ -50,20 +50,21 @@ def ignored_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     cell, so an id with very many versions on both sides never pairs them up.
     """
     scratch = Scratch(staged.sparkSession)
-    shared_ids = scratch.keep(ride_ids(staged).join(ride_ids(trips), "ride_id", "left_semi"))
+    shared_ids = scratch.keep(ride_ids(staged).join(known_ids(staged, trips), "ride_id", "left_semi"))
     stored = scratch.keep(count_copies(skew_join(trips, shared_ids, ["ride_id"], "left_semi")))
     stored_rows = stored.groupBy("ride_id").agg(F.sum("copies").alias("stored_rows"))
     redelivered = skew_join(staged, stored_rows, ["ride_id"]).distinct()
-    corrections = scratch.keep(without_equal_rows(redelivered, stored))
+    corrections = scratch.keep(without_equal_rows(redelivered, stored).withColumn("row", F.monotonically_increasing_id()))
 
     cell = F.struct("ride_id", *CELL).alias("cell")
-    offered = trip_cells(corrections, RIDE_DETAILS, "ride_id", F.struct(*corrections.columns).alias("row"))
-    known = trip_cells(stored, RIDE_DETAILS, "ride_id").select(cell, F.lit(True).alias("is_known")).distinct()
-    matched = skew_join(offered.select("row", cell), known, ["cell"], "left")
-    new_positions = F.collect_list(F.when(F.col("is_known").isNull(), F.col("cell.position")))
-    changed = F.transform(F.sort_array(new_positions), lambda position: F.get(F.lit(RIDE_DETAILS), position))
-    rows = matched.groupBy("row").agg(F.array_join(changed, ",").alias("changed_columns"))
-    return rows.select("row.load_month", "row.ride_id", "row.started_at", "row.stored_rows", "changed_columns")
+    offered = trip_cells(corrections, RIDE_DETAILS, "ride_id", "row").select("row", cell)
+    known = trip_cells(stored, RIDE_DETAILS, "ride_id").select(cell).distinct()
+    changes = skew_join(offered, known, ["cell"], "left_anti").groupBy("row")
+    masks = changes.agg(F.expr("bit_or(shiftleft(1, cell.position))").alias("mask"))
+    names = (F.when(F.bit_get("mask", F.lit(position)) == 1, name) for position, name in enumerate(RIDE_DETAILS))
+    return corrections.join(masks, "row", "left").select(
+        "load_month", "ride_id", "started_at", "stored_rows", F.concat_ws(",", *names).alias("changed_columns")
+    )
 
 
 def late_rides_by_month(staged: DataFrame) -> DataFrame:

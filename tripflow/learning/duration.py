@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.geo import has_position
 from tripflow.functions.time import is_weekend, utc_hour
-from tripflow.learning.features import began_before, bike_flags, is_loop, log_km, measures
+from tripflow.learning.features import began_before, bike_flags, binned, is_loop, log_km, measures
 from tripflow.learning.linear import fit_linear
 
 SHORTEST_MINUTES, LONGEST_MINUTES = 1, 180
@@ -15,7 +16,7 @@ _RUSH_HOURS = (7, 8, 16, 17, 18)
 
 def is_ordinary() -> Column:
     """True for a measured trip of plausible length between two usable positions."""
-    return F.col("minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES) & F.col("km").isNotNull()
+    return F.col("minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES) & has_position("start") & has_position("end")
 
 
 def learn_minutes(ordinary: DataFrame) -> Column:
@@ -24,9 +25,10 @@ def learn_minutes(ordinary: DataFrame) -> Column:
     The fit is on the logarithm, where effects multiply and the prediction lands near the median.
     """
     is_casual, weekend = F.col("member_casual") == "casual", is_weekend("started_at")
+    distance = binned(log_km(), 0.05)
     features = [
-        log_km(),
-        log_km() ** 2,
+        distance,
+        distance * distance,
         is_loop(),
         is_loop() & is_casual,
         is_casual,

@@ -22,6 +22,11 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def binned(value: Column, step: float) -> Column:
+    """The nearest multiple of a step, so that similar trips fold into one example."""
+    return F.rint(value / step) * step
+
+
 def measures() -> dict[str, Column]:
     """A trip's exact `minutes` and straight-line `km`, each null if it cannot be known."""
     return {

@@ -1,7 +1,8 @@
 """Linear and logistic models, fitted by MLlib and applied as plain column expressions.
 
-Least squares takes one pass over the rows and logistic regression a handful, whatever their number. Neither
-samples, so a fit does not depend on how the rows are ordered or split.
+Rows with equal features are folded into one weighted example first. With binned features the trips are thus read
+once, and the fit itself does not grow with their number. Nothing is sampled, so a fit does not depend on how the
+rows are ordered or split.
 """
 
 import math
@@ -45,16 +46,18 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) ->
 
 def _fit(rows: DataFrame, features: Sequence[Column], label: Column, family: str, intercept: bool) -> LinearModel:
     names = [f"x{position}" for position in range(len(features))]
+    labelled = rows.select(*map(_filled, features), label.cast("double")).toDF(*names, "label")
+    folded = labelled.groupBy(*names).agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
     with Scratch(rows.sparkSession) as scratch:
-        examples = scratch.keep(rows.select(*map(_filled, features), label.cast("double")).toDF(*names, "label"))
-        ranges = examples.agg(F.avg("label"), *(F.min(name) < F.max(name) for name in examples.columns))
-        mean, *feature_varies, label_varies = ranges.first()
+        examples = scratch.keep(folded)
+        varies = (F.expr(f"min({name}) < max({name})") for name in (*names, "label"))
+        mean, *feature_varies, label_varies = examples.agg(F.expr("sum(label * rows) / sum(rows)"), *varies).first()
         # A constant feature makes the normal equations singular.
-        used = [name for name, varies in zip(names, feature_varies) if varies]
+        used = [name for name, is_used in zip(names, feature_varies) if is_used]
         if not (used and label_varies):
             return LinearModel(_baseline(mean, family), [0.0] * len(names))
-        vectors = examples.select(array_to_vector(F.array(*used)).alias("features"), "label")
-        model = GeneralizedLinearRegression(family=family, fitIntercept=intercept, regParam=_RIDGE).fit(vectors)
+        regression = GeneralizedLinearRegression(family=family, fitIntercept=intercept, regParam=_RIDGE, weightCol="rows")
+        model = regression.fit(examples.select(array_to_vector(F.array(*used)).alias("features"), "label", "rows"))
     weights = dict(zip(used, model.coefficients.toArray().round(_DECIMALS).tolist()))
     return LinearModel(round(model.intercept, _DECIMALS), [weights.get(name, 0.0) for name in names])
 

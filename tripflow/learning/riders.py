@@ -1,13 +1,12 @@
 """Telling casual riders' trips from members'."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import is_weekend, utc_date, utc_hour
-from tripflow.learning.features import began_before, bike_flags, clip, is_loop, log_km, measures
+from tripflow.learning.features import began_before, bike_flags, binned, clip, is_loop, log_km, measures
 from tripflow.learning.linear import fit_logistic
 from tripflow.operators.skew import heavy_keys, skew_join
 from tripflow.schema import RIDER_TYPES
@@ -17,6 +16,7 @@ from tripflow.scratch import materialize
 _PRIOR_TRIPS = 50
 # Weekday hours, first to last, between which the mix of riders changes; the night is the baseline.
 _DAY_PARTS = ((5, 6), (7, 8), (9, 9), (10, 14), (15, 15), (16, 19), (20, 22))
+_PEAK_MONTH = 7
 _STATION = ["start_station_name"]
 
 
@@ -25,7 +25,8 @@ def classify_rider_type(trips: DataFrame, cut_off: date) -> DataFrame:
     is_casual = F.col("member_casual") == "casual"
     measured = trips.withColumns(measures())
     labelled = measured.where(began_before(cut_off) & F.col("member_casual").isin(*RIDER_TYPES))
-    stations = materialize(labelled.groupBy(*_STATION).agg(F.count("*").alias("seen"), F.count_if(is_casual).alias("casual")))
+    counts = labelled.groupBy(*_STATION).agg(F.count("*").alias("seen"), F.count_if(is_casual).alias("casual"))
+    stations = materialize(counts)
     overall = stations.agg(F.sum("casual") / F.sum("seen")).first()[0] or 0.0
     hubs, features = heavy_keys(trips, _STATION), _trip_features()
 
@@ -39,24 +40,24 @@ def classify_rider_type(trips: DataFrame, cut_off: date) -> DataFrame:
 
 
 def _station_share(casual: Column, seen: Column, overall: float) -> Column:
-    return (casual + _PRIOR_TRIPS * overall) / (seen + _PRIOR_TRIPS) - overall
+    return binned((casual + _PRIOR_TRIPS * overall) / (seen + _PRIOR_TRIPS) - overall, 0.1)
 
 
 def _trip_features() -> list[Column]:
+    """When the trip began, on which bike, and how slow it was for its distance or how long as a loop."""
     hour, weekend = utc_hour("started_at"), is_weekend("started_at")
-    season = F.dayofyear(utc_date("started_at")) * (2 * math.pi / 365.25)
+    months_from_summer = F.abs(F.month(utc_date("started_at")) - _PEAK_MONTH)
     log_minutes = F.log(clip(F.col("minutes"), 1, 180))
+    pace = binned(clip(log_minutes - log_km(), 0.5, 3.5), 0.25)
     return [
         *(~weekend & hour.between(first, last) for first, last in _DAY_PARTS),
         weekend,
-        F.sin(season),
-        F.cos(season),
+        binned(months_from_summer, 2),
         *bike_flags(),
-        F.col("minutes").isNull() | (F.col("minutes") < 1),
-        log_minutes,
-        F.when(is_loop(), log_minutes),
-        F.col("km").isNull(),
+        pace,
+        pace * pace,
+        pace.isNull(),
+        binned(log_km(), 1),
         is_loop(),
-        log_km(),
-        log_km() ** 2,
+        F.when(is_loop(), binned(log_minutes, 0.5)),
     ]

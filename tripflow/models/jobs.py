@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.models import dashboard, definitions, incremental, publish
+from tripflow.models import checks, dashboard, definitions, incremental, publish
 from tripflow.operators.merge import new_rides
 from tripflow.sources.dataset import read_staged, read_trips, table_path
 from tripflow.sources.warehouse import Warehouse
@@ -44,6 +44,11 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_extract(_published(spark, data_dir, "table"))
 
 
+def check_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models as tables and test their keys, periods and totals against the trips."""
+    return checks.check_models(_published(spark, data_dir, "table"), read_trips(spark, data_dir))
+
+
 def refresh_models_incrementally(spark: SparkSession, data_dir: str, month: str = "2021-06") -> DataFrame:
     """Store the count models, add the rides that a staged month brings, and list the rows that changed."""
     warehouse = Warehouse.temporary(spark)

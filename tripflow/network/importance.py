@@ -60,7 +60,9 @@ def _iterate(scores: DataFrame, flows: DataFrame) -> DataFrame:
     for step in range(_BLOCK):
         carried = (F.expr(f"max(if(keeps, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step + 1))
         inflow = F.expr(f"1 + sum(share * x{step}) AS x{step + 1}")
-        scores = flows.join(scores, "Station").groupBy(F.col("destination").alias("Station")).agg(*carried, inflow)
+        # The scores are the small side, and the one shuffle of the flows serves every step.
+        arriving = flows.join(scores.hint("shuffle_hash"), "Station")
+        scores = arriving.groupBy(F.col("destination").alias("Station")).agg(*carried, inflow)
     return scores
 
 

@@ -15,12 +15,28 @@ from pyspark.sql import functions as F
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 
+# A delivery whose ids take no more memory than this is matched against the table without shuffling the table.
+SMALL_DELIVERY_BYTES = 32 << 20
+_BYTES_PER_ENTRY = 48
+
 
 def ride_ids(trips: DataFrame) -> DataFrame:
     """Each non-null ride id, once."""
     return trips.select("ride_id").where(F.col("ride_id").isNotNull()).distinct()
 
 
+def known_ids(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored ride ids, once each, among them all that the source has too.
+
+    The table dwarfs a stream's batch or a small month. Their ids are broadcast to the scan of the stored ones,
+    after a check of their size; for a larger delivery all stored ids are shuffled.
+    """
+    size = source.agg(F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()[0] or 0
+    if size <= SMALL_DELIVERY_BYTES:
+        stored = stored.join(F.broadcast(source.select("ride_id")), "ride_id", "left_semi")
+    return ride_ids(stored)
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Fold rows that are equal in all 13 columns, nulls included."""
     return project_trips(trips).distinct()
@@ -33,7 +49,7 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 def unseen_rides(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The source rows, unchanged, whose ride id is null or nowhere in `stored`."""
-    return skew_join(source, ride_ids(stored), ["ride_id"], "left_anti")
+    return skew_join(source, known_ids(source, stored), ["ride_id"], "left_anti")
 
 
 def new_rides(source: DataFrame, stored: DataFrame) -> DataFrame:
@@ -48,7 +64,8 @@ def new_rides_in_order(deliveries: DataFrame, stored: DataFrame, order: str) ->
     the distinct rows of its first delivery, and a row without an id enters once per delivery that holds it.
     """
     rows = deliveries.select(*TRIP_COLUMNS, order)
-    first = rows.groupBy("ride_id").agg(F.min(order).alias("_first")).join(ride_ids(stored), "ride_id", "left_anti")
+    first = rows.groupBy("ride_id").agg(F.min(order).alias("_first"))
+    first = first.join(known_ids(rows, stored), "ride_id", "left_anti")
     enters = F.col("ride_id").isNull() | (F.col(order) == F.col("_first"))
     return skew_join(rows, first, ["ride_id"], "left").where(enters).drop("_first").distinct()
 

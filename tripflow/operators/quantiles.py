@@ -1,25 +1,50 @@
-"""Exact percentiles without gathering a group's values in one place, as Spark's `percentile` does."""
+"""Exact percentiles without gathering a group's values in one place, as Spark's `percentile` does.
+
+Percentile P of n values is the one at position ceil(n * P / 100) in ascending order, so 50 is the lower median, 0
+the minimum and 100 the maximum. Results have the keys, `n` and one column for each named percentile.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.running import running_total
+from tripflow.operators.running import running_total, up_to_here
+from tripflow.scratch import materialize
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], band: Column | None = None
-) -> DataFrame:
-    """Per group, its number `n` of non-null values and one column for each named percentile.
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Percentiles of a discrete value such as whole seconds. Nulls are left out.
 
-    Percentile P is the value at position ceil(n * P / 100) in ascending order, so 50 is the lower median, 0 the
-    minimum and 100 the maximum. Equal values are counted before the shuffle. That bounds a group of whole
-    seconds by the range of durations; for continuous values pass a `band` that does not decrease with them.
+    Equal values are counted before the shuffle, so a group is as large as the range of values, not as its rows.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = running_total(histogram, keys, value, "count", band)
-    reached = {name: F.col("running") * 100 >= F.col("total") * percent for name, percent in percents.items()}
-    return ranked.groupBy(*keys).agg(
-        F.max("total").alias("n"), *(F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items())
-    )
+    return _pick(running_total(histogram, keys, value, "count"), keys, value, percents)
+
+
+def banded_percentiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], band: Column
+) -> DataFrame:
+    """Percentiles of a continuous value that occurs `count` times, for non-null keys.
+
+    `band` must not decrease with the value. Counts per band tell which bands hold a wanted position, and only
+    those are sorted.
+    """
+    banded = materialize(histogram.withColumn("_band", band))
+    bands = banded.groupBy(*keys, "_band").agg(F.sum("count").alias("_size"))
+    summed = running_total(bands, keys, "_band", "_size").withColumn("_before", F.col("running") - F.col("_size"))
+    holds = (_reaches("running", percent) & ~_reaches("_before", percent) for percent in percents.values())
+    wanted = banded.join(summed.where(reduce(or_, holds)).drop("running"), [*keys, "_band"])
+    running = F.col("_before") + F.sum("count").over(up_to_here([*keys, "_band"], value))
+    return _pick(wanted.withColumn("running", running), keys, value, percents)
+
+
+def _reaches(position: str, percent: int) -> Column:
+    return F.col(position) * 100 >= F.greatest(F.col("total") * percent, F.lit(1))
+
+
+def _pick(ranked: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    picks = (F.min(F.when(_reaches("running", percent), F.col(value))).alias(name) for name, percent in percents.items())
+    return ranked.groupBy(*keys).agg(F.max("total").alias("n"), *picks)

@@ -1,8 +1,4 @@
-"""Running totals over groups of any size.
-
-A window sorts each group in one task. Here a group is first cut into bands along its order; bands are summed
-up in parallel, and only one row per band is left for the window over the whole group.
-"""
+"""Running totals and balances."""
 
 from collections.abc import Sequence
 
@@ -10,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import time_slot
+from tripflow.operators.skew import heavy_keys, is_among
 
 
 def up_to_here(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
@@ -17,44 +14,42 @@ def up_to_here(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str, band: Column | None) -> DataFrame:
-    """Add each row's `running` sum of an amount, itself included, and its group's `total`.
-
-    `band` must not decrease along `order`. Leave it out only where something else bounds a group's rows.
-    """
-    if band is None:
-        so_far = up_to_here(keys, order)
-        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"running": F.sum(amount).over(so_far), "total": F.sum(amount).over(whole)})
-
-    # A struct of the keys is never null, so groups with null keys find their bands too.
-    banded = rows.withColumns({"_group": F.struct(*keys), "_band": band})
-    bands = banded.groupBy("_group", "_band").agg(F.sum(amount).alias("_sum"))
-    offsets = running_total(bands, ["_group"], "_band", "_sum", None).select(
-        "_group", "_band", (F.col("running") - F.col("_sum")).alias("_before"), "total"
-    )
-    within_band = F.sum(amount).over(up_to_here(["_group", "_band"], order))
-    placed = banded.join(offsets, ["_group", "_band"])
-    return placed.select(*rows.columns, (F.col("_before") + within_band).alias("running"), "total")
+def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
+    """Add each row's `running` sum of an amount, itself included, and its group's `total`. For counted rows."""
+    so_far = up_to_here(keys, order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"running": F.sum(amount).over(so_far), "total": F.sum(amount).over(whole)})
 
 
-def balance_extremes(events: DataFrame, keys: Sequence[str], band_seconds: int, sums: Sequence[str] = ()) -> DataFrame:
+def balance_extremes(events: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Follow each group's balance through its events, which have a time `at` and a `change`.
 
     The balance starts at 0 and events of one instant apply together. Returns the keys, the `net` change, the
     `lowest` and `highest` balance after any instant, the earliest instant `highest_at` of the latter, and the
     totals of the columns in `sums`.
+
+    A window sorts a group in one task. So a heavy group is folded by instant and cut into minutes; those are
+    summed up in parallel, and only one row per minute is left for the window over the whole group.
     """
     totals = [F.sum(name).alias(name) for name in sums]
-    instants = events.groupBy(*keys, "at").agg(F.sum("change").alias("net"), *totals)
-    banded = instants.withColumns({"band": time_slot("at", band_seconds), "highest_at": F.col("at")})
-    steps = banded.withColumn("lowest", F.sum("net").over(up_to_here([*keys, "band"], "at")))
-    bands = _combine(steps.withColumn("highest", F.col("lowest")), [*keys, "band"], totals)
+    heavy = heavy_keys(events, keys)
+    if not heavy:
+        return _follow(events, keys, totals)
+
+    instants = events.groupBy(*keys, "at").agg(F.sum("change").alias("change"), *totals)
+    band = F.when(is_among(keys, heavy), time_slot("at", 60)).otherwise(0)
+    bands = _follow(instants.withColumn("band", band), [*keys, "band"], totals)
     before = F.sum("net").over(up_to_here(keys, "band")) - F.col("net")
     shifted = bands.withColumns({"lowest": before + F.col("lowest"), "highest": before + F.col("highest")})
     return _combine(shifted, keys, totals)
 
 
+def _follow(events: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    steps = events.withColumn("lowest", F.sum("change").over(Window.partitionBy(*keys).orderBy("at")))
+    parts = steps.withColumns({"highest": F.col("lowest"), "highest_at": F.col("at"), "net": F.col("change")})
+    return _combine(parts, keys, totals)
+
+
 def _combine(parts: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     return parts.groupBy(*keys).agg(
         F.sum("net").alias("net"),

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.merge import count_copies
 from tripflow.operators.running import running_total
-from tripflow.scratch import materialize
+from tripflow.operators.skew import skew_join
+from tripflow.scratch import Scratch
 
+# Two 64-bit hashes stand for a row, so that only the rows that are drawn are ever moved whole.
+_FINGERPRINT = ["_high", "_low"]
 # A ticket's top bits name its band. Only the bands that reach into a stratum's quota are sorted, each by itself.
-_BAND_BITS = 12
+_BAND_BITS = 10
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -20,28 +22,34 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     Every row, and every copy of a row, gets a ticket that is a hash of its contents, and the lowest tickets
     win. The sample is therefore uniform, and the same for any order or partitioning of the rows.
     """
-    tickets = _tickets(rows, seed).withColumn("_stratum", F.struct(*strata))
-    banded = tickets.withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
-    bands = running_total(banded.groupBy("_stratum", "_band").count(), ["_stratum"], "_band", "count", None)
+    scratch = Scratch(rows.sparkSession)
+    contents = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    marked = rows.withColumns({name: F.xxhash64(F.lit(name), *contents) for name in _FINGERPRINT})
+    folded = scratch.keep(marked.groupBy(*strata, *_FINGERPRINT).count())
+    tickets = _tickets(folded, seed).withColumn("_stratum", F.struct(*strata))
+
+    bands = running_total(tickets.groupBy("_stratum", "_band").count(), ["_stratum"], "_band", "count")
     quota = F.call_function("div", F.col("total") + (one_in - 1), F.lit(one_in))
     left = quota - (F.col("running") - F.col("count"))
     quotas = bands.select("_stratum", "_band", left.alias("_left"), (F.col("total") / quota).alias("weight"))
-    candidates = banded.join(materialize(quotas.where(F.col("_left") > 0)), ["_stratum", "_band"])
-    place = F.row_number().over(Window.partitionBy("_stratum", "_band").orderBy("_ticket", *rows.columns))
-    drawn = candidates.withColumn("_place", place).where(F.col("_place") <= F.col("_left"))
-    return drawn.select(*rows.columns, "weight")
+    candidates = tickets.join(scratch.keep(quotas.where(F.col("_left") > 0)), ["_stratum", "_band"])
+    place = F.row_number().over(Window.partitionBy("_stratum", "_band").orderBy("_ticket", *_FINGERPRINT))
+    won = candidates.withColumn("_place", place).where(F.col("_place") <= F.col("_left"))
+    winners = scratch.keep(won.select(*_FINGERPRINT, "weight"))
+
+    drawn = skew_join(marked, winners.select(*_FINGERPRINT).distinct(), _FINGERPRINT).distinct()
+    return skew_join(winners, drawn, _FINGERPRINT).select(*rows.columns, "weight")
 
 
-def _tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """The rows with a `_ticket` each. Copies are numbered in chunks, so a flood of them is not one task's job."""
-    folded = materialize(count_copies(rows))
-    copies = F.col("copies")
+def _tickets(folded: DataFrame, seed: int) -> DataFrame:
+    """A `_ticket` and its `_band` per copy. A flood of copies is numbered in chunks, by many tasks."""
+    copies = F.col("count")
     few = folded.where(copies <= _COPIES_PER_CHUNK).withColumn("_from", F.lit(1))
     chunks = folded.where(copies > _COPIES_PER_CHUNK).withColumn(
         "_from", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
     )
-    many = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_from")
+    many = chunks.repartition(folded.sparkSession.sparkContext.defaultParallelism, "_from")
     copy = F.explode(F.sequence("_from", F.least(copies, F.col("_from") + (_COPIES_PER_CHUNK - 1))))
-    nulls = [F.col(name).isNull() for name in rows.columns]
-    ticket = F.xxhash64(F.lit(seed), "_copy", *rows.columns, *nulls)
-    return few.unionByName(many).withColumn("_copy", copy).select(*rows.columns, ticket.alias("_ticket"))
+    numbered = few.unionByName(many).withColumn("_copy", copy).drop("count", "_from")
+    tickets = numbered.withColumn("_ticket", F.xxhash64(F.lit(seed), "_copy", *_FINGERPRINT))
+    return tickets.withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))

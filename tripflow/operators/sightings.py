@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import valid_position
-from tripflow.operators.quantiles import exact_percentiles
+from tripflow.operators.quantiles import banded_percentiles
 
 # Each field of a sighting, and the trip's columns for it at the start and at the end.
 _FIELDS = {
@@ -14,23 +14,24 @@ _FIELDS = {
     "lng": ("start_lng", "end_lng"),
     "at": ("started_at", "ended_at"),
 }
-# Positions are ranked in bands about a metre wide.
-_BANDS_PER_DEGREE = 100_000
+# Positions are ranked in bands about five metres wide.
+_BANDS_PER_DEGREE = 20_000
 
 
 def sightings(trips: DataFrame, *fields: str) -> DataFrame:
     """Two rows per trip, from one scan: `is_start`, the named fields of that end, and the trip's `started_at`."""
     is_start = F.col("is_start")
     ends = trips.withColumn("is_start", F.explode(F.lit([True, False])))
-    picked = (F.when(is_start, F.col(_FIELDS[name][0])).otherwise(F.col(_FIELDS[name][1])).alias(name) for name in fields)
-    return ends.select("started_at", is_start, *picked)
+    picked = {name: F.when(is_start, F.col(start)).otherwise(F.col(end)) for name, (start, end) in _FIELDS.items()}
+    return ends.select("started_at", is_start, *(picked[name].alias(name) for name in fields))
 
 
 def station_positions(seen: DataFrame) -> DataFrame:
     """Each `station_id` at the lower medians of the valid `lat` and `lng` it was seen at."""
     placed = seen.where(F.col("station_id").isNotNull() & valid_position(F.col("lat"), F.col("lng")))
     axes = placed.select("station_id", F.posexplode(F.array("lat", "lng")).alias("axis", "degrees"))
+    histogram = axes.groupBy("station_id", "axis", "degrees").count()
     band = F.floor(F.col("degrees") * _BANDS_PER_DEGREE)
-    medians = exact_percentiles(axes, ["station_id", "axis"], "degrees", {"median": 50}, band)
+    medians = banded_percentiles(histogram, ["station_id", "axis"], "degrees", {"median": 50}, band)
     lat, lng = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in (0, 1))
     return medians.groupBy("station_id").agg(lat.alias("lat"), lng.alias("lng"))

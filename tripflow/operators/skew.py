@@ -7,7 +7,7 @@ the usual shape here.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
@@ -29,6 +29,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HEAVY_ROWS)
     return {key: int(count / SAMPLE_FRACTION) for key, count in heaviest.limit(MAX_HEAVY_KEYS).collect()}
 
 
+def is_among(keys: Sequence[str], heavy: Collection[int]) -> Column:
+    """True for a row whose key is one of those that `heavy_keys` found."""
+    return F.xxhash64(*keys).isin(*heavy)
+
+
 def skew_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", heavy: Collection[int] | None = None
 ) -> DataFrame:
@@ -39,11 +44,13 @@ def skew_join(
     identical rows spread, and a retried task salts each row as before. `rows` is read one more time to find
     the heavy keys; where that is costly, pass those of the scan it comes from as `heavy`.
     """
+    if rows.select(*keys).dtypes != facts.select(*keys).dtypes:
+        raise TypeError(f"both sides need the same types for {keys}, or equal keys would hash differently")
     heavy = heavy_keys(rows, keys) if heavy is None else heavy
     if not heavy:
         return _rows_first(rows.join(facts, list(keys), how), rows)
     salts = min(MAX_SALTS, 8 * rows.sparkSession.sparkContext.defaultParallelism)
-    is_heavy = F.xxhash64(*keys).isin(*heavy)
+    is_heavy = is_among(keys, heavy)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_heavy, salt).otherwise(0))
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))

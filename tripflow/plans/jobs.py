@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.models.publish import read_models, stack_models
-from tripflow.plans import loading, maintenance, schedule
+from tripflow.plans import loading, maintenance, schedule, staging
 from tripflow.sources.dataset import read_staged, read_table, read_trips
 from tripflow.sources.trip_table import TripTable
 from tripflow.sources.warehouse import Warehouse
@@ -37,6 +37,11 @@ def backfill_history(
     return warehouse.ensure_trip_table().scan()
 
 
+def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of every month's load: each archive's records, and why it would be rejected, if at all."""
+    return staging.audit_landing(Warehouse.temporary(spark).raw_zone.land(read_table(spark, data_dir, "trip_archives")))
+
+
 def merge_new_rides(spark: SparkSession, data_dir: str, month: str = "2021-06") -> DataFrame:
     """Merge one staged month into the stored trips, and return the table."""
     _, table = _warehouse_with_trips(spark, data_dir)
@@ -46,7 +51,8 @@ def merge_new_rides(spark: SparkSession, data_dir: str, month: str = "2021-06")
 
 def plan_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scheduled or manual run, the month it loads and whether that month has archives."""
-    return schedule.plan_load_runs(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "trip_archives"))
+    runs, archives = read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "trip_archives")
+    return schedule.plan_load_runs(runs, archives)
 
 
 def replay_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:

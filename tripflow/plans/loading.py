@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,11 +90,12 @@ def backfill(
     landing = warehouse.raw_zone.land(scan_archives(archives, months))
     missing = [month for month in months if month not in landing.months]
     if missing:
-        logger.warning("no archive has been published for %s", ", ".join(missing))
+        warehouse.report("missing_months", warehouse.spark.createDataFrame(pa.table({"load_month": missing})))
     with Scratch(warehouse.spark) as scratch:
         staged = stage_landing(warehouse, landing, scratch)
         inserts = _inserts(table, staged.trips, landing.months)
         inserted = table.append(inserts, months=landing.months)
+    logger.info("loaded %d months: %d rows inserted", len(landing.months), inserted)
     publish_models(warehouse, materialize)
     return LoadResult(landing.months, inserted, staged.rejected, missing)
 

@@ -1,5 +1,6 @@
 """Changes to the trip table that go beyond inserting. Each rewrites only the days it must, as one change."""
 
+import logging
 import math
 from datetime import date, timedelta
 
@@ -15,6 +16,8 @@ from tripflow.scratch import Scratch
 from tripflow.sources.dated_table import Day
 from tripflow.sources.trip_table import DAY, STATION_ORDER, TripTable, cluster_by_station
 
+logger = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 256 << 20
 
 
@@ -64,6 +67,7 @@ def compact(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Day
         tasks = max(math.ceil(sum(sizes.values()) / target_bytes), table.spark.sparkContext.defaultParallelism)
         spread = rows.repartitionByRange(tasks, DAY, "_range").select(*TRIP_COLUMNS, DAY)
         table.write(cluster_by_station(spread), replace=sizes)
+    logger.info("compacted %d days", len(sizes))
     return list(sizes)
 
 

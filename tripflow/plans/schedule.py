@@ -14,7 +14,8 @@ from tripflow.operators.merge import count_copies, new_rides_in_order
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 from tripflow.scratch import materialize
-from tripflow.sources.archives import file_size, scan_archives
+from tripflow.sources.archives import scan_archives
+from tripflow.sources.files import file_size
 from tripflow.sources.trip_table import TripTable
 
 

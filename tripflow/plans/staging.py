@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS
-from tripflow.scratch import Scratch
+from tripflow.scratch import Scratch, materialize
 from tripflow.sources.raw_zone import Landing, archive_key, landed_month
-from tripflow.sources.trip_csv import bad_records, parse_records
+from tripflow.sources.trip_csv import parse_records
 from tripflow.sources.warehouse import Warehouse
 
 
@@ -23,14 +23,29 @@ class StagedArchives:
 
 def stage_landing(warehouse: Warehouse, landing: Landing, scratch: Scratch) -> StagedArchives:
     """Parse the landed files once, and reject whole every archive that is unusable or holds a bad record."""
-    records = scratch.keep(parse_records(landing.files)).withColumn("archive_key", archive_key("file_name"))
-    faults = bad_records(records).groupBy(archive_key("file_name").alias("archive_key")).agg(
-        F.count("*").alias("bad_records"), F.min_by("reason", F.struct("file_name", "record_number")).alias("fault")
-    )
-    verdicts = landing.archives().join(faults, "archive_key", "left").withColumn("reason", F.coalesce("problem", "fault"))
-    rejected = warehouse.report(
-        "rejected_archives",
-        verdicts.where(F.col("reason").isNotNull()).select("archive", "load_month", "reason", "bad_records", "archive_key"),
-    )
-    rows = records.select(*TRIP_COLUMNS, landed_month("file_name").alias("load_month"), "archive_key")
+    records = scratch.keep(parse_records(landing.files))
+    unfit = _verdicts(landing, records).where(F.col("reason").isNotNull())
+    rejected = warehouse.report("rejected_archives", unfit)
+    origin = (landed_month("file_name").alias("load_month"), archive_key("file_name").alias("archive_key"))
+    rows = records.select(*TRIP_COLUMNS, *origin)
     return StagedArchives(skew_join(rows, rejected.select("archive_key"), ["archive_key"], "left_anti"), rejected)
+
+
+def audit_landing(landing: Landing) -> DataFrame:
+    """Each landed archive's records, its bad ones, and the `reason` if a load would reject it."""
+    records = materialize(parse_records(landing.files).select("file_name", "record_number", "reason"))
+    sizes = records.groupBy(archive_key("file_name").alias("archive_key")).agg(F.count("*").alias("records"))
+    audited = _verdicts(landing, records).join(sizes, "archive_key", "left").fillna(0, "records")
+    accepted = F.col("reason").isNull().alias("accepted")
+    return audited.select("archive", "load_month", "records", "bad_records", "reason", accepted)
+
+
+def _verdicts(landing: Landing, records: DataFrame) -> DataFrame:
+    """Per archive, its bad records and why it is unfit: unreadable, without a trip file, or its first fault."""
+    bad = records.where(F.col("reason").isNotNull())
+    faults = bad.groupBy(archive_key("file_name").alias("archive_key")).agg(
+        F.count("*").alias("bad_records"), F.min_by("reason", F.struct("record_number", "reason")).alias("fault")
+    )
+    judged = landing.archives().join(faults, "archive_key", "left").fillna(0, "bad_records")
+    reason = F.coalesce("problem", "fault").alias("reason")
+    return judged.select("archive", "load_month", reason, "bad_records", "archive_key")

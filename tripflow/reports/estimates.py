@@ -76,11 +76,11 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     # The origin's length leads, so any two names can be told apart again.
     route = F.concat_ws(":", F.length(ROUTE[0]), *ROUTE).alias("route")
     routes = trips.dropna(subset=ROUTE).select(route, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-    sketches = routes.groupBy("group").agg(
-        F.count("*").alias("trips"), F.call_function("approx_top_k_accumulate", F.col("route"), counters).alias("sketch")
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("route"), counters)
+    sketches = routes.groupBy("group").agg(F.count("*").alias("trips"), sketch.alias("sketch"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    top = sketches.agg(
+    # Spark cannot combine no sketches at all; with a constant key, an empty table simply gives no row.
+    top = sketches.groupBy(F.lit("all")).agg(
         F.sum("trips").alias("total_trips"),
         F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share))).alias("top"),
     )

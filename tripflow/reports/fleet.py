@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import MICROS_PER_SECOND, SECONDS_PER_HOUR, day_start, duration_micros, midnight, utc_date
+from tripflow.functions.time import MICROS_PER_SECOND, day_start, duration_micros, midnight, utc_date
 from tripflow.operators.neighbours import count_neighbours
 from tripflow.operators.running import balance_extremes, up_to_here
 from tripflow.operators.sightings import sightings
 from tripflow.operators.skew import skew_join
 from tripflow.schema import ROUTE
+from tripflow.scratch import materialize
 
 
 def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(F.col("at") == day_start("at"), change).otherwise(0).alias("midnight_change"),
     )
-    days = balance_extremes(events, ["day"], band_seconds=60, sums=["midnight_change"])
+    days = balance_extremes(events, ["day"], sums=["midnight_change"])
 
     # One row per day is left; a day's closing balance holds through the eventless days that follow it.
     closing = F.sum("net").over(up_to_here([], "day"))
@@ -54,7 +55,7 @@ def station_rebalancing_need(trips: DataFrame) -> DataFrame:
         (1 - 2 * departs).alias("change"),
         departs.alias("departures"),
     )
-    days = balance_extremes(events.dropna(), ["Station", "day"], band_seconds=SECONDS_PER_HOUR, sums=["departures"])
+    days = balance_extremes(events.dropna(), ["Station", "day"], sums=["departures"])
     return days.select(
         "Station",
         "day",
@@ -70,6 +71,6 @@ def group_rides(trips: DataFrame, within_seconds: int = 60) -> DataFrame:
     timed = trips.dropna(subset=["started_at", "ended_at", *ROUTE]).select(
         "ride_id", "started_at", *ROUTE, F.unix_micros("started_at").alias("x"), F.unix_micros("ended_at").alias("y")
     )
-    companions = count_neighbours(timed, ROUTE, within_seconds * MICROS_PER_SECOND)
+    companions = materialize(count_neighbours(timed, ROUTE, within_seconds * MICROS_PER_SECOND))
     accompanied = skew_join(timed, companions, [*ROUTE, "x", "y"])
     return accompanied.drop("x", "y").withColumnRenamed("neighbours", "companions")

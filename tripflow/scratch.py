@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.filesystem import WorkFolder
 from tripflow.session import default_settings
 
-# Spark's default timestamp encoding carries no min/max statistics, so nothing could be skipped by time.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {
+    # Spark's default timestamp encoding carries no min/max statistics, so nothing could be skipped by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a method larger than this; Spark then runs the stage as several smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write rows as Parquet to a new path and return them as read from there."""
-    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.parquet(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 

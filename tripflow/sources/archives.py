@@ -1,42 +1,16 @@
-"""The publisher's monthly ZIP archives.
-
-A DataFrame of archives has `file_name`, `modified_at`, and either the bytes as `content` or their `path`.
-"""
+"""The publisher's monthly ZIP archives."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripflow.functions.months import archive_month
 from tripflow.sources import file_tasks
-
-FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-
-def describe_files(listing: DataFrame) -> DataFrame:
-    """Name the columns of a `binaryFile` source. Spark reads a file's bytes only where `content` is used."""
-    return listing.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "path",
-        "content",
-    )
-
-
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives in the publisher's folder. Tasks open them by path, so their size is not limited."""
-    return describe_files(spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder))
-
-
-def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The publisher's folder as a stream. No file is too old to be picked up."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
-    return describe_files(reader.options(pathGlobFilter="*.zip", maxFileAge="36500d").load(folder)).drop("content")
+from tripflow.sources.files import task_input
 
 
 def scan_archives(archives: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
@@ -48,19 +22,9 @@ def scan_archives(archives: DataFrame, months: Sequence[str] | None = None) -> D
     return archives.withColumn("load_month", archive_month("file_name")).where(F.col("load_month").isNotNull())
 
 
-def file_source(files: DataFrame) -> Column:
-    """The column from which a task gets a file's bytes."""
-    return F.col("path") if "path" in files.columns else F.col("content").cast("binary").alias("content")
-
-
-def file_size(files: DataFrame) -> Column:
-    return F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
-
-
 def unzip_archives(archives: DataFrame, land_in: str | None = None) -> DataFrame:
     """One row per archive member, and one without a member for an archive that is unreadable or empty."""
-    load_month = archive_month("file_name").alias("load_month")
-    inputs = archives.select("file_name", "modified_at", load_month, file_source(archives))
+    inputs = task_input(archives, "modified_at", archive_month("file_name").alias("load_month"))
     return inputs.mapInArrow(partial(file_tasks.unzip, folder=land_in), from_arrow_schema(file_tasks.MEMBER_SCHEMA))
 
 

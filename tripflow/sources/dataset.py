@@ -4,16 +4,32 @@ It holds deliveries from each stage of a load, so every job can be run on it alo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tripflow.filesystem import glob_literal
 from tripflow.schema import STAGED_SCHEMA, TRIP_SCHEMA
+from tripflow.sources.files import ANY_AGE
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+
 
 SCHEMAS = {
     "trips": TRIP_SCHEMA,
     "staged_trips": STAGED_SCHEMA,
-    "raw_trip_files": "file_name string, modified_at timestamp, content string",
-    "trip_archives": "file_name string, modified_at timestamp, content binary",
-    "load_runs": "run_id long, run_date date, run_type string, launched_at timestamp",
+    "raw_trip_files": _schema(file_name=StringType(), modified_at=TimestampType(), content=StringType()),
+    "trip_archives": _schema(file_name=StringType(), modified_at=TimestampType(), content=BinaryType()),
+    "load_runs": _schema(run_id=LongType(), run_date=DateType(), run_type=StringType(), launched_at=TimestampType()),
 }
 
 
@@ -22,7 +38,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """A table under its declared schema, without any columns that its folder is partitioned by."""
+    schema = SCHEMAS[table]
+    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.fieldNames())
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +53,5 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's files as a stream. A stream takes no single file by name, but it does take a pattern."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE)
     return reader.parquet(f"{glob_literal(str(data_dir))}/{{{table}.parquet}}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import FileSystem, FolderSize
-from tripflow.scratch import PARQUET_SETTINGS
+from tripflow.scratch import WRITE_SETTINGS
 from tripflow.session import default_settings, fit_listing_to_cluster
 from tripflow.sources.folder import NULL_PARTITION, JournaledFolder, partition_name
 
@@ -18,7 +18,7 @@ Day = date | None
 # Enough shuffle partitions for most dates to get their own; adaptive execution then fits them to the data.
 _DATE_BUCKETS = 1_024
 # Opening a file costs more than a few kilobytes of rows, so even a small write should use every core.
-_WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+_PARTITIONED_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 def spread_over_tasks(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -27,7 +27,7 @@ def spread_over_tasks(rows: DataFrame, *partition_columns: str) -> DataFrame:
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
-    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+    with default_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS):
         rows.write.partitionBy(*partition_columns).parquet(path)
 
 

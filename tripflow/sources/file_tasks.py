@@ -1,4 +1,4 @@
-"""The byte-level steps that Spark has no function for: unzipping, and cutting a large CSV file into blocks.
+"""The byte-level steps that Spark has no function for: unzipping, and cutting CSV files into blocks.
 
 They run in `mapInArrow` tasks and stream, so no archive or member has to fit in memory. An input row brings
 its file either as `content` or as a `path` on shared storage.
@@ -48,6 +48,7 @@ MEMBER_SCHEMA = pa.schema(
         ("landed_as", pa.string()),
     ]
 )
+BLOCK_SCHEMA = pa.schema([("file_name", pa.string()), ("records_before", pa.int64()), ("block", pa.binary())])
 FINGERPRINT_SCHEMA = pa.schema([("file_name", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string())])
 
 
@@ -87,27 +88,30 @@ def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_into_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut CSV files between records, noting how many records of the file come before each block."""
-    for batch in batches:
-        for file in batch.to_pylist():
-            with _open(file) as stream:
-                for records_before, block in blocks_of(stream, block_bytes):
-                    yield pa.record_batch(
-                        {"file_name": [file["file_name"]], "records_before": [records_before], "block": [block]}
-                    )
+    rows, held_bytes = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with _open(file) as stream:
+            for records_before, block in blocks_of(stream, block_bytes):
+                rows.append({"file_name": file["file_name"], "records_before": records_before, "block": block})
+                held_bytes += len(block)
+                if held_bytes >= block_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+                    rows, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
 
 
 def blocks_of(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """One file's blocks, each with the number of records before it."""
+    """One file's blocks, each with the number of records before it. A small file is one block and is not searched."""
     record = re.compile(RECORD_PATTERN.encode())
     records_before = 0
-    pending = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)
-    while more := stream.read(max(block_bytes, len(pending))):
-        pending += more
+    pending = stream.read(len(_BYTE_ORDER_MARK) + block_bytes).removeprefix(_BYTE_ORDER_MARK)
+    while more := stream.read(max(block_bytes, len(pending) // 2)):
         starts = [match.start() for match in record.finditer(pending)]
         if len(starts) > 1:  # The last record may be incomplete, so it waits for the next block.
             yield records_before, pending[: starts[-1]]
             records_before += len(starts) - 1
             pending = pending[starts[-1] :]
+        pending += more
     yield records_before, pending
 
 
@@ -177,10 +181,15 @@ class _Landing:
 
 
 def _open(file: dict) -> BinaryIO:
+    """A seekable stream. A small file is fetched with one request."""
     if "content" in file:
         return io.BytesIO(file["content"])
     files, path = _locate(file["path"])
-    return files.open_input_file(path)
+    stream = files.open_input_file(path)
+    if stream.size() > _COPY_BYTES:
+        return stream
+    with stream:
+        return io.BytesIO(stream.read())
 
 
 def _locate(url: str) -> tuple[fs.FileSystem, str]:

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from tripflow.scratch import materialize
 from tripflow.sources import archives, trip_csv
 from tripflow.sources.dataset import read_table, read_trips
+from tripflow.sources.files import file_size
 from tripflow.sources.quarantine import stage_with_quarantine
 from tripflow.sources.warehouse import Warehouse
 
 
+def scan_archives(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The archives that the publisher has for some months or for all, with their arrival and size."""
+    published = archives.scan_archives(read_table(spark, data_dir, "trip_archives"), months)
+    size = file_size(published).cast("long").alias("size_bytes")
+    return published.select("load_month", "file_name", "modified_at", size)
+
+
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files in every archive with size and checksum, marking trip files and unreadable archives."""
     return archives.expand_archives(read_table(spark, data_dir, "trip_archives"))

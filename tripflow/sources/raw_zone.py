@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripflow.sources import file_tasks
 from tripflow.sources.archives import scan_archives, unzip_archives
+from tripflow.sources.files import task_input
 from tripflow.sources.folder import JournaledFolder, partition_name
-from tripflow.sources.trip_csv import list_csv_files
 
 _MONTH = "load_month"
 
@@ -68,20 +68,19 @@ class RawZone:
                 months = [entry for entry in draft.names(draft.path) if entry.startswith(_MONTH)]
                 self.folder.publish(draft.path, [name], replace=months if replace else ())
         months = [month.removeprefix(f"{_MONTH}=") for month, landing in self._landings() if landing == name]
-        files = list_csv_files(self.spark, [f"{self.month_location(month)}/{name}" for month in months])
-        return Landing(months, self._members(f"{self.folder.path}/_manifests/{name}"), files)
+        members = self._members(f"{self.folder.path}/_manifests/{name}")
+        path = F.concat(F.lit(self.month_location("")), _MONTH, F.lit(f"/{name}/"), "landed_as")
+        files = members.where("is_trip_csv").select(F.col("landed_as").alias("file_name"), path.alias("path"))
+        return Landing(months, members, files)
 
     def inventory(self) -> DataFrame:
         """Every file now in the raw folder, with its origin and the size and checksum of its stored bytes."""
         members = self._members(f"{self.folder.path}/_manifests").where(F.col("landed_as").isNotNull())
         origins = members.select("landed_as", _MONTH, F.col("file_name").alias("archive"), "member").distinct()
         folders = [f"{self.folder.path}/{month}/{name}" for month, name in self._landings()]
-        stored = (
-            self.spark.createDataFrame(pa.table({"path": pa.array(folders, pa.string())}))
-            .mapInArrow(file_tasks.list_folders, "file_name string, path string")
-            .repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-            .mapInArrow(file_tasks.fingerprint, from_arrow_schema(file_tasks.FINGERPRINT_SCHEMA))
-        )
+        landings = self.spark.createDataFrame(pa.table({"path": pa.array(folders, pa.string())}))
+        landed = landings.mapInArrow(file_tasks.list_folders, "file_name string, path string")
+        stored = task_input(landed).mapInArrow(file_tasks.fingerprint, from_arrow_schema(file_tasks.FINGERPRINT_SCHEMA))
         traced = stored.join(origins, F.col("file_name") == F.col("landed_as"), "left")
         return traced.select(_MONTH, "archive", "member", "size_bytes", "sha256")
 

@@ -3,25 +3,22 @@
 Short records are fine and wide or malformed ones are not. None of Spark's CSV modes draws that line, its casts
 take "2021" and "10:00:00" for timestamps, and it cannot number records. So records and fields are split with
 built-in regular expressions, in the JVM, and every value is checked before it is cast.
-
-A DataFrame of CSV files has a unique `file_name` and the `content`; files on storage also have their `path`
-and `size_bytes`.
 """
 
-from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, TimestampType
 
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.sources import file_tasks
-from tripflow.sources.archives import FILE_LISTING_SCHEMA, describe_files, file_size, file_source
+from tripflow.sources.files import task_input
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # The ways a record can be bad, in the order in which one is chosen as its reason.
 FAULTS = ("too_many_fields", "bad_time", "bad_number", "unclosed_quote")
@@ -30,20 +27,6 @@ _FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 _UNCLOSED_FIELD = r'\A"(?:[^"]++|"")*+\z'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 _NUMBER = r"\A[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
-_BYTE_ORDER_MARK = "\ufeff"
-
-
-def list_csv_files(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
-    """The CSV files in and below some folders. Their names must not repeat."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return describe_files(reader.load(folders))
-
-
-def watch_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in and below a folder as a stream. No file is too old to be picked up."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return describe_files(reader.options(**options).load(folder)).drop("content")
 
 
 def parse_records(files: DataFrame, header: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -119,27 +102,10 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Pieces of text that hold whole records.
-
-    A small file is its own block and is parsed where it is read. A larger one is cut up and its blocks are
-    shuffled, so that parsing it occupies the cluster rather than one task.
-    """
-    is_whole = file_size(files) <= block_bytes if "content" in files.columns else F.lit(False)
-    cut = (
-        files.where(~is_whole)
-        .select("file_name", file_source(files))
-        .mapInArrow(
-            partial(file_tasks.cut_into_blocks, block_bytes=block_bytes),
-            "file_name string, records_before long, block binary",
-        )
-        .hint("rebalance", "file_name", "records_before")
-        .withColumn("block", F.col("block").cast("string"))
-    )
-    if "content" not in files.columns:
-        return cut
-    text = F.col("content").cast("string")
-    block = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return cut.union(files.where(is_whole).select("file_name", F.lit(0), block))
+    """Pieces of text that hold whole records, dealt evenly over tasks however uneven the files are."""
+    cut = partial(file_tasks.cut_into_blocks, block_bytes=block_bytes)
+    blocks = task_input(files).mapInArrow(cut, from_arrow_schema(file_tasks.BLOCK_SCHEMA))
+    return blocks.hint("rebalance", "file_name", "records_before").withColumn("block", F.col("block").cast("string"))
 
 
 def _split_records(blocks: DataFrame, header: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tripflow.filesystem import FileSystem
 from tripflow.schema import TRIP_SCHEMA
 from tripflow.scratch import Scratch, write_and_read
+from tripflow.sources.dataset import table_path
 from tripflow.sources.dated_table import sql_text
 from tripflow.sources.folder import JournaledFolder
 from tripflow.sources.period_table import PeriodTable
@@ -43,6 +44,11 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    @property
+    def trip_location(self) -> str:
+        """Where a dataset keeps its trips too, so that every report can be run on a warehouse."""
+        return table_path(self.root, TRIP_TABLE)
+
     def table_name(self, name: str) -> str:
         """A name in the namespace, which is created on first use."""
         return f"{self._created_namespace}.{name}"
@@ -58,7 +64,7 @@ class Warehouse:
 
     def ensure_trip_table(self) -> TripTable:
         """Open the trip table, creating it if it is absent."""
-        return TripTable(self.spark, self.table_name(TRIP_TABLE), self.path(TRIP_TABLE))
+        return TripTable(self.spark, self.table_name(TRIP_TABLE), self.trip_location)
 
     def period_table(self, name: str, schema: StructType, period: Column | None = None) -> PeriodTable:
         """Open a derived table that is updated in place, creating it if it is absent."""
