@@ -16,7 +16,9 @@ import pyarrow.parquet as pq
 from tests.support import at, trip_table, zipped
 from tripflow.schema import TRIP_COLUMNS
 
-NAMES = ["Alder", "Alder", "Alder", "Birch", "Birch", "alder", "Alder ", "", None, 'Ce,"dar"\n\\', "\uffee", "\U0001f600"]
+NAMES = ["Alder", "Alder", "Alder", "Birch", "Birch", "alder", "Alder ", "", None, 'Ce,"dar"\n\\']
+# In UTF-16 these two sort the other way round than by code point.
+NAMES += ["\uffee", "\U0001f600"]
 IDS = ["HB001", "HB001", "007", "7", "7.0", "hb001", "", None, None, None, "Alder"]
 RIDERS = ["member", "member", "casual", "casual", "Member", "casual ", "", None]
 BIKES = ["classic_bike", "electric_bike", "electric_bike", "docked_bike", None]
@@ -108,7 +110,7 @@ def _spelled(draw: random.Random, value: object) -> str:
         return draw.choice([f"{value}", f"{value:+.12f}", f"{value:.12E}"]) if abs(value) < 1000 else ""
     if hasattr(value, "strftime"):
         text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-        return draw.choice([text, text.rstrip("0").rstrip(".")]) if value.microsecond else draw.choice([text, text[:19]])
+        return draw.choice([text, text.rstrip("0") if value.microsecond else text[:19]])
     return value or ""
 
 

@@ -98,7 +98,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple | di
     found = _tuples(table)
     if not ordered:
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
-    differences = [(one, other) for one, other in zip(found, wanted) if one != other and not all(map(_same, one, other))]
+    differences = [pair for pair in zip(found, wanted) if not _same_row(*pair)]
     assert (len(found), differences[:3]) == (len(wanted), [])
 
 
@@ -123,6 +123,10 @@ def _sort_key(row: tuple) -> list:
     return [*map(key, row), *((0, 0) if key(value)[0] < 2 else (1, value) for value in row)]
 
 
+def _same_row(one: tuple, other: tuple) -> bool:
+    return one == other or (len(one) == len(other) and all(map(_same, one, other)))
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))

@@ -11,7 +11,7 @@ from tripflow.sources.files import list_files
 
 def live_files(warehouse) -> dict[str, list[bytes]]:
     months = Path(warehouse.path("raw").removeprefix("file:")).glob("load_month=*")
-    return {month.name[-7:]: sorted(file.read_bytes() for file in month.rglob("*") if file.is_file()) for month in months}
+    return {month.name[-7:]: sorted(file.read_bytes() for file in month.glob("*/*")) for month in months}
 
 
 def expanded(published: list[dict]) -> list[tuple]:
@@ -31,7 +31,7 @@ def test_expansion_matches_zipfile(spark, data_dir):
 
 
 def test_archives_in_a_folder_expand_like_those_in_a_table(spark, awkward_dir, tmp_path):
-    published = [archive for archive in read_rows(awkward_dir, "trip_archives") if archive["file_name"].endswith(".zip")]
+    published = [row for row in read_rows(awkward_dir, "trip_archives") if row["file_name"].endswith(".zip")]
     for archive in published:
         (tmp_path / archive["file_name"]).write_bytes(archive["content"])
     # Spark does not list files of no bytes.

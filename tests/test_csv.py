@@ -15,7 +15,8 @@ from tripflow.sources.quarantine import GOOD_RECORDS_TABLE, stage_with_quarantin
 
 
 def parsed_files(data_dir):
-    return {file["file_name"]: brute_force.csv_records(file["content"]) for file in read_rows(data_dir, "raw_trip_files")}
+    files = read_rows(data_dir, "raw_trip_files")
+    return {file["file_name"]: brute_force.csv_records(file["content"]) for file in files}
 
 
 def test_reading_matches_the_csv_module(spark, data_dir):
@@ -28,7 +29,8 @@ def test_validation_counts_each_class_of_record(spark, data_dir):
     expected = []
     for name, found in parsed_files(data_dir).items():
         faults = Counter(fault for fields in found for fault in brute_force.faults(fields))
-        short, bad = sum(len(fields) < 13 for fields in found), sum(bool(brute_force.faults(fields)) for fields in found)
+        short = sum(len(fields) < 13 for fields in found)
+        bad = sum(bool(brute_force.faults(fields)) for fields in found)
         expected.append((name, len(found), short, *(faults[fault] for fault in trip_csv.FAULTS[:3]), bad, bad == 0))
     assert_same_rows(jobs.validate_trip_files(spark, data_dir), expected)
 

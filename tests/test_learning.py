@@ -54,12 +54,13 @@ def test_forecasts_beat_last_week_and_never_look_ahead(spark, sample_dir):
 
 def test_every_held_out_trip_gets_a_duration(spark, data_dir):
     found = rows(jobs.predict_trip_duration(spark, data_dir))
-    assert sorted(row[2] for row in found) == pytest.approx(sorted(ordinary_minutes(read_rows(data_dir, "trips"), True)))
+    held_out = ordinary_minutes(read_rows(data_dir, "trips"), held_out=True)
+    assert sorted(row[2] for row in found) == pytest.approx(sorted(held_out))
     assert all(0 < row[3] < math.inf for row in found)
 
 
 def test_durations_beat_the_median_and_ignore_the_end_time(spark, sample_dir):
-    usual = median(ordinary_minutes(read_rows(sample_dir, "trips"), False))
+    usual = median(ordinary_minutes(read_rows(sample_dir, "trips"), held_out=False))
     result = jobs.predict_trip_duration(spark, sample_dir)
     found = rows(result)
     assert mean(abs(row[2] - row[3]) for row in found) <= 0.6 * mean(abs(row[2] - usual) for row in found)
@@ -74,7 +75,8 @@ def test_durations_beat_the_median_and_ignore_the_end_time(spark, sample_dir):
 
 
 def test_every_later_trip_gets_a_chance_of_being_casual(spark, awkward_dir):
-    later = [row for row in read_rows(awkward_dir, "trips") if row["started_at"] and row["started_at"].date() >= CUT_OFF]
+    trips = read_rows(awkward_dir, "trips")
+    later = [row for row in trips if row["started_at"] and row["started_at"].date() >= CUT_OFF]
     result = jobs.classify_rider_type(spark, awkward_dir)
     assert_same_rows(result.drop("p_casual"), later)
     assert all(0 <= row[-1] <= 1 for row in rows(result))
@@ -95,8 +97,9 @@ def test_rider_types_are_told_apart_without_their_labels(spark, sample_dir):
 
 @pytest.mark.parametrize("history", [[], ["member"], ["member", "casual"]])
 def test_a_chance_is_given_with_little_or_nothing_to_learn_from(spark, history):
-    learned = [ride("A", "B", f"2021-03-01 {8 + 4 * place:02}:00", member_casual=kind) for place, kind in enumerate(history)]
-    ((*_, chance),) = rows(riders.classify_rider_type(trips_frame(spark, [*learned, ride("C", None, "2021-05-01")]), CUT_OFF))
+    learned = [ride("A", "B", f"2021-03-01 {hour}:00", member_casual=kind) for hour, kind in zip((17, 12), history)]
+    trips = trips_frame(spark, [*learned, ride("C", None, "2021-05-01")])
+    ((*_, chance),) = rows(riders.classify_rider_type(trips, CUT_OFF))
     assert 0 < chance < 1
 
 
@@ -133,8 +136,8 @@ def test_planted_faults_get_their_cause_and_few_other_trips_any(spark, sample_di
         "bad_gps": {"start_lat": model["start_lat"] + 0.02},
     }
     planted = [{**model, **fault, "ride_id": cause} for cause, fault in faults.items()]
-    scored = rows(anomalies.score_unusual_trips(trips_frame(spark, trips + planted)).select("ride_id", "score", "suspicion"))
-    assert {ride_id: cause for ride_id, _, cause in scored if ride_id in faults} == {cause: cause for cause in faults}
+    scored = rows(anomalies.score_unusual_trips(trips_frame(spark, trips + planted)).select("ride_id", "suspicion"))
+    assert {ride_id: cause for ride_id, cause in scored if ride_id in faults} == {cause: cause for cause in faults}
     assert len(scored) == len(trips) + 3 and sum(cause is not None for *_, cause in scored) < 0.05 * len(trips)
 
 

@@ -76,7 +76,7 @@ def test_dashboard_panels_add_up_to_the_trips(spark, awkward_dir):
     def panel(name):
         return [figure for figure in figures if figure["panel"] == name]
 
-    for name in ("total_trips", "trips_by_rider", "trips_by_bike", "trips_by_weekday", "trips_by_month", "trips_by_day"):
+    for name in ("total_trips", *(f"trips_by_{what}" for what in ("rider", "bike", "weekday", "month", "day"))):
         assert sum(figure["value"] for figure in panel(name)) == len(trips)
     for side in ("start", "end"):
         names = [row[f"{side}_station_name"] for row in trips]

@@ -64,7 +64,8 @@ def test_fastest_times_match_dijkstra(spark, data_dir):
 def test_of_equally_quick_chains_the_shorter_wins(spark):
     legs = {"AB": 60, "BC": 60, "AC": 120, "CD": 60, "AD": 181, "EA": 60, "AF": 59}
     trips = trips_frame(spark, [ride(*route, seconds=seconds) for route, seconds in legs.items()])
-    assert_same_rows(travel_times.fastest_times_from_hub(trips), [("A", 0, 0), ("B", 60, 1), ("C", 120, 1), ("D", 180, 2)])
+    expected = [("A", 0, 0), ("B", 60, 1), ("C", 120, 1), ("D", 180, 2)]
+    assert_same_rows(travel_times.fastest_times_from_hub(trips), expected)
 
 
 def test_communities_are_good_and_independent_of_row_order(spark, sample_dir):

@@ -1,3 +1,4 @@
+import math
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -51,10 +52,10 @@ def assert_files_in_station_order(table: TripTable) -> None:
 
 
 def test_rows_are_stored_by_day_in_station_order(spark, warehouse, awkward_dir):
-    table = warehouse.ensure_trip_table()
-    assert table.append(read_trips(spark, awkward_dir)) == len(read_rows(awkward_dir, "trips"))
+    table, trips = warehouse.ensure_trip_table(), read_rows(awkward_dir, "trips")
+    assert table.append(read_trips(spark, awkward_dir)) == len(trips)
     assert_files_in_station_order(table)
-    assert set(table.dates()) == {row["started_at"] and row["started_at"].date() for row in read_rows(awkward_dir, "trips")}
+    assert set(table.dates()) == {row["started_at"] and row["started_at"].date() for row in trips}
 
 
 def test_a_table_is_found_again_by_a_catalog_that_never_knew_it(spark, warehouse):
@@ -102,6 +103,15 @@ def test_a_stop_at_any_rename_leaves_the_old_or_the_new_contents(spark, tmp_path
     assert renames == 8
 
 
+def test_nothing_is_written_on_top_of_an_unfinished_change(spark, warehouse):
+    table = failing_table(warehouse, 1)
+    with pytest.raises(Stopped):
+        table.append(trips_frame(spark, [trip(None)]))
+    with pytest.raises(RuntimeError, match="unfinished change"):
+        table.append(trips_frame(spark, [trip(None)]))
+    assert warehouse.ensure_trip_table().scan().count() == 1
+
+
 @pytest.mark.parametrize("renames", [0, 20, 70])
 def test_a_stopped_backfill_resumes_without_losing_or_doubling(spark, warehouse, awkward_dir, renames):
     staged, delivered = read_staged(spark, awkward_dir), read_rows(awkward_dir, "staged_trips")
@@ -115,10 +125,11 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling(spark, warehouse,
     assert loading.backfill_staged(table, staged) == []
 
     def comparable(row: dict) -> tuple:
-        return tuple("NaN" if row[name] != row[name] else row[name] for name in TRIP_COLUMNS)
+        """Tuples take one and the same NaN object as equal, as the merge does any two."""
+        return tuple(math.nan if row[name] != row[name] else row[name] for name in TRIP_COLUMNS)
 
-    expected = brute_force.merged([], *([comparable(row) for row in delivered if row["load_month"] == m] for m in months))
-    assert_same_rows(table.scan(), [tuple(float(v) if v == "NaN" else v for v in row) for row in expected])
+    deliveries = ([comparable(row) for row in delivered if row["load_month"] == month] for month in months)
+    assert_same_rows(table.scan(), brute_force.merged([], *deliveries))
     assert_files_in_station_order(table)
 
 
@@ -165,10 +176,11 @@ def test_a_correction_moves_a_ride_out_of_its_old_day(spark, warehouse):
 
 def test_reloading_a_month_empties_its_days_and_rewrites_no_other(spark, warehouse):
     table = warehouse.ensure_trip_table()
-    table.append(trips_frame(spark, [trip("feb", "2021-02-28 23:59"), trip("gone", "2021-03-31"), trip("undated", None)]))
+    stored = [trip("feb", "2021-02-28 23:59"), trip("gone", "2021-03-31"), trip("undated", None)]
+    table.append(trips_frame(spark, stored))
     untouched = [file for file in data_files(table) if "2021-03" not in file.parent.name]
-    staged = trips_frame(spark, [trip(name, "2021-03-02", load_month="2021-05") for name in ("new", "feb", "undated", None)])
+    staged = [trip(name, "2021-03-02", load_month="2021-05") for name in ("new", "feb", "undated", None)]
     for _ in range(2):
-        maintenance.reload_month(table, staged, "2021-03")
+        maintenance.reload_month(table, trips_frame(spark, staged), "2021-03")
         assert_same_rows(table.scan().select("ride_id"), [("feb",), ("undated",), ("new",), (None,)])
     assert set(untouched) < set(data_files(table))

@@ -54,7 +54,8 @@ def ignored_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     stored = scratch.keep(count_copies(skew_join(trips, shared_ids, ["ride_id"], "left_semi")))
     stored_rows = stored.groupBy("ride_id").agg(F.sum("copies").alias("stored_rows"))
     redelivered = skew_join(staged, stored_rows, ["ride_id"]).distinct()
-    corrections = scratch.keep(without_equal_rows(redelivered, stored).withColumn("row", F.monotonically_increasing_id()))
+    differing = without_equal_rows(redelivered, stored)
+    corrections = scratch.keep(differing.withColumn("row", F.monotonically_increasing_id()))
 
     cell = F.struct("ride_id", *CELL).alias("cell")
     offered = trip_cells(corrections, RIDE_DETAILS, "ride_id", "row").select("row", cell)

@@ -56,8 +56,9 @@ def _fit(rows: DataFrame, features: Sequence[Column], label: Column, family: str
         used = [name for name, is_used in zip(names, feature_varies) if is_used]
         if not (used and label_varies):
             return LinearModel(_baseline(mean, family), [0.0] * len(names))
-        regression = GeneralizedLinearRegression(family=family, fitIntercept=intercept, regParam=_RIDGE, weightCol="rows")
-        model = regression.fit(examples.select(array_to_vector(F.array(*used)).alias("features"), "label", "rows"))
+        vectors = examples.select(array_to_vector(F.array(*used)).alias("features"), "label", "rows")
+        regression = GeneralizedLinearRegression(family=family, fitIntercept=intercept, regParam=_RIDGE)
+        model = regression.setWeightCol("rows").fit(vectors)
     weights = dict(zip(used, model.coefficients.toArray().round(_DECIMALS).tolist()))
     return LinearModel(round(model.intercept, _DECIMALS), [weights.get(name, 0.0) for name in names])
 

@@ -7,7 +7,8 @@ WITH fields AS (
 SELECT model, CustomerType, RideableType, DayOfWeek, Station, Period, TripsCount, TripDurationMins
 FROM (
     SELECT 'Avg_Trip_Duration_DOW' AS model, CustomerType, RideableType, dayname(started_at) AS DayOfWeek,
-        (sign(sum(minutes)) * ((200 * abs(sum(minutes)) + count(minutes)) // (2 * nullif(count(minutes), 0))))::DOUBLE / 100
+        (sign(sum(minutes)) * ((200 * abs(sum(minutes)) + count(minutes))
+            // (2 * nullif(count(minutes), 0))))::DOUBLE / 100
             AS TripDurationMins
     FROM fields GROUP BY ALL
     UNION ALL BY NAME

@@ -46,5 +46,6 @@ def _reaches(position: str, percent: int) -> Column:
 
 
 def _pick(ranked: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    picks = (F.min(F.when(_reaches("running", percent), F.col(value))).alias(name) for name, percent in percents.items())
+    reached = {name: F.when(_reaches("running", percent), F.col(value)) for name, percent in percents.items()}
+    picks = (F.min(values).alias(name) for name, values in reached.items())
     return ranked.groupBy(*keys).agg(F.max("total").alias("n"), *picks)

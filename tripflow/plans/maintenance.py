@@ -29,8 +29,8 @@ def upsert_corrections(table: TripTable, staged: DataFrame) -> None:
     with Scratch(table.spark) as scratch:
         newest = scratch.keep(newest_versions(staged, "load_month"))
         corrected = ride_ids(newest)
-        old_days = table.stored().select("ride_id", DAY).distinct().join(corrected, "ride_id", "left_semi")
-        days = {row[0] for row in old_days.select(DAY).distinct().collect()}
+        outdated = skew_join(table.stored().select("ride_id", DAY), corrected, ["ride_id"], "left_semi")
+        days = {row[0] for row in outdated.select(DAY).distinct().collect()}
         kept = skew_join(project_trips(table.stored().where(table.on_dates(days))), corrected, ["ride_id"], "left_anti")
         table.replace_days(kept.unionByName(newest), days)
 
@@ -43,7 +43,8 @@ def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:
     first = date.fromisoformat(f"{month}-01")
     following = (first + timedelta(days=31)).replace(day=1)
     days = [first + timedelta(days=offset) for offset in range((following - first).days)]
-    began_in_month = (F.col("started_at") >= midnight(F.lit(first))) & (F.col("started_at") < midnight(F.lit(following)))
+    started_at = F.col("started_at")
+    began_in_month = (started_at >= midnight(F.lit(first))) & (started_at < midnight(F.lit(following)))
     remaining = table.stored().where(~table.on_dates(days) | F.col(DAY).isNull())
     table.replace_days(new_rides(staged.where(began_in_month), remaining), days)
 
@@ -83,5 +84,6 @@ def compact_and_report(table: TripTable, target_bytes: int = TARGET_FILE_BYTES)
             "files_after": pa.array([size.files for size in after.values()], pa.int64()),
         }
     )
-    contents = table.stored().groupBy(DAY).agg(F.count("*").alias("trips"), F.count_distinct("ride_id").alias("ride_ids"))
+    counts = (F.count("*").alias("trips"), F.count_distinct("ride_id").alias("ride_ids"))
+    contents = table.stored().groupBy(DAY).agg(*counts)
     return contents.join(table.spark.createDataFrame(files), F.col(DAY).eqNullSafe(F.col("day"))).drop("day")

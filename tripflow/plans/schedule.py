@@ -12,12 +12,14 @@ from tripflow.functions.months import month_date, month_file_key, published_mont
 from tripflow.functions.time import month_label
 from tripflow.operators.merge import count_copies, new_rides_in_order
 from tripflow.operators.skew import skew_join
-from tripflow.schema import TRIP_COLUMNS, project_trips
+from tripflow.schema import TRIP_COLUMNS
 from tripflow.scratch import materialize
 from tripflow.sources.archives import scan_archives
 from tripflow.sources.files import file_size
 from tripflow.sources.trip_table import TripTable
 
+_COUNTS = ["staged_rows", "distinct_rows", "inserted_rows"]
+
 
 def month_due(spark: SparkSession, run_date: date) -> str:
     """The month that a run on this date loads."""
@@ -33,9 +35,8 @@ def months_due(spark: SparkSession, first_run: date, as_of: date) -> list[str]:
 
 def plan_load_runs(runs: DataFrame, archives: DataFrame) -> DataFrame:
     """Each run's month and file prefix, and how many archives and bytes the publisher has for it."""
-    published = scan_archives(archives).groupBy("load_month").agg(
-        F.count("*").alias("archives"), F.sum(file_size(archives)).alias("archive_bytes")
-    )
+    sizes = (F.count("*").alias("archives"), F.sum(file_size(archives)).alias("archive_bytes"))
+    published = scan_archives(archives).groupBy("load_month").agg(*sizes)
     planned = runs.withColumn("load_month", published_month("run_date")).join(published, "load_month", "left")
     return planned.fillna(0, ["archives", "archive_bytes"]).select(
         "run_id",
@@ -54,26 +55,30 @@ def replay_load_runs(table: TripTable, runs: DataFrame, staged: DataFrame) -> Da
     Only a month's first run can bring ids, and among first runs the earliest wins. Every run of a month brings
     that month's rows without an id again.
     """
-    in_launch_order = Window.orderBy("launched_at", "run_id")
-    launched = materialize(
-        runs.where(F.col("launched_at").isNotNull())
-        .select("run_id", published_month("run_date").alias("load_month"), F.row_number().over(in_launch_order).alias("turn"))
-        .withColumn("first_turn", F.min("turn").over(Window.partitionBy("load_month")))
-    )
+    launched = materialize(_in_launch_order(runs))
     first_runs = launched.where(F.col("turn") == F.col("first_turn")).select("load_month", "first_turn")
-    deliveries = skew_join(staged, first_runs, ["load_month"]).drop("load_month")
-    folded = materialize(count_copies(deliveries))
+    later_runs = launched.where(F.col("turn") > F.col("first_turn")).select("first_turn", "turn")
+    folded = materialize(count_copies(skew_join(staged, first_runs, ["load_month"]).drop("load_month")))
 
-    first_inserts = new_rides_in_order(folded, table.scan(), "first_turn")
-    repeated_runs = launched.where(F.col("turn") > F.col("first_turn")).select("first_turn", "turn")
-    repeats = skew_join(folded.where(F.col("ride_id").isNull()), repeated_runs, ["first_turn"])
-    inserts = materialize(first_inserts.withColumnRenamed("first_turn", "turn").union(repeats.select(*TRIP_COLUMNS, "turn")))
+    from_first_runs = new_rides_in_order(folded, table.scan(), "first_turn").withColumnRenamed("first_turn", "turn")
+    from_later_runs = skew_join(folded.where(F.col("ride_id").isNull()), later_runs, ["first_turn"])
+    inserts = materialize(from_first_runs.unionByName(from_later_runs.select(*TRIP_COLUMNS, "turn")))
     rows_before = table.scan().count()
-    table.append(project_trips(inserts))
+    table.append(inserts)
 
-    delivered = folded.groupBy("first_turn").agg(F.sum("copies").alias("staged_rows"), F.count("*").alias("distinct_rows"))
-    inserted = inserts.groupBy("turn").agg(F.count("*").alias("inserted_rows"))
-    counts = ["staged_rows", "distinct_rows", "inserted_rows"]
-    report = launched.join(delivered, "first_turn", "left").join(inserted, "turn", "left").fillna(0, counts)
+    delivered = folded.groupBy("first_turn").agg(F.sum("copies"), F.count("*"))
+    report = (
+        launched.join(delivered.toDF("first_turn", "staged_rows", "distinct_rows"), "first_turn", "left")
+        .join(inserts.groupBy("turn").agg(F.count("*").alias("inserted_rows")), "turn", "left")
+        .fillna(0, _COUNTS)
+    )
     table_rows = rows_before + F.sum("inserted_rows").over(Window.orderBy("turn"))
-    return report.select("run_id", "load_month", *counts, table_rows.alias("table_rows"))
+    return report.select("run_id", "load_month", *_COUNTS, table_rows.alias("table_rows"))
+
+
+def _in_launch_order(runs: DataFrame) -> DataFrame:
+    """The runs that ran, each with its month, its `turn`, and the `first_turn` on which that month was loaded."""
+    turn = F.row_number().over(Window.orderBy("launched_at", "run_id")).alias("turn")
+    launched = runs.where(F.col("launched_at").isNotNull())
+    numbered = launched.select("run_id", published_month("run_date").alias("load_month"), turn)
+    return numbered.withColumn("first_turn", F.min("turn").over(Window.partitionBy("load_month")))

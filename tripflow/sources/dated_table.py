@@ -79,8 +79,8 @@ class DatedTable:
         return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
 
     def sizes(self) -> dict[Day, FolderSize]:
-        folder = self.folder
-        return {day: folder.files.size(f"{folder.path}/{partition_name(self.date_column, day)}") for day in self.dates()}
+        paths = {day: f"{self.folder.path}/{partition_name(self.date_column, day)}" for day in self.dates()}
+        return {day: self.folder.files.size(path) for day, path in paths.items()}
 
     def write(self, rows: DataFrame, replace: Iterable[Day] = (), changes: Sequence[str] = ()) -> None:
         """Empty some dates and add rows, as one change. The rows may read this table; each task writes its own."""

@@ -71,8 +71,8 @@ def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["path"].to_pylist():
             files, path = _locate(folder)
-            names = [entry.base_name for entry in files.get_file_info(fs.FileSelector(path)) if entry.extension == "csv"]
-            if names:
+            entries = files.get_file_info(fs.FileSelector(path))
+            if names := [entry.base_name for entry in entries if entry.extension == "csv"]:
                 yield pa.record_batch({"file_name": names, "path": [f"{folder}/{name}" for name in names]})
 
 

@@ -29,11 +29,11 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_csv(spark: SparkSession, data_dir: str, land_again: Sequence[str] = ("2021-06",)) -> DataFrame:
     """Land every month's trip files, land some months afresh, and list what the raw folder then holds."""
     warehouse = Warehouse.temporary(spark)
-    published = read_table(spark, data_dir, "trip_archives")
-    landing = warehouse.raw_zone.land(published)
+    raw_zone, published = warehouse.raw_zone, read_table(spark, data_dir, "trip_archives")
+    landing = raw_zone.land(published)
     warehouse.report("unusable_archives", landing.archives().where(F.col("problem").isNotNull()).drop("archive_key"))
-    warehouse.raw_zone.land(archives.scan_archives(published, land_again))
-    return warehouse.raw_zone.inventory()
+    raw_zone.land(archives.scan_archives(published, land_again))
+    return raw_zone.inventory()
 
 
 def read_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {sql_text(self.path('tables'))}")
         return self.namespace
 
-    @cached_property
+    @property
     def raw_zone(self) -> RawZone:
         return RawZone(self.spark, self.path("raw"))
 

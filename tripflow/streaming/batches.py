@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tripflow.filesystem import FileSystem
 from tripflow.scratch import Scratch
+from tripflow.session import default_settings
 
 # Takes a batch, the name of the change it makes, and a folder that is removed once the batch has succeeded.
 BatchHandler = Callable[[DataFrame, str, Scratch], None]
@@ -26,4 +27,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode:
             handle(batch, f"batch-{stream_id}-{number}", scratch)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # Every shuffle partition has a state store to commit, and adaptive execution cannot merge those.
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
