@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "4g",
+        # Hundreds of short queries never repay the JVM's slower, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.checkpoint.dir": str(folder / "shared"),

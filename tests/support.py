@@ -13,10 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+import tripflow
 from tripflow.schema import STAGED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.sources.dataset import SCHEMAS
 
 HEADER = ",".join(TRIP_COLUMNS)
+SQL_FILES = {path.stem: path for path in sorted(Path(tripflow.__file__).parent.glob("*/sql/*.sql"))}
 
 
 def at(text: str) -> datetime:

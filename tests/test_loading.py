@@ -4,8 +4,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, at, csv_text, files_frame, read_rows, rows, run_sql, trip_table, zipped
-from tests.test_against_sql import SQL_FILES
+from tests.support import (
+    SQL_FILES,
+    assert_same_rows,
+    at,
+    csv_text,
+    files_frame,
+    read_rows,
+    rows,
+    run_sql,
+    trip_table,
+    zipped,
+)
 from tripflow.models import definitions, publish
 from tripflow.plans import jobs, loading, schedule
 from tripflow.schema import TRIP_COLUMNS
@@ -137,7 +147,7 @@ def test_monthly_load_matches_a_plain_merge(spark, data_dir):
 def test_monthly_refresh_publishes_models_of_the_merged_table(spark, awkward_dir, tmp_path):
     merged = [dict(zip(TRIP_COLUMNS, row)) for row in loaded_june(awkward_dir)]
     pq.write_table(trip_table(merged), tmp_path / "trips.parquet")
-    models_sql = next(path for path in SQL_FILES if path.stem == "publish_models").read_text()
+    models_sql = SQL_FILES["publish_models"].read_text()
     assert_same_rows(jobs.monthly_refresh(spark, awkward_dir), run_sql(models_sql, tmp_path))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.months import month_date, month_number
 from tripflow.functions.time import month_label, utc_date
 from tripflow.operators.cells import CELL, has_value, trip_cells
-from tripflow.operators.merge import count_copies, known_ids, ride_ids, without_equal_rows
+from tripflow.operators.merge import count_copies, known_ids, without_equal_rows
 from tripflow.operators.running import up_to_here
 from tripflow.operators.skew import skew_join
 from tripflow.schema import RIDE_DETAILS, TRIP_COLUMNS
@@ -50,7 +50,7 @@ def ignored_corrections(staged: DataFrame, trips: DataFrame) -> DataFrame:
     cell, so an id with very many versions on both sides never pairs them up.
     """
     scratch = Scratch(staged.sparkSession)
-    shared_ids = scratch.keep(ride_ids(staged).join(known_ids(staged, trips), "ride_id", "left_semi"))
+    shared_ids = scratch.keep(known_ids(staged, trips))
     stored = scratch.keep(count_copies(skew_join(trips, shared_ids, ["ride_id"], "left_semi")))
     stored_rows = stored.groupBy("ride_id").agg(F.sum("copies").alias("stored_rows"))
     redelivered = skew_join(staged, stored_rows, ["ride_id"]).distinct()

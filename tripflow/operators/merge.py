@@ -26,15 +26,15 @@ def ride_ids(trips: DataFrame) -> DataFrame:
 
 
 def known_ids(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored ride ids, once each, among them all that the source has too.
+    """The source's ride ids that are stored, once each.
 
     The table dwarfs a stream's batch or a small month. Their ids are broadcast to the scan of the stored ones,
-    after a check of their size; for a larger delivery all stored ids are shuffled.
+    after a check of their size. For a larger delivery the ids of both sides are shuffled, once and alone.
     """
     size = source.agg(F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()[0] or 0
     if size <= SMALL_DELIVERY_BYTES:
-        stored = stored.join(F.broadcast(source.select("ride_id")), "ride_id", "left_semi")
-    return ride_ids(stored)
+        return ride_ids(stored.join(F.broadcast(source.select("ride_id")), "ride_id", "left_semi"))
+    return ride_ids(source).join(ride_ids(stored), "ride_id", "left_semi")
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:

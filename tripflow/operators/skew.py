@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 
 from tripflow.scratch import materialize
 
+# A key is heavy if it has this many rows and would fill this share of an even shuffle partition.
 HEAVY_ROWS = 50_000
+PARTITION_SHARE = 0.5
 SAMPLE_FRACTION = 0.002
-# Keys beyond the heaviest thousand hold under 0.1% of the rows each; they are joined without salt.
+# Keys beyond the heaviest thousand hold under 0.1% of the rows each; they are treated like any other.
 MAX_HEAVY_KEYS = 1_000
 MAX_SALTS = 4_096
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HEAVY_ROWS) -> dict[int, int]:
-    """Estimated row counts of the heaviest keys, by `xxhash64` of the key.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
+    """Estimated row counts of the heavy keys, or of those with `min_rows`, by `xxhash64` of the key.
 
     The estimate comes from a sample of the key columns. It only steers how work is split, never a result.
     """
-    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    heaviest = sampled.where(F.col("count") >= min_rows * SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return {key: int(count / SAMPLE_FRACTION) for key, count in heaviest.limit(MAX_HEAVY_KEYS).collect()}
+    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
+    estimates = sampled.rollup("key").agg((F.count("*") / SAMPLE_FRACTION).cast("long").alias("rows"))
+    large = estimates.where(F.col("rows") >= (min_rows or HEAVY_ROWS))
+    sizes = dict(large.orderBy(F.desc("rows")).limit(MAX_HEAVY_KEYS + 1).collect())
+    total = sizes.pop(None, 0)
+    least = min_rows or PARTITION_SHARE * total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key: size for key, size in sizes.items() if size >= least}
 
 
 def is_among(keys: Sequence[str], heavy: Collection[int]) -> Column:
