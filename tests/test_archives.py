@@ -1,11 +1,13 @@
+import random
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, csv_text, files_frame, read_rows, rows, zipped
-from tripflow.sources import archives, jobs
+from tripflow.sources import archives, file_tasks, jobs
 from tripflow.sources.files import list_files
 
 
@@ -76,3 +78,21 @@ def test_a_damaged_archive_lands_nothing_and_is_named(spark, warehouse):
     assert live_files(warehouse) == {"2024-01": []}
     problems = landing.archives().select("archive", "problem")
     assert_same_rows(problems, [("202401-a.zip", "unreadable"), ("202401-b.zip", "no_trip_member")])
+
+
+def test_a_retried_task_leaves_each_file_once(tmp_path):
+    archive = {"file_name": "202401-a.zip", "modified_at": None, "load_month": "2024-01"}
+    batch = pa.RecordBatch.from_pylist([{**archive, "content": zipped({"202401-1.csv": "a", "202401-2.csv": "b"})}])
+    first, second = (list(file_tasks.unzip([batch], f"file:{tmp_path}/{{month}}")) for _ in range(2))
+    assert first == second
+    assert sorted(file.read_text() for file in tmp_path.glob("*/*")) == ["a", "b"]
+
+
+def test_an_archive_too_large_to_fetch_at_once_is_streamed(spark, tmp_path):
+    content = random.Random(5).randbytes(3 << 20)
+    (tmp_path / "202401-a.zip").write_bytes(zipped({"202401.csv": content}))
+    (tmp_path / "202401-b.zip").write_bytes(content)
+    assert_same_rows(
+        archives.expand_archives(list_files(spark, str(tmp_path), "*.zip")).select("file_name", "sha256"),
+        [("202401-a.zip", brute_force.sha256(content)), ("202401-b.zip", None)],
+    )

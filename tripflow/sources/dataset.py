@@ -19,6 +19,9 @@ from tripflow.filesystem import glob_literal
 from tripflow.schema import STAGED_SCHEMA, TRIP_SCHEMA
 from tripflow.sources.files import ANY_AGE
 
+# How much of a backlog a stream takes on at a time, and so the most that a stop makes it do again.
+BATCH_BYTES = 1 << 40
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -51,7 +54,10 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_trips")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table's files as a stream. A stream takes no single file by name, but it does take a pattern."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """A table's files as a stream, in batches of about `batch_bytes`, or else all that have arrived at once."""
     reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # A stream takes no single file by name, but it does take a pattern.
     return reader.parquet(f"{glob_literal(str(data_dir))}/{{{table}.parquet}}")

@@ -26,7 +26,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One non-empty CSV record. A quote opens a quoted field only at the start of a field. Java reads it alike.
-RECORD_PATTERN = r'(?:[^"\r\n]++|\r(?!\n)|(?<![^,\n])"(?:[^"]++|"")*+"?|")++'
+# The possessive groups never backtrack, so matching is linear whatever the input.
+RECORD_PATTERN = r'(?:[^"\r\n]+|\r(?!\n)|(?<![^,\n])"(?:[^"]+|"")*+"?|")++'
 
 _COPY_BYTES = 1 << 20
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"

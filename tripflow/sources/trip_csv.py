@@ -23,10 +23,10 @@ BLOCK_BYTES = 2 << 20
 # The ways a record can be bad, in the order in which one is chosen as its reason.
 FAULTS = ("too_many_fields", "bad_time", "bad_number", "unclosed_quote")
 
-_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
-_UNCLOSED_FIELD = r'\A"(?:[^"]++|"")*+\z'
+_FIELD = r',("(?:[^"]+|"")*+"?[^,]*|[^,]*)'
+_UNCLOSED_FIELD = r'\A"(?:[^"]+|"")*+\z'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
-_NUMBER = r"\A[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
 
 def parse_records(files: DataFrame, header: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -22,7 +22,8 @@ def ingest_new_archives(warehouse: Warehouse, archives: DataFrame) -> TripTable:
     """Land, validate and merge the archives that have arrived on a stream since the last call.
 
     The table ends as if each archive had been merged on its own, in order of `modified_at` and then name,
-    though a call needs only one merge. The table itself tells which ids are known, so no ride is too late.
+    though a batch needs only one merge. The stream must not put an archive in a later batch than one that
+    follows it in that order. The table itself tells which ids are known, so no ride is too late.
     """
     table = warehouse.ensure_trip_table()
 

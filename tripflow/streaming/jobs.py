@@ -11,7 +11,9 @@ from tripflow.streaming import ingest, live_models
 
 def ingest_arriving_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge archives into an empty trip table in the order they arrived, and return the table."""
-    return ingest.ingest_new_archives(Warehouse.temporary(spark), stream_table(spark, data_dir, "trip_archives")).scan()
+    # The table's files are in no order of arrival, so only a batch that holds them all can tell which came first.
+    archives = stream_table(spark, data_dir, "trip_archives", batch_bytes=None)
+    return ingest.ingest_new_archives(Warehouse.temporary(spark), archives).scan()
 
 
 def stream_raw_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
