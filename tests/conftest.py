@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Hundreds of short queries never repay the JVM's slower, optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -27,6 +29,22 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request, spark):
+    """Runs `check(session, name)` for every selected `name` of a module at once, and returns the outcomes.
+
+    On small tables a job mostly waits for planning, which uses one core. Each gets a session of its own.
+    """
+
+    def run(check):
+        selected = (item for item in request.session.items if item.module is request.module)
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(check, spark.newSession(), name) for name in names}
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)

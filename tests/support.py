@@ -5,6 +5,7 @@ import math
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -104,6 +105,14 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple | di
     assert (len(found), differences[:3]) == (len(wanted), [])
 
 
+def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Compare a job with the SQL file of its name; in order, if that ends by sorting."""
+    job = getattr(import_module(f"tripflow.{SQL_FILES[name].parent.parent.name}.jobs"), name)
+    sql = SQL_FILES[name].read_text()
+    is_ordered = any(line.startswith("ORDER BY") for line in sql.splitlines())
+    assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir), is_ordered)
+
+
 def _kind(field: pa.Field) -> str:
     return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)
 

@@ -9,11 +9,14 @@ NEED_AN_ARCHIVE = {"monthly_load", "monthly_refresh"}
 TOTAL_ROWS = {"approx_distinct_rides_and_routes": 1, "dashboard_extract": 3, "check_published_models": 11}
 
 
+@pytest.fixture(scope="module")
+def outcomes(side_by_side, empty_dir):
+    return side_by_side(lambda spark, name: dataset_jobs()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", dataset_jobs())
-def test_job_on_empty_tables(spark, empty_dir, name):
-    job = dataset_jobs()[name]
+def test_job_on_empty_tables(outcomes, name):
     if name in NEED_AN_ARCHIVE:
-        with pytest.raises(MissingMonthError):
-            job(spark, empty_dir)
+        assert isinstance(outcomes[name].exception(), MissingMonthError)
     else:
-        assert len(job(spark, empty_dir).collect()) == TOTAL_ROWS.get(name, 0)
+        assert len(outcomes[name].result()) == TOTAL_ROWS.get(name, 0)
