@@ -42,7 +42,7 @@ def _louvain(edges: DataFrame, stations: DataFrame, scratch: Scratch) -> DataFra
     graph, quality = edges, -1.0
     for level in range(_MAX_LEVELS):
         moved = _local_moves(graph, total, level)
-        graph = scratch.keep(_contract(graph, moved))
+        graph = scratch.keep(_collapse(graph, moved))
         gain = _modularity(graph, total) - quality
         if gain <= 0:
             break
@@ -86,7 +86,7 @@ def _sweep(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
     return options.groupBy("node", "degree").agg(best.alias("community"))
 
 
-def _contract(graph: DataFrame, moved: DataFrame) -> DataFrame:
+def _collapse(graph: DataFrame, moved: DataFrame) -> DataFrame:
     """The graph between communities; the weight inside one becomes a loop."""
     labelled = graph.join(moved.toDF("node", "from"), "node").join(moved.toDF("other", "to"), "other")
     return labelled.groupBy("from", "to").agg(F.sum("weight")).toDF("node", "other", "weight")
