@@ -88,6 +88,13 @@ def test_malformed_values_are_faults_not_nulls(spark):
     assert_same_rows(parsed.select("text", "reason"), reasons.items())
 
 
+def test_a_very_long_quoted_field_is_read_whole(spark):
+    name = 'a"\n,' * 600_000
+    quoted = name.replace('"', '""')
+    parsed = trip_csv.parse_records(files_frame(spark, {"a.csv": csv_text(f'r1,,,,"{quoted}"', "r2")}))
+    assert_same_rows(parsed.select("record_number", "start_station_name"), [(1, name), (2, None)])
+
+
 def test_files_without_a_header(spark):
     parsed = trip_csv.parse_records(files_frame(spark, {"a.csv": "r1\nr2"}), header=False)
     assert_same_rows(parsed.select("record_number", "ride_id"), [(1, "r1"), (2, "r2")])

@@ -48,6 +48,8 @@ LOADS_JANUARY, LOADS_FEBRUARY = date(2024, 2, 15), date(2024, 3, 15)
 def published(spark, tmp_path):
     (tmp_path / "202401-trips.zip").write_bytes(zipped({"202401-trips.csv": JANUARY, "__MACOSX/._202401.csv": "x"}))
     (tmp_path / "202402-trips.zip").write_bytes(zipped({"202402-trips.csv": FEBRUARY}))
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "202402-trips.zip").write_bytes(zipped({"202402-trips.csv": csv_text("not published")}))
     return list_files(spark, str(tmp_path), "*.zip")
 
 

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, rows, trip, trips_frame
+from tests.support import assert_same_rows, at, read_rows, rows, trip, trips_frame
 from tripflow.filesystem import FileSystem
 from tripflow.plans import loading, maintenance
-from tripflow.schema import TRIP_COLUMNS
+from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from tripflow.session import default_settings
 from tripflow.sources.dataset import read_staged, read_trips
 from tripflow.sources.folder import JournaledFolder
 from tripflow.sources.trip_table import STATION_ORDER, TripTable
@@ -58,6 +60,15 @@ def test_rows_are_stored_by_day_in_station_order(spark, warehouse, awkward_dir):
     assert set(table.dates()) == {row["started_at"] and row["started_at"].date() for row in trips}
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, warehouse):
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in TRIP_SCHEMA}
+    ride = {"ride_id": F.sha2(F.col("id").cast("string"), 256), "started_at": F.lit(at("2021-03-01"))}
+    table = warehouse.ensure_trip_table()
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        table.append(spark.range(0, 60_000, 1, 6).withColumns({**blank, **ride}))
+    assert table.sizes()[date(2021, 3, 1)].files >= 3 and table.scan().count() == 60_000
+
+
 def test_a_table_is_found_again_by_a_catalog_that_never_knew_it(spark, warehouse):
     warehouse.ensure_trip_table().append(trips_frame(spark, [trip("a"), trip("b", None)]), months=["2021-03"])
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_again").ensure_trip_table()

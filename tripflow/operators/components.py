@@ -4,10 +4,12 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step
 they can see, so even a long chain takes a logarithmic number of passes, and the edges never multiply.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripflow.operators.skew import skew_join
+from tripflow.operators import skew
 from tripflow.scratch import Steps
 
 
@@ -18,8 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = Steps(edges.sparkSession)
     links = steps.advance(_downhill(edges).distinct())
-    while not _is_star_forest(links):
-        links = steps.advance(_small_star(steps.advance(_large_star(links))))
+    while (shape := _shape(links)).unsettled:
+        # The largest degree comes with the test for the end, and usually spares the search for heavy nodes.
+        heavy = () if shape.degree < skew.HEAVY_ROWS else None
+        links = steps.advance(_small_star(_large_star(links, heavy), heavy))
     return links.toDF("node", "component")
 
 
@@ -28,22 +32,24 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, heavy: Collection[int] | None) -> DataFrame:
     """Move each edge's lower end on to that end's own lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    moved = skew_join(links, lowest, ["low"], "left")
+    moved = skew.skew_join(links, lowest, ["low"], "left", heavy)
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, heavy: Collection[int] | None) -> DataFrame:
     """Hang each node and all its lower neighbours on the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return skew_join(links, lowest, ["high"]).select(member.alias("high"), F.col("lowest").alias("low")).distinct()
+    joined = skew.skew_join(links, lowest, ["high"], heavy=heavy)
+    return joined.select(member.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """True once every node either hangs on exactly one other or has others hanging on it, never both."""
+def _shape(links: DataFrame) -> Row:
+    """The largest `degree`, and how many nodes are `unsettled`: hanging on one node and linked to another too."""
     roles = links.select(F.posexplode(F.array("low", "high")).alias("hangs", "node"))
-    nodes = roles.groupBy("node").agg(F.sum("hangs").alias("parents"), F.count("*").alias("edges"))
-    return nodes.where((F.col("parents") > 0) & (F.col("edges") > 1)).isEmpty()
+    nodes = roles.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("degree"))
+    is_unsettled = (F.col("hangs") == 1) & (F.col("degree") > 1)
+    return nodes.agg(F.max("degree").alias("degree"), F.count_if(is_unsettled).alias("unsettled")).first()

@@ -31,9 +31,10 @@ def known_ids(source: DataFrame, stored: DataFrame) -> DataFrame:
     The table dwarfs a stream's batch or a small month. Their ids are broadcast to the scan of the stored ones,
     after a check of their size. For a larger delivery the ids of both sides are shuffled, once and alone.
     """
-    size = source.agg(F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()[0] or 0
+    delivered = source.select("ride_id").dropna()
+    size = delivered.agg(F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()[0] or 0
     if size <= SMALL_DELIVERY_BYTES:
-        return ride_ids(stored.join(F.broadcast(source.select("ride_id")), "ride_id", "left_semi"))
+        return ride_ids(stored.join(F.broadcast(delivered), "ride_id", "left_semi"))
     return ride_ids(source).join(ride_ids(stored), "ride_id", "left_semi")
 
 

@@ -47,10 +47,10 @@ def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.route_duration_outliers(read_trips(spark, data_dir))
 
 
-def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_directory(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Derive the station table from the trips, store it in place of an earlier one, and return it."""
     directory = stations.station_directory(read_trips(spark, data_dir))
-    return Warehouse.temporary(spark).replace_table("stations", directory)
+    return (warehouse or Warehouse.temporary(spark)).replace_table("stations", directory)
 
 
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

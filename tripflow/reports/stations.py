@@ -7,11 +7,12 @@ Trips are counted per station before any window or join, so the busiest hub weig
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import is_weekend, utc_date, week_start
+from tripflow.functions.time import is_weekend, midnight, utc_date, week_start
 from tripflow.models.definitions import station, weekly_counts_by_direction
 from tripflow.operators.running import up_to_here
 from tripflow.operators.sightings import sightings, station_positions
 from tripflow.schema import ELECTRIC_BIKE, RIDER_TYPES, ROUTE
+from tripflow.scratch import materialize
 
 
 def station_directory(trips: DataFrame) -> DataFrame:
@@ -67,15 +68,25 @@ def station_idle_spells(trips: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def top_stations_weekly(trips: DataFrame, places: int = 10) -> DataFrame:
-    """Each week's busiest start and end stations, with where they stood among all stations a week earlier."""
-    counts = weekly_counts_by_direction(trips).dropna(subset=["Station", "WEEK"])
-    league = Window.partitionBy("direction", "WEEK").orderBy(F.desc("TripsCount"), "Station")
-    by_week = Window.partitionBy("direction", "Station").orderBy(F.unix_date(utc_date("WEEK")))
-    ranked = counts.withColumn("position", F.row_number().over(league))
-    compared = ranked.withColumn("previous_position", F.max("position").over(by_week.rangeBetween(-7, -7)))
-    return compared.where(F.col("position") <= places).select(
-        "direction", "WEEK", "position", "Station", "TripsCount", "previous_position"
+    """Each week's busiest start and end stations, with where they stood among all stations a week earlier.
+
+    No week's stations are ever ranked in full. Every task offers its own leaders, and a leader's earlier
+    position is the number of stations that were not behind it then.
+    """
+    league = ["direction", "WEEK"]
+    counts = materialize(weekly_counts_by_direction(trips).dropna(subset=["Station", "WEEK"]))
+    position = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("TripsCount"), "Station"))
+    earlier = counts.withColumn("WEEK", midnight(F.date_add(utc_date("WEEK"), 7)))
+    leaders = materialize(
+        counts.withColumn("position", position)
+        .where(F.col("position") <= places)
+        .join(earlier.withColumnRenamed("TripsCount", "trips_before"), [*league, "Station"], "left")
     )
+    rivals = earlier.withColumnsRenamed({"Station": "rival", "TripsCount": "rival_trips"})
+    lead = F.col("rival_trips") - F.col("trips_before")
+    not_behind = rivals.join(leaders, league).where((lead > 0) | ((lead == 0) & (F.col("rival") <= F.col("Station"))))
+    previous = not_behind.groupBy(*league, "position").agg(F.count("*").cast("int").alias("previous_position"))
+    return leaders.drop("trips_before").join(previous, [*league, "position"], "left")
 
 
 def station_net_flow_weekly(trips: DataFrame) -> DataFrame:

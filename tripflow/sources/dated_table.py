@@ -17,8 +17,8 @@ Day = date | None
 
 # Enough shuffle partitions for most dates to get their own; adaptive execution then fits them to the data.
 _DATE_BUCKETS = 1_024
-# Opening a file costs more than a few kilobytes of rows, so even a small write should use every core.
-_PARTITIONED_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+# A writing task takes this much shuffled data per core of the cluster, within bounds.
+_TASK_MB_PER_CORE, _LEAST_TASK_MB, _MOST_TASK_MB = 2, 16, 256
 
 
 def spread_over_tasks(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -27,7 +27,18 @@ def spread_over_tasks(rows: DataFrame, *partition_columns: str) -> DataFrame:
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
-    with default_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS):
+    """Write rows by partition, with task sizes that suit the cluster unless the session has chosen its own.
+
+    A large cluster wants large files. On a few cores it matters more that a busy day is shared between them,
+    and that even a small write uses them all, because opening a file costs more than a few kilobytes of rows.
+    """
+    spark = rows.sparkSession
+    task_mb = min(max(_TASK_MB_PER_CORE * spark.sparkContext.defaultParallelism, _LEAST_TASK_MB), _MOST_TASK_MB)
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{task_mb}m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    with default_settings(spark, {**WRITE_SETTINGS, **sizes}):
         rows.write.partitionBy(*partition_columns).parquet(path)
 
 

@@ -13,16 +13,19 @@ ANY_AGE = {"maxFileAge": "36500d"}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The non-empty files in and below a folder whose names match a pattern such as "*.zip"."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
+    """The non-empty files in a folder whose names match a pattern such as "*.zip".
+
+    Look in subfolders too only where no name can repeat, as in the raw folder.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
     return _described(reader.load(folder))
 
 
-def watch_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
     """The same files as a stream."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return _described(reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, **ANY_AGE).load(folder))
+    return _described(reader.options(pathGlobFilter=pattern, recursiveFileLookup=recursive, **ANY_AGE).load(folder))
 
 
 def file_size(files: DataFrame) -> Column:

@@ -1,4 +1,8 @@
-"""The streams as jobs over a dataset folder. Each takes in all the table's files and then stops."""
+"""The streams as jobs over a dataset folder.
+
+Each takes in the table's new files and then stops. Given the same `warehouse` again it goes on from there, also
+after a failure; without one it starts afresh in a new warehouse in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,47 +13,53 @@ from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming import ingest, live_models
 
 
-def ingest_arriving_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge archives into an empty trip table in the order they arrived, and return the table."""
+def ingest_arriving_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge archives into the trip table in the order they arrived, and return the table."""
     # The table's files are in no order of arrival, so only a batch that holds them all can tell which came first.
     archives = stream_table(spark, data_dir, "trip_archives", batch_bytes=None)
-    return ingest.ingest_new_archives(Warehouse.temporary(spark), archives).scan()
+    return ingest.ingest_new_archives(warehouse or Warehouse.temporary(spark), archives).scan()
 
 
-def stream_raw_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_csv_to_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage raw CSV files as they arrive, and count the staged records and ride ids per file and start day."""
-    records = ingest.stage_new_files(Warehouse.temporary(spark), stream_table(spark, data_dir, "raw_trip_files"))
+    files = stream_table(spark, data_dir, "raw_trip_files")
+    records = ingest.stage_new_files(warehouse or Warehouse.temporary(spark), files)
     return records.groupBy("file_name", utc_date("started_at").alias("trip_date")).agg(
         F.count("*").alias("records"), F.count_distinct("ride_id").alias("ride_ids")
     )
 
 
-def stream_unseen_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unseen_rides(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Pass on, once each, the staged rides that the trip table lacks."""
     staged = stream_table(spark, data_dir, "staged_trips")
-    return ingest.pass_on_unseen_rides(Warehouse.temporary(spark), staged, read_trips(spark, data_dir))
+    return ingest.pass_on_unseen_rides(warehouse or Warehouse.temporary(spark), staged, read_trips(spark, data_dir))
 
 
-def stream_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_trip_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the daily counts by rider and bike type current."""
-    return live_models.daily_trip_counts(Warehouse.temporary(spark), stream_table(spark, data_dir, "trips"))
+    trips = stream_table(spark, data_dir, "trips")
+    return live_models.daily_trip_counts(warehouse or Warehouse.temporary(spark), trips)
 
 
-def stream_weekly_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_station_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep weekly departures and arrivals per station current."""
-    return live_models.weekly_station_counts(Warehouse.temporary(spark), stream_table(spark, data_dir, "trips"))
+    trips = stream_table(spark, data_dir, "trips")
+    return live_models.weekly_station_counts(warehouse or Warehouse.temporary(spark), trips)
 
 
-def stream_avg_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_avg_trip_duration(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the average trip length by rider type, bike type and weekday current."""
-    return live_models.avg_trip_duration(Warehouse.temporary(spark), stream_table(spark, data_dir, "trips"))
+    trips = stream_table(spark, data_dir, "trips")
+    return live_models.avg_trip_duration(warehouse or Warehouse.temporary(spark), trips)
 
 
-def stream_sliding_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each station's departures per hour, in windows that open every half hour."""
-    return live_models.sliding_station_demand(Warehouse.temporary(spark), stream_table(spark, data_dir, "trips"))
+    trips = stream_table(spark, data_dir, "trips")
+    return live_models.sliding_station_demand(warehouse or Warehouse.temporary(spark), trips)
 
 
-def stream_station_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_busy_spells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each station's spells of departures that are at most half an hour apart."""
-    return live_models.station_busy_spells(Warehouse.temporary(spark), stream_table(spark, data_dir, "trips"))
+    trips = stream_table(spark, data_dir, "trips")
+    return live_models.station_busy_spells(warehouse or Warehouse.temporary(spark), trips)
