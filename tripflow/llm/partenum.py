@@ -115,7 +115,7 @@ def set_signatures(
 
 
 def _numbered(sets: DataFrame) -> DataFrame:
-    """Give each set a `node` number, the lower the less of it is its own. The lowest of a family is its most typical."""
+    """Give each set a `node` number, the lower the less of it is its own. A family's lowest is its most typical."""
     oddness = F.floor(127 * (1 - F.size("shared") / F.col("size")))
     node = F.shiftleft(oddness, 56) + F.monotonically_increasing_id()
     return sets.withColumns({"node": node, "weight": F.size("shared")})
