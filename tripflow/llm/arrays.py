@@ -36,14 +36,11 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, all words as indexes into those, and each text's offset."""
-    lists = pc.ascii_split_whitespace(texts)
-    words = lists.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    coded = words.filter(is_word).dictionary_encode()
-    starts = offsets(is_word)[offsets(pc.list_value_length(lists).to_numpy())]
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), starts
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of non-null texts laid end to end, without a copy, and where each starts and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -13,18 +13,22 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tripflow.llm.arrays import offsets, run_starts, runs, scramble, split_words, text_slices
+from tripflow.llm.arrays import offsets, run_starts, runs, scramble, text_bytes, text_slices
 from tripflow.llm.columns import row_key, whole_text
 from tripflow.llm.tables import shuffle_partitions
 
 # About how many shingles a task packs at a time, and how many one bucket of the shuffle holds.
-PACKED_SHINGLES = 1_500_000
-BUCKET_SHINGLES = 3_000_000
+PACKED_SHINGLES = 800_000
+BUCKET_SHINGLES = 2_500_000
 
 _FINGERPRINT = np.dtype([("head", "<u8"), ("tail", "<u4"), ("size", "<u4")])
 _PARCELS = "bucket int, fingerprints binary, counts binary, shingles binary"
 # The top bit of a packed shingle says that it is already known to be shared.
 _KNOWN = np.uint64(1 << 63)
+# Words up to this long are hashed eight bytes at a time, all at once; the few longer ones singly.
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -58,12 +62,12 @@ def shared_shingles(documents: DataFrame, width: int, total_shingles: int, min_s
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct shingles of each text, with A-Z in lower case. Fewer than `width` words are one shingle."""
-    vocabulary, codes, bounds = split_words(pc.ascii_lower(texts))
-    hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in vocabulary], np.uint64)
-    words = np.insert(hashes[codes], np.repeat(bounds[1:], width), 0)
+    hashes, bounds = _word_hashes(pc.ascii_lower(texts))
+    words = np.insert(hashes, np.repeat(bounds[1:], width), 0)
     shingles = np.zeros(len(words) - width + 1, np.uint64)
     for step in range(width):
-        shingles = scramble(shingles) + words[step : step + len(shingles)]
+        shingles += words[step : step + len(shingles)]
+        shingles *= _ODD_FACTOR
     shingles >>= 2
     starts, lengths = bounds[:-1] + width * np.arange(len(texts)), np.diff(bounds)
     counts = np.maximum(lengths - width + 1, lengths > 0)
@@ -71,6 +75,25 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [members[run_starts(members)] for members in in_order]
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words between ASCII white space, and the offset of each text's first one and of the end."""
+    data, bounds = text_bytes(texts)
+    data = np.concatenate([np.insert(data, bounds, ord(" ")), np.full(8, ord(" "), np.uint8)])
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes, unfinished = lengths.astype(np.uint64) * _ODD_FACTOR, slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        chunks = eight_bytes_at[starts[unfinished] + done] & _LOW_BYTES[np.minimum(lengths[unfinished] - done, 8)]
+        hashes[unfinished] = scramble(hashes[unfinished] ^ chunks)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
 def _fingerprint(members: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(members.tobytes())[:12] + len(members).to_bytes(4, "little")
 
@@ -104,12 +127,13 @@ def _pack_sets(sets: dict[bytes, np.ndarray], buckets: int) -> pa.RecordBatch:
 def _drop_lonely(parcels: pa.Table, buckets: int) -> pa.Table:
     """Keep the shingles that two different sets hold, and pack them by set."""
     fingerprints, owners, packed = _unpack(parcels)
-    order = np.argsort(packed & ~_KNOWN)
-    owners, packed = owners[order], packed[order]
-    shingles = packed & ~_KNOWN
-    starts = np.flatnonzero(run_starts(shingles))
-    has_two = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    is_shared = np.repeat(has_two, np.diff(starts, append=len(shingles))) | (packed >= _KNOWN)
+    shingles, is_shared = packed & ~_KNOWN, packed >= _KNOWN
+    order = np.argsort(shingles)
+    repeats = np.flatnonzero(~run_starts(shingles[order]))
+    # Copies of one set may come from several batches. Only a change of owner makes a shingle shared.
+    entries = np.union1d(order[repeats], order[repeats - 1])
+    shared = shingles[order[repeats[owners[order[repeats]] != owners[order[repeats - 1]]]]]
+    is_shared[entries[np.isin(shingles[entries], shared)]] = True
     owners, shingles = _distinct_by_owner(owners[is_shared], shingles[is_shared])
     return pa.table(_pack(fingerprints["head"][owners] % buckets, fingerprints, owners, shingles))
 

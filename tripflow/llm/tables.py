@@ -10,7 +10,11 @@ from tripflow.session import default_settings
 
 # A table of narrow, fixed-width rows is broadcast up to this many of them: some tens of megabytes.
 BROADCAST_ROWS = 500_000
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch exists several times over, outside the heap and in Python, and ten thousand documents are large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,7 +26,7 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
     They go with `scratch` when that is removed. Without one they stay, for a lazy result to read.
     """
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return (scratch or Scratch(rows.sparkSession)).keep(rows)
 
 

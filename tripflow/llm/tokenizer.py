@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tripflow.llm.arrays import text_bytes
+
 # A worker remembers up to twice this many pieces, none of them longer than this.
 CACHE_ENTRIES = 400_000
 LONGEST_CACHED = 48
@@ -61,19 +63,17 @@ class Vocabulary:
 
     def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pieces of non-null texts in order, and the offset of each text's first piece and of the end."""
-        texts = texts.cast(pa.large_string())
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+        data, bounds = text_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
         if self._family and len(data) > 2:
             before, here = data[1:-1], data[2:]
             is_latin = (data[:-2] == _LATIN_LEAD) & (before != _TIMES) & (before != _DIVIDE)
             starts[2:-1] = _GAP[here] & (is_latin | ~_MAY_END_SPACE[before])
             starts[2:-1] |= _PUNCTUATION[here] & (is_latin | _ASCII_LETTER[before])
-        starts[bounds - bounds[0]] = True
+        starts[bounds] = True
         cuts = np.flatnonzero(starts)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return pieces.dictionary_encode(), np.searchsorted(cuts, bounds - bounds[0])
+        return pieces.dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def encode(self, piece: str) -> list[int]:
         """A piece's ids. A plain word goes straight to the library's merges, at a third of the cost."""
