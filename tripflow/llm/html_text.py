@@ -20,7 +20,7 @@ from tripflow.llm.columns import per_text, whole_text
 # A second part of the page joins the main one if its density sum is at least this share of the main one's.
 MIN_PART_SHARE = 0.3
 # A thin container with this share of its characters in links is a menu.
-MENU_LINK_SHARE = 0.6
+MENU_LINK_SHARE = 0.8
 
 # HTML elements and ARIA roles, by how they bear on the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
