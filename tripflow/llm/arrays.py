@@ -12,11 +12,15 @@ SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each slice holds about SLICE_BYTES of `text`, or one longer text."""
+    """Cut batches between rows so that each slice holds about SLICE_BYTES of `text`, or one longer text.
+
+    Arrow's pool is emptied after each batch. A worker outlives its tasks, and would keep the peak of every one.
+    """
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
         for start, end in runs(filled):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

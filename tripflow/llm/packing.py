@@ -91,9 +91,9 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _encode(part: pa.RecordBatch, shared: dict, end_id: int, id_type: np.dtype) -> pa.RecordBatch:
-    vocabulary, cache = worker_tokenizer(shared, lambda ids: np.array(ids, id_type).tobytes())
+    vocabulary, cache = worker_tokenizer(shared, lambda ids: np.array(ids, id_type).tobytes(), pa.large_binary())
     pieces, piece_bounds = vocabulary.cut(part["text"])
-    in_order = pa.array(cache.look_up(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+    in_order = cache.look_up(pieces.dictionary).take(pieces.indices)
     byte_bounds = np.frombuffer(in_order.buffers()[1], np.int64)[piece_bounds]
     ends = byte_bounds[1:] // id_type.itemsize
     ids = np.insert(np.frombuffer(in_order.buffers()[2], id_type, ends[-1]), ends, end_id)

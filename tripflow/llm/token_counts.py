@@ -69,11 +69,11 @@ def _piece_counts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Table:
 
 
 def _count(texts: pa.Array, shared: dict) -> np.ndarray:
-    vocabulary, cache = worker_tokenizer(shared, len)
+    vocabulary, cache = worker_tokenizer(shared, len, pa.int32())
     pieces, bounds = vocabulary.cut(texts)
     table, distinct = shared["frequent"], pieces.dictionary
     known = table["length"].take(pc.index_in(distinct, table["piece"].cast(distinct.type)))
     lengths = known.fill_null(-1).to_numpy().astype(np.int64)
     missed = lengths < 0
-    lengths[missed] = cache.look_up(distinct.filter(missed).to_pylist())
+    lengths[missed] = cache.look_up(distinct.filter(missed)).to_numpy()
     return np.diff(offsets(lengths[pieces.indices.to_numpy()])[bounds])

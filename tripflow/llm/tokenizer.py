@@ -13,12 +13,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tripflow.llm.arrays import text_bytes
 
-# A worker remembers up to twice this many pieces, none of them longer than this.
-CACHE_ENTRIES = 400_000
+# A worker remembers about this many pieces, none of them longer than this many bytes.
+CACHE_ENTRIES = 700_000
 LONGEST_CACHED = 48
 
 # The split pattern of the lower-casing word tokenizers that `Vocabulary` knows.
@@ -89,33 +90,49 @@ class Vocabulary:
 
 
 class PieceCache:
-    """Remembers a function of pieces in bounded memory. When it is full, what went unused since last time goes."""
-
-    def __init__(self, compute: Callable[[str], object]):
-        self._compute, self._recent, self._earlier = compute, {}, {}
-
-    def look_up(self, pieces: list[str]) -> list:
-        if len(self._recent) > CACHE_ENTRIES:
-            self._recent, self._earlier = {}, self._recent
-        recall = self._recent.get
-        return [known if (known := recall(piece)) is not None else self._learn(piece) for piece in pieces]
-
-    def _learn(self, piece: str) -> object:
-        if (value := self._earlier.pop(piece, None)) is None:
-            value = self._compute(piece)
-        if len(piece) <= LONGEST_CACHED:
-            self._recent[piece] = value
-        return value
-
-
-def worker_tokenizer(shared: dict, summary: Callable[[list[int]], object]) -> tuple[Vocabulary, PieceCache]:
+    """Remembers a function of pieces in Arrow arrays, at about 30 bytes each. When full it keeps the most used half."""
+
+    def __init__(self, compute: Callable[[str], object], value_type: pa.DataType):
+        self._compute = compute
+        self._pieces, self._values = pa.array([], pa.large_string()), pa.array([], value_type)
+        self._uses = np.zeros(0, np.int32)
+
+    def look_up(self, pieces: pa.LargeStringArray) -> pa.Array:
+        """The values of distinct pieces."""
+        # The few pieces are hashed and the many entries stream past, so no hash table has to be kept.
+        asked_at = pc.index_in(self._pieces, pieces)
+        hits = pc.indices_nonzero(asked_at.is_valid()).to_numpy()
+        self._uses[hits] += 1
+        places = np.full(len(pieces), -1)
+        places[asked_at.drop_null().to_numpy()] = np.arange(len(hits))
+        missed = pieces.filter(places < 0)
+        places[places < 0] = len(hits) + np.arange(len(missed))
+        computed = pa.array([self._compute(piece) for piece in missed.to_pylist()], self._values.type)
+        values = pa.concat_arrays([self._values.take(hits), computed]).take(places)
+        self._remember(missed, computed)
+        return values
+
+    def _remember(self, pieces: pa.Array, values: pa.Array) -> None:
+        if len(self._uses) > CACHE_ENTRIES:
+            kept = np.flatnonzero(self._uses > np.median(self._uses))
+            self._pieces, self._values = self._pieces.take(kept), self._values.take(kept)
+            self._uses = self._uses[kept] // 2
+        is_short = pc.less_equal(pc.binary_length(pieces), LONGEST_CACHED)
+        self._pieces = pa.concat_arrays([self._pieces, pieces.filter(is_short)])
+        self._values = pa.concat_arrays([self._values, values.filter(is_short)])
+        self._uses = np.pad(self._uses, (0, len(self._pieces) - len(self._uses)))
+
+
+def worker_tokenizer(
+    shared: dict, summary: Callable[[list[int]], object], summary_type: pa.DataType
+) -> tuple[Vocabulary, PieceCache]:
     """The vocabulary of a broadcast's `definition`, and a cache of a summary of each piece's ids.
 
     Both are attached to the broadcast value, which a Python worker keeps from one task to the next.
     """
     if "cache" not in shared:
         vocabulary = shared["vocabulary"] = Vocabulary(shared["definition"])
-        shared["cache"] = PieceCache(lambda piece: summary(vocabulary.encode(piece)))
+        shared["cache"] = PieceCache(lambda piece: summary(vocabulary.encode(piece)), summary_type)
     return shared["vocabulary"], shared["cache"]
 
 
