@@ -20,7 +20,7 @@ from tripflow.scratch import Scratch
 # The weights are fitted on at most this many documents of each label, each of them compared this many times.
 SAMPLE_PER_LABEL = 10_000
 COMPARISONS = 5
-RIDGE = 1e-4
+RIDGE = 1e-5
 
 # Character classes as UTF-8 bytes: lower case, upper case, digits, line ends, stops, shouts, symbols, other scripts.
 _BYTE_CLASSES = (
