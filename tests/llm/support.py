@@ -17,7 +17,9 @@ def text_of(seed: object, length: int) -> str:
     return " ".join(prose(seed, length))
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], clashing: Sequence[str] = ()) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], clashing: Sequence[str] = ()
+) -> DataFrame:
     """Rows of doc_id and text in a few partitions, with further columns that are named like an operator's own."""
     schema = ", ".join(["doc_id long", "text string", *(f"{name} string" for name in clashing)])
     return spark.createDataFrame([(*row, *clashing) for row in rows], schema).coalesce(3)

@@ -19,7 +19,8 @@ def all_pairs(rows, min_cosine=0.93):
         if vector and all(value is not None and math.isfinite(value) for value in vector) and any(vector):
             return np.array(vector) / math.hypot(*vector)
 
-    usable = [(row, (label, len(vector)), unit(vector)) for row, (_, vector, label) in enumerate(rows) if unit(vector) is not None]
+    scaled = [(row, label, unit(vector)) for row, (_, vector, label) in enumerate(rows)]
+    usable = [(row, (label, len(vector)), vector) for row, label, vector in scaled if vector is not None]
     pairs = combinations((entry for entry in usable if entry[1][0] is not None), 2)
     links = [(i, j) for (i, space, one), (j, same, other) in pairs if space == same and one @ other >= min_cosine]
     ids, degrees = [row[0] for row in rows], np.bincount(np.ravel(links), minlength=len(rows)).tolist()

@@ -12,7 +12,8 @@ CHATTER = "".join(f"<p>{text_of(('chatter', number), 80)}</p>" for number in ran
 
 CASES = {
     "semantic markup": (
-        f"<title>T</title><header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><article><header><h1>Head</h1></header>"
+        f"<title>T</title><header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>"
+        "<article><header><h1>Head</h1></header>"
         f"{BODY}<aside>See also</aside><form>Sign up <input></form></article><footer>{PARAGRAPHS[0]}</footer>",
         f"Head\n{ARTICLE}",
     ),
@@ -27,7 +28,10 @@ CASES = {
         f'<div>{BODY}<div class="ad-slot">Buy</div><p hidden>x</p><p style="display: none">y</p><ul>{LINKS}</ul></div>',
         ARTICLE,
     ),
-    "an article in two parts": (f"<div>{BODY}</div><div><ul>{LINKS}</ul></div><div>{BODY}</div>", f"{ARTICLE}\n{ARTICLE}"),
+    "an article in two parts": (
+        f"<div>{BODY}</div><div><ul>{LINKS}</ul></div><div>{BODY}</div>",
+        f"{ARTICLE}\n{ARTICLE}",
+    ),
     "a headline beside the text": (f"<div><h1>Head</h1><div>{BODY}</div></div><div>Imprint</div>", f"Head\n{ARTICLE}"),
     "a wrapper named after its sidebar": (f'<div class="sidebar-left"><main>{BODY}</main></div>', ARTICLE),
     "a page inside a form": (f"<form><article><h1>Head</h1>{BODY}</article></form>", f"Head\n{ARTICLE}"),
@@ -36,7 +40,10 @@ CASES = {
         "ac",
     ),
     "references and white space": ("<p> a &amp;\n\t b&#33; <i>c</i><b>d</b> &lt;e&gt; </p>", "a & b! cd <e>"),
-    "unclosed and stray tags": ("<article><p><b>one<br><p>two</i></div><ul><li>three<li>four</article>", "one\ntwo\nthree\nfour"),
+    "unclosed and stray tags": (
+        "<article><p><b>one<br><p>two</i></div><ul><li>three<li>four</article>",
+        "one\ntwo\nthree\nfour",
+    ),
     "line breaks": ("<div>one<br>two<br> <br>three</div>", "one two\nthree"),
     "links in a sentence": ("<p><a>one</a> and <a>two more</a></p>", "one and two more"),
     "repeated paragraphs": ("<article><p>same</p><p>same</p></article>", "same\nsame"),

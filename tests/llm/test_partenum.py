@@ -49,7 +49,8 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts += [" ".join(long), " ".join(long[:23_000]), " ".join(long[:15_000] + prose("tail", 15_000))]
     # Three of four shingles is exactly the threshold, and five of seven is just under it.
     texts += [text_of("tie", 7), text_of("tie", 8), text_of("under", 9), text_of("under", 11)]
-    texts += [None, None, "", " \t\n", "One", "oNE\n", "one two", "É a", "é a", "a b", "a b", "a a a a a a a", "a " * 5]
+    texts += [None, None, "", " \t\n", "One", "oNE\n", "one two", "É a", "é a", "a\u00a0b", "a b", "a " * 7, "a " * 5]
+    texts += ["x" * 40, "x" * 41, "X" * 40, "x" * 39 + "y", "abcdefgh", "abcdefgh\0", "abcdefghi"]
     rows = list(enumerate(rng.sample(texts, len(texts))))
     rows += [(None, text_of("tie", 7)), (None, "alone"), (None, None), rows[0], (rows[1][0], "an id used twice")]
     assert_same_rows(classes(spark, rows), all_pairs(rows))
@@ -73,7 +74,7 @@ def test_sets_on_the_threshold_share_a_signature(common, split, seed):
     members = np.random.default_rng(seed).integers(1, 1 << 62, common + different).astype(np.uint64)
     own = round(split * different)
     one, other = (
-        {signature for *_, signatures, _ in set_signatures(held, len(held), Fraction(3, 4)) for signature in signatures.flat}
+        {mark for *_, marks, _ in set_signatures(held, len(held), Fraction(3, 4)) for mark in marks.flat}
         for held in (members[: common + own], members[own:])
     )
     assert one & other
@@ -81,7 +82,7 @@ def test_sets_on_the_threshold_share_a_signature(common, split, seed):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = text_of(1, 80), text_of(2, 80)
-    rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (9, other), (9, text), (1, None), (2, "")]
+    rows = [(7, text), *[(3, f"{text} more")] * 2, (None, text), (9, other), (9, text), (1, None), (2, "")]
     kept = remove_near_duplicates(documents(spark, rows, CLASHING))
     assert_same_rows(kept, [(*row, *CLASHING) for row in [(3, f"{text} more"), (9, other), (1, None), (2, "")]])
 

@@ -48,7 +48,8 @@ def test_each_stage_removes_only_what_it_is_for(results, stage, also):
 
 
 def test_what_is_left_is_packed(results):
-    assert_same_rows(results["packing"].where("start = 0").select("doc_id"), [(doc_id,) for doc_id in [*GOOD, None, 63]])
+    packed = results["packing"].where("start = 0").select("doc_id")
+    assert_same_rows(packed, [(doc_id,) for doc_id in [*GOOD, None, 63]])
 
 
 @pytest.mark.parametrize("name", ["quality", "near_duplicates", "decontamination", "secrets"])

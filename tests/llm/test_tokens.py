@@ -21,7 +21,8 @@ from tripflow.llm.token_counts import count_tokens, frequent_lengths
 from tripflow.llm.tokenizer import PieceCache, Vocabulary, tokenizer_file
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r.,!'-/<|×÷éÉßİΣ́\u0085  　\x1c\x00日😀7", "  ", "word", "It", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'-/<|×÷éÉßİΣ日😀7", *"\u0301\u0085\u00a0\u2003\u3000\x1c\x00"]
+FRAGMENTS += ["  ", "word", "It", "'s", "<|endoftext|>"]
 ODD_ROWS = [
     (1, None),
     (2, ""),

@@ -32,10 +32,10 @@ def read_back(spark, folder, *columns):
 @pytest.mark.parametrize("broadcast_rows", [0, tables.BROADCAST_ROWS])
 def test_pages_come_back_and_copies_revisit_the_smallest_id(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
-    responses = [(1, "u", LONG), (1, "u", LONG), (2, None, ""), (3, "u", MIMIC), (None, "u", "alone"), (3, "v", "other")]
+    responses = [*[(1, "u", LONG)] * 2, (2, None, ""), (3, "u", MIMIC), (None, "u", "alone"), (3, "v", "other")]
     revisits = [(9, "u", LONG, 1), (None, "v", LONG, 1), (4, "u", None, 2)]
     write_warc(pages(spark, responses + [row[:3] for row in revisits]), f"{tmp_path}/warc", segment_bytes=1_000)
-    expected = [(*row[:2], "response", row[2].encode(), len(row[2].encode()), digest(row[2]), None) for row in responses]
+    expected = [(*row, "response", html.encode(), len(html.encode()), digest(html), None) for *row, html in responses]
     expected += [(*row[:2], "revisit", None, len(row[2] or ""), digest(row[2] or ""), row[3]) for row in revisits]
     found = read_warc(spark, f"{tmp_path}/warc")
     assert_same_rows(found.where("problem IS NULL").drop("segments", "problem"), expected)
@@ -70,7 +70,8 @@ def test_scattered_segments_are_joined_and_faults_are_named(spark, tmp_path):
     records += [*segmented(4, block, len(block) + 1), *segmented(5, format_response(b"else")), *segmented(6, block)[1:]]
     random.Random(0).shuffle(records)
     (tmp_path / "0.warc.gz").write_bytes(b"".join(records[0::2]))
-    (tmp_path / "1.warc").write_bytes(gzip.decompress(b"".join(records[1::2])) + b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc")
+    cut_short = b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc"
+    (tmp_path / "1.warc").write_bytes(gzip.decompress(b"".join(records[1::2])) + cut_short)
     missing = "segments are missing or conflict"
     expected = [
         (1, len(LONG), None),
