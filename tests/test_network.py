@@ -1,4 +1,5 @@
 import heapq
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -68,11 +69,47 @@ def test_of_equally_quick_chains_the_shorter_wins(spark):
     assert_same_rows(travel_times.fastest_times_from_hub(trips), expected)
 
 
+def converged_modularity(trips: list[dict]) -> float:
+    """What the Louvain method reaches when nodes move one at a time until none wants to."""
+    routes = [route for route in routes_of(trips) if route[0] != route[1]]
+    community = {name: name for route in routes for name in route}
+    while True:
+        links = defaultdict(Counter)
+        for one, other in routes + [route[::-1] for route in routes]:
+            links[community[one]][community[other]] += 1
+        label, volume = {node: node for node in links}, {node: links[node].total() for node in links}
+        moving = True
+        while moving:
+            moving = False
+            for node in sorted(links):
+                weight, degree, own = Counter({label[node]: 0}), links[node].total(), label[node]
+                for other, count in links[node].items():
+                    weight[label[other]] += count * (other != node)
+                volume[own] -= degree
+                worth = {to: (2 * len(routes) * weight[to] - degree * volume[to], to == own) for to in weight}
+                label[node] = max(worth, key=worth.get)
+                volume[label[node]] += degree
+                moving |= label[node] != own
+        if len(set(label.values())) == len(label):
+            return modularity(trips, community)
+        community = {name: label[node] for name, node in community.items()}
+
+
+def test_communities_converge_on_a_planted_network(spark):
+    draw, trips = random.Random(0), []
+    for _ in range(6_000):
+        one = draw.randrange(600)
+        other = draw.randrange(600) if draw.random() < 0.3 else one - one % 50 + draw.randrange(50)
+        trips.append(ride(f"S{one}", f"S{other}"))
+    community = {name: label for name, _, label in rows(communities.station_communities(trips_frame(spark, trips)))}
+    assert modularity(trips, community) >= converged_modularity(trips) - 0.01
+
+
 def test_communities_are_good_and_independent_of_row_order(spark, sample_dir):
     trips = read_rows(sample_dir, "trips")
     found = rows(jobs.station_communities(spark, sample_dir))
     community = {name: label for name, _, label in found}
-    assert modularity(trips, community) >= 0.35
+    assert modularity(trips, community) >= converged_modularity(trips) - 0.01
     assert all(label <= name and community[label] == label for name, label in community.items())
     ends = Counter(name for route in routes_of(trips) if route[0] != route[1] for name in route)
     assert {name: trip_ends for name, trip_ends, _ in found} == ends

@@ -1,6 +1,6 @@
 """Kinds of station, told apart by the hours at which their bikes leave."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tripflow.scratch import materialize
 _HOURS = range(24)
 _SEEDS = range(3)
 _STATIONS_PER_TASK = 50_000
+# K-means that has not settled after this many steps is taken to be cycling, and the job fails.
+MAX_STEPS = 10_000
 
 
 def cluster_station_profiles(trips: DataFrame, clusters: int = 4, min_departures: int = 30) -> DataFrame:
@@ -28,8 +30,8 @@ def cluster_station_profiles(trips: DataFrame, clusters: int = 4, min_departures
     ordered = profiles.repartition(1 + stations // _STATIONS_PER_TASK, "Station").sortWithinPartitions("Station")
     vectors = ordered.withColumn("features", array_to_vector("profile")).persist()
     try:
-        k_means = KMeans(k=min(clusters, different), initSteps=clusters, maxIter=100, tol=0, predictionCol="cluster")
-        fits = [k_means.setSeed(seed).fit(vectors) for seed in _SEEDS]
+        k_means = KMeans(k=min(clusters, different), initSteps=clusters, tol=1e-12, predictionCol="cluster")
+        fits = [_converged(k_means.setSeed(seed), vectors) for seed in _SEEDS]
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
         assigned = materialize(best.transform(vectors).drop("features"))
     finally:
@@ -41,6 +43,13 @@ def cluster_station_profiles(trips: DataFrame, clusters: int = 4, min_departures
     return compared.select("Station", "departures", "cluster", _distance("profile", "mean").alias("distance"))
 
 
+def _converged(k_means: KMeans, vectors: DataFrame) -> KMeansModel:
+    fit = k_means.setMaxIter(MAX_STEPS).fit(vectors)
+    if fit.summary.numIter >= MAX_STEPS:
+        raise RuntimeError(f"k-means did not converge in {MAX_STEPS} steps")
+    return fit
+
+
 def _hourly_profiles(trips: DataFrame) -> DataFrame:
     departures = trips.select(station("start"), utc_hour("started_at").alias("hour")).dropna()
     count = F.col("count")

@@ -1,21 +1,35 @@
 """Service areas by the Louvain method (Blondel et al., 2008), with all moves of a sweep made at once.
 
-Only a hashed half of the nodes may move in a sweep, which stops neighbours from swapping places for ever and
-makes the result depend on nothing but the trips.
+Moves that are each good can be bad together, as when neighbours swap places. So only a hashed share of the willing
+nodes moves, a sweep stands only if it raised modularity, and the share is halved when it did not. The best move is
+always made, which assures progress. Gains are exact integers, so the result depends on nothing but the trips.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripflow.operators.components import connected_components
-from tripflow.operators.skew import skew_join
+from tripflow.operators.skew import heavy_keys, skew_join
 from tripflow.schema import ROUTE
-from tripflow.scratch import Scratch, Steps
+from tripflow.scratch import Scratch
+
+# The search has converged when all the moves that are left would add less than this to modularity.
+TOLERANCE = 1e-3
+_MOVING_SHARE = 0.6
+
 
-SWEEPS_PER_LEVEL = 4
-# Another level follows as long as the last one raised modularity by this much.
-MIN_GAIN = 0.1
-_MAX_LEVELS = 12
+@dataclass(frozen=True)
+class _Division:
+    """Each `node` with its `community` and the `best` one for it, and what all those moves promise to add."""
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
+    keenest: str
 
 
 def station_communities(trips: DataFrame) -> DataFrame:
@@ -24,75 +38,96 @@ def station_communities(trips: DataFrame) -> DataFrame:
     between = trips.select(*ROUTE).toDF("a", "b").where(F.col("a") != F.col("b"))
     both_ways = between.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
     edges = scratch.keep(both_ways.groupBy("node", "other").agg(F.count("*").alias("weight")))
-    stations = scratch.keep(edges.groupBy("node").agg(F.sum("weight").alias("trip_ends")))
+    stations = scratch.keep(_singletons(edges))
 
-    members = _louvain(edges, stations, scratch)
+    with Scratch(trips.sparkSession) as sweeps:
+        members = scratch.keep(_louvain(edges, stations, sweeps).select("node", "degree", "community"))
     names = members.groupBy("community").agg(F.min("node").alias("name"))
-    named = skew_join(members, names, ["community"]).join(stations, "node")
-    return named.select(F.col("node").alias("Station"), "trip_ends", F.col("name").alias("community"))
+    named = skew_join(members, names, ["community"])
+    return named.select("node", "degree", "name").toDF("Station", "trip_ends", "community")
 
 
-def _louvain(edges: DataFrame, stations: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `community` of each `node`, from the best level. Its modularity is never negative."""
-    members = stations.select("node", F.col("node").alias("community"))
-    total = stations.agg(F.sum("trip_ends")).first()[0]
+def _louvain(edges: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Move stations, then whole communities, and so on in turn until neither gains. Modularity is never negative."""
+    total = members.agg(F.sum("degree")).first()[0]
     if total is None:
         return members
 
-    graph, quality = edges, -1.0
-    for level in range(_MAX_LEVELS):
-        moved = _local_moves(graph, total, level)
-        graph = scratch.keep(_collapse(graph, moved))
-        gain = _modularity(graph, total) - quality
-        if gain <= 0:
-            break
-        regrouped = skew_join(members, moved.toDF("community", "joined"), ["community"])
-        members, quality = scratch.keep(regrouped.select("node", F.col("joined").alias("community"))), quality + gain
-        if gain < MIN_GAIN and quality >= 0:
+    division, _ = _local_moves(edges, members, total, scratch)
+    while True:
+        graph = scratch.keep(_collapse(edges, division.nodes))
+        merged, has_moved = _local_moves(graph, scratch.keep(_singletons(graph)), total, scratch)
+        if not has_moved:
             break
-    if quality >= 0:
-        return members
-    components = stations.join(connected_components(edges.select("node", "other")), "node", "left")
-    return components.select("node", F.coalesce("component", "node").alias("community"))
-
-
-def _local_moves(graph: DataFrame, total: int, level: int) -> DataFrame:
-    """Starting from singletons, let nodes join the neighbouring community that raises modularity most."""
-    steps = Steps(graph.sparkSession)
-    nodes = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
-    state = steps.advance(nodes.withColumn("community", F.col("node")))
-    links = graph.where(F.col("node") != F.col("other"))
-    for sweep in range(SWEEPS_PER_LEVEL):
-        # Two sweeps in a row take opposite halves, so every node has its turn.
-        may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-        state = steps.advance(_sweep(links.where(may_move), state, total))
-    return state.select("node", "community")
-
-
-def _sweep(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
-    offered = links.join(state.select(F.col("node").alias("other"), "community"), "other")
-    own = state.select("node", "community", F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
+        joined = merged.nodes.select("node", "community").toDF("community", "joined")
+        regrouped = skew_join(division.nodes, joined, ["community"]).withColumn("community", F.col("joined"))
+        division, _ = _local_moves(edges, scratch.keep(regrouped.select(*members.columns)), total, scratch)
+
+    if division.modularity >= 0:
+        return division.nodes
+    components = members.join(connected_components(edges.select("node", "other")), "node", "left")
+    return components.withColumn("community", F.coalesce("component", "node"))
+
+
+def _singletons(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+
+
+def _local_moves(graph: DataFrame, members: DataFrame, total: int, scratch: Scratch) -> tuple[_Division, bool]:
+    """Let nodes join their best neighbouring community until that promises next to nothing, and say if any did."""
+    hubs = heavy_keys(graph, ["other"])
+    start = division = _weigh(graph, members, total, hubs, scratch)
+    share = _MOVING_SHARE
+    for sweep in count():
+        if division.promise < TOLERANCE:
+            return division, division is not start
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) < share * (1 << 30)
+        moves = is_drawn | (F.col("node") == division.keenest)
+        moved = division.nodes.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
+        tried = _weigh(graph, moved, total, hubs, scratch)
+        if tried.modularity > division.modularity:
+            division, share = tried, min(_MOVING_SHARE, 1.5 * share)
+        else:
+            share /= 2
+
+
+def _weigh(graph: DataFrame, members: DataFrame, total: int, hubs: Collection[int], scratch: Scratch) -> _Division:
+    """Work out every node's best move, and the modularity as it is."""
+    # A loop goes wherever its node goes. It counts for modularity, but not for the choice.
+    is_loop = F.col("node") == F.col("other")
+    offered = skew_join(graph, members.select(F.col("node").alias("other"), "community"), ["other"], heavy=hubs)
+    weights = {"weight": F.when(~is_loop, F.col("weight")), "loop": F.when(is_loop, F.col("weight"))}
+    own = members.select("node", "community", F.col("degree").alias("own_degree"))
     options = (
-        offered.select("node", "community", "weight", F.lit(False).alias("is_own"))
-        .unionByName(own)
+        offered.withColumns(weights)
+        .unionByName(own, allowMissingColumns=True)
         .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
-        .join(state.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
-        .join(state.select("node", "degree"), "node")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight", "loop", "own_degree")))
+        .join(members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+        .join(members.select("node", "degree"), "node")
     )
-    volume_of_others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / total * volume_of_others
-    best = F.max(F.struct(gain.alias("gain"), "is_own", "community"))["community"]
-    return options.groupBy("node", "degree").agg(best.alias("community"))
+    is_own, degree = F.col("own_degree") > 0, _exact("degree")
+    worth = _exact("weight") * total - degree * (F.col("volume") - F.col("own_degree"))
+    term = (_exact("weight") + F.col("loop")) * total - degree * F.col("volume")
+    best = F.max(F.struct(worth.alias("worth"), is_own, "community"))
+    chosen = options.groupBy("node", "degree").agg(
+        F.max(F.when(is_own, F.col("community"))).alias("community"),
+        best["community"].alias("best"),
+        (2 * (best["worth"] - F.max(F.when(is_own, worth)))).alias("gain"),
+        F.max(F.when(is_own, term)).alias("term"),
+    )
+    seen = Observation()
+    totals = (F.sum("term").alias("terms"), F.sum("gain").alias("gains"), F.max(F.struct("gain", "node")).alias("top"))
+    nodes = scratch.keep(chosen.observe(seen, *totals).drop("gain", "term"))
+    return _Division(nodes, int(seen.get["terms"]) / total**2, int(seen.get["gains"]) / total**2, seen.get["top"][1])
 
 
-def _collapse(graph: DataFrame, moved: DataFrame) -> DataFrame:
-    """The graph between communities; the weight inside one becomes a loop."""
-    labelled = graph.join(moved.toDF("node", "from"), "node").join(moved.toDF("other", "to"), "other")
-    return labelled.groupBy("from", "to").agg(F.sum("weight")).toDF("node", "other", "weight")
+def _exact(name: str) -> Column:
+    return F.col(name).cast("decimal(18, 0)")
 
 
-def _modularity(graph: DataFrame, total: int) -> float:
-    inside = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0)) / total
-    terms = graph.groupBy("node").agg((inside - (F.sum("weight") / total) ** 2).alias("term"))
-    return round(terms.agg(F.sum("term")).first()[0], 12)
+def _collapse(graph: DataFrame, members: DataFrame) -> DataFrame:
+    """The graph between communities; the weight inside one becomes a loop."""
+    labels = members.select("node", "community")
+    labelled = skew_join(skew_join(graph, labels.toDF("node", "from"), ["node"]), labels.toDF("other", "to"), ["other"])
+    return labelled.groupBy("from", "to").agg(F.sum("weight")).toDF("node", "other", "weight")
