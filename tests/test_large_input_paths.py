@@ -33,8 +33,7 @@ def outcomes(side_by_side, awkward_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HEAVY_ROWS", 2)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-        patch.setattr(skew, "PARTITION_SHARE", 0)
-        patch.setattr(skew, "MAX_HEAVY_KEYS", 20)
+        patch.setattr(skew, "PARTITION_SHARE", 0.02)
         patch.setattr(merge, "SMALL_DELIVERY_BYTES", 0)
         patch.setattr(nearest, "CROWDED_CELL", 3)
         return side_by_side(check)

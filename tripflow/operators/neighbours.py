@@ -2,11 +2,16 @@
 
 Spark folds equal points and cuts the rest into tiles along x, with a margin. Within a task the points in reach
 along x are an index range, and counting those in reach along y takes one sort per doubling of that range.
+
+A tile too crowded for one task is counted by corners. A square is the signed sum of what lies below and left of its
+four corners, and that falls into three parts: in the corner's own slab along x, in its own slab along y, and in whole
+cells of the grid that the slabs form. Every point and corner moves a fixed number of times, however crowded it is.
 """
 
 import math
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.skew import heavy_keys
+from tripflow.operators.skew import skew_join
 from tripflow.scratch import materialize
 
 # Tasks carry the functions they call with them, so executors need not have the package installed.
@@ -23,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTS_PER_TASK = 250_000
 _REACHES_PER_TILE = 10
+# Crowded tiles are found from a sample in which a full task would have this many points.
+_SAMPLED_PER_TASK = 500
 
 
 def count_neighbours(
@@ -38,45 +45,76 @@ def count_neighbours(
     at_home = points.withColumn("home", _tile(F.col("x"), width))
     in_reach = F.sequence(_tile(F.col("x") - reach, width), _tile(F.col("x") + reach, width))
     tiled = at_home.withColumn("tile", F.explode(in_reach)).withColumn("asks", F.col("tile") == F.col("home"))
-    heavy = heavy_keys(tiled, [*keys, "tile"], points_per_task)
-    parts = _split_tiles(tiled, keys, {key: math.ceil(count / points_per_task) for key, count in heavy.items()})
-
-    shards = sum(count * math.ceil(count / points_per_task) for count in heavy.values())
-    tasks = math.ceil((points.count() + 2 * shards) / points_per_task)
-    buckets = max(tasks, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    groups = [*keys, "tile", "part"]
-    bucket = F.pmod(F.xxhash64(*groups), F.lit(buckets)).alias("bucket")
+    groups = [*keys, "tile"]
+    tiled = tiled.withColumn("place", F.xxhash64(*groups))
+
+    share = min(1.0, _SAMPLED_PER_TASK / points_per_task)
+    sampled = tiled.select("place").sample(share, seed=0).groupBy("place").count()
+    crowds = materialize(sampled.where(F.col("count") > share * points_per_task))
+    largest = crowds.agg(F.max("count")).first()[0]
+    roomy = skew_join(tiled, crowds, ["place"], "left_anti") if largest else tiled
+
+    buckets = max(math.ceil(points.count() / points_per_task), 4 * rows.sparkSession.sparkContext.defaultParallelism)
     schema = points.withColumnRenamed("weight", "neighbours").schema
     counted = (
-        parts.select(*groups, "x", "y", "weight", "asks", bucket)
+        roomy.select(*groups, "x", "y", "weight", "asks", F.pmod("place", F.lit(buckets)).alias("bucket"))
         .groupBy("bucket")
         .applyInArrow(lambda table: _count_in_bucket(table, keys, reach), schema.toNullable())
     )
-    return counted.groupBy(*keys, "x", "y").agg(F.sum("neighbours").alias("neighbours"))
+    if not largest:
+        return counted
+    # Slabs grow only where the grid of one tile would otherwise be larger than a slab.
+    slab_rows = max(points_per_task, (5 * largest / share) ** (2 / 3))
+    crowded = skew_join(tiled, crowds, ["place"], "left_semi")
+    return counted.unionByName(_count_by_corners(crowded, keys, reach, slab_rows))
 
 
 def _tile(x: Column, width: int) -> Column:
     return F.call_function("div", x - F.pmod(x, F.lit(width)), F.lit(width))
 
 
-def _split_tiles(tiled: DataFrame, keys: Sequence[str], shards_of: dict[int, int]) -> DataFrame:
-    """Cut each overfull tile into k shards, and let part (i, j) count shard i for the points of shard j."""
-    if not shards_of:
-        return tiled.withColumn("part", F.lit(0))
-    lookup = F.create_map(*(F.lit(number).cast("long") for entry in shards_of.items() for number in entry))
-    shards, own, other, asks = map(F.col, ("shards", "own", "other", "asks"))
-    sharded = (
-        tiled.withColumn("shards", F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys, "tile")), F.lit(1)))
-        .withColumn("own", F.pmod(F.xxhash64("x", "y"), shards))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
-    )
-    counted = sharded.withColumns({"part": own * shards + other, "asks": asks & (own == other)})
-    asking = sharded.where(asks & (own != other)).withColumns({"part": other * shards + own, "weight": F.lit(0)})
-    return counted.unionByName(asking)
+def _count_by_corners(crowded: DataFrame, keys: Sequence[str], reach: int, slab_rows: float) -> DataFrame:
+    groups, x, y = [*keys, "tile"], F.col("x"), F.col("y")
+
+    def event(u: Column, v: Column, mass: Column, sign: int) -> Column:
+        return F.struct(u.alias("u"), v.alias("v"), mass.alias("mass"), F.lit(sign).alias("sign"))
+
+    sides = ((reach + 1, 1), (-reach, -1))
+    corners = F.array(*(event(x + dx, y + dy, F.lit(0).cast("long"), sx * sy) for dx, sx in sides for dy, sy in sides))
+    own = event(x, y, F.col("weight"), 0)
+    all_events = F.when(F.col("asks"), F.array_append(corners, own)).otherwise(F.array(own))
+    events = materialize(crowded.select(*groups, "x", "y", F.inline(all_events)))
+    slabs = math.ceil(events.count() / slab_rows)
+
+    parts = []
+    for axis, other in ("uv", "vu"):
+        # At equal coordinates corners come first, as a point there is not below them.
+        ranged = events.repartitionByRange(slabs, *groups, axis, F.col("sign") == 0, other)
+        events = materialize(ranged.withColumn("slab", F.spark_partition_id().cast("long")))
+        parts.append(_with_mass_below(events, [*groups, "slab"]))
+        events = events.withColumn(axis, F.col("slab"))
+    cells = _with_mass_below(events.groupBy(*groups, "u", "v").agg(F.sum("mass").alias("mass")), groups)
+    parts.append(events.join(cells.drop("mass"), [*groups, "u", "v"]))
+
+    found = reduce(DataFrame.unionByName, parts).where(F.col("sign") != 0).groupBy(*keys, "x", "y")
+    return found.agg((F.sum(F.col("sign") * F.col("below")) - 1).alias("neighbours")).where(F.col("neighbours") > 0)
+
+
+def _with_mass_below(events: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add `below`, the `mass` of a group's rows that have both a smaller `u` and a smaller `v`."""
+
+    def add(table: pa.Table) -> pa.Table:
+        table = table.sort_by("u")
+        u, v, mass = (table[name].to_numpy() for name in ("u", "v", "mass"))
+        below = _sum_in_ranges(v, mass, np.zeros_like(u), np.searchsorted(u, u), np.full_like(v, v.min()), v - 1)
+        return table.append_column("below", pa.array(below))
+
+    schema = events.withColumn("below", F.col("mass")).schema.toNullable()
+    return events.groupBy(*groups).applyInArrow(add, schema)
 
 
 def _count_in_bucket(table: pa.Table, keys: Sequence[str], reach: int) -> pa.Table:
-    codes = [pc.dictionary_encode(table[name].combine_chunks()).indices.to_numpy() for name in (*keys, "tile", "part")]
+    codes = [pc.dictionary_encode(table[name].combine_chunks()).indices.to_numpy() for name in (*keys, "tile")]
     order = np.lexsort([table["x"].to_numpy(), *codes])
     x, y, weight, asks = (table[name].to_numpy()[order] for name in ("x", "y", "weight", "asks"))
 
@@ -85,19 +123,21 @@ def _count_in_bucket(table: pa.Table, keys: Sequence[str], reach: int) -> pa.Tab
     line = np.concatenate([[0], np.cumsum(np.where(new_group, reach + 1, np.minimum(np.diff(x), reach + 1)))])
     first, end = np.searchsorted(line, line - reach), np.searchsorted(line, line + reach, "right")
 
-    neighbours = _sum_in_ranges(y, weight, first, end, reach) - (weight > 0)
+    neighbours = _sum_in_ranges(y, weight, first, end, y - reach, y + reach) - 1
     wanted = asks & (neighbours > 0)
     found = table.take(order[wanted])
     return pa.table({**{name: found[name] for name in (*keys, "x", "y")}, "neighbours": neighbours[wanted]})
 
 
-def _sum_in_ranges(y: np.ndarray, weight: np.ndarray, first: np.ndarray, end: np.ndarray, reach: int) -> np.ndarray:
-    """For each point, the weight of the points first..end-1 whose y is within reach of its own.
+def _sum_in_ranges(
+    y: np.ndarray, weight: np.ndarray, first: np.ndarray, end: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+) -> np.ndarray:
+    """For each point, the weight of the points first..end-1 whose y is from its `lowest` to its `highest`.
 
     Every range is taken apart into aligned blocks of 1, 2, 4, ... points, at most two of each size.
     """
     values, rank = np.unique(y, return_inverse=True)
-    low, high = np.searchsorted(values, y - reach), np.searchsorted(values, y + reach, "right")
+    low, high = np.searchsorted(values, lowest), np.searchsorted(values, highest, "right")
     sums, block = np.zeros_like(weight), np.arange(len(y))
     while (is_open := first < end).any():
         by_block_and_y = block * len(values) + rank

@@ -5,6 +5,7 @@ Adaptive execution splits skewed joins too, but not when one side comes straight
 the usual shape here.
 """
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,23 +17,21 @@ from tripflow.scratch import materialize
 HEAVY_ROWS = 50_000
 PARTITION_SHARE = 0.5
 SAMPLE_FRACTION = 0.002
-# Keys beyond the heaviest thousand hold under 0.1% of the rows each; they are treated like any other.
-MAX_HEAVY_KEYS = 1_000
 MAX_SALTS = 4_096
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
-    """Estimated row counts of the heavy keys, or of those with `min_rows`, by `xxhash64` of the key.
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Estimated row counts of all heavy keys, by `xxhash64` of the key.
 
-    The estimate comes from a sample of the key columns. It only steers how work is split, never a result.
+    Each holds a fixed share of a partition, so the number of partitions bounds theirs whatever the data. The estimate
+    comes from a sample of the key columns. It only steers how work is split, never a result.
     """
+    room = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PARTITION_SHARE)
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
     estimates = sampled.rollup("key").agg((F.count("*") / SAMPLE_FRACTION).cast("long").alias("rows"))
-    large = estimates.where(F.col("rows") >= (min_rows or HEAVY_ROWS))
-    sizes = dict(large.orderBy(F.desc("rows")).limit(MAX_HEAVY_KEYS + 1).collect())
+    sizes = dict(estimates.where(F.col("rows") >= HEAVY_ROWS).orderBy(F.desc("rows")).limit(room + 1).collect())
     total = sizes.pop(None, 0)
-    least = min_rows or PARTITION_SHARE * total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key: size for key, size in sizes.items() if size >= least}
+    return {key: size for key, size in sizes.items() if size * room >= total}
 
 
 def is_among(keys: Sequence[str], heavy: Collection[int]) -> Column:
