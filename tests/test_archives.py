@@ -1,3 +1,4 @@
+import io
 import random
 import zipfile
 from pathlib import Path
@@ -36,9 +37,8 @@ def test_archives_in_a_folder_expand_like_those_in_a_table(spark, awkward_dir, t
     published = [row for row in read_rows(awkward_dir, "trip_archives") if row["file_name"].endswith(".zip")]
     for archive in published:
         (tmp_path / archive["file_name"]).write_bytes(archive["content"])
-    # Spark does not list files of no bytes.
-    listed = [archive for archive in published if archive["content"]]
-    assert_same_rows(archives.expand_archives(list_files(spark, str(tmp_path), "*.zip")), expanded(listed))
+    assert not all(archive["content"] for archive in published)
+    assert_same_rows(archives.expand_archives(list_files(spark, str(tmp_path), "*.zip")), expanded(published))
 
 
 def test_landed_files_equal_their_members(spark, data_dir):
@@ -96,3 +96,39 @@ def test_an_archive_too_large_to_fetch_at_once_is_streamed(spark, tmp_path):
         archives.expand_archives(list_files(spark, str(tmp_path), "*.zip")).select("file_name", "sha256"),
         [("202401-a.zip", brute_force.sha256(content)), ("202401-b.zip", None)],
     )
+
+
+def unzipped(content: bytes) -> list[dict]:
+    archive = {"file_name": "202401-a.zip", "modified_at": None, "load_month": "2024-01", "content": content}
+    return next(file_tasks.unzip([pa.RecordBatch.from_pylist([archive])])).to_pylist()
+
+
+def test_every_damaged_byte_gives_rows_and_no_exception():
+    # Each byte is set to every other value on purpose.
+    sound = zipped({"202401.csv": "r1,r1,r1,r1"})
+    for place in range(len(sound)):
+        for value in range(256):
+            found = unzipped(sound[:place] + bytes([value]) + sound[place + 1 :])
+            assert all(row["readable"] for row in found) or [row["member"] for row in found] == [None]
+
+
+@pytest.mark.parametrize("sound_reads", range(5))
+def test_a_storage_error_fails_the_task_instead_of_rejecting_the_archive(monkeypatch, sound_reads):
+    class Failing(io.BytesIO):
+        left = sound_reads
+
+        def read(self, size=-1):
+            self.left -= 1
+            if self.left < 0:
+                raise OSError("the disk has gone")
+            return super().read(size)
+
+    monkeypatch.setattr(file_tasks, "_open", lambda file: Failing(file["content"]))
+    with pytest.raises(OSError, match="the disk has gone"):
+        unzipped(zipped({"202401.csv": "r1"}))
+
+
+def test_a_damaged_redelivery_leaves_the_raw_copy_alone(spark, warehouse):
+    for content in (zipped({"202401.csv": "sound"}), b"<html>Not found</html>"):
+        warehouse.raw_zone.land(files_frame(spark, {"202401-a.zip": content}))
+    assert live_files(warehouse) == {"2024-01": [b"sound"]}

@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import assert_same_rows, csv_text, zipped
 from tripflow.cli import dataset_jobs, main
+from tripflow.models.definitions import AVG_DURATION
+from tripflow.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -49,3 +51,18 @@ def test_every_job_is_listed_with_a_summary(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(dataset_jobs()) and all(line.endswith(".") for line in lines)
+
+
+def test_the_check_fails_on_a_stale_model_and_on_an_edited_mean(spark, publisher, stored):
+    main(["backfill", *stored, "--archives", publisher, "--first-run", "2024-02-15", "--as-of", "2024-02-15"])
+    main(["publish", *stored, "--materialize", "table"])
+    main(["check", *stored])
+
+    warehouse = Warehouse(spark, stored[1], stored[3])
+    warehouse.replace_table(AVG_DURATION, warehouse.read_table(AVG_DURATION).fillna(1.0, "TripDurationMins"))
+    with pytest.raises(SystemExit, match=f"^tripflow: {AVG_DURATION} fails matches_trips 1 times$"):
+        main(["check", *stored[:3], "a_catalog_that_never_knew_it"])
+
+    main(["ingest", *stored, "--archives", publisher])
+    with pytest.raises(SystemExit, match="Top_Start_Stations_Weekly fails matches_trips"):
+        main(["check", *stored])

@@ -6,7 +6,7 @@ from tripflow.cli import dataset_jobs
 from tripflow.plans.loading import MissingMonthError
 
 NEED_AN_ARCHIVE = {"monthly_load", "monthly_refresh"}
-TOTAL_ROWS = {"approx_distinct_rides_and_routes": 1, "dashboard_extract": 3, "check_published_models": 11}
+TOTAL_ROWS = {"approx_distinct_rides_and_routes": 1, "dashboard_extract": 3, "check_published_models": 12}
 
 
 @pytest.fixture(scope="module")

@@ -171,3 +171,14 @@ def test_the_audit_gives_each_archive_its_verdict(spark, data_dir):
         if name[:6].isdigit() and name.endswith(".zip"):
             expected.append((name, f"{name[:4]}-{name[4:6]}", len(found), len(bad), reason, reason is None))
     assert_same_rows(jobs.audit_archives(spark, data_dir), expected)
+
+
+def test_a_month_lost_to_a_failed_download_is_loaded_once_it_is_mended(spark, warehouse):
+    failed = files_frame(spark, {"202402-trips.zip": b"<html>Not found</html>"})
+    result = loading.backfill(warehouse, failed, LOADS_FEBRUARY, LOADS_FEBRUARY)
+    assert (result.months, result.missing_months) == ([], ["2024-02"])
+    assert loading.load_month(warehouse, failed, LOADS_FEBRUARY, "run").missing_months == ["2024-02"]
+    assert warehouse.ensure_trip_table().folder.applied_changes() == []
+
+    mended = files_frame(spark, {"202402-trips.zip": zipped({"202402-trips.csv": FEBRUARY})})
+    assert loading.backfill(warehouse, mended, LOADS_FEBRUARY, LOADS_FEBRUARY).inserted_rows == 3

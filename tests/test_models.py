@@ -96,5 +96,5 @@ def test_checks_pass_on_fresh_models_and_catch_broken_ones(spark, awkward_dir):
     broken = {definitions.DAILY_TRIPS: stale, definitions.START_STATIONS: mondays, definitions.AVG_DURATION: doubled}
     assert_same_rows(
         checks.check_models(broken, trips).where(~F.col("passed")).select("model", "check"),
-        zip(broken, ("matches_trips", "valid_periods", "unique_keys")),
+        [*zip(broken, ("matches_trips", "valid_periods", "unique_keys")), (definitions.AVG_DURATION, "matches_trips")],
     )

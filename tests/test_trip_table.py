@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, at, read_rows, rows, trip, trips_frame
 from tripflow.filesystem import FileSystem
+from tripflow.operators import merge
 from tripflow.plans import loading, maintenance
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.session import default_settings
@@ -195,3 +197,59 @@ def test_reloading_a_month_empties_its_days_and_rewrites_no_other(spark, warehou
         maintenance.reload_month(table, trips_frame(spark, staged), "2021-03")
         assert_same_rows(table.scan().select("ride_id"), [("feb",), ("undated",), ("new",), (None,)])
     assert set(untouched) < set(data_files(table))
+
+
+def test_a_reader_renames_nothing_while_a_change_is_unfinished(spark, warehouse):
+    warehouse.ensure_trip_table().append(trips_frame(spark, [trip("old")]))
+    with pytest.raises(Stopped):
+        failing_table(warehouse, 1).append(trips_frame(spark, [trip("new")]))
+    root = Path(warehouse.root.removeprefix("file:"))
+    before = set(root.rglob("*"))
+    assert_same_rows(warehouse.read_trips(start=datetime(2021, 3, 1)).select("ride_id"), [("old",)])
+    assert set(root.rglob("*")) == before
+
+
+def test_a_store_without_atomic_renames_is_refused(spark):
+    with pytest.raises(ValueError, match="atomic renames"):
+        JournaledFolder(spark, "s3a://bucket/trips")
+
+
+def test_a_large_merge_does_not_shuffle_the_stored_ids(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "SMALL_DELIVERY_BYTES", 0)
+    table = warehouse.ensure_trip_table()
+    table.append(trips_frame(spark, [trip("a"), trip("b")]))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        known = merge.known_ids(trips_frame(spark, [trip("b"), trip("c")]), table.scan(), table.ride_index())
+        assert known.collect() == [("b",)]
+    plan = known._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"ShuffledHashJoin.*\n(?:(?!.*Exchange).*\n)*?.*FileScan.*ride_ids.*Bucketed: true", plan)
+
+
+def test_the_id_index_stays_right_through_a_stop_corrections_and_a_reload(spark, warehouse, monkeypatch):
+    def merged(table: TripTable, *ids: str) -> int:
+        return loading.merge_new_rides(table, trips_frame(spark, [trip(name, "2021-04-01") for name in ids]), "2021-04")
+
+    monkeypatch.setattr(merge, "SMALL_DELIVERY_BYTES", 0)
+    table = warehouse.ensure_trip_table()
+    table.append(trips_frame(spark, [trip("march", "2021-03-01")]))
+    assert merged(table, "march", "a") == 1
+    with pytest.raises(Stopped):
+        merged(failing_table(warehouse, 2), "b")
+
+    table = warehouse.ensure_trip_table()
+    corrections = [trip(name, "2021-04-02", load_month="2021-05") for name in ("a", "c")]
+    maintenance.upsert_corrections(table, trips_frame(spark, corrections))
+    assert merged(table, "march", "a", "b", "c", "d") == 1
+    maintenance.reload_month(table, trips_frame(spark, [trip("e", "2021-03-05", load_month="2021-05")]), "2021-03")
+    assert merged(table, "march", "a", "e") == 1
+    assert_same_rows(table.scan().select("ride_id"), [(name,) for name in ("march", *"abcde")])
+
+
+def test_placeholder_dates_are_stored_compacted_and_corrected(spark, warehouse):
+    table = warehouse.ensure_trip_table()
+    extremes = [trip("first", "0001-01-01", 0), trip("last", "9999-12-31", 0)]
+    for _ in range(2):
+        table.append(trips_frame(spark, extremes))
+    assert maintenance.compact_and_report(table).select("files_after").collect() == [(1,), (1,)]
+    maintenance.upsert_corrections(table, trips_frame(spark, [trip("first", load_month="2021-03")]))
+    assert table.dates() == [date(2021, 3, 1), date(9999, 12, 31)]

@@ -9,6 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.models.checks import check_warehouse
 from tripflow.models.publish import publish_models
 from tripflow.plans import loading, maintenance
 from tripflow.session import build_session
@@ -44,7 +45,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _load(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     archives = list_files(warehouse.spark, options.archives, _ARCHIVES)
-    loading.refresh(warehouse, archives, options.run_date, options.as_of, options.run_id, options.materialize)
+    result = loading.refresh(warehouse, archives, options.run_date, options.as_of, options.run_id, options.materialize)
+    if result.missing_months:
+        raise loading.MissingMonthError(f"every archive of {result.missing_months[0]} was rejected")
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -64,6 +67,12 @@ def _publish(options: argparse.Namespace) -> None:
     publish_models(warehouse, options.materialize)
 
 
+def _check(options: argparse.Namespace) -> None:
+    failed = [row for row in check_warehouse(_warehouse(options)).collect() if not row.passed]
+    if failed:
+        raise SystemExit("\n".join(f"tripflow: {row.model} fails {row.check} {row.violations} times" for row in failed))
+
+
 def _compact(options: argparse.Namespace) -> None:
     maintenance.compact(_warehouse(options).ensure_trip_table())
 
@@ -110,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-run", type=date.fromisoformat, required=True, help="decides the oldest month")
     add("ingest", _ingest, "merge the archives that arrived since the last call", stored, published)
     add("publish", _publish, "publish the four models over the trip table", stored, modelled)
+    add("check", _check, "fail if a published model is stale or has been edited", stored)
     add("compact", _compact, "rewrite the days that have many small files", stored)
     add("jobs", _list_jobs, "list the jobs that `run` knows")
     run = add("run", _run, "run a report, audit or model over a dataset folder")

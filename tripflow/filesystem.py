@@ -42,6 +42,15 @@ class FileSystem:
         listed = self._fs.globStatus(self._path(f"{glob_literal(folder)}/*/*"))
         return [tuple(path.split("/")) for path in self._relative(listed, folder)]
 
+    def empty_files(self, folder: str, pattern: str) -> list[tuple[str, int]]:
+        """The path and modification time, in milliseconds, of a folder's matching files of no bytes."""
+        listed = self._fs.globStatus(self._path(f"{glob_literal(folder)}/{pattern}")) or ()
+        # Asking each entry costs several calls into the JVM, so first see whether there is any.
+        if not listed or "length=0;" not in self._printed(listed):
+            return []
+        empty = (status for status in listed if not status.getLen() and status.isFile())
+        return [(status.getPath().toString(), status.getModificationTime()) for status in empty]
+
     def size(self, folder: str) -> FolderSize:
         summary = self._fs.getContentSummary(self._path(folder))
         return FolderSize(summary.getFileCount(), summary.getLength())

@@ -7,18 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import WEEKDAY_NAMES, day_start, week_start
-from tripflow.models.definitions import AVG_DURATION, count_trips
+from tripflow.models.definitions import AVG_DURATION, avg_trip_duration_dow, count_trips
+from tripflow.models.publish import MODEL_QUERIES
 from tripflow.scratch import materialize
+from tripflow.sources.warehouse import Warehouse
 
 _MEASURES = ("TripsCount", "TripDurationMins")
 
 
+def check_warehouse(warehouse: Warehouse) -> DataFrame:
+    """`check_models` on what a warehouse has published, against its trips as they are now. It changes nothing."""
+    models = {model: warehouse.read_table(model) for model in MODEL_QUERIES}
+    if missing := [model for model, rows in models.items() if rows is None]:
+        raise LookupError(f"{', '.join(missing)}: neither in {warehouse.namespace} nor stored in {warehouse.root}")
+    return check_models(models, warehouse.read_trips())
+
+
 def check_models(models: Mapping[str, DataFrame], trips: DataFrame) -> DataFrame:
     """One row per model and check, with its number of `violations`.
 
     - unique_keys counts the keys that have several rows;
     - valid_periods counts the rows whose weekday is no name, or whose day or week does not open at its midnight;
-    - matches_trips counts the weeks in which a count model does not add up to the trip table.
+    - matches_trips counts the weeks in which a count model does not add up to the trip table, and the means that
+      are wrong, missing or surplus.
     """
     weekly_trips = materialize(count_trips(trips, week_start("started_at").alias("week")))
     results = []
@@ -27,6 +38,7 @@ def check_models(models: Mapping[str, DataFrame], trips: DataFrame) -> DataFrame
         found = {"unique_keys": repeated}
         if model == AVG_DURATION:
             found["valid_periods"] = rows.where(~F.col("DayOfWeek").isin(*WEEKDAY_NAMES))
+            found["matches_trips"] = _wrong_means(avg_trip_duration_dow(trips), rows)
         else:
             period, opening = ("WEEK", week_start) if "WEEK" in rows.columns else ("Day", day_start)
             found["valid_periods"] = rows.where(F.col(period) != opening(period))
@@ -35,6 +47,12 @@ def check_models(models: Mapping[str, DataFrame], trips: DataFrame) -> DataFrame
     return reduce(DataFrame.union, results)
 
 
+def _wrong_means(expected: DataFrame, published: DataFrame) -> DataFrame:
+    sides = expected.withColumn("side", F.lit(1)).unionByName(published.withColumn("side", F.lit(-1)))
+    unmatched = sides.groupBy(*expected.columns).agg(F.sum("side").alias("surplus")).where(F.col("surplus") != 0)
+    return unmatched.drop("surplus", *_MEASURES).distinct()
+
+
 def _unbalanced_weeks(expected: DataFrame, counted: DataFrame) -> DataFrame:
     differences = expected.withColumn("TripsCount", -F.col("TripsCount")).union(counted)
     return differences.groupBy("week").agg(F.sum("TripsCount").alias("surplus")).where(F.col("surplus") != 0)

@@ -8,6 +8,7 @@ are ignored, and a null id never matches anything.
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +21,29 @@ SMALL_DELIVERY_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 48
 
 
+class IdIndex(Protocol):
+    def look_up(self, ids: DataFrame) -> DataFrame:
+        """Those of some distinct ride ids that are stored."""
+
+
 def ride_ids(trips: DataFrame) -> DataFrame:
     """Each non-null ride id, once."""
     return trips.select("ride_id").where(F.col("ride_id").isNotNull()).distinct()
 
 
-def known_ids(source: DataFrame, stored: DataFrame) -> DataFrame:
+def known_ids(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
     """The source's ride ids that are stored, once each.
 
     The table dwarfs a stream's batch or a small month. Their ids are broadcast to the scan of the stored ones,
-    after a check of their size. For a larger delivery the ids of both sides are shuffled, once and alone.
+    after a check of their size. The ids of a larger delivery are shuffled to an `index` of the stored ones; without
+    one the ids of both sides are shuffled, once and alone.
     """
     delivered = source.select("ride_id").dropna()
     size = delivered.agg(F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()[0] or 0
     if size <= SMALL_DELIVERY_BYTES:
         return ride_ids(stored.join(F.broadcast(delivered), "ride_id", "left_semi"))
+    if index:
+        return index.look_up(ride_ids(source))
     return ride_ids(source).join(ride_ids(stored), "ride_id", "left_semi")
 
 
@@ -48,17 +57,17 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def unseen_rides(source: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rides(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
     """The source rows, unchanged, whose ride id is null or nowhere in `stored`."""
-    return skew_join(source, known_ids(source, stored), ["ride_id"], "left_anti")
+    return skew_join(source, known_ids(source, stored, index), ["ride_id"], "left_anti")
 
 
-def new_rides(source: DataFrame, stored: DataFrame) -> DataFrame:
+def new_rides(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
     """The rows that merging one delivery inserts. Folding after the join reuses the join's shuffle."""
-    return distinct_trips(unseen_rides(project_trips(source), stored))
+    return distinct_trips(unseen_rides(project_trips(source), stored, index))
 
 
-def new_rides_in_order(deliveries: DataFrame, stored: DataFrame, order: str) -> DataFrame:
+def new_rides_in_order(deliveries: DataFrame, stored: DataFrame, order: str, index: IdIndex | None = None) -> DataFrame:
     """The rows that merging several deliveries one after another would insert, found in one pass.
 
     The column `order` names a row's delivery and sorts the deliveries; it stays in the result. An id keeps
@@ -66,7 +75,7 @@ def new_rides_in_order(deliveries: DataFrame, stored: DataFrame, order: str) ->
     """
     rows = deliveries.select(*TRIP_COLUMNS, order)
     first = rows.groupBy("ride_id").agg(F.min(order).alias("_first"))
-    first = first.join(known_ids(rows, stored), "ride_id", "left_anti")
+    first = first.join(known_ids(rows, stored, index), "ride_id", "left_anti")
     enters = F.col("ride_id").isNull() | (F.col(order) == F.col("_first"))
     return skew_join(rows, first, ["ride_id"], "left").where(enters).drop("_first").distinct()
 

@@ -28,6 +28,8 @@ class MissingMonthError(LookupError):
 
 @dataclass(frozen=True)
 class LoadResult:
+    """The `months` that were loaded, and as `missing_months` those that were due but had no acceptable archive."""
+
     months: list[str]
     inserted_rows: int
     rejected_archives: DataFrame
@@ -39,14 +41,15 @@ def merge_new_rides(table: TripTable, source: DataFrame, month: str, run_id: str
 
     Merging a month again adds its rows without an id again, unless it is a retry under the same `run_id`.
     """
-    return table.append(new_rides(source, table.scan()), run_id and f"run {run_id}", [month])
+    return table.append(new_rides(source, table.scan(), table.ride_index()), run_id and f"run {run_id}", [month])
 
 
 def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id: str | None = None) -> LoadResult:
     """Land, validate and merge the month that is due on a date.
 
     Pass the scheduler's `run_id` to make a retry of the same run harmless. Raises `MissingMonthError`, before
-    anything has changed, if the month has no archive.
+    anything has changed, if the month has no archive. If all its archives are rejected, neither the month nor the
+    run is recorded, so a retry or a backfill loads it once an archive is mended.
     """
     month = month_due(warehouse.spark, run_date)
     due = scan_archives(archives, [month])
@@ -56,7 +59,10 @@ def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id
     warehouse.replace_staging_table(month)
     with Scratch(warehouse.spark) as scratch:
         staged = stage_landing(warehouse, landing, scratch)
-        inserted = merge_new_rides(warehouse.ensure_trip_table(), staged.trips, month, run_id)
+        table = warehouse.ensure_trip_table()
+        if not staged.accepted_months(landing):
+            return LoadResult([], 0, staged.rejected, _report_missing(warehouse, [month]))
+        inserted = merge_new_rides(table, staged.trips, month, run_id)
     logger.info("loaded %s: %d rows inserted", month, inserted)
     return LoadResult([month], inserted, staged.rejected)
 
@@ -71,7 +77,7 @@ def refresh(
 ) -> LoadResult:
     """Load the month due and then publish the models, unless a newer month is already out at `as_of`."""
     result = load_month(warehouse, archives, run_date, run_id)
-    if result.months[0] >= month_due(warehouse.spark, as_of):
+    if max(result.months + result.missing_months) >= month_due(warehouse.spark, as_of):
         publish_models(warehouse, materialize)
     return result
 
@@ -81,23 +87,21 @@ def backfill(
 ) -> LoadResult:
     """Load every month due between two dates in one merge, then publish the models once.
 
-    The table ends as if the months had been loaded singly, oldest first. A month without an archive is
-    reported and skipped. Months that the table records as completed are left out.
+    The table ends as if the months had been loaded singly, oldest first. A month without an acceptable archive
+    is reported and left for a later run. Months that the table records as completed are left out.
     """
     table = warehouse.ensure_trip_table()
     loaded = set(table.completed_months())
     months = [month for month in months_due(warehouse.spark, first_run, as_of) if month not in loaded]
     landing = warehouse.raw_zone.land(scan_archives(archives, months))
-    missing = [month for month in months if month not in landing.months]
-    if missing:
-        warehouse.report("missing_months", warehouse.spark.createDataFrame(pa.table({"load_month": missing})))
     with Scratch(warehouse.spark) as scratch:
         staged = stage_landing(warehouse, landing, scratch)
-        inserts = _inserts(table, staged.trips, landing.months)
-        inserted = table.append(inserts, months=landing.months)
-    logger.info("loaded %d months: %d rows inserted", len(landing.months), inserted)
+        accepted = staged.accepted_months(landing)
+        missing = _report_missing(warehouse, [month for month in months if month not in accepted])
+        inserted = table.append(_inserts(table, staged.trips, accepted), months=accepted)
+    logger.info("loaded %d months: %d rows inserted", len(accepted), inserted)
     publish_models(warehouse, materialize)
-    return LoadResult(landing.months, inserted, staged.rejected, missing)
+    return LoadResult(accepted, inserted, staged.rejected, missing)
 
 
 def backfill_staged(table: TripTable, staged: DataFrame, months_per_pass: int = MONTHS_PER_PASS) -> list[str]:
@@ -114,7 +118,13 @@ def backfill_staged(table: TripTable, staged: DataFrame, months_per_pass: int =
     return months
 
 
+def _report_missing(warehouse: Warehouse, months: list[str]) -> list[str]:
+    if months:
+        warehouse.report("missing_months", warehouse.spark.createDataFrame(pa.table({"load_month": months})))
+    return months
+
+
 def _inserts(table: TripTable, staged: DataFrame, months: list[str]) -> DataFrame:
     """What merging the months in the given order adds to the table, with each row's month as `position`."""
     deliveries = staged.where(F.col("load_month").isin(months)).withColumn("position", month_position(months))
-    return new_rides_in_order(deliveries, table.scan(), "position")
+    return new_rides_in_order(deliveries, table.scan(), "position", table.ride_index())

@@ -13,7 +13,7 @@ from tripflow.operators.merge import new_rides, newest_versions, ride_ids
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 from tripflow.scratch import Scratch
-from tripflow.sources.dated_table import Day
+from tripflow.sources.dated_table import Day, days_of
 from tripflow.sources.trip_table import DAY, STATION_ORDER, TripTable, cluster_by_station
 
 logger = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def upsert_corrections(table: TripTable, staged: DataFrame) -> None:
         newest = scratch.keep(newest_versions(staged, "load_month"))
         corrected = ride_ids(newest)
         outdated = skew_join(table.stored().select("ride_id", DAY), corrected, ["ride_id"], "left_semi")
-        days = {row[0] for row in outdated.select(DAY).distinct().collect()}
+        days = days_of(outdated, F.col(DAY))
         kept = skew_join(project_trips(table.stored().where(table.on_dates(days))), corrected, ["ride_id"], "left_anti")
         table.replace_days(kept.unionByName(newest), days)
 
@@ -46,7 +46,7 @@ def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:
     started_at = F.col("started_at")
     began_in_month = (started_at >= midnight(F.lit(first))) & (started_at < midnight(F.lit(following)))
     remaining = table.stored().where(~table.on_dates(days) | F.col(DAY).isNull())
-    table.replace_days(new_rides(staged.where(began_in_month), remaining), days)
+    table.replace_days(new_rides(staged.where(began_in_month), remaining), days, drops_ids=True)
 
 
 def compact(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Day]:
@@ -79,11 +79,12 @@ def compact_and_report(table: TripTable, target_bytes: int = TARGET_FILE_BYTES)
     after = table.sizes()
     files = pa.table(
         {
-            "day": pa.array(list(after), pa.date32()),
+            "day": pa.array([day and str(day) for day in after], pa.string()),
             "files_before": pa.array([before[day].files for day in after], pa.int64()),
             "files_after": pa.array([size.files for size in after.values()], pa.int64()),
         }
     )
     counts = (F.count("*").alias("trips"), F.count_distinct("ride_id").alias("ride_ids"))
     contents = table.stored().groupBy(DAY).agg(*counts)
-    return contents.join(table.spark.createDataFrame(files), F.col(DAY).eqNullSafe(F.col("day"))).drop("day")
+    is_its_day = F.col(DAY).eqNullSafe(F.col("day").cast("date"))
+    return contents.join(table.spark.createDataFrame(files), is_its_day).drop("day")

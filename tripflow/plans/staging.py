@@ -20,6 +20,13 @@ class StagedArchives:
     trips: DataFrame
     rejected: DataFrame
 
+    def accepted_months(self, landing: Landing) -> list[str]:
+        """The months that have an archive which was not rejected."""
+        if self.rejected.isEmpty():
+            return landing.months
+        accepted = landing.archives().join(self.rejected.select("archive"), "archive", "left_anti")
+        return sorted(row.load_month for row in accepted.select("load_month").distinct().collect())
+
 
 def stage_landing(warehouse: Warehouse, landing: Landing, scratch: Scratch) -> StagedArchives:
     """Parse the landed files once, and reject whole every archive that is unusable or holds a bad record."""

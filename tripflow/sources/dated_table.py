@@ -1,6 +1,6 @@
 """Parquet tables that are partitioned by one date column, registered in the catalog and changed through a journal."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,8 @@ from tripflow.scratch import WRITE_SETTINGS
 from tripflow.session import default_settings, fit_listing_to_cluster
 from tripflow.sources.folder import NULL_PARTITION, JournaledFolder, partition_name
 
-# A partition's date. Rows without one have a partition too.
-Day = date | None
+# A partition's date: as text if it lies outside the years 1 to 9999 that Python knows, and None for rows without one.
+Day = date | str | None
 
 # Enough shuffle partitions for most dates to get their own; adaptive execution then fits them to the data.
 _DATE_BUCKETS = 1_024
@@ -21,6 +21,18 @@ _DATE_BUCKETS = 1_024
 _TASK_MB_PER_CORE, _LEAST_TASK_MB, _MOST_TASK_MB = 2, 16, 256
 
 
+def parse_day(text: str | None) -> Day:
+    try:
+        return None if text in (None, NULL_PARTITION) else date.fromisoformat(text)
+    except ValueError:
+        return text
+
+
+def days_of(rows: DataFrame, day: Column) -> set[Day]:
+    """The distinct values of a date. The calendar bounds how many there are."""
+    return {parse_day(text) for (text,) in rows.select(day.alias("day")).distinct().selectExpr("string(day)").collect()}
+
+
 def spread_over_tasks(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Shuffle rows for writing: small partitions share a task and a large one is split over as many as it needs."""
     return rows.hint("rebalance", _DATE_BUCKETS, *partition_columns)
@@ -81,27 +93,45 @@ class DatedTable:
     def on_dates(self, dates: Iterable[Day]) -> Column:
         """A condition that prunes the table to some of its partitions."""
         dates = set(dates)
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None}))
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None}, key=str))
         dated = F.expr(f"{self.date_column} IN ({listed})") if listed else F.lit(False)
         return dated | F.col(self.date_column).isNull() if None in dates else dated
 
     def dates(self) -> list[Day]:
-        values = (name.removeprefix(f"{self.date_column}=") for name in self.folder.partitions())
-        return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
+        return [parse_day(name.partition("=")[2]) for name in self.folder.partitions()]
 
     def sizes(self) -> dict[Day, FolderSize]:
         paths = {day: f"{self.folder.path}/{partition_name(self.date_column, day)}" for day in self.dates()}
         return {day: self.folder.files.size(path) for day, path in paths.items()}
 
-    def write(self, rows: DataFrame, replace: Iterable[Day] = (), changes: Sequence[str] = ()) -> None:
-        """Empty some dates and add rows, as one change. The rows may read this table; each task writes its own."""
+    def write(
+        self,
+        rows: DataFrame,
+        replace: Iterable[Day] = (),
+        changes: Sequence[str] = (),
+        complete: Callable[[str], Iterable[str]] = lambda draft: (),
+    ) -> None:
+        """Empty some dates and add rows, as one change. The rows may read this table; each task writes its own.
+
+        `complete` may add to the written draft, and returns the names of further folders to replace.
+        """
         with self.folder.draft() as draft:
             write_partitions(rows, draft.path, self.date_column)
-            self.folder.publish(draft.path, changes, [partition_name(self.date_column, day) for day in replace])
+            replaced = [*(partition_name(self.date_column, day) for day in replace), *complete(draft.path)]
+            self.folder.publish(draft.path, changes, replaced)
         self.register_partitions()
 
     def register_partitions(self) -> None:
-        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        """Tell the catalog of the partitions that have come or gone. No partition's files are listed."""
+        registered = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        known, present = {parse_day(name.partition("=")[2]) for (name,) in registered}, set(self.dates())
+        gone, new = known - present, present - known
+        for action, separator, days in (("DROP IF EXISTS", ", ", gone), ("ADD IF NOT EXISTS", " ", new)):
+            if days:
+                values = ("NULL" if day is None else f"'{day}'" for day in days)
+                listed = separator.join(f"PARTITION ({self.date_column} = {value})" for value in values)
+                self.spark.sql(f"ALTER TABLE {self.name} {action} {listed}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _check_location(self) -> None:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}

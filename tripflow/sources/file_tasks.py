@@ -6,14 +6,11 @@ its file either as `content` or as a `path` on shared storage.
 
 import hashlib
 import io
-import lzma
 import re
-import struct
 import sys
 import zipfile
-import zlib
-from collections.abc import Iterable, Iterator
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -32,9 +29,6 @@ RECORD_PATTERN = r'(?:[^"\r\n]+|\r(?!\n)|(?<![^,\n])"(?:[^"]+|"")*+"?|")++'
 _COPY_BYTES = 1 << 20
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# What zipfile raises on a damaged, encrypted or foreign file. Storage errors are not among them: they fail
-# the task, so that Spark retries it instead of rejecting a sound archive.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
 
 MEMBER_SCHEMA = pa.schema(
     [
@@ -116,30 +110,84 @@ def blocks_of(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]
     yield records_before, pending
 
 
+class _Storage:
+    """Tells a failure of storage from damage to an archive by where it is raised, as decoders raise anything.
+
+    The first must fail the task, so that Spark retries it instead of rejecting a sound archive. It is remembered,
+    because zipfile turns some into errors of its own.
+    """
+
+    def __init__(self):
+        self.failure: Exception | None = None
+
+    def call(self, operation: Callable, *arguments):
+        try:
+            return operation(*arguments)
+        except Exception as error:
+            self.failure = error
+            raise
+
+
+class _StoredFile:
+    """A file whose every operation goes through a `_Storage`. A seek outside it is the archive's fault."""
+
+    def __init__(self, storage: _Storage, file: BinaryIO, size: int = 0):
+        self._storage, self._file, self._size = storage, file, size
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self.tell()
+        return self._storage.call(self._file.read, left if size < 0 else min(size, left))
+
+    def write(self, data: bytes) -> int:
+        return self._storage.call(self._file.write, data)
+
+    def tell(self) -> int:
+        return self._storage.call(self._file.tell)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self.tell(), self._size)[whence]
+        if not 0 <= position <= self._size:
+            raise OSError("the archive points outside itself")
+        return self._storage.call(self._file.seek, position)
+
+    def seekable(self) -> bool:
+        return True
+
+
 def _unzip_one(archive: dict, folder: str | None) -> list[dict] | None:
     """The archive's members, or None if any part of it is damaged. Only a sound archive lands anything."""
-    landing = _Landing(folder) if folder else None
-    members = []
-    try:
-        with _open(archive) as stream, zipfile.ZipFile(stream) as zipped:
-            last_of_name = {entry.filename: entry for entry in zipped.infolist()}
-            for name, entry in last_of_name.items():
-                if name.endswith("/"):
-                    continue
-                is_trip_csv = _is_trip_member(archive["load_month"], name)
-                landed_as = _landed_name(archive["file_name"], name) if landing and is_trip_csv else None
-                with zipped.open(entry) as source, landing.create(landed_as) if landed_as else nullcontext() as target:
-                    read = _read_through(source, target)
-                members.append({"member": name, "is_trip_csv": is_trip_csv, "landed_as": landed_as, **read})
-    except _DAMAGE:
-        if landing:
-            landing.abandon()
-        return None
-    if landing:
+    storage = _Storage()
+    landing = _Landing(folder, storage) if folder else None
+    with _open(archive) as stream:
+        source = _StoredFile(storage, stream, stream.seek(0, io.SEEK_END))
+        try:
+            members = list(_members(archive, source, landing))
+        except MemoryError:
+            raise
+        except Exception:
+            members = None
+    if storage.failure:
+        raise storage.failure
+    if landing and members is None:
+        landing.abandon()
+    elif landing:
         landing.complete()
     return members
 
 
+def _members(archive: dict, stream: _StoredFile, landing: "_Landing | None") -> Iterator[dict]:
+    with zipfile.ZipFile(stream) as zipped:
+        last_of_name = {entry.filename: entry for entry in zipped.infolist()}
+        for name, entry in last_of_name.items():
+            if name.endswith("/"):
+                continue
+            is_trip_csv = _is_trip_member(archive["load_month"], name)
+            landed_as = _landed_name(archive["file_name"], name) if landing and is_trip_csv else None
+            with zipped.open(entry) as source, landing.create(landed_as) if landed_as else nullcontext() as target:
+                read = _read_through(source, target)
+            yield {"member": name, "is_trip_csv": is_trip_csv, "landed_as": landed_as, **read}
+
+
 def _is_trip_member(month: str | None, name: str) -> bool:
     return bool(month) and "/" not in name and name.startswith(month.replace("-", "")) and name.endswith(".csv")
 
@@ -163,14 +211,20 @@ def _read_through(source: BinaryIO, target: BinaryIO | None = None) -> dict:
 class _Landing:
     """One archive's files, hidden until all are whole. A retried task writes the same bytes to the same names."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, storage: _Storage):
+        self._storage = storage
         self._files, self._folder = _locate(folder)
         self._files.create_dir(self._folder)
         self._partial = {}
 
-    def create(self, name: str) -> BinaryIO:
+    @contextmanager
+    def create(self, name: str) -> Iterator[_StoredFile]:
         self._partial[name] = f"{self._folder}/_{uuid4().hex}.part"
-        return self._files.open_output_stream(self._partial[name], compression=None)
+        stream = self._storage.call(self._files.open_output_stream, self._partial[name], None)
+        try:
+            yield _StoredFile(self._storage, stream)
+        finally:
+            self._storage.call(stream.close)
 
     def complete(self) -> None:
         for name, partial in self._partial.items():

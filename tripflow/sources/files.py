@@ -4,26 +4,34 @@ A DataFrame of files has a unique `file_name`, `modified_at`, and either the byt
 `size_bytes` of a file on shared storage. Tasks open such a file themselves, so its size is not limited.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import FileSystem
+
 # Without this, a stream ignores a file that is a week older than the newest one it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
-    """The non-empty files in a folder whose names match a pattern such as "*.zip".
-
-    Look in subfolders too only where no name can repeat, as in the raw folder.
-    """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    return _described(reader.load(folder))
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files in a folder whose names match a pattern such as "*.zip", also the empty ones that Spark omits."""
+    listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern).load(folder).drop("content")
+    if empty := FileSystem(spark, folder).empty_files(folder, pattern):
+        paths, times = zip(*empty)
+        modified = pa.array(times, pa.timestamp("ms", "UTC")).cast(pa.timestamp("us", "UTC"))
+        described = pa.table({"path": paths, "modificationTime": modified, "length": [0] * len(paths)})
+        listing = listing.unionByName(spark.createDataFrame(described))
+    return _described(listing)
 
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
-    """The same files as a stream."""
+    """A folder's matching files as a stream. Spark leaves out files of no bytes.
+
+    Look in subfolders too only where no name can repeat, as in the raw folder.
+    """
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     return _described(reader.options(pathGlobFilter=pattern, recursiveFileLookup=recursive, **ANY_AGE).load(folder))
 

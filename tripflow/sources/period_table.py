@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.operators.merge import without_equal_rows
-from tripflow.sources.dated_table import DatedTable, Day, spread_over_tasks
+from tripflow.sources.dated_table import DatedTable, Day, days_of, spread_over_tasks
 
 PERIOD = "stored_under"
 
@@ -29,8 +29,8 @@ class PeriodTable(DatedTable):
         return (rows if periods is None else rows.where(self.on_dates(periods))).drop(PERIOD)
 
     def periods_of(self, rows: DataFrame) -> set[Day]:
-        """The periods under which rows are stored. The calendar bounds how many there are."""
-        return {row[0] for row in rows.select(self._period).distinct().collect()}
+        """The periods under which rows are stored."""
+        return days_of(rows, self._period)
 
     def replace(self, rows: DataFrame, periods: Iterable[Day], change: str | None = None) -> None:
         """Empty some periods and add rows, as one change. The rows may read this table."""

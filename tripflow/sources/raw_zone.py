@@ -58,20 +58,22 @@ class RawZone:
     def land(self, archives: DataFrame, replace: bool = True, name: str | None = None) -> Landing:
         """Unzip the archives' trip files into their months, replacing the months' earlier copies or adding.
 
-        Executors write the files. A landing with a `name` happens once; asking again tells what it brought.
+        A month for which no file could be landed keeps its earlier copy. Executors write the files. A landing
+        with a `name` happens once; asking again tells what it brought.
         """
         name = name or uuid4().hex
         if not self.folder.is_applied(name):
             with self.folder.draft() as draft:
                 target = f"{draft.path}/{partition_name(_MONTH, '{month}')}/{name}"
                 unzip_archives(scan_archives(archives), target).write.parquet(f"{draft.path}/_manifests/{name}")
-                months = [entry for entry in draft.names(draft.path) if entry.startswith(_MONTH)]
-                self.folder.publish(draft.path, [name], replace=months if replace else ())
+                months = [entry for entry in draft.names(draft.path) if replace and entry.startswith(_MONTH)]
+                filled = [month for month in months if draft.size(f"{draft.path}/{month}").files]
+                self.folder.publish(draft.path, [name], replace=filled)
         months = [month.removeprefix(f"{_MONTH}=") for month, landing in self._landings() if landing == name]
         members = self._members(f"{self.folder.path}/_manifests/{name}")
         path = F.concat(F.lit(self.month_location("")), _MONTH, F.lit(f"/{name}/"), "landed_as")
-        files = members.where("is_trip_csv").select(F.col("landed_as").alias("file_name"), path.alias("path"))
-        return Landing(months, members, files)
+        files = members.where("is_trip_csv").select("landed_as", "size_bytes", path)
+        return Landing(months, members, files.toDF("file_name", "size_bytes", "path"))
 
     def inventory(self) -> DataFrame:
         """Every file now in the raw folder, with its origin and the size and checksum of its stored bytes."""

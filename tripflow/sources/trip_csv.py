@@ -102,10 +102,24 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Pieces of text that hold whole records, dealt evenly over tasks however uneven the files are."""
-    cut = partial(file_tasks.cut_into_blocks, block_bytes=block_bytes)
-    blocks = task_input(files).mapInArrow(cut, from_arrow_schema(file_tasks.BLOCK_SCHEMA))
-    return blocks.hint("rebalance", "file_name", "records_before").withColumn("block", F.col("block").cast("string"))
+    """Pieces of text that hold whole records, dealt evenly over tasks however uneven the files are.
+
+    Stored files are dealt out by name before they are read, so only the blocks of large ones have to be shuffled.
+    """
+
+    def cut(some: DataFrame) -> DataFrame:
+        task = partial(file_tasks.cut_into_blocks, block_bytes=block_bytes)
+        return task_input(some).mapInArrow(task, from_arrow_schema(file_tasks.BLOCK_SCHEMA))
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return cut(some).hint("rebalance", "file_name", "records_before")
+
+    if "content" in files.columns:
+        blocks = dealt(files)
+    else:
+        is_large = F.col("size_bytes") > block_bytes
+        blocks = cut(files.where(~is_large)).unionByName(dealt(files.where(is_large)))
+    return blocks.withColumn("block", F.col("block").cast("string"))
 
 
 def _split_records(blocks: DataFrame, header: bool) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The trip table: one partition per UTC start day, each file ordered by start and then end station id."""
+"""The trip table: one partition per UTC start day, each file ordered by start and then end station id.
+
+Two companions live in its folder once somebody has asked for them, and from then on change with it atomically: an
+index of its ride ids, and a feed of the rows that each merge inserted.
+"""
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -6,16 +10,19 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.filesystem import FileSystem
+from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.functions.time import utc_date
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA, project_trips
+from tripflow.scratch import write_and_read
 from tripflow.sources.dated_table import DatedTable, Day, spread_over_tasks, write_partitions
-from tripflow.sources.folder import partition_name
+from tripflow.sources.folder import JournaledFolder, partition_name
+from tripflow.sources.ride_index import RideIndex
 
 DAY = "trip_date"
 STATION_ORDER = ["start_station_id", "end_station_id"]
 
 _MONTH_CHANGE = "month "
+_FEED = "_inserted"
 
 
 def cluster_by_station(dated: DataFrame, *outer: str) -> DataFrame:
@@ -28,6 +35,44 @@ def month_position(months: Sequence[str]) -> Column:
     return (F.array_position(F.lit(list(months)).cast("array<string>"), F.col("load_month")) - 1).cast("int")
 
 
+def read_trip_files(spark: SparkSession, location: str) -> DataFrame:
+    """The rows under a location with their day, read without the catalog and without changing anything there."""
+    return spark.read.schema(f"{TRIP_SCHEMA.toDDL()}, {DAY} DATE").parquet(glob_literal(location))
+
+
+def select_trips(
+    stored: DataFrame, start: datetime | None = None, end: datetime | None = None, stations: Sequence[str] | None = None
+) -> DataFrame:
+    """The trips that began in [start, end) at one of the start station ids. Times without a zone are UTC.
+
+    Spark prunes partitions only on the partition column, so each bound is applied to the day as well.
+    """
+    if start is not None:
+        start = _in_utc(start)
+        stored = stored.where((F.col(DAY) >= start.date()) & (F.col("started_at") >= start))
+    if end is not None:
+        end = _in_utc(end)
+        last_day = (end - timedelta(microseconds=1)).date()
+        stored = stored.where((F.col(DAY) <= last_day) & (F.col("started_at") < end))
+    if stations is not None:
+        stored = stored.where(F.col("start_station_id").isin(list(stations)))
+    return project_trips(stored)
+
+
+def feed_location(spark: SparkSession, location: str) -> str:
+    """The folder to which every merge adds the rows it inserts. Its files are never rewritten, so a stream can read it.
+
+    The first call starts it with the rows stored so far, and counts as a write to the table. Compaction, corrections
+    and reloads rewrite rows and add nothing to it.
+    """
+    if not FileSystem(spark, location).exists(f"{location}/{_FEED}"):
+        folder = JournaledFolder(spark, location)
+        with folder.draft() as draft:
+            write_and_read(project_trips(read_trip_files(spark, location)), f"{draft.path}/{_FEED}")
+            folder.publish(draft.path)
+    return f"{location}/{_FEED}"
+
+
 class TripTable(DatedTable):
     """The stored trips, and the record of which months have been merged into them."""
 
@@ -37,21 +82,11 @@ class TripTable(DatedTable):
     def scan(
         self, start: datetime | None = None, end: datetime | None = None, stations: Sequence[str] | None = None
     ) -> DataFrame:
-        """The trips that began in [start, end) at one of the start station ids. Times without a zone are UTC.
+        """The trips of a time range and of some start station ids; see `select_trips`."""
+        return select_trips(self.stored(), start, end, stations)
 
-        Spark prunes partitions only on the partition column, so each bound is applied to the day as well.
-        """
-        rows = self.stored()
-        if start is not None:
-            start = _in_utc(start)
-            rows = rows.where((F.col(DAY) >= start.date()) & (F.col("started_at") >= start))
-        if end is not None:
-            end = _in_utc(end)
-            last_day = (end - timedelta(microseconds=1)).date()
-            rows = rows.where((F.col(DAY) <= last_day) & (F.col("started_at") < end))
-        if stations is not None:
-            rows = rows.where(F.col("start_station_id").isin(list(stations)))
-        return project_trips(rows)
+    def ride_index(self) -> RideIndex:
+        return RideIndex(self.folder, f"{self.name}_ride_ids", self.scan)
 
     def completed_months(self) -> list[str]:
         changes = self.folder.applied_changes()
@@ -65,7 +100,9 @@ class TripTable(DatedTable):
         if change is not None and self.folder.is_applied(change):
             return 0
         changes = [_MONTH_CHANGE + month for month in months]
-        return self.replace_days(trips, (), changes if change is None else [change, *changes])
+        rows, written = _laid_out(trips)
+        self.write(rows, (), changes if change is None else [change, *changes], self._accompany_inserts)
+        return written.get["rows"]
 
     def append_month_by_month(self, trips: DataFrame, position: str, months: Sequence[str]) -> int:
         """Write several months with one job, then apply and record them in order, each as a change of its own.
@@ -76,16 +113,32 @@ class TripTable(DatedTable):
         with self.folder.draft() as draft:
             write_partitions(rows, draft.path, position, DAY)
             for place, month in enumerate(months):
-                self.folder.publish(f"{draft.path}/{partition_name(position, place)}", [_MONTH_CHANGE + month])
+                month_draft = f"{draft.path}/{partition_name(position, place)}"
+                if draft.exists(month_draft):
+                    self._accompany_inserts(month_draft)
+                self.folder.publish(month_draft, [_MONTH_CHANGE + month])
         self.register_partitions()
         return written.get["rows"]
 
-    def replace_days(self, trips: DataFrame, days: Iterable[Day], changes: Sequence[str] = ()) -> int:
-        """Empty some days and add trips, as one change, and return their number. They may read this table."""
+    def replace_days(self, trips: DataFrame, days: Iterable[Day], drops_ids: bool = False) -> int:
+        """Empty some days and add trips, as one change, and return their number. They may read this table.
+
+        If an id may leave the table that way, say so: the index is then retired, to be built again when needed.
+        """
         rows, written = _laid_out(trips)
-        self.write(rows, days, changes)
+        self.write(rows, days, (), (lambda draft: self.ride_index().folders()) if drops_ids else self._index_draft)
         return written.get["rows"]
 
+    def _index_draft(self, draft: str) -> Sequence[str]:
+        if (index := self.ride_index()).folders():
+            index.draft_additions(read_trip_files(self.spark, draft), draft)
+        return ()
+
+    def _accompany_inserts(self, draft: str) -> Sequence[str]:
+        if self.folder.files.exists(f"{self.folder.path}/{_FEED}"):
+            write_and_read(project_trips(read_trip_files(self.spark, draft)), f"{draft}/{_FEED}")
+        return self._index_draft(draft)
+
 
 def _laid_out(trips: DataFrame, *outer: str) -> tuple[DataFrame, Observation]:
     written = Observation()

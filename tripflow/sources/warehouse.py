@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
@@ -18,7 +19,7 @@ from tripflow.sources.dated_table import sql_text
 from tripflow.sources.folder import JournaledFolder
 from tripflow.sources.period_table import PeriodTable
 from tripflow.sources.raw_zone import RawZone
-from tripflow.sources.trip_table import TripTable
+from tripflow.sources.trip_table import TripTable, read_trip_files, select_trips
 
 logger = logging.getLogger(__name__)
 
@@ -63,9 +64,15 @@ class Warehouse:
         return RawZone(self.spark, self.path("raw"))
 
     def ensure_trip_table(self) -> TripTable:
-        """Open the trip table, creating it if it is absent."""
+        """Open the trip table for writing: create it if it is absent, and complete an interrupted change."""
         return TripTable(self.spark, self.table_name(TRIP_TABLE), self.trip_location)
 
+    def read_trips(
+        self, start: datetime | None = None, end: datetime | None = None, stations: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The stored trips, as `TripTable.scan` selects them. It changes nothing, so it may run beside a load."""
+        return select_trips(read_trip_files(self.spark, self.trip_location), start, end, stations)
+
     def period_table(self, name: str, schema: StructType, period: Column | None = None) -> PeriodTable:
         """Open a derived table that is updated in place, creating it if it is absent."""
         return PeriodTable(self.spark, self.table_name(name), self.path("derived", name), schema, period)
@@ -105,6 +112,14 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
         return self.spark.table(table)
 
+    def read_table(self, name: str) -> DataFrame | None:
+        """What the catalog has under a name, or else what `replace_table` last stored. It changes nothing."""
+        if self.spark.catalog.tableExists(table := f"{self.namespace}.{name}"):
+            self.spark.catalog.refreshTable(table)
+            return self.spark.table(table)
+        location = self.path("derived", name, "current")
+        return self.spark.read.parquet(location) if FileSystem(self.spark, location).exists(location) else None
+
     def report(self, topic: str, findings: DataFrame) -> DataFrame:
         """Store a run's findings under reports/<topic>/, log how many there are, and return them as stored."""
         path = self.path("reports", topic, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")

@@ -1,45 +1,76 @@
 """Streams that bring rows in: archives into the trip table, CSV files into staging, unseen rides onward."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripflow.functions.time import month_of, week_of
 from tripflow.operators.merge import new_rides, new_rides_in_order, without_equal_rows
 from tripflow.operators.skew import skew_join
 from tripflow.plans.staging import stage_landing
-from tripflow.schema import TRIP_SCHEMA, project_trips
+from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA, project_trips
 from tripflow.scratch import Scratch
+from tripflow.sources.files import file_size
+from tripflow.sources.folder import JournaledFolder
+from tripflow.sources.ride_index import RideIndex
 from tripflow.sources.trip_csv import accepted_records, parse_records, rejected_files
 from tripflow.sources.trip_table import TripTable
 from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming.batches import drain
 
 RECORD_SCHEMA = StructType([StructField("file_name", StringType()), *TRIP_SCHEMA])
+_HASHED_SCHEMA = StructType([*TRIP_SCHEMA, StructField("row_hash", LongType())])
+
+# A backlog of archives is committed in slices of about this size, which is the most that a stop makes it redo.
+SLICE_BYTES = 64 << 30
 
 
-def ingest_new_archives(warehouse: Warehouse, archives: DataFrame) -> TripTable:
+def ingest_new_archives(warehouse: Warehouse, archives: DataFrame, slice_bytes: int = SLICE_BYTES) -> TripTable:
     """Land, validate and merge the archives that have arrived on a stream since the last call.
 
     The table ends as if each archive had been merged on its own, in order of `modified_at` and then name,
-    though a batch needs only one merge. The stream must not put an archive in a later batch than one that
-    follows it in that order. The table itself tells which ids are known, so no ride is too late.
+    though a slice of them needs only one merge. The stream should hand over all that has arrived as one batch,
+    as only then can it be put in order. The table itself tells which ids are known, so no ride is too late.
     """
     table = warehouse.ensure_trip_table()
 
     def merge(batch: DataFrame, change: str, scratch: Scratch) -> None:
-        if table.folder.is_applied(change):
-            return
-        landing = warehouse.raw_zone.land(batch, replace=False, name=change)
-        staged = stage_landing(warehouse, landing, scratch)
-        arrivals = landing.archives().select("archive_key", F.struct("modified_at", "archive").alias("arrival"))
-        deliveries = skew_join(staged.trips, scratch.keep(arrivals), ["archive_key"])
-        table.append(new_rides_in_order(deliveries, table.scan(), "arrival"), change)
+        prefix = f"{change}-through-"
+        applied = (name.removeprefix(prefix) for name in table.folder.applied_changes() if name.startswith(prefix))
+        done = max(map(int, applied), default=0)
+        for last, pending in _slices(batch, done, slice_bytes, scratch):
+            landing = warehouse.raw_zone.land(pending, replace=False, name=f"{prefix}{last}")
+            with Scratch(warehouse.spark) as work:
+                staged = stage_landing(warehouse, landing, work)
+                arrival = F.struct("modified_at", "archive").alias("arrival")
+                arrivals = work.keep(landing.archives().select("archive_key", arrival))
+                deliveries = skew_join(staged.trips, arrivals, ["archive_key"])
+                inserts = new_rides_in_order(deliveries, table.scan(), "arrival", table.ride_index())
+                table.append(inserts, f"{prefix}{last}")
 
     drain(archives, warehouse.path("checkpoints", "archives"), merge)
     return table
 
 
+def _slices(archives: DataFrame, done: int, slice_bytes: int, scratch: Scratch) -> Iterator[tuple[int, DataFrame]]:
+    """The archives after the first `done` to arrive, slice by slice, each with the place of its last archive."""
+    # Only a name, a time and a size per archive pass through this window.
+    in_order = Window.orderBy("modified_at", "file_name")
+    listing = archives.select("modified_at", "file_name", file_size(archives).cast("long").alias("size"))
+    start = F.sum("size").over(in_order) - F.col("size")
+    placed = listing.withColumns({"place": F.row_number().over(in_order), "slice": F.floor(start / slice_bytes)})
+    placed = placed.where(F.col("place") > done)
+    slices = sorted(placed.groupBy("slice").agg(F.max("place")).collect())
+    if len(slices) == 1 and not done:
+        yield slices[0][1], archives
+    elif slices:
+        sliced = archives.join(placed.select("file_name", "slice"), "file_name")
+        sliced = scratch.keep(sliced.repartitionByRange("slice", "file_name"))
+        yield from ((last, sliced.where(F.col("slice") == number).drop("slice")) for number, last in slices)
+
+
 def stage_new_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Append the typed records of newly arrived CSV files to a staging table, and return that table.
 
@@ -60,15 +91,27 @@ def stage_new_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def pass_on_unseen_rides(warehouse: Warehouse, staged: DataFrame, trips: DataFrame) -> DataFrame:
     """Append each distinct streamed row whose id `trips` lacks, once ever, and return all rows passed on.
 
-    Equal rows share a start time, so a batch is checked only against the stored weeks that it falls in.
+    Equal rows share a start time, so a batch is checked only against the stored weeks that it falls in, and there
+    by a hash. Stored rows are read in full only in the weeks where a hash recurs. The ids of `trips` are bucketed
+    once per call, when the first large batch needs them.
     """
-    table = warehouse.period_table("unseen_rides", TRIP_SCHEMA, week_of("started_at"))
+    spark = warehouse.spark
+    table = warehouse.period_table("unseen_rides", _HASHED_SCHEMA, week_of("started_at"))
+    ids_folder = Scratch(spark)
+    name = warehouse.table_name(f"known_ids_{ids_folder.path.rpartition('/')[2]}")
+    index = RideIndex(JournaledFolder(spark, ids_folder.path), name, lambda: trips)
 
     def append(batch: DataFrame, change: str, scratch: Scratch) -> None:
         if table.folder.is_applied(change):
             return
-        unseen = scratch.keep(new_rides(batch, trips))
-        table.append(without_equal_rows(unseen, table.read(table.periods_of(unseen))), change)
-
-    drain(project_trips(staged), warehouse.path("checkpoints", "unseen_rides"), append)
-    return table.read()
+        unseen = scratch.keep(new_rides(batch, trips, index).withColumn("row_hash", F.xxhash64(*TRIP_COLUMNS)))
+        if weeks := table.periods_of(unseen).intersection(table.dates()):
+            recurring = scratch.keep(unseen.join(table.read(weeks).select("row_hash"), "row_hash", "left_semi"))
+            suspects = table.read(table.periods_of(recurring)).join(recurring, "row_hash", "left_semi")
+            unseen = without_equal_rows(unseen, suspects)
+        table.append(unseen, change)
+
+    with ids_folder:
+        drain(project_trips(staged), warehouse.path("checkpoints", "unseen_rides"), append)
+        index.unregister()
+    return project_trips(table.read())

@@ -13,11 +13,13 @@ from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming import ingest, live_models
 
 
-def ingest_arriving_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_arriving_archives(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, slice_bytes: int = ingest.SLICE_BYTES
+) -> DataFrame:
     """Merge archives into the trip table in the order they arrived, and return the table."""
-    # The table's files are in no order of arrival, so only a batch that holds them all can tell which came first.
+    # The table's files are in no order of arrival, so all are listed at once, put in order and then sliced.
     archives = stream_table(spark, data_dir, "trip_archives", batch_bytes=None)
-    return ingest.ingest_new_archives(warehouse or Warehouse.temporary(spark), archives).scan()
+    return ingest.ingest_new_archives(warehouse or Warehouse.temporary(spark), archives, slice_bytes).scan()
 
 
 def stream_raw_csv_to_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

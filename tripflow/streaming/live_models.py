@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.time import MICROS_PER_SECOND, month_of, week_of
+from tripflow.functions.time import MICROS_PER_SECOND, duration_micros, month_of, week_of
 from tripflow.models.definitions import (
     RIDER_AND_BIKE,
     daily_counts,
@@ -14,11 +14,17 @@ from tripflow.models.definitions import (
 from tripflow.operators.intervals import spell_pieces, unite_spells
 from tripflow.schema import ELECTRIC_BIKE
 from tripflow.scratch import Scratch
-from tripflow.sources.period_table import PERIOD
+from tripflow.sources.dated_table import days_of
+from tripflow.sources.period_table import PERIOD, PeriodTable
 from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming.batches import drain
 
 SPELL_GAP_SECONDS = 30 * 60
+# A week's appended counts are folded into the others once they are this many times as numerous. Each fold is then
+# paid for by the rows since the last one, and all folds together rewrite at most one and a half times the input.
+FOLD_RATIO = 2
+
+_WINDOW_KEYS = ["Station", "window_start", "window_end"]
 
 
 def daily_trip_counts(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
@@ -43,8 +49,8 @@ def sliding_station_demand(
 ) -> DataFrame:
     """Each station's departures in sliding windows of trip time.
 
-    There are about as many windows as trips, too many to hold as state for ever. Each batch's counts are added
-    to the stored ones instead.
+    There are about as many windows as trips, too many to hold as state for ever. Each batch's counts are appended
+    to a table instead, so a window may have several stored rows, which the result sums.
     """
 
     def windows(rows: DataFrame) -> DataFrame:
@@ -55,37 +61,70 @@ def sliding_station_demand(
         bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
         return counts.select("Station", *bounds, "departures", "electric_departures")
 
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("departures", "electric_departures"))
+        return rows.groupBy(*_WINDOW_KEYS).agg(*totals)
+
     departures = _departures(trips)
-    table = warehouse.period_table("sliding_station_demand", windows(departures).schema, week_of("window_start"))
+    schema = _marked(windows(departures), True).schema
+    table = warehouse.period_table("sliding_station_demand", schema, week_of("window_start"))
 
     def add(batch: DataFrame, change: str, scratch: Scratch) -> None:
-        table.add(scratch.keep(windows(batch)), ["Station", "window_start", "window_end"], change)
+        if table.folder.is_applied(change):
+            return
+        counts = _marked(scratch.keep(windows(batch)), False).withColumn(PERIOD, week_of("window_start"))
+        due = set()
+        if weeks := table.periods_of(counts).intersection(table.dates()):
+            marks = table.stored().where(table.on_dates(weeks)).unionByName(counts.where(table.on_dates(weeks)))
+            is_due = F.count_if(~F.col("folded")) >= FOLD_RATIO * F.count_if("folded")
+            due = days_of(marks.groupBy(PERIOD).agg(is_due.alias("due")).where("due"), F.col(PERIOD))
+        rows = counts.withColumn("folded", ~table.on_dates(weeks)).where(~table.on_dates(due)).drop(PERIOD)
+        if due:
+            folded = summed(table.read(due).unionByName(counts.where(table.on_dates(due)).drop(PERIOD)))
+            rows = rows.unionByName(_marked(folded, True))
+        table.replace(rows, due, change)
 
     drain(departures, warehouse.path("checkpoints", "sliding_station_demand"), add)
-    return table.read()
+    return summed(table.read())
 
 
 def station_busy_spells(warehouse: Warehouse, trips: DataFrame, gap_seconds: int = SPELL_GAP_SECONDS) -> DataFrame:
     """Each station's spells of continuous use. A late departure may extend a stored spell or unite two.
 
-    Spells are stored by the week they end in. A batch rewrites its own weeks and those of the spells it can
-    reach; with trips arriving in order, that is the latest week or two.
+    Spells are stored by the week they end in. A batch only appends its own, so its cost does not depend on the
+    history. When the backlog is through, they are united once with the stored spells that they reach.
     """
     departures = _departures(trips).drop("rideable_type")
-    schema = spell_pieces(departures, ["Station"], "started_at", gap_seconds).schema
+
+    def spells(rows: DataFrame) -> DataFrame:
+        return unite_spells(spell_pieces(rows, ["Station"], "started_at", gap_seconds), ["Station"], gap_seconds)
+
+    schema = _marked(spell_pieces(departures, ["Station"], "started_at", gap_seconds), True).schema
     table = warehouse.period_table("busy_spells", schema, week_of("last"))
-    gap = gap_seconds * MICROS_PER_SECOND
-
-    def unite(batch: DataFrame, change: str, scratch: Scratch) -> None:
-        pieces = scratch.keep(spell_pieces(batch, ["Station"], "started_at", gap_seconds))
-        bounds = pieces.agg(F.unix_micros(F.min("first")) - gap, F.unix_micros(F.max("last")) + gap).first()
-        since, until = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
-        in_reach = (F.col(PERIOD) >= week_of(since)) & (F.col("last") >= since) & (F.col("first") <= until)
-        weeks = table.periods_of(table.stored().where(in_reach).drop(PERIOD).unionByName(pieces))
-        table.replace(unite_spells(table.read(weeks).unionByName(pieces), ["Station"], gap_seconds), weeks, change)
-
-    drain(departures, warehouse.path("checkpoints", "busy_spells"), unite)
-    return table.read().toDF("Station", "first_departure", "last_departure", "departures")
+
+    def append(batch: DataFrame, change: str, _: Scratch) -> None:
+        table.append(_marked(spells(batch), not table.dates()), change)
+
+    drain(departures, warehouse.path("checkpoints", "busy_spells"), append)
+    _unite_appended(table, gap_seconds)
+    return table.read().drop("folded").toDF("Station", "first_departure", "last_departure", "departures")
+
+
+def _unite_appended(table: PeriodTable, gap_seconds: int) -> None:
+    """Rewrite the weeks that hold an appended spell, or one within the gap of a station's appended ones of a week."""
+    appended = table.stored().where(~F.col("folded"))
+    if not (weeks := days_of(appended, F.col(PERIOD))):
+        return
+    reaches = appended.groupBy("Station", PERIOD).agg(F.min("first").alias("since"), F.max("last").alias("until"))
+    distance = F.greatest(duration_micros("last", "since"), duration_micros("until", "first"))
+    others = table.stored().where(~table.on_dates(weeks)).join(reaches.drop(PERIOD), "Station")
+    weeks |= days_of(others.where(distance <= gap_seconds * MICROS_PER_SECOND), F.col(PERIOD))
+    table.replace(_marked(unite_spells(table.read(weeks), ["Station"], gap_seconds), True), weeks)
+
+
+def _marked(rows: DataFrame, folded: bool) -> DataFrame:
+    """Say whether rows have been folded together with all the stored ones that they overlap."""
+    return rows.withColumn("folded", F.lit(folded))
 
 
 def _keep_current(
