@@ -15,7 +15,7 @@ PLANTED = {60: f"{GOOD[3]} more", 61: GOOD[4], 62: f"{text_of(62, 60)} {QUESTION
 
 
 def rows(texts):
-    return [(doc_id, text, None, "web", text and len(text), "a", "b") for doc_id, text in texts]
+    return [(doc_id, text, None, "web", None if text is None else len(text), "a", "b") for doc_id, text in texts]
 
 
 def write_tables(spark, folder, texts):

@@ -112,8 +112,8 @@ def _windows(templated: DataFrame, width: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of every item, as written and in lower case, with their `expected` words and their `kinds`."""
-    spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
+    """The windows of every item, as written and in either case, with their `expected` words and their `kinds`."""
+    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")
     items = _templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings))
     sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
     starts = F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))).alias("item_start")
