@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, read_rows, rows, trip, trips_frame
 from tripflow.filesystem import FileSystem
 from tripflow.operators import merge
-from tripflow.plans import loading, maintenance
+from tripflow.plans import cleaning, loading, maintenance
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.session import default_settings
 from tripflow.sources.dataset import read_staged, read_trips
@@ -253,3 +253,20 @@ def test_placeholder_dates_are_stored_compacted_and_corrected(spark, warehouse):
     assert maintenance.compact_and_report(table).select("files_after").collect() == [(1,), (1,)]
     maintenance.upsert_corrections(table, trips_frame(spark, [trip("first", load_month="2021-03")]))
     assert table.dates() == [date(2021, 3, 1), date(9999, 12, 31)]
+
+
+def test_cleaning_gives_each_row_its_first_reason_and_replaces_both_tables(spark, warehouse):
+    place = {"start_lat": 1.0, "start_lng": 0.0, "end_lat": 1.0, "end_lng": 1.0}
+    sound = [trip("b", seconds=60, **place), trip("c", "2021-03-02", 86_400, **place)]
+    others = {
+        "no_ride_id": trip(None, None),
+        "missing_time": trip("b", seconds=None),
+        "bad_duration": trip("b", seconds=59.9),
+        "bad_position": trip("b"),
+        "repeated_id": trip("b", seconds=60, rideable_type="after null", **place),
+        "repeated_ride": {**sound[0], "ride_id": "d"},
+    }
+    cleaned = cleaning.clean_trips(warehouse, trips_frame(spark, [*others.values(), *sound, sound[1]]))
+    reasons = [*others.items(), ("repeated_id", sound[1]), *((None, row) for row in sound)]
+    assert_same_rows(cleaned, [{**row, "reason": reason} for reason, row in reasons])
+    assert_same_rows(cleaning.clean_trips(warehouse, trips_frame(spark, sound[:1])), [{**sound[0], "reason": None}])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.models.publish import read_models, stack_models
-from tripflow.plans import loading, maintenance, schedule, staging
+from tripflow.plans import cleaning, loading, maintenance, schedule, staging
 from tripflow.sources.dataset import read_staged, read_table, read_trips
 from tripflow.sources.trip_table import TripTable
 from tripflow.sources.warehouse import Warehouse
@@ -75,6 +75,11 @@ def reload_month(spark: SparkSession, data_dir: str, month: str = "2021-03") ->
     return table.scan()
 
 
+def clean_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each sound ride once in a clean table and the other rows in a quarantine, and return both with reasons."""
+    return cleaning.clean_trips(Warehouse.temporary(spark), read_trips(spark, data_dir))
+
+
 def _warehouse_with_trips(spark: SparkSession, data_dir: str) -> tuple[Warehouse, TripTable]:
     warehouse = Warehouse.temporary(spark)
     table = warehouse.ensure_trip_table()
