@@ -155,7 +155,10 @@ def _piecewise(statistic: Column, weights: Column) -> Column:
 
 def _sample(labelled: DataFrame, label: int, size: int) -> np.ndarray:
     """The features of some documents of one label, chosen by hash and so alike in every run."""
-    chosen = labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "statistics")).limit(size)
+    rows = labelled.where(F.col("label") == label)
+    draw = F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(1 << 40)) / (1 << 40)
+    # Without this filter every partition would send its own first rows to be merged.
+    chosen = rows.where(draw < (1.1 * size + 100) / max(rows.count(), 1)).orderBy(draw).limit(size)
     statistics = np.array([row[0] for row in chosen.select("statistics").collect()])
     return _features(statistics) if len(statistics) else statistics
 
