@@ -3,6 +3,7 @@
 Both sides are reduced to templates: words in lower case, with a typed placeholder for every number, name and unit.
 Windows of the templates are hash-joined. The windows that line up with an item at one offset then have their slots
 checked: a re-parameterised question replaces each value the same way throughout, and a chance resemblance does not.
+The plain words are joined in the same way, so a literal passage counts in any case and whatever stands around it.
 All of it is built-in Spark functions, and only windows that match are ever shuffled.
 """
 
@@ -44,8 +45,9 @@ def find_contamination(
     """The stored findings: `key` (see `row_key`), `item_id`, `matched_words`, `item_words` and `reparameterised`.
 
     Case, punctuation and white space do not matter. A name is a capitalised word, so items are also indexed with
-    their names as plain words, for copies in all upper or all lower case. A window that is mostly placeholders must
-    match literally. Items under `window` words are matched whole; null ones and those under SHORTEST_ITEM never are.
+    their names as plain words, for changed copies in all upper or all lower case. A window that is mostly placeholders
+    must match literally, and so must all windows of an alignment whose slots contradict each other. Items under
+    `window` words are matched whole; null ones and those under SHORTEST_ITEM never are.
     """
     with Scratch(documents.sparkSession) as scratch:
         index = stored(_item_windows(benchmark, window), scratch)
@@ -85,11 +87,13 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **settings:
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `words` as written, and by the `template` of the same length."""
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
-    rows = with_computed(rows, words=words).drop("text")
-    lowered = F.split(F.lower(F.array_join("words", " ")), " ")
-    return with_computed(rows, template=F.zip_with("words", lowered, _placeholder))
+    """Replace `text` by its `words` in lower case and its `template`, in two rows that have each as `tokens`."""
+    written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
+    rows = with_computed(rows, written=written).drop("text")
+    lowered = F.slice(F.split(F.lower(F.array_join("written", " ")), " "), 1, F.size("written"))
+    rows = with_computed(rows, words=lowered)
+    rows = with_computed(rows, template=F.zip_with("written", "words", _placeholder)).drop("written")
+    return rows.withColumn("tokens", F.explode(F.array("template", "words")))
 
 
 def _placeholder(word: Column, lowered: Column) -> Column:
@@ -102,53 +106,64 @@ def _placeholder(word: Column, lowered: Column) -> Column:
     )
 
 
+def _is_placeholder(token: Column) -> Column:
+    return token.isin(NUMBER, NAME, UNIT)
+
+
 def _windows(templated: DataFrame, width: int) -> DataFrame:
     """Every window's `hash`, `width`, `start` and `found` words. Spark slices those out only for a match."""
     long_enough = templated.where(F.size("words") >= width)
     starts = long_enough.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    tokens = (F.get("template", F.col("start") + step) for step in range(width))
+    tokens = (F.get("tokens", F.col("start") + step) for step in range(width))
     found = F.slice("words", F.col("start") + 1, width).alias("found")
     return starts.select("key", F.xxhash64(*tokens).alias("hash"), F.lit(width).alias("width"), "start", found)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of every item, as written and in either case, with their `expected` words and their `kinds`."""
+    """The windows of every item, as written and in either case, with their `expected` words and their `kinds`.
+
+    A window that is mostly placeholders is left out: every table of figures would meet every such window.
+    """
     spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")
     items = _templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings))
     sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
     starts = F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))).alias("item_start")
     placed = sized.where(F.col("item_words") >= min(SHORTEST_ITEM, window)).select("*", starts)
+    placeholders = F.filter(F.slice("tokens", F.col("item_start") + 1, "width"), _is_placeholder)
+    telling = placed.where(2 * F.size(placeholders) <= F.col("width"))
     # Hashing skips nulls, so a short item's hash is that of a window of its own width.
-    tokens = (F.get("template", F.col("item_start") + step) for step in range(window))
-    return placed.select(
+    tokens = (F.get("tokens", F.col("item_start") + step) for step in range(window))
+    return telling.select(
         F.xxhash64(*tokens).alias("hash"),
         "width",
         "item_id",
         "item_hash",
         "item_words",
         "item_start",
-        F.transform(F.slice("words", F.col("item_start") + 1, "width"), lambda word: F.lower(word)).alias("expected"),
+        F.slice("words", F.col("item_start") + 1, "width").alias("expected"),
         F.slice("template", F.col("item_start") + 1, "width").alias("kinds"),
     ).distinct()
 
 
 def _judge(hits: DataFrame, min_words: int) -> DataFrame:
-    """From matching windows to the items of which a document has enough words in consistent alignments."""
-    found = F.transform("found", lambda word: F.lower(word)).alias("found")
-    fillers = F.arrays_zip(F.col("kinds").alias("kind"), "expected", found)
-    slots = F.filter(fillers, lambda filler: filler["kind"].isin(NUMBER, NAME, UNIT))
-    slotted = with_computed(hits, slots=slots)
-    is_changed = F.exists("slots", lambda slot: slot["expected"] != slot["found"])
-    telling = slotted.where((2 * F.size("slots") <= F.col("width")) | ~is_changed)
+    """From matching windows to the items of which a document has enough words, literally or consistently changed."""
+    fillers = F.arrays_zip(F.col("kinds").alias("kind"), "expected", "found")
+    slotted = with_computed(hits, slots=F.filter(fillers, lambda filler: _is_placeholder(filler["kind"])))
+    is_changed = F.col("expected") != F.col("found")
 
     item = ("item_id", "item_hash", "item_words")
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    alignments = telling.groupBy("key", *item, F.col("start") - F.col("item_start")).agg(
-        _merged(places).alias("places"), _merged(F.col("slots")).alias("slots"), F.max(is_changed).alias("changed")
+    alignments = slotted.groupBy("key", *item, F.col("start") - F.col("item_start")).agg(
+        _merged(places).alias("places"),
+        _merged(F.when(~is_changed, places)).alias("literal_places"),
+        _merged(F.col("slots")).alias("slots"),
+        F.max(is_changed).alias("changed"),
     )
-    matches = alignments.where(_is_consistent(F.col("slots"))).groupBy("key", *item)
-    covered = matches.agg(
-        F.size(_merged(F.col("places"))).alias("matched_words"), F.max("changed").alias("reparameterised")
+    is_consistent = _is_consistent(F.col("slots"))
+    counted = F.when(is_consistent, F.col("places")).otherwise(F.col("literal_places"))
+    covered = alignments.groupBy("key", *item).agg(
+        F.size(_merged(counted)).alias("matched_words"),
+        F.max(F.col("changed") & is_consistent).alias("reparameterised"),
     )
     return covered.where(F.col("matched_words") >= F.least("item_words", F.lit(min_words))).drop("item_hash")
 
