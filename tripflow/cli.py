@@ -15,6 +15,7 @@ from tripflow.plans import loading, maintenance
 from tripflow.session import build_session
 from tripflow.sources.files import list_files, watch_files
 from tripflow.sources.warehouse import Warehouse
+from tripflow.streaming.continuous import follow_archives
 from tripflow.streaming.ingest import ingest_new_archives
 
 _JOB_PACKAGES = ("models", "sources", "plans", "streaming", "audits", "reports", "network", "learning")
@@ -61,6 +62,11 @@ def _ingest(options: argparse.Namespace) -> None:
     ingest_new_archives(warehouse, watch_files(warehouse.spark, options.archives, _ARCHIVES))
 
 
+def _follow(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    follow_archives(warehouse, watch_files(warehouse.spark, options.archives, _ARCHIVES))
+
+
 def _publish(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     warehouse.ensure_trip_table()
@@ -118,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add("backfill", _backfill, "load every month due since a first run, then publish the models", *loads)
     backfill.add_argument("--first-run", type=date.fromisoformat, required=True, help="decides the oldest month")
     add("ingest", _ingest, "merge the archives that arrived since the last call", stored, published)
+    add("follow", _follow, "merge the new archives and keep the four stored models current", stored, published)
     add("publish", _publish, "publish the four models over the trip table", stored, modelled)
     add("check", _check, "fail if a published model is stale or has been edited", stored)
     add("compact", _compact, "rewrite the days that have many small files", stored)

@@ -1,6 +1,6 @@
 """Streams that bring rows in: archives into the trip table, CSV files into staging, unseen rides onward."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,12 +27,18 @@ _HASHED_SCHEMA = StructType([*TRIP_SCHEMA, StructField("row_hash", LongType())])
 SLICE_BYTES = 64 << 30
 
 
-def ingest_new_archives(warehouse: Warehouse, archives: DataFrame, slice_bytes: int = SLICE_BYTES) -> TripTable:
+def ingest_new_archives(
+    warehouse: Warehouse,
+    archives: DataFrame,
+    slice_bytes: int = SLICE_BYTES,
+    after_merge: Callable[[], None] = lambda: None,
+) -> TripTable:
     """Land, validate and merge the archives that have arrived on a stream since the last call.
 
     The table ends as if each archive had been merged on its own, in order of `modified_at` and then name,
     though a slice of them needs only one merge. The stream should hand over all that has arrived as one batch,
     as only then can it be put in order. The table itself tells which ids are known, so no ride is too late.
+    `after_merge` is called whenever a slice has been stored.
     """
     table = warehouse.ensure_trip_table()
 
@@ -49,6 +55,7 @@ def ingest_new_archives(warehouse: Warehouse, archives: DataFrame, slice_bytes:
                 deliveries = skew_join(staged.trips, arrivals, ["archive_key"])
                 inserts = new_rides_in_order(deliveries, table.scan(), "arrival", table.ride_index())
                 table.append(inserts, f"{prefix}{last}")
+            after_merge()
 
     drain(archives, warehouse.path("checkpoints", "archives"), merge)
     return table
