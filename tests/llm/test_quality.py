@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import documents, prose, text_of
 from tests.support import assert_same_rows, read_rows
-from tripflow.llm import jobs
+from tripflow.llm import jobs, tables
 from tripflow.llm.quality import classify_quality, fit_preferences, fit_ranker
 
 
@@ -43,6 +43,14 @@ def test_the_score_depends_on_the_whole_text_alone(spark, ranker):
     assert {row.doc_id: row.predicted for row in scored if row.text} == {3: 1, None: 1, 4: 0}
 
 
+def test_labels_too_many_to_broadcast_give_the_same_ranker(spark, monkeypatch):
+    corpus, labelled = documents(spark, CORPUS), labels(spark, LABELS)
+    broadcast = fit_ranker(corpus, labelled)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    shuffled = fit_ranker(corpus, labelled)
+    assert np.array_equal(broadcast.weights, shuffled.weights) and broadcast.threshold == shuffled.threshold
+
+
 def test_a_given_share_of_the_whole_corpus_is_rejected(spark):
     corpus = documents(spark, CORPUS)
     ranker = fit_ranker(corpus, labels(spark, LABELS), reject_share=0.25, sample_per_label=12)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import per_text, whole_text
-from tripflow.llm.tables import stored
+from tripflow.llm.tables import is_small, stored
 from tripflow.operators.skew import skew_join
 from tripflow.scratch import Scratch
 
@@ -74,8 +74,12 @@ def fit_ranker(
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     agreed = verdicts.agg(F.min("quality").alias("label"), F.max("quality").alias("best")).where("label = best")
     with Scratch(documents.sparkSession) as scratch:
+        agreed = stored(agreed.select("doc_id", "label"), scratch)
+        # Only labelled texts need describing, unless picking them out would mean shuffling all texts.
+        if reject_share is None and is_small(agreed):
+            documents = documents.select("doc_id", "text").join(F.broadcast(agreed), "doc_id", "left_semi")
         described = stored(documents.select("doc_id", _statistics().alias("statistics")), scratch)
-        labelled = stored(skew_join(described, agreed.select("doc_id", "label"), ["doc_id"]), scratch)
+        labelled = stored(skew_join(described, agreed, ["doc_id"]), scratch)
         poor, good = (_sample(labelled, label, sample_per_label) for label in (0, 1))
         if not len(poor) or not len(good):
             return Ranker(np.zeros(_STATISTICS * (len(_KNOTS) - 1)))
