@@ -1,14 +1,13 @@
 """Finding benchmark items in training text, also when their numbers, names or units have been changed.
 
 Both sides are reduced to templates: words in lower case, with a typed placeholder for every number, name and unit.
-Windows of the templates are hash-joined. The windows that line up with an item at one offset then have their slots
-checked: a re-parameterised question replaces each value the same way throughout, and a chance resemblance does not.
+Windows of the templates that hold enough plain words are hash-joined, as seeds. Wherever a seed lines a document up
+with an item, the item's whole template is compared and its slots are checked: a re-parameterised question replaces
+each value the same way throughout, and a chance resemblance does not.
 The plain words are joined in the same way, so a literal passage counts in any case and whatever stands around it.
-All of it is built-in Spark functions, and only windows that match are ever shuffled.
+All of it is built-in Spark functions, and only documents with a seed are compared.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,8 @@ WINDOW = 8
 MIN_WORDS = 13
 # An item of fewer words, such as "Yes", identifies nothing.
 SHORTEST_ITEM = 4
+# One word in common, such as the "of" in a heading, does not make a row of placeholders a copy.
+MIN_KEPT_WORDS = 2
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # English number words, and common units of length, mass, volume, time, money and proportion.
@@ -37,6 +38,8 @@ UNITS = (
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[$€£¥%]"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
+# The `width` of a seed that is as long as its plain words require.
+_STRETCH = 0
 
 
 def find_contamination(
@@ -45,17 +48,22 @@ def find_contamination(
     """The stored findings: `key` (see `row_key`), `item_id`, `matched_words`, `item_words` and `reparameterised`.
 
     Case, punctuation and white space do not matter. A name is a capitalised word, so items are also indexed with
-    their names as plain words, for changed copies in all upper or all lower case. A window that is mostly placeholders
-    must match literally, and so must all windows of an alignment whose slots contradict each other. Items under
-    `window` words are matched whole; null ones and those under SHORTEST_ITEM never are.
+    their names as plain words, for changed copies in all upper or all lower case. A changed passage counts with all
+    its placeholders if it holds half a window of plain words, however far apart. An item with fewer must match as a
+    whole, and one with none literally, as must all windows of an alignment whose slots contradict each other. Items
+    under `window` words are matched whole; null ones and those under SHORTEST_ITEM never are.
     """
     with Scratch(documents.sparkSession) as scratch:
         index = stored(_item_windows(benchmark, window), scratch)
         widths = [width for (width,) in index.select("width").distinct().collect()] or [window]
-        templated = _templates(documents.select(row_key().alias("key"), "text"))
-        probes = reduce(DataFrame.unionByName, (_windows(templated, width) for width in widths))
-        hits = probes.join(F.broadcast(index) if is_small(index) else index, ["hash", "width"])
-        return stored(_judge(hits, min_words))
+        texts = documents.select(row_key().alias("key"), "text")
+        probes = _windows(_templates(texts), widths, window)
+        seeds = probes.join(F.broadcast(index) if is_small(index) else index, ["hash", "width"])
+        offset = (F.col("start") - F.col("item_start")).alias("offset")
+        alignments = stored(seeds.select("key", "item_hash", "item_words", offset).distinct(), scratch)
+        seeded = look_up(texts, stored(alignments.select("key").distinct(), scratch), ["key"], "left_semi")
+        hits = _compare(_templates(seeded), alignments, stored(_items(benchmark, window), scratch))
+        return stored(_judge(hits, window, min_words))
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -87,13 +95,12 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **settings:
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `words` in lower case and its `template`, in two rows that have each as `tokens`."""
+    """Replace `text` by its `words` in lower case and its `template`."""
     written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
     rows = with_computed(rows, written=written).drop("text")
     lowered = F.slice(F.split(F.lower(F.array_join("written", " ")), " "), 1, F.size("written"))
     rows = with_computed(rows, words=lowered)
-    rows = with_computed(rows, template=F.zip_with("written", "words", _placeholder)).drop("written")
-    return rows.withColumn("tokens", F.explode(F.array("template", "words")))
+    return with_computed(rows, template=F.zip_with("written", "words", _placeholder)).drop("written")
 
 
 def _placeholder(word: Column, lowered: Column) -> Column:
@@ -110,42 +117,101 @@ def _is_placeholder(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
-def _windows(templated: DataFrame, width: int) -> DataFrame:
-    """Every window's `hash`, `width`, `start` and `found` words. Spark slices those out only for a match."""
-    long_enough = templated.where(F.size("words") >= width)
-    starts = long_enough.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    tokens = (F.get("tokens", F.col("start") + step) for step in range(width))
-    found = F.slice("words", F.col("start") + 1, width).alias("found")
-    return starts.select("key", F.xxhash64(*tokens).alias("hash"), F.lit(width).alias("width"), "start", found)
+def _with_stretches(templated: DataFrame, window: int) -> DataFrame:
+    """Add the places of the `plain` words, and the `stretches` that need more than a window for half a window of them.
 
+    A stretch has a `start` and its template as one `token`. It runs from plain word to plain word, so both sides cut
+    it alike, and a long table of figures lies in only a few.
+    """
+    places = F.sequence(F.lit(0), F.size("template"))
+    rows = with_computed(templated, plain=F.filter(places, lambda place: ~_is_placeholder(F.get("template", place))))
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of every item, as written and in either case, with their `expected` words and their `kinds`.
+    def length(first: Column) -> Column:
+        return F.get("plain", first + (window - 1) // 2) - F.get("plain", first) + 1
 
-    A window that is mostly placeholders is left out: every table of figures would meet every such window.
-    """
+    def stretch(first: Column) -> Column:
+        start = F.get("plain", first)
+        token = F.array_join(F.slice("template", start + 1, length(first)), " ")
+        return F.struct(start.alias("start"), token.alias("token"))
+
+    wide = F.filter(F.sequence(F.lit(0), F.size("plain")), lambda first: length(first) > window)
+    return with_computed(rows, stretches=F.transform(wide, stretch))
+
+
+def _windows(templated: DataFrame, widths: list[int], window: int) -> DataFrame:
+    """The `hash`, `width` and `start` of every window of the templates and words, and of every stretch."""
+
+    def series(tokens: str, width: int, starts: Column) -> Column:
+        return F.struct(F.col(tokens).alias("tokens"), F.lit(width).alias("width"), starts.alias("starts"))
+
+    in_order = F.lit(None).cast("array<int>")
+    all_series = [series(tokens, width, in_order) for tokens in ("template", "words") for width in widths if width]
+    if _STRETCH in widths:
+        templated = _with_stretches(templated, window)
+        all_series.append(series("stretches.token", _STRETCH, F.col("stretches.start")))
+    size = F.greatest("width", F.lit(1))
+    long_enough = templated.select("key", F.inline(F.array(*all_series))).where(F.size("tokens") >= size)
+    placed = long_enough.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tokens") - size)))
+    tokens = (F.when(size > step, F.get("tokens", F.col("place") + step)) for step in range(window))
+    start = F.coalesce(F.get("starts", "place"), "place").alias("start")
+    return placed.select("key", F.xxhash64(*tokens).alias("hash"), "width", start)
+
+
+def _items(benchmark: DataFrame, window: int) -> DataFrame:
+    """The `words` and `template` of every item, as written and in either case, and the `width` of its windows."""
     spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")
     items = _templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings))
     sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    starts = F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))).alias("item_start")
-    placed = sized.where(F.col("item_words") >= min(SHORTEST_ITEM, window)).select("*", starts)
+    return sized.where(F.col("item_words") >= min(SHORTEST_ITEM, window)).distinct()
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The seeds of every item: its literal windows, its template's windows that are half plain, and its stretches.
+
+    Other windows are no seeds, because every table of figures would meet them. An item with too few plain words for
+    a stretch is seeded once, at the first of them.
+    """
+    items = _with_stretches(_items(benchmark, window), window)
+    last_start = F.col("item_words") - F.col("width")
+    both = items.withColumn("tokens", F.explode(F.array("template", "words")))
+    placed = both.withColumn("item_start", F.explode(F.sequence(F.lit(0), last_start)))
     placeholders = F.filter(F.slice("tokens", F.col("item_start") + 1, "width"), _is_placeholder)
-    telling = placed.where(2 * F.size(placeholders) <= F.col("width"))
+    is_sparse = (F.size("plain") > 0) & (2 * F.size("plain") < F.col("width"))
+    is_first = F.col("item_start") == F.least(F.get("plain", 0), last_start)
+    telling = placed.where((2 * F.size(placeholders) <= F.col("width")) | (is_sparse & is_first))
     # Hashing skips nulls, so a short item's hash is that of a window of its own width.
     tokens = (F.get("tokens", F.col("item_start") + step) for step in range(window))
-    return telling.select(
-        F.xxhash64(*tokens).alias("hash"),
-        "width",
+    item = ("item_hash", "item_words")
+    windows = telling.select(F.xxhash64(*tokens).alias("hash"), "width", *item, "item_start")
+    stretches = items.select(*item, F.inline("stretches"))
+    return windows.union(stretches.select(F.xxhash64("token"), F.lit(_STRETCH), *item, "start")).distinct()
+
+
+def _compare(templated: DataFrame, alignments: DataFrame, items: DataFrame) -> DataFrame:
+    """All windows of an item that match at an alignment, with their `expected` and `found` words and their `kinds`."""
+    skipped = F.greatest(-F.col("offset"), F.lit(0))
+    span = (F.col("offset") + skipped + 1, F.col("item_words") - skipped)
+    passages = look_up(templated, alignments, ["key"], "inner").select(
+        *alignments.columns, *(F.slice(name, *span).alias(f"found_{name}") for name in ("words", "template"))
+    )
+    places = F.sequence(F.lit(0), F.size("found_words") - F.col("width"))
+    placed = passages.join(items, ["item_hash", "item_words"]).withColumn("place", F.explode(places))
+    item_start = F.col("place") + skipped
+    windows = placed.select(
+        *alignments.columns,
         "item_id",
-        "item_hash",
-        "item_words",
-        "item_start",
-        F.slice("words", F.col("item_start") + 1, "width").alias("expected"),
-        F.slice("template", F.col("item_start") + 1, "width").alias("kinds"),
-    ).distinct()
+        "width",
+        item_start.alias("item_start"),
+        F.slice("words", item_start + 1, "width").alias("expected"),
+        F.slice("template", item_start + 1, "width").alias("kinds"),
+        F.slice("found_words", F.col("place") + 1, "width").alias("found"),
+        F.slice("found_template", F.col("place") + 1, "width").alias("found_kinds"),
+    )
+    is_match = (F.col("kinds") == F.col("found_kinds")) | (F.col("expected") == F.col("found"))
+    return windows.where(is_match).drop("found_kinds")
 
 
-def _judge(hits: DataFrame, min_words: int) -> DataFrame:
+def _judge(hits: DataFrame, window: int, min_words: int) -> DataFrame:
     """From matching windows to the items of which a document has enough words, literally or consistently changed."""
     fillers = F.arrays_zip(F.col("kinds").alias("kind"), "expected", "found")
     slotted = with_computed(hits, slots=F.filter(fillers, lambda filler: _is_placeholder(filler["kind"])))
@@ -153,21 +219,36 @@ def _judge(hits: DataFrame, min_words: int) -> DataFrame:
 
     item = ("item_id", "item_hash", "item_words")
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    alignments = slotted.groupBy("key", *item, F.col("start") - F.col("item_start")).agg(
+    plain = F.filter(places, lambda _, step: ~_is_placeholder(F.get("kinds", step)))
+    kept = F.filter(places, lambda _, step: F.get("expected", step) == F.get("found", step))
+    alignments = slotted.groupBy("key", *item, "width", "offset").agg(
         _merged(places).alias("places"),
         _merged(F.when(~is_changed, places)).alias("literal_places"),
+        F.size(_merged(plain)).alias("plain_words"),
+        F.size(_merged(kept)).alias("kept_words"),
         _merged(F.col("slots")).alias("slots"),
         F.max(is_changed).alias("changed"),
     )
-    is_consistent = _is_consistent(F.col("slots"))
-    counted = F.when(is_consistent, F.col("places")).otherwise(F.col("literal_places"))
+    is_copy = _is_telling(window) & _is_consistent(F.col("slots"))
+    counted = F.when(is_copy, F.col("places")).otherwise(F.col("literal_places"))
     covered = alignments.groupBy("key", *item).agg(
         F.size(_merged(counted)).alias("matched_words"),
-        F.max(F.col("changed") & is_consistent).alias("reparameterised"),
+        F.max(F.col("changed") & is_copy).alias("reparameterised"),
     )
     return covered.where(F.col("matched_words") >= F.least("item_words", F.lit(min_words))).drop("item_hash")
 
 
+def _is_telling(window: int) -> Column:
+    """Whether an alignment shares more with its item than any row of figures or names would.
+
+    It needs half a window of plain words, or else the whole item with some words unchanged: half those of a short one.
+    """
+    half = F.col("width") / 2
+    is_whole = (F.size("places") == F.col("item_words")) & (F.col("plain_words") > 0)
+    keeps_enough = F.col("kept_words") >= F.when(F.col("width") < window, half).otherwise(MIN_KEPT_WORDS)
+    return (F.col("plain_words") >= half) | (is_whole & keeps_enough)
+
+
 def _is_consistent(slots: Column) -> Column:
     """Whether each of the item's values has one replacement, and no two of its names have become the same."""
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
