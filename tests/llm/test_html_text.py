@@ -32,6 +32,26 @@ CASES = {
         f"<div>{BODY}</div><div><ul>{LINKS}</ul></div><div>{BODY}</div>",
         f"{ARTICLE}\n{ARTICLE}",
     ),
+    "an article in unequal parts": (
+        f"<div>{BODY * 4}</div><div><ul>{LINKS}</ul></div><div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>",
+        "\n".join(PARAGRAPHS * 4 + PARAGRAPHS[:2]),
+    ),
+    "parts of one paragraph": (
+        f"<div>{PARAGRAPHS[2]}</div><div>{BODY}</div><div><ul>{LINKS}</ul></div><div><p>{PARAGRAPHS[0]}</div>",
+        f"{PARAGRAPHS[2]}\n{ARTICLE}\n{PARAGRAPHS[0]}",
+    ),
+    "one paragraph after a long part": (
+        f"<div>{BODY * 4}</div><div><ul>{LINKS}</ul></div><div><p>{PARAGRAPHS[0]}</div>",
+        "\n".join(PARAGRAPHS * 4 + PARAGRAPHS[:1]),
+    ),
+    "several parts in one branch": (
+        f"<div>{BODY * 4}</div><ul>{LINKS}</ul><div><div>{BODY}</div><ul>{LINKS}</ul><div>{BODY}</div></div>",
+        "\n".join(PARAGRAPHS * 6),
+    ),
+    "a short closing sentence": (
+        f"<div>{BODY}</div><div><ul>{LINKS}</ul></div><div>And that was the end of the matter.</div>",
+        f"{ARTICLE}\nAnd that was the end of the matter.",
+    ),
     "a headline beside the text": (f"<div><h1>Head</h1><div>{BODY}</div></div><div>Imprint</div>", f"Head\n{ARTICLE}"),
     "a wrapper named after its sidebar": (f'<div class="sidebar-left"><main>{BODY}</main></div>', ARTICLE),
     "a page inside a form": (f"<form><article><h1>Head</h1>{BODY}</article></form>", f"Head\n{ARTICLE}"),

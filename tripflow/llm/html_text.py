@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 
 from tripflow.llm.columns import per_text, whole_text
 
-# A second part of the page joins the main one if its density sum is at least this share of the main one's.
-MIN_PART_SHARE = 0.3
+# Text of up to this many characters that is neither a paragraph nor a sentence is a label, such as "Imprint".
+LABEL_CHARS = 40
 # A thin container with this share of its characters in links is a menu.
 MENU_LINK_SHARE = 0.8
 
 # HTML elements and ARIA roles, by how they bear on the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
+_PROSE = _PARAGRAPHS - {"h1", "td", "th"}
 _BLOCKS = _PARAGRAPHS | frozenset(
     "article aside blockquote center details dialog div dl fieldset figure footer form header hgroup hr main menu nav "
     "ol section table tbody tfoot thead tr ul".split()
@@ -45,6 +46,7 @@ _FURNITURE = re.compile(
     r"(?![a-z])"
 )
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)]?\s*$")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -221,25 +223,32 @@ def _composite_density(node: _Node, body: _Node) -> float:
 
 
 def _content(path: list[_Node], threshold: float) -> set[_Node]:
-    """The main part, or the article element around it, and the dense parts that branch off its path to the body."""
+    """The main part, or the article element around it, and all dense prose that branches off its path to the body."""
     if article := next((node for node in path if node.tag == "article"), None):
         return {article}
-    main, parts = path[0], {path[0]}
+    parts = {path[0]}
     for depth, ancestor in enumerate(path[1:]):
         for branch in ancestor.children:
             if branch is path[depth]:
                 continue
             if branch.tag == "h1" and depth < 2 or not depth and ancestor.parent and branch.tag in _PARAGRAPHS:
                 parts.add(branch)
-            elif branch.density >= threshold:
-                best = max(_in_page_order(branch), key=lambda node: node.density_sum)
-                if len(best.children) > 1 and best.density_sum >= MIN_PART_SHARE * main.density_sum:
-                    parts.add(best)
+            elif branch.density >= threshold and not _is_label(branch):
+                parts.add(branch)
+            else:
+                # Menus can thin out a wrapper that also holds a part of the article.
+                parts.update(node for node in _in_page_order(branch) if node.density >= threshold and _has_prose(node))
         if ancestor.tag == "main":
             break
     return parts
 
 
+def _is_label(branch: _Node) -> bool:
+    return branch.chars <= LABEL_CHARS and not any(
+        node.tag in _PROSE or _SENTENCE_END.search("".join(node.pieces)) for node in _in_page_order(branch)
+    )
+
+
 def _lines(body: _Node, content: set[_Node], path: set[_Node], threshold: float) -> list[str]:
     lines, waiting = [], [(body, False)]
     while waiting:
