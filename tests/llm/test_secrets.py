@@ -1,6 +1,7 @@
 """Every credential here is made up for the tests."""
 
 import hashlib
+import random
 import time
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.support import documents, text_of
 from tests.support import assert_same_rows
 from tripflow.llm import jobs
-from tripflow.llm.secrets import find_secrets, redact_secrets, scan_secrets
+from tripflow.llm.secrets import _summary, _value_weight, find_secrets, redact_secrets, scan_secrets
 
 HEX = "0123456789abcdef" * 2
 VALUE = "9fK2!x#77q"
@@ -45,6 +46,32 @@ def test_findings(text, expected):
     assert [(finding.kind, text[finding.start : finding.end]) for finding in find_secrets(text)] == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "parts", "is_secret"),
+    [
+        ("private_key", ["A" * 300 + VALUE + "A" * 300], True),
+        ("auth", ["xy" * 150 + VALUE + "xy" * 150], True),
+        ("pwd", ["A" * 300, "B" * 300], True),
+        ("private_key", [f"<Key><D>{VALUE * 30}</D></Key>"], True),
+        ("pwd", ["*" * 300, "*" * 300], False),
+        ("pwd", ["{{" + VALUE * 30, "}}"], False),
+        ("auth", [VALUE * 30 + " is a phrase"], False),
+    ],
+)
+def test_a_long_value_is_judged_whole(name, parts, is_secret):
+    text = f"{name} = " + " + ".join(f'"{part}"' for part in parts)
+    assert [text[finding.start : finding.end] for finding in find_secrets(text)] == (parts if is_secret else [])
+
+
+def test_summaries_weigh_as_much_as_their_sum():
+    rng = random.Random(0)
+    pieces = [*"aA0 _é%<>/", "{{", "}}", "${", "your ", "example"]
+    for _ in range(5_000):
+        chosen = rng.sample(pieces, rng.randint(1, 4))
+        parts = ["".join(rng.choice(chosen) * rng.choice([1, 1, 15, 70]) for _ in range(3)) for _ in range(2)]
+        assert _value_weight(_summary("".join(map(_summary, parts)))) == _value_weight("".join(parts))
+
+
 @pytest.mark.parametrize("unit", ["a=", "pwd=", 'pwd="', "a", "://a:", "x = x + x + 'y'\n", "<a>", "pwd = 'a' + "])
 def test_repetitive_text_takes_linear_time(unit):
     started = time.process_time()
