@@ -1,5 +1,6 @@
 """Made-up prose and small tables for the corpus tests."""
 
+import hashlib
 import random
 import string
 from collections.abc import Iterable, Sequence
@@ -34,3 +35,13 @@ def smallest_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int
             for row in merged:
                 groups[row] = merged
     return [min((ids[row] for row in group if ids[row] is not None), default=None) for group in groups]
+
+
+def turns_table(spark: SparkSession, rows: Iterable[tuple], clashing: Sequence[str] = ()) -> DataFrame:
+    """Rows of conv_id, turn, role and text, with further columns that are named like an operator's own."""
+    schema = ", ".join(["conv_id long, turn long, role string, text string", *(f"{name} string" for name in clashing)])
+    return spark.createDataFrame([(*row, *clashing) for row in rows], schema).coalesce(3)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
