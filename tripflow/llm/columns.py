@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,19 @@ def per_text(function: Callable[[str], object], result: str, text: Column) -> Co
     return apply(text)
 
 
+def per_row(function: Callable, result: str, *columns: Column | str, repetitive: bool = False) -> Column:
+    """Apply a function to the values of some columns. If they are `repetitive`, a batch computes each result once."""
+    result_type = DataType.fromDDL(result)
+    arrow_type = to_arrow_type(result_type)
+
+    @F.arrow_udf(result_type)
+    def apply(*arrays: pa.Array) -> pa.Array:
+        compute = cache(function) if repetitive else function
+        return pa.array([compute(*(value.as_py() for value in row)) for row in zip(*arrays)], arrow_type)
+
+    return apply(*columns)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 
