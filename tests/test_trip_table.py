@@ -113,7 +113,7 @@ def test_a_stop_at_any_rename_leaves_the_old_or_the_new_contents(spark, tmp_path
             applied = JournaledFolder(spark, str(root)).is_applied("change")
             assert applied == (renames > 0)
             assert {file.read_text() for file in root.glob("day=*/*")} == set([old[0], *drafted] if applied else old)
-    assert renames == 8
+    assert renames == 7
 
 
 def test_nothing_is_written_on_top_of_an_unfinished_change(spark, warehouse):

@@ -1,11 +1,15 @@
 """Folder bookkeeping on shared storage (HDFS, an object store, a mounted disk). No trip data passes here."""
 
 import re
+import time
 from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made and filled. They are the only ones that the library ever removes.
+_made_here: set[str] = set()
+
 
 class FolderSize(NamedTuple):
     files: int
@@ -30,13 +34,34 @@ class FileSystem:
         """The path as an absolute URL, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def resolve(self, path: str) -> str:
+        """Where a path really lies, behind any mount or link; or its nearest parent, if it does not exist yet."""
+        place = self._fs.makeQualified(self._path(path))
+        while not self._fs.exists(place) and not place.isRoot():
+            place = place.getParent()
+        return self._fs.resolvePath(place).toString()
+
+    def offers(self, path: str, capability: str) -> bool:
+        return self._fs.hasPathCapability(self._path(path), capability)
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def age(self, path: str) -> float:
+        """The seconds since a path was last written."""
+        return time.time() - self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it is absent."""
         return self._relative(self._fs.listStatus(self._path(folder)), folder) if self.exists(folder) else []
 
+    def highest_number(self, folder: str) -> int:
+        """The greatest of a folder's names that are numbers, or 0."""
+        return max((int(name) for name in self.names(folder) if name.isdigit()), default=0)
+
     def nested_names(self, folder: str) -> list[tuple[str, str]]:
         """Each entry one level further down, with the name of the subfolder it is in."""
         listed = self._fs.globStatus(self._path(f"{glob_literal(folder)}/*/*"))
@@ -63,8 +88,33 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def write_text(self, path: str, text: str) -> None:
-        stream = self._fs.create(self._path(path), False)
+    def claim(self, folder: str, note: str) -> bool:
+        """Create a folder with the file `note` in it, unless it exists. Of several runs that try, just one succeeds.
+
+        Not every file system creates a file exclusively, but none renames a folder over one that has contents. The
+        note must be one that no other run would write.
+        """
+        prepared = f"{folder.rpartition('/')[0]}/_{uuid4().hex}"
+        self.write_text(f"{prepared}/note", note)
+        try:
+            self.rename(prepared, folder)
+        except OSError:
+            if not self.exists(folder):
+                raise
+        return self.read_text(f"{folder}/note") == note
+
+    def note_as_made(self, folder: str) -> None:
+        """Remember that this process made a folder, and everything that will ever be in it."""
+        _made_here.add(folder)
+
+    def was_made_here(self, folder: str) -> bool:
+        return folder in _made_here
+
+    def remove_if_made_here(self, folder: str) -> bool:
+        return self.was_made_here(folder) and self._fs.delete(self._path(folder), True)
+
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -87,7 +137,7 @@ class FileSystem:
 
 
 class WorkFolder(FileSystem):
-    """A folder under a new, random name. It is the only kind of path that the library ever removes.
+    """A folder under a new, random name.
 
     As a context manager it is removed when the block succeeds, and kept for recovery when the block fails.
     """
@@ -95,9 +145,10 @@ class WorkFolder(FileSystem):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
         self.path = self.qualify(f"{parent}/{uuid4().hex}")
+        self.note_as_made(self.path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path(self.path), True)
+        self.remove_if_made_here(self.path)
 
     def __enter__(self) -> Self:
         return self

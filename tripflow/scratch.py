@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def write_and_read(
+    rows: DataFrame, path: str, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write rows as Parquet to a new path and return them as read from there."""
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -42,13 +45,13 @@ class Scratch(WorkFolder):
         super().__init__(spark, f"{shared_folder(spark)}/tripflow")
         self._spark = spark
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Compute rows once and cut their lineage.
 
         A written table, unlike a checkpoint, lets later steps prune columns and shows the planner its true
         size, so it is broadcast only if it really is small.
         """
-        return write_and_read(rows, f"{self.path}/{uuid4().hex}", self._spark)
+        return write_and_read(rows, f"{self.path}/{uuid4().hex}", self._spark, options)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

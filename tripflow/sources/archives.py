@@ -4,13 +4,18 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripflow.filesystem import WorkFolder
 from tripflow.functions.months import archive_month
-from tripflow.sources import file_tasks
-from tripflow.sources.files import task_input
+from tripflow.scratch import Scratch
+from tripflow.sources import file_bytes, file_tasks
+from tripflow.sources.archive_shares import ArchiveShares
+from tripflow.sources.files import file_size
+
+MEMBER_SCHEMA = from_arrow_schema(file_tasks.MEMBER_SCHEMA)
 
 
 def scan_archives(archives: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
@@ -22,13 +27,77 @@ def scan_archives(archives: DataFrame, months: Sequence[str] | None = None) -> D
     return archives.withColumn("load_month", archive_month("file_name")).where(F.col("load_month").isNotNull())
 
 
-def unzip_archives(archives: DataFrame, land_in: str | None = None) -> DataFrame:
-    """One row per archive member, and one without a member for an archive that is unreadable or empty."""
-    inputs = task_input(archives, "modified_at", archive_month("file_name").alias("load_month"))
-    return inputs.mapInArrow(partial(file_tasks.unzip, folder=land_in), from_arrow_schema(file_tasks.MEMBER_SCHEMA))
-
-
 def expand_archives(archives: DataFrame) -> DataFrame:
     """List every file inside every archive with its size and checksum, and each unreadable archive."""
-    members = unzip_archives(archives).where(F.col("member").isNotNull() | ~F.col("readable"))
-    return members.select("file_name", "member", "readable", "size_bytes", "sha256", "is_trip_csv")
+    members = _Unzipping(archives, Scratch(archives.sparkSession)).members()
+    listed = members.where(F.col("member").isNotNull() | ~F.col("readable"))
+    return listed.select("file_name", "member", "readable", "size_bytes", "sha256", "is_trip_csv")
+
+
+def extract_trip_files(archives: DataFrame, folder: str, manifest: str) -> None:
+    """Write the trip files of sound archives to a `folder` such as ".../{month}", and all members to a `manifest`.
+
+    The manifest has a row without a member for an archive that is unreadable or empty. On a mounted disk, the task
+    that checks a small archive also writes its files. In any other case the archives are checked first, and the sound
+    ones are then inflated into Spark's own writer.
+    """
+    spark, is_mounted = archives.sparkSession, folder.startswith("file:")
+    with Scratch(spark) as scratch:
+        unzipping = _Unzipping(archives, scratch)
+        unzipping.members(folder if is_mounted else None).write.parquet(manifest)
+        if unzipping.shares or not is_mounted:
+            members = spark.read.schema(MEMBER_SCHEMA).parquet(manifest)
+            with WorkFolder(spark, manifest.rpartition("/")[0]) as work:
+                unzipping.write(members.dropna(subset="share") if is_mounted else members, folder, work)
+
+
+class _Unzipping:
+    """Some archives, of which the small ones go to a task whole and the large ones in `shares`."""
+
+    def __init__(self, archives: DataFrame, scratch: Scratch):
+        is_large = file_size(archives) > file_bytes.WHOLE_FILE_BYTES
+        self._scratch, self._small = scratch, archives.where(~is_large)
+        self.shares = ArchiveShares(archives.where(is_large), scratch) if archives.where(is_large).count() else None
+
+    def members(self, land_in: str | None = None) -> DataFrame:
+        """Inflate and check every member. One damaged share makes its whole archive unreadable."""
+        members = _whole(self._small).mapInArrow(partial(file_tasks.unzip, folder=land_in), MEMBER_SCHEMA)
+        if self.shares is None:
+            return members
+        found = self.shares.task_input().mapInArrow(file_tasks.unzip, MEMBER_SCHEMA)
+        damaged = F.min(F.when(~F.col("readable"), F.col("share"))).over(Window.partitionBy("file_name"))
+        judged = found.withColumn("damaged", damaged).where("damaged IS NULL OR share = damaged")
+        return members.unionByName(judged.drop("damaged"))
+
+    def write(self, members: DataFrame, folder: str, work: WorkFolder) -> None:
+        """Write the trip files among some checked members, with one job for each byte that any of them ends in."""
+
+        def target(name: str) -> str:
+            return f"{folder.replace('{month}', f'{name[:4]}-{name[4:6]}')}/{name}"
+
+        trip_files = members.where("is_trip_csv")
+        endings = F.collect_set(F.when(F.col("is_trip_csv"), F.col("last_byte")))
+        months, last_bytes = members.agg(F.collect_set("load_month"), endings).first()
+        for month in months:
+            work.make_folder(folder.replace("{month}", month))
+        for (name,) in trip_files.where(F.col("size_bytes") == 0).select("landed_as").collect():
+            work.write_text(target(name), "")
+
+        by_task = trip_files.groupBy("last_byte", "file_name", "share").agg(F.collect_list("place").alias("chosen"))
+        by_task = self._scratch.keep(by_task)
+        for last_byte in last_bytes:
+            chunks = self._chunks(by_task.where(F.col("last_byte") == last_byte))
+            for name, path in file_bytes.write_files(chunks, last_byte, f"{work.path}/{last_byte}"):
+                work.rename(path, target(name))
+
+    def _chunks(self, chosen: DataFrame) -> DataFrame:
+        whole = chosen.where(F.col("share").isNull()).drop("share")
+        inputs = [_whole(self._small.join(whole, "file_name", "left_semi")).join(whole, "file_name")]
+        if self.shares:
+            inputs.append(self.shares.task_input(chosen))
+        schema = from_arrow_schema(file_tasks.CHUNK_SCHEMA)
+        return reduce(DataFrame.union, (rows.mapInArrow(file_tasks.extract, schema) for rows in inputs))
+
+
+def _whole(archives: DataFrame) -> DataFrame:
+    return file_bytes.with_content(archives).withColumn("load_month", archive_month("file_name"))

@@ -1,6 +1,7 @@
 """Parquet tables that are partitioned by one date column, registered in the catalog and changed through a journal."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,6 +87,15 @@ class DatedTable:
         if self.folder.partitions():
             self.register_partitions()
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the table's only writer for the length of a block, and see in it all that others have written before."""
+        known = self.folder.version
+        with self.folder.writing():
+            if self.folder.version != known:
+                self.register_partitions()
+            yield
+
     def stored(self) -> DataFrame:
         """All rows, with the date they are stored under."""
         return self.spark.table(self.name)
@@ -119,7 +129,7 @@ class DatedTable:
             write_partitions(rows, draft.path, self.date_column)
             replaced = [*(partition_name(self.date_column, day) for day in replace), *complete(draft.path)]
             self.folder.publish(draft.path, changes, replaced)
-        self.register_partitions()
+            self.register_partitions()
 
     def register_partitions(self) -> None:
         """Tell the catalog of the partitions that have come or gone. No partition's files are listed."""

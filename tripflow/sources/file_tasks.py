@@ -1,7 +1,7 @@
 """The byte-level steps that Spark has no function for: unzipping, and cutting CSV files into blocks.
 
-They run in `mapInArrow` tasks and stream, so no archive or member has to fit in memory. An input row brings
-its file either as `content` or as a `path` on shared storage.
+They run in `mapInArrow` tasks and stream, so no member has to fit in memory. An input row brings a whole file as its
+`content`, or else one piece of an archive's share; see `archive_shares`.
 """
 
 import hashlib
@@ -11,8 +11,9 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, nullcontext
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -26,9 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The possessive groups never backtrack, so matching is linear whatever the input.
 RECORD_PATTERN = r'(?:[^"\r\n]+|\r(?!\n)|(?<![^,\n])"(?:[^"]+|"")*+"?|")++'
 
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
 _COPY_BYTES = 1 << 20
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 MEMBER_SCHEMA = pa.schema(
     [
@@ -41,44 +42,80 @@ MEMBER_SCHEMA = pa.schema(
         ("sha256", pa.string()),
         ("is_trip_csv", pa.bool_()),
         ("landed_as", pa.string()),
+        ("share", pa.int64()),
+        ("place", pa.int32()),
+        ("last_byte", pa.int32()),
+    ]
+)
+# A share has the members that start from offset `share` up to `share_end`, and the archive's end from `directory` on.
+SHARE_SCHEMA = pa.schema(
+    [
+        ("file_name", pa.string()),
+        ("modified_at", pa.timestamp("us", "UTC")),
+        *((name, pa.int64()) for name in ("file_size", "directory", "share", "share_end")),
     ]
 )
+CHUNK_SCHEMA = pa.schema([("file_name", pa.string()), ("number", pa.int64()), ("chunk", pa.binary())])
 BLOCK_SCHEMA = pa.schema([("file_name", pa.string()), ("records_before", pa.int64()), ("block", pa.binary())])
 FINGERPRINT_SCHEMA = pa.schema([("file_name", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string())])
 
 
 def unzip(batches: Iterable[pa.RecordBatch], folder: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Describe each archive's members; with a `folder` pattern such as ".../{month}", land its trip files too.
+    """Describe each archive's members; with a `folder` pattern such as "file:/raw/{month}", land its trip files too.
 
-    An archive that is unreadable or holds no file gives one row without a member.
+    An archive or share that is unreadable or holds no file gives one row without a member.
     """
-    for batch in batches:
-        rows = []
-        for archive in batch.to_pylist():
-            about = {name: archive[name] for name in ("file_name", "modified_at", "load_month")}
+
+    def rows() -> Iterator[dict]:
+        for archive in _archives(batches):
+            about = {name: archive.get(name) for name in ("file_name", "modified_at", "load_month", "share")}
             members = _unzip_one(archive, folder and folder.replace("{month}", archive["load_month"]))
-            rows.extend({**about, "readable": members is not None, **member} for member in members or [{}])
-        yield pa.RecordBatch.from_pylist(rows, MEMBER_SCHEMA)
+            yield from ({**about, "readable": members is not None, **member} for member in members or [{}])
+
+    return _in_batches(rows(), MEMBER_SCHEMA)
+
 
+def plan_shares(batches: Iterable[pa.RecordBatch], share_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Deal each archive's members into shares, given the archive's end.
 
-def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `file_name` and `path` of the CSV files in each folder. Spark's own listing omits empty files."""
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            files, path = _locate(folder)
-            entries = files.get_file_info(fs.FileSelector(path))
-            if names := [entry.base_name for entry in entries if entry.extension == "csv"]:
-                yield pa.record_batch({"file_name": names, "path": [f"{folder}/{name}" for name in names]})
+    An archive whose directory starts before that end gets a row without a share, which says how much to send. One that
+    is unreadable or empty gets an empty share, whose task will find it so.
+    """
+    for archive in _archives(batches):
+        storage, end, starts = _Storage(), _open(archive), {}
+        size, about = archive["file_size"], {name: archive[name] for name in SHARE_SCHEMA.names}
+        with storage.despite_damage(), zipfile.ZipFile(_StoredFile(storage, end, size)) as zipped:
+            # Every share gets the directory, so a large one makes for larger shares.
+            stretch = max(share_bytes, 4 * (size - zipped.start_dir))
+            for entry in _files_in(zipped):
+                starts.setdefault(_start(entry, size) // stretch, _start(entry, size))
+        if end.first_missing is not None:
+            yield pa.RecordBatch.from_pylist([{**about, "directory": end.first_missing}], SHARE_SCHEMA)
+        else:
+            bounds = pairwise([*starts.values(), size + 1]) if starts else [(0, 0)]
+            yield from _in_batches(({**about, "share": low, "share_end": high} for low, high in bounds), SHARE_SCHEMA)
+
+
+def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `chosen` members of sound archives, in chunks that each lack the `last_byte` that follows them."""
+    for archive in _archives(batches):
+        with zipfile.ZipFile(_open(archive)) as zipped:
+            entries = _files_in(zipped)
+            for entry in (entries[place] for place in sorted(archive["chosen"])):
+                name = _landed_name(archive["file_name"], entry.filename)
+                with zipped.open(entry) as source:
+                    for number, chunk in enumerate(_cut_at(source, bytes([archive["last_byte"]]))):
+                        yield pa.record_batch([[name], [number], [chunk]], CHUNK_SCHEMA)
 
 
 def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size and checksum of each file."""
-    for batch in batches:
-        rows = []
-        for file in batch.to_pylist():
-            with _open(file) as stream:
-                rows.append({"file_name": file["file_name"], **_read_through(stream)})
-        yield pa.RecordBatch.from_pylist(rows, FINGERPRINT_SCHEMA)
+    """The size and checksum of each file, from its pieces in order."""
+    for file_name, pieces in groupby(_rows(batches), itemgetter("file_name")):
+        digest, size = hashlib.sha256(), 0
+        for piece in pieces:
+            digest.update(piece["content"])
+            size += len(piece["content"])
+        yield pa.record_batch([[file_name], [size], [digest.hexdigest()]], FINGERPRINT_SCHEMA)
 
 
 def cut_into_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -99,7 +136,7 @@ def blocks_of(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]
     """One file's blocks, each with the number of records before it. A small file is one block and is not searched."""
     record = re.compile(RECORD_PATTERN.encode())
     records_before = 0
-    pending = stream.read(len(_BYTE_ORDER_MARK) + block_bytes).removeprefix(_BYTE_ORDER_MARK)
+    pending = stream.read(len(BYTE_ORDER_MARK) + block_bytes).removeprefix(BYTE_ORDER_MARK)
     while more := stream.read(max(block_bytes, len(pending) // 2)):
         starts = [match.start() for match in record.finditer(pending)]
         if len(starts) > 1:  # The last record may be incomplete, so it waits for the next block.
@@ -127,6 +164,18 @@ class _Storage:
             self.failure = error
             raise
 
+    @contextmanager
+    def despite_damage(self) -> Iterator[None]:
+        """End a block quietly if the archive turns out to be damaged, but not if storage or memory fails."""
+        try:
+            yield
+        except MemoryError:
+            raise
+        except Exception:
+            pass
+        if self.failure:
+            raise self.failure
+
 
 class _StoredFile:
     """A file whose every operation goes through a `_Storage`. A seek outside it is the archive's fault."""
@@ -154,20 +203,76 @@ class _StoredFile:
         return True
 
 
+class _PiecedFile(io.RawIOBase):
+    """An archive of which a task has only some pieces: its end, which is kept, and then others that pass by once.
+
+    Reading anywhere else gives no bytes, as in a file that was cut short, and is noted as `first_missing`.
+    """
+
+    def __init__(self, size: int, pieces: Iterator[tuple[int, bytes]]):
+        self.first_missing: int | None = None
+        self._size, self._position, self._pieces, self._passing = size, 0, pieces, (0, b"")
+        end = []
+        for offset, content in pieces:
+            end.append(content)
+            if offset + len(content) == size:
+                break
+        self._end = (size - sum(map(len, end)), b"".join(end))
+
+    def read(self, size: int = -1) -> bytes:
+        parts, stop = [], self._size if size < 0 else min(self._position + size, self._size)
+        while self._position < stop:
+            offset, content = self._piece_at(self._position)
+            if offset > self._position:
+                self.first_missing = self._position if self.first_missing is None else self.first_missing
+                break
+            parts.append(content[self._position - offset : stop - offset])
+            self._position += len(parts[-1])
+        return b"".join(parts)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (position := offset + (0, self._position, self._size)[whence]) < 0:
+            raise OSError("the archive points outside itself")
+        self._position = position
+        return position
+
+    def seekable(self) -> bool:
+        return True
+
+    def _piece_at(self, position: int) -> tuple[int, bytes]:
+        """The first piece still at hand that ends after a position."""
+        if position >= self._end[0]:
+            return self._end
+        while self._passing[0] + len(self._passing[1]) <= position:
+            self._passing = next(self._pieces, self._end)
+        return self._passing
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema, size: int = 4_096) -> Iterator[pa.RecordBatch]:
+    for _, numbered in groupby(enumerate(rows), lambda pair: pair[0] // size):
+        yield pa.RecordBatch.from_pylist([row for _, row in numbered], schema)
+
+
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each whole archive's row, and each share's first row with the `pieces` of all its rows."""
+    for _, rows in groupby(_rows(batches), lambda row: (row["file_name"], row.get("share"))):
+        first = next(rows)
+        if "offset" in first:
+            yield {**first, "pieces": map(itemgetter("offset", "content"), chain([first], rows))}
+        else:
+            yield from chain([first], rows)
+
+
 def _unzip_one(archive: dict, folder: str | None) -> list[dict] | None:
     """The archive's members, or None if any part of it is damaged. Only a sound archive lands anything."""
-    storage = _Storage()
+    storage, members = _Storage(), None
     landing = _Landing(folder, storage) if folder else None
-    with _open(archive) as stream:
-        source = _StoredFile(storage, stream, stream.seek(0, io.SEEK_END))
-        try:
-            members = list(_members(archive, source, landing))
-        except MemoryError:
-            raise
-        except Exception:
-            members = None
-    if storage.failure:
-        raise storage.failure
+    with _open(archive) as stream, storage.despite_damage():
+        members = list(_members(archive, _StoredFile(storage, stream, stream.seek(0, io.SEEK_END)), landing))
     if landing and members is None:
         landing.abandon()
     elif landing:
@@ -177,15 +282,30 @@ def _unzip_one(archive: dict, folder: str | None) -> list[dict] | None:
 
 def _members(archive: dict, stream: _StoredFile, landing: "_Landing | None") -> Iterator[dict]:
     with zipfile.ZipFile(stream) as zipped:
-        last_of_name = {entry.filename: entry for entry in zipped.infolist()}
-        for name, entry in last_of_name.items():
-            if name.endswith("/"):
+        for place, entry in enumerate(_files_in(zipped)):
+            if "pieces" in archive and not _is_in_share(entry, archive):
                 continue
-            is_trip_csv = _is_trip_member(archive["load_month"], name)
-            landed_as = _landed_name(archive["file_name"], name) if landing and is_trip_csv else None
-            with zipped.open(entry) as source, landing.create(landed_as) if landed_as else nullcontext() as target:
+            is_trip_csv = _is_trip_member(archive["load_month"], entry.filename)
+            landed_as = _landed_name(archive["file_name"], entry.filename) if is_trip_csv else None
+            copy = landing.create(landed_as) if landing and landed_as else nullcontext()
+            with zipped.open(entry) as source, copy as target:
                 read = _read_through(source, target)
-            yield {"member": name, "is_trip_csv": is_trip_csv, "landed_as": landed_as, **read}
+            yield {"member": entry.filename, "place": place, "is_trip_csv": is_trip_csv, "landed_as": landed_as, **read}
+
+
+def _files_in(zipped: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The last member of each name, without folders, in the order in which they lie in the archive."""
+    last_of_name = {entry.filename: entry for entry in zipped.infolist() if not entry.filename.endswith("/")}
+    return sorted(last_of_name.values(), key=lambda entry: entry.header_offset)
+
+
+def _is_in_share(entry: zipfile.ZipInfo, share: dict) -> bool:
+    return share["share"] <= _start(entry, share["file_size"]) < share["share_end"]
+
+
+def _start(entry: zipfile.ZipInfo, size: int) -> int:
+    """Where a member starts. One that a damaged directory puts outside the archive still belongs to some share."""
+    return min(max(entry.header_offset, 0), size)
 
 
 def _is_trip_member(month: str | None, name: str) -> bool:
@@ -198,22 +318,33 @@ def _landed_name(file_name: str, member: str) -> str:
     return f"{file_name[:6]}-{archive_digest}-{member_digest}.csv"
 
 
-def _read_through(source: BinaryIO, target: BinaryIO | None = None) -> dict:
-    digest, size = hashlib.sha256(), 0
+def _read_through(source: BinaryIO, target: BinaryIO | None) -> dict:
+    digest, size, last_byte = hashlib.sha256(), 0, None
     while chunk := source.read(_COPY_BYTES):
         digest.update(chunk)
-        size += len(chunk)
+        size, last_byte = size + len(chunk), chunk[-1]
         if target is not None:
             target.write(chunk)
-    return {"size_bytes": size, "sha256": digest.hexdigest()}
+    return {"size_bytes": size, "sha256": digest.hexdigest(), "last_byte": last_byte}
+
+
+def _cut_at(source: BinaryIO, separator: bytes) -> Iterator[bytes]:
+    """Chunks that give the source again if each is followed by the separator, in which the source must end."""
+    held = []
+    while data := source.read(_COPY_BYTES):
+        before, found, after = data.rpartition(separator)
+        if found:
+            yield b"".join([*held, before])
+            held = []
+        held.append(after)
 
 
 class _Landing:
-    """One archive's files, hidden until all are whole. A retried task writes the same bytes to the same names."""
+    """One archive's files on a mounted disk, hidden until all are whole. A retry writes the same names and bytes."""
 
     def __init__(self, folder: str, storage: _Storage):
         self._storage = storage
-        self._files, self._folder = _locate(folder)
+        self._files, self._folder = fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
         self._files.create_dir(self._folder)
         self._partial = {}
 
@@ -236,20 +367,4 @@ class _Landing:
 
 
 def _open(file: dict) -> BinaryIO:
-    """A seekable stream. A small file is fetched with one request."""
-    if "content" in file:
-        return io.BytesIO(file["content"])
-    files, path = _locate(file["path"])
-    stream = files.open_input_file(path)
-    if stream.size() > _COPY_BYTES:
-        return stream
-    with stream:
-        return io.BytesIO(stream.read())
-
-
-def _locate(url: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URL."""
-    scheme, _, rest = url.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return _PiecedFile(file["file_size"], file["pieces"]) if "pieces" in file else io.BytesIO(file["content"])

@@ -1,7 +1,7 @@
 """Files as rows.
 
 A DataFrame of files has a unique `file_name`, `modified_at`, and either the bytes as `content` or the `path` and
-`size_bytes` of a file on shared storage. Tasks open such a file themselves, so its size is not limited.
+`size_bytes` of a file on shared storage. `file_bytes` reads such a file, whatever its size.
 """
 
 import pyarrow as pa
@@ -17,14 +17,24 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files in a folder whose names match a pattern such as "*.zip", also the empty ones that Spark omits."""
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern).load(folder).drop("content")
-    if empty := FileSystem(spark, folder).empty_files(folder, pattern):
-        paths, times = zip(*empty)
-        modified = pa.array(times, pa.timestamp("ms", "UTC")).cast(pa.timestamp("us", "UTC"))
-        described = pa.table({"path": paths, "modificationTime": modified, "length": [0] * len(paths)})
-        listing = listing.unionByName(spark.createDataFrame(described))
-    return _described(listing)
+    """The files in a folder whose names match a pattern such as "*.zip", also the empty ones that Spark omits.
+
+    A pattern such as "*/*.csv" is for a folder whose matching files all lie that far down.
+    """
+    subfolders, _, names = pattern.rpartition("/")
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=bool(subfolders))
+    listing, empty = described(reader.load(folder)), list_empty_files(spark, folder, pattern)
+    return listing if empty is None else listing.unionByName(empty)
+
+
+def list_empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
+    """The matching files of no bytes, or None if there is none."""
+    if not (empty := FileSystem(spark, folder).empty_files(folder, pattern)):
+        return None
+    paths, times = zip(*empty)
+    modified = pa.array(times, pa.timestamp("ms", "UTC")).cast(pa.timestamp("us", "UTC"))
+    listing = pa.table({"path": paths, "modificationTime": modified, "length": [0] * len(paths)})
+    return described(spark.createDataFrame(listing))
 
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
@@ -33,25 +43,19 @@ def watch_files(spark: SparkSession, folder: str, pattern: str, recursive: bool
     Look in subfolders too only where no name can repeat, as in the raw folder.
     """
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return _described(reader.options(pathGlobFilter=pattern, recursiveFileLookup=recursive, **ANY_AGE).load(folder))
+    return described(reader.options(pathGlobFilter=pattern, recursiveFileLookup=recursive, **ANY_AGE).load(folder))
 
 
 def file_size(files: DataFrame) -> Column:
     return F.octet_length("content") if "content" in files.columns else F.col("size_bytes")
 
 
-def task_input(files: DataFrame, *also: Column | str) -> DataFrame:
-    """What a task needs to open each file. Paths weigh nothing, so they are dealt out over all cores first."""
-    if "content" in files.columns:
-        return files.select("file_name", F.col("content").cast("binary"), *also)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.select("file_name", "path", *also).repartition(cores, "file_name")
-
-
-def _described(listing: DataFrame) -> DataFrame:
+def described(listing: DataFrame, *also: str) -> DataFrame:
+    """The rows of Spark's `binaryFile` source under this module's names."""
     return listing.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "path",
+        *also,
     )

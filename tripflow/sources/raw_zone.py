@@ -7,14 +7,12 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripflow.sources import file_tasks
-from tripflow.sources.archives import scan_archives, unzip_archives
-from tripflow.sources.files import task_input
+from tripflow.sources.archives import MEMBER_SCHEMA, extract_trip_files, scan_archives
+from tripflow.sources.file_bytes import fingerprints
+from tripflow.sources.files import list_files
 from tripflow.sources.folder import JournaledFolder, partition_name
 
 _MONTH = "load_month"
@@ -62,10 +60,10 @@ class RawZone:
         with a `name` happens once; asking again tells what it brought.
         """
         name = name or uuid4().hex
-        if not self.folder.is_applied(name):
-            with self.folder.draft() as draft:
+        with self.folder.writing(), self.folder.draft() as draft:
+            if not self.folder.is_applied(name):
                 target = f"{draft.path}/{partition_name(_MONTH, '{month}')}/{name}"
-                unzip_archives(scan_archives(archives), target).write.parquet(f"{draft.path}/_manifests/{name}")
+                extract_trip_files(scan_archives(archives), target, f"{draft.path}/_manifests/{name}")
                 months = [entry for entry in draft.names(draft.path) if replace and entry.startswith(_MONTH)]
                 filled = [month for month in months if draft.size(f"{draft.path}/{month}").files]
                 self.folder.publish(draft.path, [name], replace=filled)
@@ -79,10 +77,7 @@ class RawZone:
         """Every file now in the raw folder, with its origin and the size and checksum of its stored bytes."""
         members = self._members(f"{self.folder.path}/_manifests").where(F.col("landed_as").isNotNull())
         origins = members.select("landed_as", _MONTH, F.col("file_name").alias("archive"), "member").distinct()
-        folders = [f"{self.folder.path}/{month}/{name}" for month, name in self._landings()]
-        landings = self.spark.createDataFrame(pa.table({"path": pa.array(folders, pa.string())}))
-        landed = landings.mapInArrow(file_tasks.list_folders, "file_name string, path string")
-        stored = task_input(landed).mapInArrow(file_tasks.fingerprint, from_arrow_schema(file_tasks.FINGERPRINT_SCHEMA))
+        stored = fingerprints(list_files(self.spark, self.folder.path, f"{partition_name(_MONTH, '*')}/*/*.csv"))
         traced = stored.join(origins, F.col("file_name") == F.col("landed_as"), "left")
         return traced.select(_MONTH, "archive", "member", "size_bytes", "sha256")
 
@@ -91,5 +86,4 @@ class RawZone:
         return [names for names in self.folder.files.nested_names(self.folder.path) if names[0].startswith(_MONTH)]
 
     def _members(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(from_arrow_schema(file_tasks.MEMBER_SCHEMA))
-        return reader.option("recursiveFileLookup", True).parquet(path)
+        return self.spark.read.schema(MEMBER_SCHEMA).option("recursiveFileLookup", True).parquet(path)

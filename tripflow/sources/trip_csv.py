@@ -16,7 +16,8 @@ from pyspark.sql.types import DataType, DoubleType, TimestampType
 from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripflow.sources import file_tasks
-from tripflow.sources.files import task_input
+from tripflow.sources.csv_ranges import blocks_by_range
+from tripflow.sources.file_bytes import read_whole, stored_sizes
 
 BLOCK_BYTES = 2 << 20
 
@@ -104,21 +105,23 @@ def validate_files(files: DataFrame) -> DataFrame:
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     """Pieces of text that hold whole records, dealt evenly over tasks however uneven the files are.
 
-    Stored files are dealt out by name before they are read, so only the blocks of large ones have to be shuffled.
+    Stored files are parsed by the tasks that read them: a small one as one block, and a large one by byte ranges.
+    Only files that come as the rows of a table are shuffled.
     """
-
-    def cut(some: DataFrame) -> DataFrame:
-        task = partial(file_tasks.cut_into_blocks, block_bytes=block_bytes)
-        return task_input(some).mapInArrow(task, from_arrow_schema(file_tasks.BLOCK_SCHEMA))
-
-    def dealt(some: DataFrame) -> DataFrame:
-        return cut(some).hint("rebalance", "file_name", "records_before")
-
     if "content" in files.columns:
-        blocks = dealt(files)
+        cut = partial(file_tasks.cut_into_blocks, block_bytes=block_bytes)
+        contents = files.select("file_name", F.col("content").cast("binary"))
+        blocks = contents.mapInArrow(cut, from_arrow_schema(file_tasks.BLOCK_SCHEMA))
+        blocks = blocks.hint("rebalance", "file_name", "records_before")
     else:
-        is_large = F.col("size_bytes") > block_bytes
-        blocks = cut(files.where(~is_large)).unionByName(dealt(files.where(is_large)))
+        spark, sizes = files.sparkSession, stored_sizes(files)
+        small = read_whole(spark, [path for path, size in sizes.items() if size <= block_bytes])
+        mark = F.lit(file_tasks.BYTE_ORDER_MARK)
+        first_byte = F.when(F.startswith("content", mark), F.octet_length(mark) + 1).otherwise(1)
+        block = F.substr("content", first_byte).alias("block")
+        blocks = small.select("file_name", F.lit(0).cast("long").alias("records_before"), block)
+        if large := [path for path, size in sizes.items() if size > block_bytes]:
+            blocks = blocks.unionByName(blocks_by_range(spark, large, block_bytes))
     return blocks.withColumn("block", F.col("block").cast("string"))
 
 
