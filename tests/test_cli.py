@@ -1,8 +1,10 @@
+from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, csv_text, zipped
+from tests.support import assert_same_rows, csv_text, trip, trip_table, zipped
 from tripflow.cli import dataset_jobs, main
 from tripflow.models.definitions import AVG_DURATION
 from tripflow.sources.warehouse import Warehouse
@@ -66,3 +68,30 @@ def test_the_check_fails_on_a_stale_model_and_on_an_edited_mean(spark, publisher
     main(["ingest", *stored, "--archives", publisher])
     with pytest.raises(SystemExit, match="Top_Start_Stations_Weekly fails matches_trips"):
         main(["check", *stored])
+
+
+def test_followed_models_pass_the_check_after_corrections_and_a_reload(spark, publisher, stored, tmp_path, capsys):
+    (Path(publisher) / "202403-trips.zip").touch()
+    main(["follow", *stored, "--archives", publisher])
+    rejected = Warehouse(spark, stored[1], stored[3]).reports("rejected_archives")
+    assert_same_rows(rejected.select("archive", "reason"), [("202403-trips.zip", "unreadable")])
+
+    moved = trip("r01", "2024-02-20", start_station_name="Cedar", load_month="2024-03")
+    pq.write_table(trip_table([moved], staged=True), staged := str(tmp_path / "staged.parquet"))
+    main(["correct", *stored, "--staged", staged])
+    main(["reload", *stored, "--staged", staged, "--month", "2024-02"])
+    with pytest.raises(SystemExit, match="fails matches_trips"):
+        main(["check", *stored])
+    main(["update", *stored])
+    main(["check", *stored[:3], "a_catalog_that_never_knew_it"])
+    model = spark.table(f"{stored[3]}.Top_Start_Stations_Weekly")
+    assert_same_rows(model.select("Station", "TripsCount"), [("Birch", 2), ("Cedar", 1)], ordered=True)
+
+    main(["expire", *stored])
+    assert {line.split("\t")[1] for line in capsys.readouterr().out.splitlines()} == {"replaced", "taken_changes"}
+
+
+def test_a_second_run_ends_with_a_message(spark, stored):
+    table = Warehouse(spark, stored[1], stored[3]).ensure_trip_table()
+    with table.writing(), pytest.raises(SystemExit, match="is being changed by run"):
+        main(["compact", *stored])

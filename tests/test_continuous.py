@@ -38,6 +38,7 @@ def test_the_models_equal_a_rebuild_across_a_stop_and_compaction(spark, warehous
     assert len(compared) == 2
     assert_same_rows(warehouse.read_trips(), brute_force.merged([], *map(brute_force.archive_rows, archives)))
     assert_same_rows(models, rebuilt(warehouse))
+    assert warehouse.change_feed.read(after=0) == (None, 0)
 
 
 def test_no_archives_give_empty_models(spark, warehouse, empty_dir):

@@ -5,7 +5,7 @@ import pytest
 from tripflow.cli import dataset_jobs
 from tripflow.plans.loading import MissingMonthError
 
-NEED_AN_ARCHIVE = {"monthly_load", "monthly_refresh"}
+NEED_AN_ARCHIVE = {"monthly_load", "monthly_refresh", "load_on_object_store"}
 TOTAL_ROWS = {"approx_distinct_rides_and_routes": 1, "dashboard_extract": 3, "check_published_models": 12}
 
 

@@ -4,19 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models.checks import check_warehouse
 from tripflow.models.publish import publish_models
-from tripflow.plans import loading, maintenance
+from tripflow.models.stored import update_models
+from tripflow.plans import loading, maintenance, retention
+from tripflow.schema import STAGED_SCHEMA
 from tripflow.session import build_session
 from tripflow.sources.files import list_files, watch_files
+from tripflow.sources.journal import ChangeInProgressError
+from tripflow.sources.lease import WriteConflictError
+from tripflow.sources.stores import UnsafeStoreError
 from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming.continuous import follow_archives
-from tripflow.streaming.ingest import ingest_new_archives
+from tripflow.streaming.ingest import ingest_new_archives, report_empty_archives
 
 _JOB_PACKAGES = ("models", "sources", "plans", "streaming", "audits", "reports", "network", "learning")
 _ARCHIVES = "*.zip"
@@ -39,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tripflow").setLevel(logging.INFO)
     try:
         options.command(options)
-    except loading.MissingMonthError as error:
+    except (loading.MissingMonthError, WriteConflictError, ChangeInProgressError, UnsafeStoreError) as error:
         raise SystemExit(f"tripflow: {error}") from error
 
 
@@ -60,11 +65,25 @@ def _backfill(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     ingest_new_archives(warehouse, watch_files(warehouse.spark, options.archives, _ARCHIVES))
+    report_empty_archives(warehouse, options.archives, _ARCHIVES)
 
 
 def _follow(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     follow_archives(warehouse, watch_files(warehouse.spark, options.archives, _ARCHIVES))
+    report_empty_archives(warehouse, options.archives, _ARCHIVES)
+
+
+def _correct(options: argparse.Namespace) -> None:
+    maintenance.upsert_corrections(_warehouse(options).ensure_trip_table(), _staged(options))
+
+
+def _reload(options: argparse.Namespace) -> None:
+    maintenance.reload_month(_warehouse(options).ensure_trip_table(), _staged(options), options.month)
+
+
+def _update(options: argparse.Namespace) -> None:
+    update_models(_warehouse(options))
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -83,6 +102,11 @@ def _compact(options: argparse.Namespace) -> None:
     maintenance.compact(_warehouse(options).ensure_trip_table())
 
 
+def _expire(options: argparse.Namespace) -> None:
+    for row in retention.expire_history(_warehouse(options), timedelta(days=options.keep_days)).collect():
+        print("freed" if row.freed else "unneeded", row.kind, row.size_bytes, row.path, sep="\t")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in dataset_jobs().items():
         print(f"{name:38}{inspect.getdoc(job).splitlines()[0]}")
@@ -100,12 +124,17 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse, options.namespace)
 
 
+def _staged(options: argparse.Namespace) -> DataFrame:
+    return build_session().read.schema(STAGED_SCHEMA).parquet(options.staged)
+
+
 def _parser() -> argparse.ArgumentParser:
     today = datetime.now(UTC).date()
-    stored, published, modelled, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, published, staged, modelled, dated = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="the folder that holds raw files, tables and reports")
     stored.add_argument("--namespace", default="tripflow", help="the catalog database of tables and models")
     published.add_argument("--archives", required=True, help="the folder of YYYYMM*.zip files")
+    staged.add_argument("--staged", required=True, help="Parquet files with the trip columns and load_month")
     modelled.add_argument("--materialize", choices=("view", "table"), default="view", help="how models are published")
     dated.add_argument("--as-of", type=date.fromisoformat, default=today, help="decides the newest month (today)")
 
@@ -125,9 +154,15 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-run", type=date.fromisoformat, required=True, help="decides the oldest month")
     add("ingest", _ingest, "merge the archives that arrived since the last call", stored, published)
     add("follow", _follow, "merge the new archives and keep the four stored models current", stored, published)
+    add("correct", _correct, "replace stored rides by their newest staged delivery", stored, staged)
+    reload = add("reload", _reload, "replace one month of start days with staged rows", stored, staged)
+    reload.add_argument("--month", required=True, help="the month, as YYYY-MM")
+    add("update", _update, "bring the four stored models up to date with the trip table's changes", stored)
     add("publish", _publish, "publish the four models over the trip table", stored, modelled)
     add("check", _check, "fail if a published model is stale or has been edited", stored)
     add("compact", _compact, "rewrite the days that have many small files", stored)
+    expire = add("expire", _expire, "list the replaced files and past changes that nobody needs any more", stored)
+    expire.add_argument("--keep-days", type=float, default=0, help="leave out what is younger than this (0)")
     add("jobs", _list_jobs, "list the jobs that `run` knows")
     run = add("run", _run, "run a report, audit or model over a dataset folder")
     run.add_argument("job", choices=dataset_jobs(), metavar="job", help="a name from `tripflow jobs`")

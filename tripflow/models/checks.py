@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.time import WEEKDAY_NAMES, day_start, week_start
 from tripflow.models.definitions import AVG_DURATION, avg_trip_duration_dow, count_trips
 from tripflow.models.publish import MODEL_QUERIES
+from tripflow.models.stored import read_stored_models
 from tripflow.scratch import materialize
 from tripflow.sources.warehouse import Warehouse
 
@@ -18,6 +19,8 @@ _MEASURES = ("TripsCount", "TripDurationMins")
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """`check_models` on what a warehouse has published, against its trips as they are now. It changes nothing."""
     models = {model: warehouse.read_table(model) for model in MODEL_QUERIES}
+    if any(rows is None for rows in models.values()):
+        models |= read_stored_models(warehouse)
     if missing := [model for model, rows in models.items() if rows is None]:
         raise LookupError(f"{', '.join(missing)}: neither in {warehouse.namespace} nor stored in {warehouse.root}")
     return check_models(models, warehouse.read_trips())

@@ -41,7 +41,7 @@ def order_busiest_first(weekly: DataFrame) -> DataFrame:
     return weekly.orderBy("WEEK", F.desc("TripsCount"), "Station")
 
 
-def trip_time_fields(trips: DataFrame) -> DataFrame:
+def trip_time_fields(trips: DataFrame, *also: str) -> DataFrame:
     """Every trip with the models' dimension names, its weekday, day and week, and its whole minutes."""
     return trips.select(
         "ride_id",
@@ -53,6 +53,7 @@ def trip_time_fields(trips: DataFrame) -> DataFrame:
         day_start("started_at").alias("Day"),
         week_start("started_at").alias("WEEK"),
         duration_minutes().alias("DurationMins"),
+        *also,
     )
 
 

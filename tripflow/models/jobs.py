@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.models import checks, dashboard, definitions, incremental, publish
+from tripflow.models import checks, dashboard, definitions, incremental, publish, stored
 from tripflow.operators.merge import new_rides
+from tripflow.plans import loading, maintenance
 from tripflow.sources.dataset import read_staged, read_trips, table_path
 from tripflow.sources.warehouse import Warehouse
 
@@ -58,6 +59,28 @@ def refresh_models_incrementally(spark: SparkSession, data_dir: str, month: str
     return incremental.refresh_count_models(warehouse, inserted, load=month)
 
 
+def models_follow_corrections(
+    spark: SparkSession, data_dir: str, merged_month: str = "2021-06", reloaded_month: str = "2021-03"
+) -> DataFrame:
+    """Keep the stored models right through a merge, corrections and a reload, and return them as published.
+
+    The first run ends between the corrections and their update. A second one goes on from what is on storage.
+    """
+    warehouse, staged = Warehouse.temporary(spark), read_staged(spark, data_dir)
+    table = warehouse.ensure_trip_table()
+    table.append(read_trips(spark, data_dir))
+    models = stored.update_models(warehouse)
+    loading.merge_new_rides(table, staged.where(F.col("load_month") == merged_month), merged_month)
+    models.catch_up()
+    maintenance.upsert_corrections(table, staged)
+
+    warehouse = warehouse.reopened()
+    models = stored.update_models(warehouse)
+    maintenance.reload_month(warehouse.ensure_trip_table(), staged, reloaded_month)
+    models.catch_up()
+    return publish.stack_models(publish.read_models(warehouse))
+
+
 def _published(spark: SparkSession, data_dir: str, materialize: publish.Materialization) -> dict[str, DataFrame]:
     warehouse = Warehouse.temporary(spark)
     warehouse.attach_trips(table_path(data_dir, "trips"))

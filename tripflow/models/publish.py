@@ -59,18 +59,19 @@ def publish_models(warehouse: Warehouse, materialize: Materialization = "view")
     """
     if materialize not in ("view", "table"):
         raise ValueError(f"models are published as 'view' or 'table', not as {materialize!r}")
-    spark = warehouse.spark
     fields = _FIELDS.format(trips=warehouse.table_name(TRIP_TABLE))
     for model, query in MODEL_QUERIES.items():
-        name = warehouse.table_name(model)
-        if spark.catalog.tableExists(name):
-            published_as = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
-            if published_as != materialize:
-                spark.sql(f"DROP {published_as} {name}")
         if materialize == "view":
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {fields} {query}")
+            publish_view(warehouse, model, fields + query)
         else:
-            warehouse.replace_table(model, spark.sql(fields + query))
+            _withdraw(warehouse, model, "view")
+            warehouse.replace_table(model, warehouse.spark.sql(fields + query))
+
+
+def publish_view(warehouse: Warehouse, model: str, query: str) -> None:
+    """Create a view in the namespace, in place of any view or table of its name."""
+    _withdraw(warehouse, model, "table")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.table_name(model)} AS {query}")
 
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -85,3 +86,10 @@ def stack_models(models: Mapping[str, DataFrame]) -> DataFrame:
     )
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
     return stacked.select(*(name for name in _STACKED_COLUMNS if name in stacked.columns))
+
+
+def _withdraw(warehouse: Warehouse, model: str, form: Materialization) -> None:
+    """Take a model out of the catalog if it was published in this form. A table's files stay."""
+    catalog, name = warehouse.spark.catalog, warehouse.table_name(model)
+    if catalog.tableExists(name) and (catalog.getTable(name).tableType == "VIEW") == (form == "view"):
+        warehouse.spark.sql(f"DROP {form} {name}")

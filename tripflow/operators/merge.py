@@ -25,6 +25,9 @@ class IdIndex(Protocol):
     def look_up(self, ids: DataFrame) -> DataFrame:
         """Those of some distinct ride ids that are stored."""
 
+    def probe(self, ids: DataFrame, count: int) -> DataFrame | None:
+        """The same for at most `count` ids, if they can be found without reading most of the stored ones."""
+
 
 def ride_ids(trips: DataFrame) -> DataFrame:
     """Each non-null ride id, once."""
@@ -34,17 +37,12 @@ def ride_ids(trips: DataFrame) -> DataFrame:
 def known_ids(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
     """The source's ride ids that are stored, once each.
 
-    The table dwarfs a stream's batch or a small month. Their ids are broadcast to the scan of the stored ones,
-    after a check of their size. The ids of a larger delivery are shuffled to an `index` of the stored ones; without
-    one the ids of both sides are shuffled, once and alone.
+    The table dwarfs a stream's batch or a small month. After a check of their size, their ids are looked up in an
+    `index` of the stored ones, or else broadcast to a scan of those. The ids of a larger delivery are shuffled to the
+    index; without one the ids of both sides are shuffled, once and alone.
     """
-    delivered = source.select("ride_id").dropna()
-    size = delivered.agg(F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()[0] or 0
-    if size <= SMALL_DELIVERY_BYTES:
-        return ride_ids(stored.join(F.broadcast(delivered), "ride_id", "left_semi"))
-    if index:
-        return index.look_up(ride_ids(source))
-    return ride_ids(source).join(ride_ids(stored), "ride_id", "left_semi")
+    known, _ = _match_ids(source, stored, index)
+    return known
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -59,11 +57,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 def unseen_rides(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
     """The source rows, unchanged, whose ride id is null or nowhere in `stored`."""
-    return skew_join(source, known_ids(source, stored, index), ["ride_id"], "left_anti")
+    known, are_few = _match_ids(source, stored, index)
+    if are_few:
+        return source.join(F.broadcast(known), "ride_id", "left_anti").select(*source.columns)
+    return skew_join(source, known, ["ride_id"], "left_anti")
 
 
 def new_rides(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
-    """The rows that merging one delivery inserts. Folding after the join reuses the join's shuffle."""
+    """The rows that merging one delivery inserts. Folding after the join reuses any shuffle of it."""
     return distinct_trips(unseen_rides(project_trips(source), stored, index))
 
 
@@ -92,3 +93,16 @@ def without_equal_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str
     renamed = others.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
     equal = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns))
     return rows.join(renamed, equal, "left_anti")
+
+
+def _match_ids(source: DataFrame, stored: DataFrame, index: IdIndex | None) -> tuple[DataFrame, bool]:
+    """The known ids, and whether the delivery's ids, which include them, are few enough to broadcast."""
+    delivered = source.select("ride_id").dropna()
+    count, size = delivered.agg(F.count("*"), F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()
+    if (size or 0) <= SMALL_DELIVERY_BYTES:
+        if index and (found := index.probe(ride_ids(source), count)) is not None:
+            return found, True
+        return ride_ids(stored.join(F.broadcast(delivered), "ride_id", "left_semi")), True
+    if index:
+        return index.look_up(ride_ids(source)), False
+    return ride_ids(source).join(ride_ids(stored), "ride_id", "left_semi"), False

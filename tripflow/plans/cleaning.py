@@ -23,7 +23,7 @@ def clean_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     repeated_ride.
     """
     table = TripTable(warehouse.spark, warehouse.table_name(CLEAN_TABLE), warehouse.path("derived", CLEAN_TABLE))
-    with Scratch(warehouse.spark) as scratch:
+    with table.writing(), Scratch(warehouse.spark) as scratch:
         judged = scratch.keep(_with_reasons(trips, scratch))
         table.replace_days(judged.where(F.col("reason").isNull()), table.dates(), drops_ids=True)
         quarantine = warehouse.replace_table(QUARANTINE_TABLE, judged.where(F.col("reason").isNotNull()))

@@ -1,16 +1,25 @@
 """The load plans as jobs over a dataset folder. Each works in a new warehouse in the shared folder."""
 
+import logging
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.audits.intake import IntakeLog
 from tripflow.models.publish import read_models, stack_models
-from tripflow.plans import cleaning, loading, maintenance, schedule, staging
+from tripflow.operators.merge import new_rides
+from tripflow.plans import cleaning, loading, maintenance, retention, schedule, staging
+from tripflow.scratch import Scratch, shared_folder
 from tripflow.sources.dataset import read_staged, read_table, read_trips
-from tripflow.sources.trip_table import TripTable
+from tripflow.sources.lease import WriteConflictError
+from tripflow.sources.stores import mount, open_safe_store
+from tripflow.sources.trip_table import DAY, TripTable
 from tripflow.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def monthly_load(spark: SparkSession, data_dir: str, run_date: date = date(2021, 7, 15)) -> DataFrame:
     """Merge the archives of the month that is due into the stored trips, and return the table."""
@@ -19,6 +28,22 @@ def monthly_load(spark: SparkSession, data_dir: str, run_date: date = date(2021,
     return table.scan()
 
 
+def load_on_object_store(
+    spark: SparkSession, data_dir: str, run_date: date = date(2021, 7, 15), store: str | None = None
+) -> DataFrame:
+    """Run the monthly load with raw folder and trip table on a store that only the session's settings reach.
+
+    The warehouse is a new folder under `store`, or else under the shared folder, and is addressed through a mount.
+    A store on which a stop could corrupt the table is refused first.
+    """
+    store, name = store or f"{shared_folder(spark)}/tripflow", f"tripflow_{uuid4().hex}"
+    open_safe_store(spark, store).make_folder(store)
+    warehouse = Warehouse(spark, f"{mount(spark, store)}/{name}", name)
+    warehouse.ensure_trip_table().append(read_trips(spark, data_dir))
+    loading.load_month(warehouse, read_table(spark, data_dir, "trip_archives"), run_date)
+    return warehouse.read_trips()
+
+
 def monthly_refresh(
     spark: SparkSession, data_dir: str, run_date: date = date(2021, 7, 15), as_of: date = date(2021, 7, 15)
 ) -> DataFrame:
@@ -49,6 +74,45 @@ def merge_new_rides(spark: SparkSession, data_dir: str, month: str = "2021-06")
     return table.scan()
 
 
+def overlapping_loads(spark: SparkSession, data_dir: str, first: str = "2021-05", second: str = "2021-06") -> DataFrame:
+    """Start one month's merge while another's is under way, repeat it after its refusal, and return the table."""
+    warehouse, table = _warehouse_with_trips(spark, data_dir)
+
+    def staged(month: str) -> DataFrame:
+        return read_staged(spark, data_dir).where(F.col("load_month") == month)
+
+    def second_run() -> None:
+        loading.merge_new_rides(warehouse.reopened().ensure_trip_table(), staged(second), second)
+
+    with table.writing(), Scratch(spark) as scratch:
+        inserts = scratch.keep(new_rides(staged(first), table.scan(), table.ride_index()))
+        try:
+            second_run()
+        except WriteConflictError as refusal:
+            logger.warning("the merge of %s has to wait: %s", second, refusal)
+        table.append(inserts, months=[first])
+    second_run()
+    return warehouse.read_trips()
+
+
+def expire_table_history(spark: SparkSession, data_dir: str, pause_at: str = "2021-01") -> DataFrame:
+    """Load all months while a reader lags, compact, expire, and list each day's trips, reads and the storage kept."""
+    warehouse, staged = Warehouse.temporary(spark), read_staged(spark, data_dir)
+    table, reader = warehouse.ensure_trip_table(), IntakeLog(warehouse)
+    reader.catch_up()
+    loading.backfill_staged(table, staged.where(F.col("load_month") < pause_at))
+    paused_at = reader.catch_up()
+    loading.backfill_staged(table, staged)
+    maintenance.compact(table)
+    warehouse.report("expired_folders", retention.expire_history(warehouse))
+    reader.catch_up()
+    warehouse.report("expired_folders", retention.expire_history(warehouse))
+
+    read = reader.added_around(paused_at).withColumnRenamed(DAY, "day")
+    days = retention.storage_by_day(table).join(read, F.col(DAY).eqNullSafe(F.col("day")), "left").fillna(0)
+    return days.select(DAY, "trips", "read_before", "read_after", "live_bytes", "kept_bytes")
+
+
 def plan_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scheduled or manual run, the month it loads and whether that month has archives."""
     runs, archives = read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "trip_archives")

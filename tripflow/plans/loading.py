@@ -1,4 +1,8 @@
-"""The monthly load, the refresh that follows it, and catching up on many months."""
+"""The monthly load, the refresh that follows it, and catching up on many months.
+
+Each takes the trip table's turn before it reads or lands anything. While another run has that, it raises
+`WriteConflictError` and changes nothing.
+"""
 
 import logging
 from dataclasses import dataclass, field
@@ -41,7 +45,8 @@ def merge_new_rides(table: TripTable, source: DataFrame, month: str, run_id: str
 
     Merging a month again adds its rows without an id again, unless it is a retry under the same `run_id`.
     """
-    return table.append(new_rides(source, table.scan(), table.ride_index()), run_id and f"run {run_id}", [month])
+    with table.writing():
+        return table.append(new_rides(source, table.scan(), table.ride_index()), run_id and f"run {run_id}", [month])
 
 
 def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id: str | None = None) -> LoadResult:
@@ -55,11 +60,11 @@ def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id
     due = scan_archives(archives, [month])
     if due.select("file_name").isEmpty():
         raise MissingMonthError(f"no archive has been published for {month}")
-    landing = warehouse.raw_zone.land(due)
-    warehouse.replace_staging_table(month)
-    with Scratch(warehouse.spark) as scratch:
+    table = warehouse.ensure_trip_table()
+    with table.writing(), Scratch(warehouse.spark) as scratch:
+        landing = warehouse.raw_zone.land(due)
+        warehouse.replace_staging_table(month)
         staged = stage_landing(warehouse, landing, scratch)
-        table = warehouse.ensure_trip_table()
         if not staged.accepted_months(landing):
             return LoadResult([], 0, staged.rejected, _report_missing(warehouse, [month]))
         inserted = merge_new_rides(table, staged.trips, month, run_id)
@@ -91,10 +96,10 @@ def backfill(
     is reported and left for a later run. Months that the table records as completed are left out.
     """
     table = warehouse.ensure_trip_table()
-    loaded = set(table.completed_months())
-    months = [month for month in months_due(warehouse.spark, first_run, as_of) if month not in loaded]
-    landing = warehouse.raw_zone.land(scan_archives(archives, months))
-    with Scratch(warehouse.spark) as scratch:
+    with table.writing(), Scratch(warehouse.spark) as scratch:
+        loaded = set(table.completed_months())
+        months = [month for month in months_due(warehouse.spark, first_run, as_of) if month not in loaded]
+        landing = warehouse.raw_zone.land(scan_archives(archives, months))
         staged = stage_landing(warehouse, landing, scratch)
         accepted = staged.accepted_months(landing)
         missing = _report_missing(warehouse, [month for month in months if month not in accepted])
@@ -110,11 +115,12 @@ def backfill_staged(table: TripTable, staged: DataFrame, months_per_pass: int =
     Every month is applied, and recorded as completed, on its own. Several are computed per pass so that the
     stored ids are not shuffled again for each; a stop costs at most the work of one pass.
     """
-    loaded = set(table.completed_months())
-    months = sorted({row.load_month for row in staged.select("load_month").distinct().collect()} - loaded)
-    for first in range(0, len(months), months_per_pass):
-        batch = months[first : first + months_per_pass]
-        table.append_month_by_month(_inserts(table, staged, batch), "position", batch)
+    with table.writing():
+        loaded = set(table.completed_months())
+        months = sorted({row.load_month for row in staged.select("load_month").distinct().collect()} - loaded)
+        for first in range(0, len(months), months_per_pass):
+            batch = months[first : first + months_per_pass]
+            table.append_month_by_month(_inserts(table, staged, batch), "position", batch)
     return months
 
 

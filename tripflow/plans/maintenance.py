@@ -1,4 +1,7 @@
-"""Changes to the trip table that go beyond inserting. Each rewrites only the days it must, as one change."""
+"""Changes to the trip table that go beyond inserting.
+
+Each takes the table's turn like a load, and rewrites only the days it must, as one change.
+"""
 
 import logging
 import math
@@ -10,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.time import midnight
 from tripflow.operators.merge import new_rides, newest_versions, ride_ids
-from tripflow.operators.skew import skew_join
+from tripflow.operators.skew import heavy_keys, skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 from tripflow.scratch import Scratch
+from tripflow.sources.change_feed import signed
 from tripflow.sources.dated_table import Day, days_of
 from tripflow.sources.trip_table import DAY, STATION_ORDER, TripTable, cluster_by_station
 
@@ -26,13 +30,15 @@ def upsert_corrections(table: TripTable, staged: DataFrame) -> None:
 
     Staged rows without an id match nothing and are left out, so applying the same rows twice changes nothing.
     """
-    with Scratch(table.spark) as scratch:
+    with table.writing(), Scratch(table.spark) as scratch:
         newest = scratch.keep(newest_versions(staged, "load_month"))
         corrected = ride_ids(newest)
         outdated = skew_join(table.stored().select("ride_id", DAY), corrected, ["ride_id"], "left_semi")
         days = days_of(outdated, F.col(DAY))
-        kept = skew_join(project_trips(table.stored().where(table.on_dates(days))), corrected, ["ride_id"], "left_anti")
-        table.replace_days(kept.unionByName(newest), days)
+        touched = project_trips(table.stored().where(table.on_dates(days)))
+        heavy = heavy_keys(touched, ["ride_id"])
+        kept, replaced = (skew_join(touched, corrected, ["ride_id"], how, heavy) for how in ("left_anti", "left_semi"))
+        table.replace_days(kept.unionByName(newest), days, difference=signed(newest, replaced))
 
 
 def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:
@@ -45,16 +51,25 @@ def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:
     days = [first + timedelta(days=offset) for offset in range((following - first).days)]
     started_at = F.col("started_at")
     began_in_month = (started_at >= midnight(F.lit(first))) & (started_at < midnight(F.lit(following)))
-    remaining = table.stored().where(~table.on_dates(days) | F.col(DAY).isNull())
-    table.replace_days(new_rides(staged.where(began_in_month), remaining), days, drops_ids=True)
+    with table.writing():
+        remaining = table.stored().where(~table.on_dates(days) | F.col(DAY).isNull())
+        table.replace_days(new_rides(staged.where(began_in_month), remaining), days, drops_ids=True)
 
 
 def compact(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Day]:
     """Rewrite the days whose files average under half the target size, and return those days.
 
     A day that fits the target becomes one file. A larger one is cut by station range, so its files do not
-    overlap and a station's trips are found in few of them.
+    overlap and a station's trips are found in few of them. The index of ride ids is compacted too.
     """
+    with table.writing():
+        days = _compact_days(table, target_bytes)
+        table.ride_index().compact()
+    logger.info("compacted %d days", len(days))
+    return days
+
+
+def _compact_days(table: TripTable, target_bytes: int) -> list[Day]:
     sizes = {
         day: size.size_bytes
         for day, size in table.sizes().items()
@@ -68,7 +83,6 @@ def compact(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Day
         tasks = max(math.ceil(sum(sizes.values()) / target_bytes), table.spark.sparkContext.defaultParallelism)
         spread = rows.repartitionByRange(tasks, DAY, "_range").select(*TRIP_COLUMNS, DAY)
         table.write(cluster_by_station(spread), replace=sizes)
-    logger.info("compacted %d days", len(sizes))
     return list(sizes)
 
 

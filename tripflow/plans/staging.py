@@ -12,6 +12,8 @@ from tripflow.sources.raw_zone import Landing, archive_key, landed_month
 from tripflow.sources.trip_csv import parse_records
 from tripflow.sources.warehouse import Warehouse
 
+_VERDICT = ["archive", "load_month", "reason", "bad_records", "archive_key"]
+
 
 @dataclass(frozen=True)
 class StagedArchives:
@@ -47,6 +49,12 @@ def audit_landing(landing: Landing) -> DataFrame:
     return audited.select("archive", "load_month", "records", "bad_records", "reason", accepted)
 
 
+def unreadable(archives: DataFrame) -> DataFrame:
+    """The verdict on archives that cannot be read, as `stage_landing` would report it."""
+    verdict = (F.lit("unreadable"), F.lit(0).cast("long"), F.lit(None).cast("string"))
+    return archives.select("file_name", "load_month", *verdict).toDF(*_VERDICT)
+
+
 def _verdicts(landing: Landing, records: DataFrame) -> DataFrame:
     """Per archive, its bad records and why it is unfit: unreadable, without a trip file, or its first fault."""
     bad = records.where(F.col("reason").isNotNull())
@@ -54,5 +62,4 @@ def _verdicts(landing: Landing, records: DataFrame) -> DataFrame:
         F.count("*").alias("bad_records"), F.min_by("reason", F.struct("record_number", "reason")).alias("fault")
     )
     judged = landing.archives().join(faults, "archive_key", "left").fillna(0, "bad_records")
-    reason = F.coalesce("problem", "fault").alias("reason")
-    return judged.select("archive", "load_month", reason, "bad_records", "archive_key")
+    return judged.withColumn("reason", F.coalesce("problem", "fault")).select(*_VERDICT)

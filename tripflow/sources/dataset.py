@@ -3,6 +3,8 @@
 It holds deliveries from each stage of a load, so every job can be run on it alone.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -18,6 +20,7 @@ from pyspark.sql.types import (
 from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.schema import STAGED_SCHEMA, TRIP_SCHEMA
 from tripflow.sources.files import ANY_AGE
+from tripflow.sources.journal import at_one_version
 from tripflow.sources.trip_table import feed_location
 
 # How much of a backlog a stream takes on at a time, and so the most that a stop makes it do again.
@@ -42,9 +45,13 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table under its declared schema, without any columns that its folder is partitioned by."""
-    schema = SCHEMAS[table]
-    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.fieldNames())
+    """A table under its declared schema, without any columns that its folder is partitioned by.
+
+    The trips may be those of a warehouse that is being loaded, and are never read in the middle of a change.
+    """
+    schema, location = SCHEMAS[table], table_path(data_dir, table)
+    read = partial(spark.read.schema(schema).option("ignoreMissingFiles", False).parquet, location)
+    return (at_one_version(spark, location, read) if table == "trips" else read()).select(*schema.fieldNames())
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,13 +44,18 @@ class PeriodTable(DatedTable):
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(rows, self.dates())
 
-    def add(self, amounts: DataFrame, keys: Sequence[str], change: str | None = None) -> set[Day]:
-        """Add amounts to the stored ones of the same key, summing all other columns. Returns the periods touched."""
+    def add(
+        self, amounts: DataFrame, keys: Sequence[str], change: str | None = None, keep: Column | None = None
+    ) -> set[Day]:
+        """Add amounts to the stored ones of the same key, summing all other columns. Returns the periods touched.
+
+        Sums that fail the condition `keep` are not stored.
+        """
         periods = self.periods_of(amounts)
         if periods.intersection(self.dates()):
             totals = [F.sum(name).alias(name) for name in self._columns if name not in keys]
             amounts = self.read(periods).unionByName(amounts).groupBy(*keys).agg(*totals)
-        self.replace(amounts, periods, change)
+        self.replace(amounts if keep is None else amounts.where(keep), periods, change)
         return periods
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change: str | None = None) -> None:

@@ -1,22 +1,40 @@
-"""The stored ride ids, bucketed by hash, so that a large delivery is matched without shuffling the history."""
+"""The stored ride ids, bucketed by hash and sorted, so that a delivery is matched without reading the whole history.
 
-from collections.abc import Callable
+A large delivery is shuffled to the buckets, and the index stays where it is. A small one is looked up by value:
+Spark opens only the buckets of its ids, and Parquet's page index leads to the one page per file that could hold each.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.operators.merge import ride_ids
+from tripflow.scratch import materialize
+from tripflow.session import default_settings
 from tripflow.sources.dated_table import sql_text
 from tripflow.sources.folder import JournaledFolder
 
+# A table of this size gets an index even if all its deliveries are small.
+INDEXED_FROM_BYTES = 1 << 30
+# The most ids that are looked up by value. They become literals of the plan; more are matched by a join.
+PROBE_IDS = 50_000
+PAGE_IDS = 512
+
 _FOLDER = "_ride_ids_in_"
+_PAGE_BYTES = 16 * PAGE_IDS
+# Parquet tests pages against each value of a list only if it gets them as a chain of ORs, which must not be too deep.
+_IDS_PER_LIST, _LISTS_PER_SCAN = 200, 10
 
 
 class RideIndex:
     """A bucketed table inside a journaled folder, changed by the same drafts as the rows it stands for.
 
-    It is built when it is first asked, so a table that only ever gets small deliveries does not pay for it. The
-    number of buckets is that session's number of shuffle partitions, and is kept in the folder's name.
+    It is built when it is first needed, so a small table with small deliveries does not pay for it. The number of
+    buckets is that session's number of shuffle partitions, and is kept in the folder's name. An id may be in several
+    files until the index is compacted.
     """
 
     def __init__(self, folder: JournaledFolder, name: str, trips: Callable[[], DataFrame]):
@@ -27,40 +45,77 @@ class RideIndex:
         """The name of the index's folder, if it has been built."""
         return [name for name in self._folder.files.names(self._folder.path) if name.startswith(_FOLDER)]
 
-    def look_up(self, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-        """Those of some distinct ids that are stored, or with "left_anti" the others. Only the given ids move."""
-        if not self.folders():
-            with self._folder.draft() as draft:
-                partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-                self._write(ride_ids(self._trips()), draft.path, partitions)
-                self._folder.publish(draft.path)
-        buckets = self._buckets()
-        table = f"{self._name}_{buckets}"
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} (ride_id STRING) USING parquet CLUSTERED BY (ride_id) "
-            f"INTO {buckets} BUCKETS LOCATION {sql_text(f'{self._folder.path}/{_FOLDER}{buckets}')}"
-        )
-        self._spark.catalog.refreshTable(table)
+    def look_up(self, ids: DataFrame) -> DataFrame:
+        """Those of some distinct ids that are stored. Only the given ids move."""
+        indexed = self._table()
         # The delivery is the smaller side, so it is hashed and the index only streams past.
-        placed = ids.repartition(buckets, "ride_id").hint("shuffle_hash")
-        found = self._spark.table(table).join(placed, "ride_id", "left_semi").distinct()
-        return found if how == "left_semi" else placed.join(found, "ride_id", how)
+        placed = ids.repartition(self._buckets(), "ride_id").hint("shuffle_hash")
+        return indexed.join(placed, "ride_id", "left_semi").distinct()
+
+    def probe(self, ids: DataFrame, count: int) -> DataFrame | None:
+        """Those of at most `count` distinct ids that are stored, or None if skipping pages would not save half."""
+        files = self._folder.files
+        if count > PROBE_IDS or not (self.folders() or files.size(self._folder.path).size_bytes >= INDEXED_FROM_BYTES):
+            return None
+        indexed = self._table()
+        if 2 * count * _PAGE_BYTES > files.size(self._location()).size_bytes:
+            return None
+
+        # In order of their buckets, so that each scan opens few of them. As hexadecimal, so that any bytes survive.
+        by_bucket = sorted(ids.select(F.pmod(F.hash("ride_id"), F.lit(self._buckets())), F.hex("ride_id")).collect())
+        literals = [f"string(X'{digits}')" for _, digits in by_bucket]
+        lists = [f"ride_id IN ({', '.join(some)})" for some in _in_groups(literals, _IDS_PER_LIST)]
+        scans = [indexed.where(" OR ".join(some)) for some in _in_groups(lists, _LISTS_PER_SCAN)]
+        with default_settings(self._spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_IDS_PER_LIST)}):
+            return materialize(reduce(DataFrame.union, scans, indexed.limit(0)).distinct())
 
     def draft_additions(self, trips: DataFrame, draft: str) -> None:
-        """Write the ids of some trips that the index lacks to a draft of its folder."""
-        self._write(self.look_up(ride_ids(trips), "left_anti"), draft, self._buckets())
+        """Write the ids of some trips to a draft of the index's folder, without reading the index."""
+        self._write(ride_ids(trips), draft, self._buckets())
+
+    def compact(self) -> bool:
+        """Merge each bucket's files into one, if they have multiplied, and say whether they had."""
+        is_scattered = bool(self.folders()) and self._folder.files.size(self._location()).files > self._buckets() + 1
+        if is_scattered:
+            self._replace(self._table().distinct(), self._buckets())
+        return is_scattered
 
     def unregister(self) -> None:
         """Take the index out of the catalog. Its files stay."""
         if self.folders():
             self._spark.sql(f"DROP TABLE IF EXISTS {self._name}_{self._buckets()}")
 
+    def _table(self) -> DataFrame:
+        if not self.folders():
+            self._replace(ride_ids(self._trips()), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = self._buckets()
+        table = f"{self._name}_{buckets}"
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} (ride_id STRING) USING parquet CLUSTERED BY (ride_id) "
+            f"INTO {buckets} BUCKETS LOCATION {sql_text(self._location())}"
+        )
+        self._spark.catalog.refreshTable(table)
+        return self._spark.table(table)
+
+    def _location(self) -> str:
+        return f"{self._folder.path}/{self.folders()[0]}"
+
     def _buckets(self) -> int:
         return int(self.folders()[0].removeprefix(_FOLDER))
 
+    def _replace(self, ids: DataFrame, buckets: int) -> None:
+        with self._folder.draft() as draft:
+            self._write(ids, draft.path, buckets)
+            self._folder.publish(draft.path, replace=self.folders())
+
     def _write(self, ids: DataFrame, draft: str, buckets: int) -> None:
         """Spark writes buckets only for a named table. Dropping an external one leaves its files."""
         table = f"{self._name}_{uuid4().hex}"
-        writer = ids.repartition(buckets, "ride_id").write.bucketBy(buckets, "ride_id")
-        writer.saveAsTable(table, "parquet", path=f"{draft}/{_FOLDER}{buckets}")
+        layout = {"parquet.page.row.count.limit": str(PAGE_IDS), "parquet.enable.dictionary": "false"}
+        writer = ids.repartition(buckets, "ride_id").write.bucketBy(buckets, "ride_id").sortBy("ride_id")
+        writer.options(**layout).saveAsTable(table, "parquet", path=f"{draft}/{_FOLDER}{buckets}")
         self._spark.sql(f"DROP TABLE {table}")
+
+
+def _in_groups(items: Sequence[str], size: int) -> list[Sequence[str]]:
+    return [items[first : first + size] for first in range(0, len(items), size)]

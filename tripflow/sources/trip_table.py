@@ -1,11 +1,12 @@
 """The trip table: one partition per UTC start day, each file ordered by start and then end station id.
 
-Two companions live in its folder once somebody has asked for them, and from then on change with it atomically: an
-index of its ride ids, and a feed of the rows that each merge inserted.
+Companions live in its folder once somebody has asked for them, and from then on change with it atomically: an index
+of its ride ids, the signed rows of each change, and for Spark's file streams a copy of all rows that merges inserted.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.functions.time import utc_date
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA, project_trips
 from tripflow.scratch import write_and_read
+from tripflow.sources.change_feed import SIGN, ChangeFeed, signed
 from tripflow.sources.dated_table import DatedTable, Day, spread_over_tasks, write_partitions
 from tripflow.sources.folder import JournaledFolder, partition_name
 from tripflow.sources.ride_index import RideIndex
@@ -37,7 +39,8 @@ def month_position(months: Sequence[str]) -> Column:
 
 def read_trip_files(spark: SparkSession, location: str) -> DataFrame:
     """The rows under a location with their day, read without the catalog and without changing anything there."""
-    return spark.read.schema(f"{TRIP_SCHEMA.toDDL()}, {DAY} DATE").parquet(glob_literal(location))
+    reader = spark.read.schema(f"{TRIP_SCHEMA.toDDL()}, {DAY} DATE").option("ignoreMissingFiles", False)
+    return reader.parquet(glob_literal(location))
 
 
 def select_trips(
@@ -62,14 +65,15 @@ def select_trips(
 def feed_location(spark: SparkSession, location: str) -> str:
     """The folder to which every merge adds the rows it inserts. Its files are never rewritten, so a stream can read it.
 
-    The first call starts it with the rows stored so far, and counts as a write to the table. Compaction, corrections
-    and reloads rewrite rows and add nothing to it.
+    The first call starts it with the rows stored so far. That takes the table's turn, so it cannot overlap a load and
+    miss its rows. Compaction, corrections and reloads rewrite rows and add nothing to it.
     """
     if not FileSystem(spark, location).exists(f"{location}/{_FEED}"):
         folder = JournaledFolder(spark, location)
-        with folder.draft() as draft:
-            write_and_read(project_trips(read_trip_files(spark, location)), f"{draft.path}/{_FEED}")
-            folder.publish(draft.path)
+        with folder.writing(), folder.draft() as draft:
+            if not folder.files.exists(f"{location}/{_FEED}"):
+                write_and_read(project_trips(read_trip_files(spark, location)), f"{draft.path}/{_FEED}")
+                folder.publish(draft.path)
     return f"{location}/{_FEED}"
 
 
@@ -78,6 +82,7 @@ class TripTable(DatedTable):
 
     def __init__(self, spark: SparkSession, name: str, location: str, files: FileSystem | None = None):
         super().__init__(spark, name, location, TRIP_SCHEMA, DAY, files)
+        self._changes = ChangeFeed(spark, self.folder.path, self.folder.files)
 
     def scan(
         self, start: datetime | None = None, end: datetime | None = None, stations: Sequence[str] | None = None
@@ -88,6 +93,14 @@ class TripTable(DatedTable):
     def ride_index(self) -> RideIndex:
         return RideIndex(self.folder, f"{self.name}_ride_ids", self.scan)
 
+    def subscribe(self, reader: str) -> tuple[DataFrame, int]:
+        """Keep every later change for a reader, and return the trips as they are now with the table's version."""
+        with self.writing(), self.folder.draft() as draft:
+            self._changes.acknowledge(reader, self.folder.version + 1)
+            # An empty change, so that no draft which was written without this reader in mind can be published.
+            self.folder.publish(draft.path)
+            return read_trip_files(self.spark, self.folder.path), self.folder.version
+
     def completed_months(self) -> list[str]:
         changes = self.folder.applied_changes()
         return sorted(change.removeprefix(_MONTH_CHANGE) for change in changes if change.startswith(_MONTH_CHANGE))
@@ -117,27 +130,45 @@ class TripTable(DatedTable):
                 if draft.exists(month_draft):
                     self._accompany_inserts(month_draft)
                 self.folder.publish(month_draft, [_MONTH_CHANGE + month])
-        self.register_partitions()
+            self.register_partitions()
         return written.get["rows"]
 
-    def replace_days(self, trips: DataFrame, days: Iterable[Day], drops_ids: bool = False) -> int:
+    def replace_days(
+        self, trips: DataFrame, days: Iterable[Day], drops_ids: bool = False, difference: DataFrame | None = None
+    ) -> int:
         """Empty some days and add trips, as one change, and return their number. They may read this table.
 
         If an id may leave the table that way, say so: the index is then retired, to be built again when needed.
+        Readers are told that all old rows went and all new ones came. If most are the same, pass the `signed` rows
+        that make the `difference`.
         """
         rows, written = _laid_out(trips)
-        self.write(rows, days, (), (lambda draft: self.ride_index().folders()) if drops_ids else self._index_draft)
-        return written.get["rows"]
+        days = set(days)
 
-    def _index_draft(self, draft: str) -> Sequence[str]:
-        if (index := self.ride_index()).folders():
-            index.draft_additions(read_trip_files(self.spark, draft), draft)
-        return ()
+        def changed(draft: str) -> DataFrame:
+            if difference is not None:
+                return difference
+            return signed(read_trip_files(self.spark, draft), self.stored().where(self.on_dates(days)))
+
+        self.write(rows, days, (), lambda draft: self._accompany(draft, lambda: changed(draft), drops_ids))
+        return written.get["rows"]
 
     def _accompany_inserts(self, draft: str) -> Sequence[str]:
+        inserted = cache(lambda: project_trips(read_trip_files(self.spark, draft)))
         if self.folder.files.exists(f"{self.folder.path}/{_FEED}"):
-            write_and_read(project_trips(read_trip_files(self.spark, draft)), f"{draft}/{_FEED}")
-        return self._index_draft(draft)
+            write_and_read(inserted(), f"{draft}/{_FEED}")
+        return self._accompany(draft, lambda: signed(inserted()))
+
+    def _accompany(self, draft: str, changed: Callable[[], DataFrame], drops_ids: bool = False) -> Sequence[str]:
+        """Add to a draft what the readers and the index must know of it. Returns the folders that it outdates."""
+        index = self.ride_index()
+        if self._changes.readers():
+            self._changes.record(changed(), draft, self.folder.version + 1)
+        if drops_ids:
+            return index.folders()
+        if index.folders():
+            index.draft_additions(changed().where(F.col(SIGN) > 0), draft)
+        return ()
 
 
 def _laid_out(trips: DataFrame, *outer: str) -> tuple[DataFrame, Observation]:

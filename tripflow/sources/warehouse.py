@@ -2,23 +2,26 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripflow.filesystem import FileSystem
+from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.schema import TRIP_SCHEMA
 from tripflow.scratch import Scratch, write_and_read
+from tripflow.sources.change_feed import ChangeFeed, signed
 from tripflow.sources.dataset import table_path
 from tripflow.sources.dated_table import sql_text
 from tripflow.sources.folder import JournaledFolder
+from tripflow.sources.journal import at_one_version
 from tripflow.sources.period_table import PeriodTable
 from tripflow.sources.raw_zone import RawZone
+from tripflow.sources.stores import open_safe_store
 from tripflow.sources.trip_table import TripTable, read_trip_files, select_trips
 
 logger = logging.getLogger(__name__)
@@ -26,15 +29,22 @@ logger = logging.getLogger(__name__)
 TRIP_TABLE = "trips"
 STAGING_TABLE = "staged_month"
 
+_FOLLOWED = "trips through "
+
 
 class Warehouse:
-    """The raw folder, the trip table, the published models and the load reports of one deployment."""
+    """The raw folder, the trip table, the published models and the load reports of one deployment.
+
+    It may lie on any store that the session's Hadoop settings reach. One without atomic renames is refused here,
+    before anything has been written.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "tripflow"):
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"a namespace has only letters, digits and underscores, not {namespace!r}")
         self.spark = spark
-        self.root = FileSystem(spark, root).qualify(root)
+        self.files = open_safe_store(spark, root)
+        self.root = self.files.qualify(root)
         self.namespace = namespace
 
     @classmethod
@@ -42,6 +52,10 @@ class Warehouse:
         """An empty warehouse of its own in the shared folder."""
         return cls(spark, Scratch(spark).path, f"tripflow_{uuid4().hex}")
 
+    def reopened(self) -> Self:
+        """This warehouse as a run finds it that shares only its storage: under a namespace that knows no table yet."""
+        return type(self)(self.spark, self.root, f"tripflow_{uuid4().hex}")
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -63,6 +77,16 @@ class Warehouse:
     def raw_zone(self) -> RawZone:
         return RawZone(self.spark, self.path("raw"))
 
+    @property
+    def change_feed(self) -> ChangeFeed:
+        return ChangeFeed(self.spark, self.trip_location, self.files)
+
+    def journaled_locations(self) -> list[str]:
+        """The folders of the trip table, the raw files and the derived tables, as far as they exist."""
+        derived = (self.path("derived", name) for name in self.files.names(self.path("derived")))
+        locations = (self.trip_location, self.path("raw"), *derived)
+        return [location for location in locations if self.files.exists(f"{location}/_journal")]
+
     def ensure_trip_table(self) -> TripTable:
         """Open the trip table for writing: create it if it is absent, and complete an interrupted change."""
         return TripTable(self.spark, self.table_name(TRIP_TABLE), self.trip_location)
@@ -70,13 +94,47 @@ class Warehouse:
     def read_trips(
         self, start: datetime | None = None, end: datetime | None = None, stations: Sequence[str] | None = None
     ) -> DataFrame:
-        """The stored trips, as `TripTable.scan` selects them. It changes nothing, so it may run beside a load."""
-        return select_trips(read_trip_files(self.spark, self.trip_location), start, end, stations)
+        """The stored trips, as `TripTable.scan` selects them.
+
+        It changes nothing and may run beside a load: it gives the rows before that, the rows after it, or an error.
+        """
+        read = partial(read_trip_files, self.spark, self.trip_location)
+        return select_trips(at_one_version(self.spark, self.trip_location, read), start, end, stations)
+
+    def follow_trips(self, reader: str, target: PeriodTable, take: Callable[[DataFrame, int, str], None]) -> int:
+        """Hand a derived table the signed trips that it has not seen, exactly once, and return the version reached.
+
+        `take` gets the rows, the version that they lead to, and the name under which it must store its change. That
+        name is the record of progress, so a stop at any point neither loses nor repeats a row. A new reader, or one
+        for which the changes were not kept, is emptied and gets the whole table.
+        """
+        feed = self.change_feed
+        with target.writing():
+            reached, kept_after = target.folder.last_applied(_FOLLOWED), feed.readers().get(reader)
+            if reached is not None and kept_after is not None and kept_after <= reached:
+                changed, version = feed.read(reached)
+            else:
+                trips, version = self.ensure_trip_table().subscribe(reader)
+                changed = signed(trips)
+                if target.dates():
+                    target.overwrite(target.read().limit(0))
+            if changed is not None:
+                take(changed, version, f"{_FOLLOWED}{version}")
+            feed.acknowledge(reader, version)
+        return version
 
     def period_table(self, name: str, schema: StructType, period: Column | None = None) -> PeriodTable:
         """Open a derived table that is updated in place, creating it if it is absent."""
         return PeriodTable(self.spark, self.table_name(name), self.path("derived", name), schema, period)
 
+    def read_period_table(self, name: str, columns: str) -> DataFrame | None:
+        """The rows of a table that `period_table` made, or None. It needs no catalog and changes nothing."""
+        location = self.path("derived", name)
+        if not self.files.exists(location):
+            return None
+        reader = self.spark.read.schema(columns).option("ignoreMissingFiles", False)
+        return at_one_version(self.spark, location, partial(reader.parquet, glob_literal(location)))
+
     def attach_trips(self, path: str) -> str:
         """Register Parquet files kept elsewhere as the namespace's trip table, for reading. Nothing is copied."""
         name = self.table_name(TRIP_TABLE)
@@ -103,7 +161,7 @@ class Warehouse:
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store derived rows as a table of the namespace, in place of an earlier one, and read them back."""
         folder = JournaledFolder(self.spark, self.path("derived", name))
-        with folder.draft() as draft:
+        with folder.writing(), folder.draft() as draft:
             write_and_read(rows, f"{draft.path}/current")
             folder.publish(draft.path, replace=["current"])
         table, location = self.table_name(name), sql_text(f"{folder.path}/current")
@@ -118,7 +176,7 @@ class Warehouse:
             self.spark.catalog.refreshTable(table)
             return self.spark.table(table)
         location = self.path("derived", name, "current")
-        return self.spark.read.parquet(location) if FileSystem(self.spark, location).exists(location) else None
+        return self.spark.read.parquet(location) if self.files.exists(location) else None
 
     def report(self, topic: str, findings: DataFrame) -> DataFrame:
         """Store a run's findings under reports/<topic>/, log how many there are, and return them as stored."""

@@ -1,30 +1,15 @@
-"""The project as one stream: archives go into the trip table, and the rows they insert go into the four models.
-
-The models are stored as sums in one table, so a batch changes all four at once. They read the trip table's feed of
-inserted rows, which compaction leaves alone, so no trip is counted twice and no old trip is read again.
-"""
+"""The project as one stream: archives go into the trip table, and the rows they insert go into the four models."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import rounded_mean
-from tripflow.functions.time import month_of
-from tripflow.models.definitions import AVG_DURATION, RIDER_AND_BIKE, trip_time_fields
-from tripflow.models.incremental import count_models
 from tripflow.models.publish import stack_models
-from tripflow.schema import TRIP_SCHEMA
-from tripflow.scratch import Scratch
-from tripflow.sources.dataset import stream_table
-from tripflow.sources.period_table import PeriodTable
+from tripflow.models.stored import update_models
+from tripflow.plans.retention import trim_feed
 from tripflow.sources.warehouse import Warehouse
-from tripflow.streaming.batches import drain
 from tripflow.streaming.ingest import SLICE_BYTES, ingest_new_archives
 
-_TOTALS = "model_totals"
-_KEYS = ["model", *RIDER_AND_BIKE, "DayOfWeek", "Station", "Period"]
-
 
 def follow_archives(
     warehouse: Warehouse,
@@ -32,43 +17,18 @@ def follow_archives(
     slice_bytes: int = SLICE_BYTES,
     on_batch: Callable[[DataFrame], None] = lambda models: None,
 ) -> DataFrame:
-    """Merge the archives that have arrived on a stream, and return the four stored models, stacked.
+    """Merge the archives that have arrived on a stream, and return the four stored and published models, stacked.
 
-    After every slice of archives the models equal a rebuild from the trip table, and are handed to `on_batch`.
-    A call first catches up with merges that they have not seen: those of a run that stopped, and monthly loads.
-    Corrections and reloads rewrite stored trips, and the models do not follow those.
+    After every slice of archives the models equal a rebuild from the trip table, and are handed to `on_batch`. The
+    slice's entry in the change feed is then freed, unless another reader needs it. A call first catches up with
+    what the models have not seen: the merges of a run that stopped, monthly loads, corrections and reloads.
     """
-    warehouse.ensure_trip_table()
-    totals = _open_totals(warehouse)
-
-    def add(inserted: DataFrame, change: str, scratch: Scratch) -> None:
-        if not totals.folder.is_applied(change):
-            totals.add(scratch.keep(_totals(inserted)), _KEYS, change)
-
-    def catch_up() -> None:
-        drain(stream_table(warehouse.spark, warehouse.root, "trips"), warehouse.path("checkpoints", _TOTALS), add)
+    models = update_models(warehouse)
 
     def after_merge() -> None:
-        catch_up()
-        on_batch(_models(totals))
+        models.catch_up()
+        trim_feed(warehouse)
+        on_batch(stack_models(models.read()))
 
-    catch_up()
     ingest_new_archives(warehouse, archives, slice_bytes, after_merge)
-    return _models(totals)
-
-
-def _open_totals(warehouse: Warehouse) -> PeriodTable:
-    schema = _totals(warehouse.spark.createDataFrame([], TRIP_SCHEMA)).schema
-    return warehouse.period_table(_TOTALS, schema, month_of("Period"))
-
-
-def _totals(trips: DataFrame) -> DataFrame:
-    """The four models as amounts that can be added up. A mean is kept as its sum and its count."""
-    by_weekday = trip_time_fields(trips).groupBy(F.lit(AVG_DURATION).alias("model"), *RIDER_AND_BIKE, "DayOfWeek")
-    durations = by_weekday.agg(F.sum("DurationMins").alias("minutes"), F.count("DurationMins").alias("timed_trips"))
-    return stack_models(count_models(trips)).unionByName(durations, allowMissingColumns=True)
-
-
-def _models(totals: PeriodTable) -> DataFrame:
-    mean = rounded_mean(F.col("minutes"), F.col("timed_trips"))
-    return totals.read().select(*_KEYS, "TripsCount", mean.alias("TripDurationMins"))
+    return stack_models(models.read())

@@ -9,10 +9,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tripflow.functions.time import month_of, week_of
 from tripflow.operators.merge import new_rides, new_rides_in_order, without_equal_rows
 from tripflow.operators.skew import skew_join
-from tripflow.plans.staging import stage_landing
+from tripflow.plans.staging import stage_landing, unreadable
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA, project_trips
 from tripflow.scratch import Scratch
-from tripflow.sources.files import file_size
+from tripflow.sources.archives import scan_archives
+from tripflow.sources.files import file_size, list_empty_files
 from tripflow.sources.folder import JournaledFolder
 from tripflow.sources.ride_index import RideIndex
 from tripflow.sources.trip_csv import accepted_records, parse_records, rejected_files
@@ -38,15 +39,14 @@ def ingest_new_archives(
     The table ends as if each archive had been merged on its own, in order of `modified_at` and then name,
     though a slice of them needs only one merge. The stream should hand over all that has arrived as one batch,
     as only then can it be put in order. The table itself tells which ids are known, so no ride is too late.
-    `after_merge` is called whenever a slice has been stored.
+    `after_merge` is called whenever a slice has been stored. The table's turn is held throughout, which also keeps a
+    second call away from the stream's checkpoint.
     """
     table = warehouse.ensure_trip_table()
 
     def merge(batch: DataFrame, change: str, scratch: Scratch) -> None:
         prefix = f"{change}-through-"
-        applied = (name.removeprefix(prefix) for name in table.folder.applied_changes() if name.startswith(prefix))
-        done = max(map(int, applied), default=0)
-        for last, pending in _slices(batch, done, slice_bytes, scratch):
+        for last, pending in _slices(batch, table.folder.last_applied(prefix) or 0, slice_bytes, scratch):
             landing = warehouse.raw_zone.land(pending, replace=False, name=f"{prefix}{last}")
             with Scratch(warehouse.spark) as work:
                 staged = stage_landing(warehouse, landing, work)
@@ -57,10 +57,17 @@ def ingest_new_archives(
                 table.append(inserts, f"{prefix}{last}")
             after_merge()
 
-    drain(archives, warehouse.path("checkpoints", "archives"), merge)
+    with table.writing():
+        drain(archives, warehouse.path("checkpoints", "archives"), merge)
     return table
 
 
+def report_empty_archives(warehouse: Warehouse, folder: str, pattern: str) -> None:
+    """Reject the archives of no bytes in a watched folder, which its stream never shows, for as long as they are so."""
+    if (empty := list_empty_files(warehouse.spark, folder, pattern)) is not None:
+        warehouse.report("rejected_archives", unreadable(scan_archives(empty)))
+
+
 def _slices(archives: DataFrame, done: int, slice_bytes: int, scratch: Scratch) -> Iterator[tuple[int, DataFrame]]:
     """The archives after the first `done` to arrive, slice by slice, each with the place of its last archive."""
     # Only a name, a time and a size per archive pass through this window.
