@@ -46,6 +46,7 @@ def test_a_small_merge_reads_one_page_per_id(spark, warehouse, ids_read, monkeyp
     assert merged(range(STORED_IDS - 10, STORED_IDS + 10)) == 10
     assert merged(range(STORED_IDS - 200, STORED_IDS + 250)) == 240
     monkeypatch.setattr(ride_index, "_IDS_PER_LIST", 2)
+    monkeypatch.setattr(ride_index, "_LISTS_PER_SCAN", 10)
     assert merged(range(STORED_IDS + 220, STORED_IDS + 270)) == 20
     assert ids_read[0] <= 20 * ride_index.PAGE_IDS < 0.02 * STORED_IDS
     assert ids_read[1] <= 450 * ride_index.PAGE_IDS and ids_read[2] <= 52 * ride_index.PAGE_IDS

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.merge import ride_ids
@@ -26,7 +26,7 @@ PAGE_IDS = 512
 _FOLDER = "_ride_ids_in_"
 _PAGE_BYTES = 16 * PAGE_IDS
 # Parquet tests pages against each value of a list only if it gets them as a chain of ORs, which must not be too deep.
-_IDS_PER_LIST, _LISTS_PER_SCAN = 200, 10
+_IDS_PER_LIST, _LISTS_PER_SCAN = 200, 64
 
 
 class RideIndex:
@@ -50,7 +50,7 @@ class RideIndex:
         indexed = self._table()
         # The delivery is the smaller side, so it is hashed and the index only streams past.
         placed = ids.repartition(self._buckets(), "ride_id").hint("shuffle_hash")
-        return indexed.join(placed, "ride_id", "left_semi").distinct()
+        return indexed.select("ride_id").join(placed, "ride_id", "left_semi").distinct()
 
     def probe(self, ids: DataFrame, count: int) -> DataFrame | None:
         """Those of at most `count` distinct ids that are stored, or None if skipping pages would not save half."""
@@ -61,13 +61,12 @@ class RideIndex:
         if 2 * count * _PAGE_BYTES > files.size(self._location()).size_bytes:
             return None
 
-        # In order of their buckets, so that each scan opens few of them. As hexadecimal, so that any bytes survive.
-        by_bucket = sorted(ids.select(F.pmod(F.hash("ride_id"), F.lit(self._buckets())), F.hex("ride_id")).collect())
-        literals = [f"string(X'{digits}')" for _, digits in by_bucket]
-        lists = [f"ride_id IN ({', '.join(some)})" for some in _in_groups(literals, _IDS_PER_LIST)]
+        # As hexadecimal, so that any bytes survive the way into the plan.
+        by_bucket = ids.groupBy(_bucket(self._buckets())).agg(F.collect_list(F.hex("ride_id"))).collect()
+        lists = [_is_listed(bucket, some) for bucket, held in by_bucket for some in _in_groups(held, _IDS_PER_LIST)]
         scans = [indexed.where(" OR ".join(some)) for some in _in_groups(lists, _LISTS_PER_SCAN)]
         with default_settings(self._spark, {"spark.sql.parquet.pushdown.inFilterThreshold": str(_IDS_PER_LIST)}):
-            return materialize(reduce(DataFrame.union, scans, indexed.limit(0)).distinct())
+            return materialize(ride_ids(reduce(DataFrame.union, scans, indexed.limit(0))))
 
     def draft_additions(self, trips: DataFrame, draft: str) -> None:
         """Write the ids of some trips to a draft of the index's folder, without reading the index."""
@@ -77,7 +76,7 @@ class RideIndex:
         """Merge each bucket's files into one, if they have multiplied, and say whether they had."""
         is_scattered = bool(self.folders()) and self._folder.files.size(self._location()).files > self._buckets() + 1
         if is_scattered:
-            self._replace(self._table().distinct(), self._buckets())
+            self._replace(ride_ids(self._table()), self._buckets())
         return is_scattered
 
     def unregister(self) -> None:
@@ -91,7 +90,7 @@ class RideIndex:
         buckets = self._buckets()
         table = f"{self._name}_{buckets}"
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} (ride_id STRING) USING parquet CLUSTERED BY (ride_id) "
+            f"CREATE TABLE IF NOT EXISTS {table} (ride_id STRING, bucket INT) USING parquet CLUSTERED BY (ride_id) "
             f"INTO {buckets} BUCKETS LOCATION {sql_text(self._location())}"
         )
         self._spark.catalog.refreshTable(table)
@@ -111,11 +110,22 @@ class RideIndex:
     def _write(self, ids: DataFrame, draft: str, buckets: int) -> None:
         """Spark writes buckets only for a named table. Dropping an external one leaves its files."""
         table = f"{self._name}_{uuid4().hex}"
-        layout = {"parquet.page.row.count.limit": str(PAGE_IDS), "parquet.enable.dictionary": "false"}
-        writer = ids.repartition(buckets, "ride_id").write.bucketBy(buckets, "ride_id").sortBy("ride_id")
-        writer.options(**layout).saveAsTable(table, "parquet", path=f"{draft}/{_FOLDER}{buckets}")
+        layout = {"parquet.page.row.count.limit": str(PAGE_IDS), "parquet.enable.dictionary#ride_id": "false"}
+        placed = ids.repartition(buckets, "ride_id").withColumn("bucket", _bucket(buckets))
+        writer = placed.write.options(**layout).bucketBy(buckets, "ride_id").sortBy("ride_id")
+        writer.saveAsTable(table, "parquet", path=f"{draft}/{_FOLDER}{buckets}")
         self._spark.sql(f"DROP TABLE {table}")
 
 
+def _bucket(buckets: int) -> Column:
+    """The bucket that Spark gives an id. As a column, it keeps the id from being sought in other buckets' pages."""
+    return F.pmod(F.hash("ride_id"), F.lit(buckets))
+
+
+def _is_listed(bucket: int, hexadecimal_ids: Sequence[str]) -> str:
+    literals = ", ".join(f"string(X'{digits}')" for digits in hexadecimal_ids)
+    return f"(bucket = {bucket} AND ride_id IN ({literals}))"
+
+
 def _in_groups(items: Sequence[str], size: int) -> list[Sequence[str]]:
     return [items[first : first + size] for first in range(0, len(items), size)]
