@@ -1,16 +1,57 @@
+import math
+import random
+from xml.etree import ElementTree
+
 import pytest
 
 from tests.llm.support import text_of
 from tests.support import assert_same_rows
-from tripflow.llm.html_text import extract_main_text, main_text
+from tripflow.llm.html_text import composite_density, extract_main_text, main_text
+from tripflow.llm.html_tree import parse_page
 
 PARAGRAPHS = [text_of(number, 40) for number in range(3)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 ARTICLE = "\n".join(PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(9))
 CHATTER = "".join(f"<p>{text_of(('chatter', number), 80)}</p>" for number in range(5))
+THREAD = "".join(f"<div><b>Reader {number}</b><p>{text_of(('post', number), 50)}</p></div>" for number in range(8))
+COPYRIGHT = "Copyright 2024 Made Up Media. All rights reserved."
+COOKIES = "We use cookies to improve your visit. By staying on this site you agree to that, and to much else. " * 2
 
 CASES = {
+    "an article tagged like furniture": (
+        f'<main><article class="post tag-cookies"><header><h1>Head</h1></header>{BODY}</article></main>',
+        f"Head\n{ARTICLE}",
+    ),
+    "a wrapper named after the layout": (
+        f'<div class="content-sidebar-wrap"><div><h2>Head</h2>{BODY}</div><div class="sidebar">{CHATTER}</div></div>',
+        f"Head\n{ARTICLE}",
+    ),
+    "an article named like furniture": (f'<ul>{LINKS}</ul><div id="newsletter">{BODY}</div>', ARTICLE),
+    "an h2 inside a form": (f"<form><ul>{LINKS}</ul><div><h2>Head</h2>{BODY}</div></form>", f"Head\n{ARTICLE}"),
+    "a date and a byline before the headline": (
+        f"<form><div><div>1 May</div><div>By A. Quill</div><h1>Head</h1>{BODY}</div></form><div>Imprint</div>",
+        f"1 May\nBy A. Quill\nHead\n{ARTICLE}",
+    ),
+    "sections named after their subject": (
+        f'<article>{BODY}<h2 id="related-work">Work</h2><section id="social-impact"><h2>Impact</h2><p>None.</section>',
+        f"{ARTICLE}\nWork\nImpact\nNone.",
+    ),
+    "unnamed notices and comments": (
+        f"<div>{COOKIES}</div><ul>{LINKS * 9}</ul><div>{BODY}</div><div>{THREAD}</div><div>{COPYRIGHT}</div>",
+        ARTICLE,
+    ),
+    "comments under their heading": (f"<div>{BODY}</div><div><h3>5 Comments</h3>{CHATTER}</div>", ARTICLE),
+    "a longer comment in its own article": (
+        f"<article><h1>Head</h1>{BODY}</article><section><article>{CHATTER}</article></section>",
+        f"Head\n{ARTICLE}",
+    ),
+    "a longer comment inside the story": (
+        f"<article><h2>Head</h2>{BODY}<article>{CHATTER}</article></article>",
+        f"Head\n{ARTICLE}",
+    ),
+    "a label of any length": (f"<div>{BODY}</div><ul>{LINKS * 9}</ul><div>{text_of('label', 12)}</div>", ARTICLE),
+    "highlighted code": (f'<div>{BODY}<pre>x <span class="comment"># one</span></pre></div>', f"{ARTICLE}\nx # one"),
     "semantic markup": (
         f"<title>T</title><header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>"
         "<article><header><h1>Head</h1></header>"
@@ -81,6 +122,50 @@ def test_main_text(name):
     assert main_text(html) == expected
 
 
+def generated_page(rng: random.Random) -> tuple[str, str]:
+    """A well-formed page whose parts have semantic tags, telling names or neither, and its article."""
+
+    def box(tag: str, name: str, content: str) -> str:
+        forms = [f"<{tag}>{content}</{tag}>", f'<div class="{name}">{content}</div>', f"<div>{content}</div>"]
+        return rng.choice(forms)
+
+    lines = [text_of(rng.random(), 5), *(text_of(rng.random(), rng.randint(30, 90)) for _ in range(rng.randint(3, 9)))]
+    article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    menu = "<ul>" + '<li><a href="/">Section</a></li>' * rng.randint(3, 60) + "</ul>"
+    before = [box("nav", "menu", menu), box("dialog", "cookie-notice", COOKIES), box("aside", "ad", "Buy one now")]
+    after = [box("section", "comments", THREAD), box("aside", "sidebar", menu), box("footer", "footer", COPYRIGHT)]
+    page = box("article", "post", article)
+    for _ in range(rng.randint(1, 3)):
+        opening, closing = ("".join(rng.sample(parts, rng.randint(0, 2))) for parts in (before, after))
+        page = f"<div>{opening}{page}{closing}</div>"
+    return page, "\n".join(lines)
+
+
+def test_generated_layouts_give_exactly_their_article():
+    pages = [generated_page(random.Random(seed)) for seed in range(500)]
+    assert [seed for seed, (html, article) in enumerate(pages) if main_text(html) != article] == []
+
+
+def test_densities_equal_the_formula_on_a_plain_tree():
+    def counts(element) -> tuple[int, int, int, int]:
+        links = list(element.iter("a"))
+        chars = [sum(len(text.strip()) for part in parts for text in part.itertext()) for parts in ([element], links)]
+        return *chars, len(list(element.iter())) - 1, len(links)
+
+    def density(element, whole) -> float:
+        (chars, link_chars, tags, links), (all_chars, all_link_chars, *_) = counts(element), counts(whole)
+        linked = chars / max(chars - link_chars, 1) * max(link_chars, 1) + all_link_chars / all_chars * chars
+        ratio = chars / max(link_chars, 1) * max(tags, 1) / max(links, 1)
+        return chars / max(tags, 1) * max(math.log(ratio, math.log(linked + math.e)), 0.01)
+
+    for seed in range(30):
+        html, _ = generated_page(random.Random(seed))
+        body, root = parse_page(html), ElementTree.fromstring(html)
+        if not {element.tag for element in root.iter()} & {"nav", "dialog", "aside", "footer"}:
+            found = [composite_density(node, body) for node in body.in_page_order()[1:] if node.tag]
+            assert found == pytest.approx([density(each, root) for each in root.iter() if each.tag not in ("a", "b")])
+
+
 def test_odd_rows(spark):
     schema = "page_id long, html string, text string"
     rows = [(1, None, "x"), (2, "", "x"), (None, BODY, "x"), (3, BODY * 2_000, "x"), (4, BODY, "x"), (4, BODY, "x")]

@@ -3,69 +3,41 @@
 Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). An article has many characters per tag
 and few of them in links. Every element gets such a density, and the one whose children's densities add up to most
 is the heart of the page. The lowest density on the path from there to the body is the bar that other parts must
-reach. Density alone cannot tell a long comment or a legal notice from prose, so elements that declare themselves
-to be such are left out first.
+reach.
+
+Density alone cannot tell a long comment or a legal notice from prose. So hints in names and structure lower a
+branch's weight, after the whole tree has been measured. They never remove the heart or what leads to it.
 """
 
 import math
 import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from tripflow.llm.columns import per_text, whole_text
+from tripflow.llm.html_tree import DOUBTFUL, FURNITURE, HEADINGS, PARAGRAPHS, Node, parse_page
 
-# Text of up to this many characters that is neither a paragraph nor a sentence is a label, such as "Imprint".
-LABEL_CHARS = 40
+# Menus thin out the body, but the bar does not sink below this share of the heart's own density.
+LOWEST_BAR = 0.5
+# What the density of a branch counts for outside the <article> or <main> that holds the heart.
+OUTSIDE = 0.1
 # A thin container with this share of its characters in links is a menu.
 MENU_LINK_SHARE = 0.8
 
-# HTML elements and ARIA roles, by how they bear on the text.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
-_PROSE = _PARAGRAPHS - {"h1", "td", "th"}
-_BLOCKS = _PARAGRAPHS | frozenset(
-    "article aside blockquote center details dialog div dl fieldset figure footer form header hgroup hr main menu nav "
-    "ol section table tbody tfoot thead tr ul".split()
-)
-_NOT_CONTENT = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template textarea "
-    "title video".split()
+# How comment sections are headed and notices are worded, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(reader |leave a )?(comments?|repl(y|ies)|responses|kommentare|commentaires|comentarios)[\W\d]*", re.I
 )
-_NOT_CONTENT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog navigation search".split())
-# Start tags, and the open elements whose end tags they imply.
-_IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_IMPLIED_ENDS["tr"] = ("td", "th", "tr")
-# Words that sites use in class names and ids for what surrounds an article.
-_FURNITURE = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)"
-    r"(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe)"
-    r"(?![a-z])"
+_NOTICE = re.compile(
+    r"©|copyright \W*\d|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|"
+    r"(uses?|accept|verwende[nt]|utilis\w+ des|utiliza\w*) (all )?cookies|"
+    r"(cookie|privacy) policy|terms of (use|service)|our newsletter|powered by",
+    re.I,
 )
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)]?\s*$")
-_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
-
-
-@dataclass(slots=True, eq=False)
-class _Node:
-    """An element, or with an empty tag a run of text between blocks. Counts cover all that lies below it."""
-
-    tag: str
-    parent: "_Node | None"
-    children: list["_Node"] = field(default_factory=list)
-    pieces: list[str] = field(default_factory=list)
-    is_furniture: bool = False
-    holds_article: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    links: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
+_PLAIN_SENTENCE = re.compile(r"(?:[^\W\d]|[\s,;'’-])++[.!?…。！？][\"'”’»)]?\s*")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -79,140 +51,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    builder = _TreeBuilder()
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
-    nodes = _measure(builder.body)
-    if not builder.body.chars:
+    body = parse_page(html)
+    if not body.chars:
         return ""
-    main = max((node for node in nodes if node.tag and node.tag not in _PARAGRAPHS), key=lambda node: node.density_sum)
-    path = [main]
+    nodes = body.in_page_order()
+    for node in nodes:
+        node.density = composite_density(node, body)
+    _weigh_by_structure(nodes)
+    path = [_heart(nodes)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    return "\n".join(_lines(builder.body, _content(path, threshold), set(path), threshold))
-
-
-class _TreeBuilder(HTMLParser):
-    """Builds the tree of block elements. Inline elements count as tags of the text run that they are in."""
-
-    def __init__(self):
-        super().__init__()
-        self.body = self._block = _Node("body", None)
-        self._open: list[tuple[str, _Node, bool]] = []
-        self._depth: Counter[str] = Counter()
-        self._run: _Node | None = None
-        self._hidden = 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("html", "head", "body"):
-            return
-        if tag in _BLOCKS:
-            self._run = None
-            while not self._hidden and self._block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
-                self._close(self._block.tag)
-        if tag in _VOID:
-            if tag == "br" and self._run:
-                self._break_line()
-            return
-        attributes = dict(attrs)
-        hides = tag in _NOT_CONTENT or bool(attributes) and _is_hidden(attributes)
-        is_furniture = tag == "form" or bool(attributes) and tag != "main" and _is_furniture(attributes)
-        if tag == "header" and not (self._depth["article"] or self._depth["main"]):
-            is_furniture = True
-        self._open.append((tag, self._block, hides := hides or is_furniture and tag not in _BLOCKS))
-        self._depth[tag] += 1
-        self._hidden += hides
-        if self._hidden:
-            return
-        if tag in _BLOCKS:
-            self._block = self._add(tag)
-            self._block.is_furniture = is_furniture
-        else:
-            run = self._text_run()
-            run.tags += 1
-            run.links += tag == "a"
-
-    def handle_endtag(self, tag):
-        if self._depth[tag]:
-            self._close(tag)
-
-    def handle_data(self, data):
-        if not self._hidden and (self._run or not data.isspace()):
-            run, size = self._text_run(), len(data.strip())
-            run.pieces.append(data)
-            run.chars += size
-            run.link_chars += size if self._depth["a"] else 0
-
-    def _break_line(self) -> None:
-        """One line break is white space; a second one in a row ends the block."""
-        pieces = self._run.pieces
-        if pieces and pieces[-1].isspace() and "\v" in pieces[-2:]:
-            self._run = None
-        pieces.append("\v")
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed, self._block, hides = self._open.pop()
-            self._depth[closed] -= 1
-            self._hidden -= hides
-            if closed in _BLOCKS:
-                self._run = None
-
-    def _text_run(self) -> _Node:
-        self._run = self._run or self._add("")
-        return self._run
-
-    def _add(self, tag: str) -> _Node:
-        self._block.children.append(node := _Node(tag, self._block))
-        return node
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style") or ""))
-
-
-def _is_furniture(attributes: dict[str, str | None]) -> bool:
-    names = _CAMEL_HUMP.sub("-", f"{attributes.get('class') or ''} {attributes.get('id') or ''}").lower()
-    is_page_header = not {"header", "site-header", "page-header"}.isdisjoint(names.split())
-    return is_page_header or attributes.get("role") in _NOT_CONTENT_ROLES or bool(_FURNITURE.search(names))
-
-
-def _in_page_order(root: _Node) -> list[_Node]:
-    nodes, waiting = [], [root]
-    while waiting:
-        nodes.append(node := waiting.pop())
-        waiting += reversed(node.children)
-    return nodes
-
-
-def _measure(body: _Node) -> list[_Node]:
-    """Drop the furniture, then count and rate what is left. A wrapper around the page's headline is no furniture."""
-    for node in reversed(_in_page_order(body)):
-        node.holds_article = node.tag == "main" or any(
-            child.holds_article or child.tag == "h1" and (node.tag == "article" or _has_prose(node))
-            for child in node.children[:2] + [child for child in node.children[2:] if child.holds_article]
-        )
-        node.children = [child for child in node.children if child.holds_article or not child.is_furniture]
-        for child in node.children:
-            node.chars += child.chars
-            node.link_chars += child.link_chars
-            node.tags += child.tags + bool(child.tag)
-            node.links += child.links
-    nodes = _in_page_order(body)
-    for node in nodes:
-        node.density = _composite_density(node, body)
-        if node.parent:
-            node.parent.density_sum += node.density
-    return nodes
-
+    bar = max(threshold, LOWEST_BAR * path[0].density)
+    return "\n".join(_lines(path, set(_parts(path, threshold, bar)), bar))
 
-def _has_prose(node: _Node) -> bool:
-    return sum(child.tag == "p" for child in node.children) > 1
 
-
-def _composite_density(node: _Node, body: _Node) -> float:
+def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, scaled down by the links among both. A count of zero is taken as one, as in the paper."""
     if not node.chars:
         return 0.0
@@ -222,43 +76,138 @@ def _composite_density(node: _Node, body: _Node) -> float:
     return node.chars / tags * max(math.log(node.chars / link_chars * tags / max(node.links, 1), base), 0.01)
 
 
-def _content(path: list[_Node], threshold: float) -> set[_Node]:
-    """The main part, or the article element around it, and all dense prose that branches off its path to the body."""
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
-    parts = {path[0]}
-    for depth, ancestor in enumerate(path[1:]):
+def _weigh_by_structure(nodes: list[Node]) -> None:
+    """Lower what is built like comments, and clear what holds the page's <main> or its headline with prose.
+
+    An <article> with a lesser heading than another one, or with none, is a comment or a teaser.
+    """
+    heading_rank, cleared = defaultdict(lambda: len(HEADINGS)), set()
+    for node in reversed(nodes[1:]):
+        if node.tag in HEADINGS and node.link_chars < node.chars:
+            heading_rank[node] = HEADINGS.index(node.tag)
+        heading_rank[node.parent] = min(heading_rank[node.parent], heading_rank[node])
+        has_headline = heading_rank[node] == 0 and (node.tag == "article" or _paragraphs_in(node) > 1)
+        if node in cleared or node.tag == "main" or has_headline:
+            cleared.update((node, node.parent))
+    best_rank = min((heading_rank[node] for node in nodes if node.tag == "article"), default=0)
+    for node in nodes[1:]:
+        if node in cleared:
+            node.weight = 1.0
+        elif node.tag == "article" and heading_rank[node] > best_rank or _is_headed_as_comments(node):
+            node.weight = FURNITURE
+        elif _is_thread(node):
+            node.weight = min(node.weight, OUTSIDE)
+
+
+def _heart(nodes: list[Node]) -> Node:
+    """The container with the greatest weighted density sum. One within furniture must at least be built like prose."""
+    weights, sums = {None: 1.0}, {}
+    for node in nodes:
+        weights[node] = min(weights[node.parent], node.weight)
+        holds_text = node.is_container or node.tag == "td" and _is_prose(node)
+        if holds_text and (weights[node] > FURNITURE or _is_prose(node)):
+            sums[node] = weights[node] * sum(child.weight * child.density for child in node.children)
+    return max(sums, key=sums.get)
+
+
+def _parts(path: list[Node], threshold: float, bar: float) -> Iterator[Node]:
+    """The heart, and what belongs with it among the branches off its path to the body."""
+    yield path[0]
+    article_depth = next((depth for depth, node in enumerate(path) if node.tag == "article"), 0)
+    is_outside = False
+    for depth, (trunk, ancestor) in enumerate(pairwise(path)):
+        is_outside, is_after = is_outside or trunk.tag in ("article", "main"), False
         for branch in ancestor.children:
-            if branch is path[depth]:
-                continue
-            if branch.tag == "h1" and depth < 2 or not depth and ancestor.parent and branch.tag in _PARAGRAPHS:
-                parts.add(branch)
-            elif branch.density >= threshold and not _is_label(branch):
-                parts.add(branch)
+            if branch is trunk:
+                is_after = True
+            elif depth < article_depth or not is_outside and _goes_with(trunk, branch, depth):
+                yield branch
+            elif is_after and not is_outside and branch.density >= threshold and _is_closing_sentence(branch):
+                yield branch
             else:
-                # Menus can thin out a wrapper that also holds a part of the article.
-                parts.update(node for node in _in_page_order(branch) if node.density >= threshold and _has_prose(node))
-        if ancestor.tag == "main":
-            break
-    return parts
+                yield from _dense_parts(branch, bar / OUTSIDE if is_outside else bar)
 
 
-def _is_label(branch: _Node) -> bool:
-    return branch.chars <= LABEL_CHARS and not any(
-        node.tag in _PROSE or _SENTENCE_END.search("".join(node.pieces)) for node in _in_page_order(branch)
-    )
+def _goes_with(trunk: Node, branch: Node, depth: int) -> bool:
+    """Whether a branch is the trunk's headline, a paragraph beside it, or another section of its kind."""
+    is_alike = (branch.tag, branch.classes) == (trunk.tag, trunk.classes) and (trunk.classes or trunk.tag == "section")
+    is_paragraph = branch.tag in PARAGRAPHS - {"td", "th"} and trunk.parent.parent is not None
+    return branch.tag == "h1" and depth < 2 or not depth and (is_paragraph or bool(is_alike) and _is_prose(branch))
+
+
+def _dense_parts(branch: Node, bar: float) -> Iterator[Node]:
+    """The branch if it reaches the bar. Otherwise the prose in it that does, as menus can thin out a wrapper."""
+    waiting = [branch]
+    while waiting:
+        node = waiting.pop()
+        if node.weight < DOUBTFUL:
+            continue
+        if node.weight * node.density < bar or not (node is branch or _is_prose(node)):
+            waiting += node.children
+        elif not _is_notice(node):
+            yield node
 
 
-def _lines(body: _Node, content: set[_Node], path: set[_Node], threshold: float) -> list[str]:
-    lines, waiting = [], [(body, False)]
+def _lines(path: list[Node], parts: set[Node], bar: float) -> Iterator[str]:
+    """The text of the parts, without the menus, forms, notices and furniture inside them."""
+    on_path, waiting = set(path), [(path[-1], False)]
+    is_declared = any(node.tag == "article" for node in path)
     while waiting:
         node, is_content = waiting.pop()
-        is_container = node.tag and node.tag not in _PARAGRAPHS
-        is_menu = is_container and node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars
-        if is_menu and (node.density < threshold or node in path):
+        is_menu = node.is_container and node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars
+        if is_menu and (node is path[0] or node not in on_path and node.density < bar):
             continue
-        is_content = is_content or node in content
+        may_be_notice = not is_declared and node.parent in parts and node.tag == "div"
+        if node not in on_path and (_is_foreign(node, bar) or may_be_notice and _is_notice(node)):
+            continue
+        is_content = is_content or node in parts
         if is_content and (words := "".join(node.pieces).split()):
-            lines.append(" ".join(words))
+            yield " ".join(words)
         waiting += ((child, is_content) for child in reversed(node.children))
-    return lines
+
+
+def _is_foreign(node: Node, bar: float) -> bool:
+    """Furniture and forms are. A block with a doubtful name is, unless it is dense or built like prose."""
+    is_unconvincing = node.weight == DOUBTFUL and node.density < bar and not _is_prose(node)
+    return node.weight == FURNITURE or node.tag == "form" or is_unconvincing
+
+
+def _paragraphs_in(node: Node) -> int:
+    return sum(child.tag == "p" and 2 * child.link_chars < child.chars for child in node.children)
+
+
+def _is_prose(node: Node) -> bool:
+    return _paragraphs_in(node) + any(child.tag in HEADINGS for child in node.children) > 1
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a block mostly consists of several posts: boxes that open with a short line, not a heading, and go on."""
+    posts = [
+        post
+        for post in node.children
+        if post.tag in ("div", "li", "article")
+        and len(lines := [line for line in post.children if line.chars]) > 1
+        and lines[0].tag not in HEADINGS
+        and 4 * lines[0].chars < post.chars
+        and (lines[0].tag != "p" or lines[0].tags)
+    ]
+    return len(posts) > 1 and 4 * sum(post.chars for post in posts) > 3 * node.chars
+
+
+def _is_headed_as_comments(node: Node) -> bool:
+    first = next((child for child in node.children if child.chars), None)
+    return bool(first and first.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(_own_text(first)))
+
+
+def _is_notice(node: Node) -> bool:
+    """Whether most of a block's text is in runs that are worded like a notice."""
+    return 2 * sum(run.chars for run in node.in_page_order() if _NOTICE.search("".join(run.pieces))) > node.chars
+
+
+def _is_closing_sentence(branch: Node) -> bool:
+    """One sentence of nothing but words, without any markup, needs only the density of the path."""
+    return not branch.tags and bool(_PLAIN_SENTENCE.fullmatch(_own_text(branch))) and not _is_notice(branch)
+
+
+def _own_text(node: Node) -> str:
+    return "".join(piece for run in (node, *node.children) for piece in run.pieces)
