@@ -1,69 +1,77 @@
 """Finding benchmark items in training text, also when their numbers, names or units have been changed.
 
-Both sides are reduced to templates: words in lower case, with a typed placeholder for every number, name and unit.
-Windows of the templates that hold enough plain words are hash-joined, as seeds. Wherever a seed lines a document up
-with an item, the item's whole template is compared and its slots are checked: a re-parameterised question replaces
-each value the same way throughout, and a chance resemblance does not.
-The plain words are joined in the same way, so a literal passage counts in any case and whatever stands around it.
-All of it is built-in Spark functions, and only documents with a seed are compared.
+Both sides are read in two ways. The literal reading is the words in lower case. The template has a typed placeholder
+for every number, name, unit and pronoun, also for one of several words. Windows of both readings are hash-joined, as
+seeds. Wherever a seed lines a document up with an item, the whole reading is compared and its slots are checked: a
+re-parameterised question replaces each value the same way throughout, and a chance resemblance does not.
+
+What many items share, such as an instruction, is no seed and no evidence. So a stock phrase neither flags a document
+nor lines it up with every item. All of it is built-in Spark functions, and only documents with a seed are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import row_key, with_computed
-from tripflow.llm.tables import is_small, look_up, stored
+from tripflow.llm.question_templates import NAME, PRONOUN, is_placeholder, with_readings, with_stretches
+from tripflow.llm.tables import look_up, stored
+from tripflow.operators.skew import skew_join
 from tripflow.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 WINDOW = 8
-# A document is contaminated by an item if it has this many of its words, or all those of a shorter one.
+# A document is contaminated by an item if it has this many of the item's own words, or all of them if they are fewer.
 MIN_WORDS = 13
 # An item of fewer words, such as "Yes", identifies nothing.
 SHORTEST_ITEM = 4
+# A window is common if items of this many different templates hold it.
+COMMON_FROM = 3
 # One word in common, such as the "of" in a heading, does not make a row of placeholders a copy.
 MIN_KEPT_WORDS = 2
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-# English number words, and common units of length, mass, volume, time, money and proportion.
-NUMBER_WORDS = (
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
-    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
-).split()
-UNITS = (
-    "mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch inches foot feet yard yards "
-    "mile miles mph mg g kg gram grams kilogram kilograms ton tons oz ounce ounces lb lbs pound pounds ml l liter "
-    "liters litre litres cup cups gallon gallons second seconds minute minutes hour hours day days week weeks month "
-    "months year years cent cents dollar dollars euro euros $ € £ ¥ percent % degree degrees"
-).split()
-
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[$€£¥%]"
-_CAPITALISED = r"^\p{Lu}\p{Ll}"
 # The `width` of a seed that is as long as its plain words require.
 _STRETCH = 0
+_ITEM = ["item_hash", "item_words"]
+_READING = ["reading", "is_literal", "size"]
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    min_words: int = MIN_WORDS,
+    shortest_item: int = SHORTEST_ITEM,
+    common_from: int = COMMON_FROM,
 ) -> DataFrame:
     """The stored findings: `key` (see `row_key`), `item_id`, `matched_words`, `item_words` and `reparameterised`.
 
-    Case, punctuation and white space do not matter. A name is a capitalised word, so items are also indexed with
-    their names as plain words, for changed copies in all upper or all lower case. A changed passage counts with all
-    its placeholders if it holds half a window of plain words, however far apart. An item with fewer must match as a
-    whole, and one with none literally, as must all windows of an alignment whose slots contradict each other. Items
-    under `window` words are matched whole; null ones and those under SHORTEST_ITEM never are.
+    Case, punctuation and white space do not matter. A name is capitalised, so items are also read with their names
+    as plain words, for changed copies in all upper or all lower case. A changed passage counts with all its
+    placeholders if it holds half a window of plain words, however far apart. An item with fewer must match as a
+    whole, and one with none literally, as must all windows of an alignment whose slots contradict each other.
+
+    An item's own words are those outside its common windows. With under `window` of them it must match as a whole.
+    Items under `shortest_item` words are skipped with a warning; `skipped_items` lists them.
     """
+    if skipped := skipped_items(benchmark, shortest_item).count():
+        logger.warning("%d benchmark items have under %d words and are not searched for", skipped, shortest_item)
     with Scratch(documents.sparkSession) as scratch:
-        index = stored(_item_windows(benchmark, window), scratch)
-        widths = [width for (width,) in index.select("width").distinct().collect()] or [window]
+        readings = stored(_item_readings(benchmark, window, shortest_item), scratch)
+        windows = stored(_with_holders(stored(_item_windows(readings, window), scratch)), scratch)
         texts = documents.select(row_key().alias("key"), "text")
-        probes = _windows(_templates(texts), widths, window)
-        seeds = probes.join(F.broadcast(index) if is_small(index) else index, ["hash", "width"])
-        offset = (F.col("start") - F.col("item_start")).alias("offset")
-        alignments = stored(seeds.select("key", "item_hash", "item_words", offset).distinct(), scratch)
+        alignments = stored(_alignments(texts, stored(_seeds(windows, common_from), scratch), window), scratch)
         seeded = look_up(texts, stored(alignments.select("key").distinct(), scratch), ["key"], "left_semi")
-        hits = _compare(_templates(seeded), alignments, stored(_items(benchmark, window), scratch))
-        return stored(_judge(hits, window, min_words))
+        items = stored(_with_common_words(readings, windows.where(F.col("holders") >= common_from)), scratch)
+        return stored(_judge(_compare(_passages(seeded, alignments).join(items, _READING), window), window, min_words))
+
+
+def skipped_items(benchmark: DataFrame, shortest_item: int = SHORTEST_ITEM) -> DataFrame:
+    """The `item_id` and `item_words` of the items that are null or too short to be searched for."""
+    sized = with_readings(benchmark.select("item_id", "text")).select("item_id", F.size("words").alias("item_words"))
+    return sized.where(F.col("item_words") < max(shortest_item, 1))
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -94,148 +102,140 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **settings:
     return look_up(rows, found, ["key"], "left_anti").select("document.*")
 
 
-def _templates(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `words` in lower case and its `template`."""
-    written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
-    rows = with_computed(rows, written=written).drop("text")
-    lowered = F.slice(F.split(F.lower(F.array_join("written", " ")), " "), 1, F.size("written"))
-    rows = with_computed(rows, words=lowered)
-    return with_computed(rows, template=F.zip_with("written", "words", _placeholder)).drop("written")
-
+def _item_readings(benchmark: DataFrame, window: int, shortest_item: int = SHORTEST_ITEM) -> DataFrame:
+    """Both readings of every item, as written and in either case.
 
-def _placeholder(word: Column, lowered: Column) -> Column:
-    listed = F.when(lowered.isin(UNITS), UNIT).otherwise(NUMBER)
-    return (
-        F.when(lowered.isin(*UNITS, *NUMBER_WORDS), listed)
-        .when(lowered < ":", NUMBER)
-        .when((word != lowered) & word.rlike(_CAPITALISED), NAME)
-        .otherwise(lowered)
+    A reading has `tokens`, the `fillers` that they stand for, the `bounds` of each token's words, and the `width` of
+    its windows. Items whose templates are equal as written are one `family`.
+    """
+    spellings = F.posexplode(F.array("text", F.lower("text"), F.upper("text"))).alias("spelling", "text")
+    items = with_readings(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings))
+    items = items.withColumn("item_words", F.size("words")).where(F.col("item_words") >= max(shortest_item, 1))
+    families = items.where(F.col("spelling") == 0).select("item_hash", F.xxhash64("template").alias("family"))
+    both = items.withColumn("is_literal", F.explode(F.lit([True, False])))
+    literal = F.when(F.col("is_literal"), F.col("words"))
+    sides = (literal.otherwise(F.col("template")).alias("tokens"), literal.otherwise(F.col("fillers")).alias("fillers"))
+    readings = both.select("item_id", *_ITEM, "is_literal", *sides).distinct()
+
+    def openings(filler: Column) -> Column:
+        return F.transform(F.split(filler, " "), lambda _, word: word == 0)
+
+    opens_token = F.array_append(F.flatten(F.transform("fillers", openings)), True)
+    return readings.join(families.distinct(), "item_hash").withColumns(
+        {
+            "reading": F.xxhash64("tokens"),
+            "size": F.size("tokens"),
+            "width": F.least(F.size("tokens"), F.lit(window)),
+            "bounds": F.array_compact(F.transform(opens_token, lambda opens, word: F.when(opens, word))),
+        }
     )
 
 
-def _is_placeholder(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
+def _item_windows(readings: DataFrame, window: int) -> DataFrame:
+    """What may be a seed: the windows that are half plain, as all literal ones are, and the templates' stretches.
 
+    Other windows are not, because every table of figures would meet them. A template with too few plain words for a
+    stretch has one window, at the first of them. Each lies from token `item_start` on, and covers some `word_range`.
+    """
+    readings = with_stretches(readings, "tokens", window)
+    start, last_start = F.col("start"), F.col("size") - F.col("width")
+    placed = readings.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+    placeholders = F.filter(F.slice("tokens", start + 1, "width"), is_placeholder)
+    is_sparse = (F.size("plain") > 0) & (2 * F.size("plain") < F.col("width"))
+    is_first = start == F.least(F.get("plain", 0), last_start)
+    telling = placed.where((2 * F.size(placeholders) <= F.col("width")) | (is_sparse & is_first))
 
-def _with_stretches(templated: DataFrame, window: int) -> DataFrame:
-    """Add the places of the `plain` words, and the `stretches` that need more than a window for half a window of them.
+    def described(rows: DataFrame, tokens: list[Column], width: Column, length: Column) -> DataFrame:
+        word_range = F.sequence(F.get("bounds", start), F.get("bounds", start + length) - 1).alias("word_range")
+        key = (F.xxhash64("is_literal", *tokens).alias("hash"), width.alias("width"))
+        return rows.select(*key, *_ITEM, *_READING, "family", start.alias("item_start"), word_range)
+
+    # Hashing skips nulls, so a short item's hash is that of a window of its own width.
+    tokens = [F.get("tokens", start + step) for step in range(window)]
+    stretches = readings.select("*", F.inline("stretches"))
+    return described(telling, tokens, F.col("width"), F.col("width")).union(
+        described(stretches, [F.col("token")], F.lit(_STRETCH), F.col("length"))
+    )
+
+
+def _with_holders(windows: DataFrame) -> DataFrame:
+    """Add the number of families that hold each window."""
+    return skew_join(windows, windows.groupBy("hash").agg(F.count_distinct("family").alias("holders")), ["hash"])
 
-    A stretch has a `start` and its template as one `token`. It runs from plain word to plain word, so both sides cut
-    it alike, and a long table of figures lies in only a few.
-    """
-    places = F.sequence(F.lit(0), F.size("template"))
-    rows = with_computed(templated, plain=F.filter(places, lambda place: ~_is_placeholder(F.get("template", place))))
 
-    def length(first: Column) -> Column:
-        return F.get("plain", first + (window - 1) // 2) - F.get("plain", first) + 1
+def _seeds(windows: DataFrame, common_from: int) -> DataFrame:
+    """The windows that are not common. A reading that has none gets its rarest, as it can only match as a whole."""
+    distinct = windows.select("hash", "width", *_READING, "item_start", "holders").distinct()
+    rarity = F.row_number().over(Window.partitionBy(*_READING).orderBy("holders", "item_start", "width"))
+    chosen = distinct.withColumn("rarity", rarity).where((F.col("holders") < common_from) | (F.col("rarity") == 1))
+    return chosen.drop("holders", "rarity")
 
-    def stretch(first: Column) -> Column:
-        start = F.get("plain", first)
-        token = F.array_join(F.slice("template", start + 1, length(first)), " ")
-        return F.struct(start.alias("start"), token.alias("token"))
 
-    wide = F.filter(F.sequence(F.lit(0), F.size("plain")), lambda first: length(first) > window)
-    return with_computed(rows, stretches=F.transform(wide, stretch))
+def _with_common_words(readings: DataFrame, common: DataFrame) -> DataFrame:
+    places = common.groupBy(*_ITEM).agg(_merged(F.col("word_range")).alias("common_words"))
+    return readings.join(places, _ITEM, "left").withColumn("common_words", F.coalesce("common_words", F.array()))
 
 
-def _windows(templated: DataFrame, widths: list[int], window: int) -> DataFrame:
-    """The `hash`, `width` and `start` of every window of the templates and words, and of every stretch."""
+def _alignments(texts: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
+    """Each `offset` at which a document shares a seed with a reading of an item."""
 
-    def series(tokens: str, width: int, starts: Column) -> Column:
-        return F.struct(F.col(tokens).alias("tokens"), F.lit(width).alias("width"), starts.alias("starts"))
+    def series(is_literal: bool, width: int) -> Column:
+        tokens = "stretches.token" if width == _STRETCH else "words" if is_literal else "template"
+        starts = F.col("stretches.start") if width == _STRETCH else F.lit(None).cast("array<int>")
+        fields = {"literally": F.lit(is_literal), "tokens": F.col(tokens), "width": F.lit(width), "starts": starts}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    in_order = F.lit(None).cast("array<int>")
-    all_series = [series(tokens, width, in_order) for tokens in ("template", "words") for width in widths if width]
-    if _STRETCH in widths:
-        templated = _with_stretches(templated, window)
-        all_series.append(series("stretches.token", _STRETCH, F.col("stretches.start")))
+    kinds = sorted(map(tuple, seeds.select("is_literal", "width").distinct().collect())) or [(True, window)]
+    read = with_readings(texts)
+    if (False, _STRETCH) in kinds:
+        read = with_stretches(read, "template", window)
     size = F.greatest("width", F.lit(1))
-    long_enough = templated.select("key", F.inline(F.array(*all_series))).where(F.size("tokens") >= size)
+    all_series = read.select("key", F.inline(F.array([series(*kind) for kind in kinds])))
+    long_enough = all_series.where(F.size("tokens") >= size)
     placed = long_enough.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tokens") - size)))
     tokens = (F.when(size > step, F.get("tokens", F.col("place") + step)) for step in range(window))
     start = F.coalesce(F.get("starts", "place"), "place").alias("start")
-    return placed.select("key", F.xxhash64(*tokens).alias("hash"), "width", start)
+    probes = placed.select("key", F.xxhash64("literally", *tokens).alias("hash"), "width", start)
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    return look_up(probes, seeds, ["hash", "width"], "inner").select("key", *_READING, offset).distinct()
 
 
-def _items(benchmark: DataFrame, window: int) -> DataFrame:
-    """The `words` and `template` of every item, as written and in either case, and the `width` of its windows."""
-    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")
-    items = _templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings))
-    sized = items.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    return sized.where(F.col("item_words") >= min(SHORTEST_ITEM, window)).distinct()
+def _passages(texts: DataFrame, alignments: DataFrame) -> DataFrame:
+    """For each alignment, what the document has opposite each token of the item: "" beyond the ends of its text."""
 
+    def opposite(in_template: str) -> Column:
+        def token(place: Column) -> Column:
+            found = F.when(F.col("is_literal"), F.get("words", place)).otherwise(F.get(in_template, place))
+            return F.coalesce(found, F.lit(""))
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The seeds of every item: its literal windows, its template's windows that are half plain, and its stretches.
+        return F.transform(F.sequence("offset", F.col("offset") + F.col("size") - 1), token)
+
+    aligned = look_up(with_readings(texts), alignments, ["key"], "inner")
+    found = with_computed(aligned, found_tokens=opposite("template"), found_fillers=opposite("fillers"))
+    return found.select("key", *_READING, "found_tokens", "found_fillers")
 
-    Other windows are no seeds, because every table of figures would meet them. An item with too few plain words for
-    a stretch is seeded once, at the first of them.
-    """
-    items = _with_stretches(_items(benchmark, window), window)
-    last_start = F.col("item_words") - F.col("width")
-    both = items.withColumn("tokens", F.explode(F.array("template", "words")))
-    placed = both.withColumn("item_start", F.explode(F.sequence(F.lit(0), last_start)))
-    placeholders = F.filter(F.slice("tokens", F.col("item_start") + 1, "width"), _is_placeholder)
-    is_sparse = (F.size("plain") > 0) & (2 * F.size("plain") < F.col("width"))
-    is_first = F.col("item_start") == F.least(F.get("plain", 0), last_start)
-    telling = placed.where((2 * F.size(placeholders) <= F.col("width")) | (is_sparse & is_first))
-    # Hashing skips nulls, so a short item's hash is that of a window of its own width.
-    tokens = (F.get("tokens", F.col("item_start") + step) for step in range(window))
-    item = ("item_hash", "item_words")
-    windows = telling.select(F.xxhash64(*tokens).alias("hash"), "width", *item, "item_start")
-    stretches = items.select(*item, F.inline("stretches"))
-    return windows.union(stretches.select(F.xxhash64("token"), F.lit(_STRETCH), *item, "start")).distinct()
-
-
-def _compare(templated: DataFrame, alignments: DataFrame, items: DataFrame) -> DataFrame:
-    """All windows of an item that match at an alignment, with their `expected` and `found` words and their `kinds`."""
-    skipped = F.greatest(-F.col("offset"), F.lit(0))
-    span = (F.col("offset") + skipped + 1, F.col("item_words") - skipped)
-    passages = look_up(templated, alignments, ["key"], "inner").select(
-        *alignments.columns, *(F.slice(name, *span).alias(f"found_{name}") for name in ("words", "template"))
-    )
-    places = F.sequence(F.lit(0), F.size("found_words") - F.col("width"))
-    placed = passages.join(items, ["item_hash", "item_words"]).withColumn("place", F.explode(places))
-    item_start = F.col("place") + skipped
-    windows = placed.select(
-        *alignments.columns,
-        "item_id",
-        "width",
-        item_start.alias("item_start"),
-        F.slice("words", item_start + 1, "width").alias("expected"),
-        F.slice("template", item_start + 1, "width").alias("kinds"),
-        F.slice("found_words", F.col("place") + 1, "width").alias("found"),
-        F.slice("found_template", F.col("place") + 1, "width").alias("found_kinds"),
-    )
-    is_match = (F.col("kinds") == F.col("found_kinds")) | (F.col("expected") == F.col("found"))
-    return windows.where(is_match).drop("found_kinds")
-
-
-def _judge(hits: DataFrame, window: int, min_words: int) -> DataFrame:
-    """From matching windows to the items of which a document has enough words, literally or consistently changed."""
-    fillers = F.arrays_zip(F.col("kinds").alias("kind"), "expected", "found")
-    slotted = with_computed(hits, slots=F.filter(fillers, lambda filler: _is_placeholder(filler["kind"])))
-    is_changed = F.col("expected") != F.col("found")
-
-    item = ("item_id", "item_hash", "item_words")
-    places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    plain = F.filter(places, lambda _, step: ~_is_placeholder(F.get("kinds", step)))
-    kept = F.filter(places, lambda _, step: F.get("expected", step) == F.get("found", step))
-    alignments = slotted.groupBy("key", *item, "width", "offset").agg(
-        _merged(places).alias("places"),
-        _merged(F.when(~is_changed, places)).alias("literal_places"),
-        F.size(_merged(plain)).alias("plain_words"),
-        F.size(_merged(kept)).alias("kept_words"),
-        _merged(F.col("slots")).alias("slots"),
-        F.max(is_changed).alias("changed"),
-    )
-    is_copy = _is_telling(window) & _is_consistent(F.col("slots"))
-    counted = F.when(is_copy, F.col("places")).otherwise(F.col("literal_places"))
-    covered = alignments.groupBy("key", *item).agg(
-        F.size(_merged(counted)).alias("matched_words"),
-        F.max(F.col("changed") & is_copy).alias("reparameterised"),
-    )
-    return covered.where(F.col("matched_words") >= F.least("item_words", F.lit(min_words))).drop("item_hash")
+
+def _compare(passages: DataFrame, window: int) -> DataFrame:
+    """The alignments that are copies, with the `covered` words of the item: those in windows that match."""
+
+    def matches(start: Column) -> Column:
+        return F.slice("tokens", start + 1, "width") == F.slice("found_tokens", start + 1, "width")
+
+    def slot(place: Column) -> Column:
+        sides = {"kind": "tokens", "expected": "fillers", "found": "found_fillers"}
+        return F.struct(*(F.get(side, place).alias(name) for name, side in sides.items()))
+
+    def words_of(place: Column) -> Column:
+        return F.sequence(F.get("bounds", place), F.get("bounds", place + 1) - 1)
+
+    starts = F.filter(F.sequence(F.lit(0), F.col("size") - F.col("width")), matches)
+    places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1)))
+    matched = with_computed(passages, places=F.array_distinct(places))
+    matched = with_computed(matched, slots=F.transform("places", slot))
+    # A reading that takes the item's names for plain words is meant for passages in which no name can be seen.
+    applies = (F.col("reading") == F.col("family")) | ~F.array_contains("found_tokens", NAME)
+    copies = matched.where(F.col("is_literal") | (applies & _is_telling(window) & _is_consistent()))
+    return copies.withColumn("covered", F.flatten(F.transform("places", words_of)))
 
 
 def _is_telling(window: int) -> Column:
@@ -243,17 +243,43 @@ def _is_telling(window: int) -> Column:
 
     It needs half a window of plain words, or else the whole item with some words unchanged: half those of a short one.
     """
-    half = F.col("width") / 2
-    is_whole = (F.size("places") == F.col("item_words")) & (F.col("plain_words") > 0)
-    keeps_enough = F.col("kept_words") >= F.when(F.col("width") < window, half).otherwise(MIN_KEPT_WORDS)
-    return (F.col("plain_words") >= half) | (is_whole & keeps_enough)
+    plain = F.size(F.filter("slots", lambda slot: ~is_placeholder(slot["kind"])))
+    kept = F.size(F.filter("slots", lambda slot: slot["expected"] == slot["found"]))
+    half = F.least("item_words", F.lit(window)) / 2
+    is_whole = (F.size("places") == F.col("size")) & (plain > 0)
+    return (plain >= half) | (is_whole & (kept >= F.when(F.col("item_words") < window, half).otherwise(MIN_KEPT_WORDS)))
+
 
+def _is_consistent() -> Column:
+    """Whether each of the item's values has one replacement, and no two of its names have become the same.
+
+    A name is known by its last word, as a word that opens the sentence may have joined it. Pronouns are not checked:
+    "her" becomes both "him" and "his".
+    """
 
-def _is_consistent(slots: Column) -> Column:
-    """Whether each of the item's values has one replacement, and no two of its names have become the same."""
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    one_each = F.size(F.array_distinct(slots["expected"])) == F.size(slots)
-    return one_each & (F.size(F.array_distinct(names["found"])) == F.size(names))
+    def known_as(slot: Column, side: str) -> Column:
+        return F.when(slot["kind"] == NAME, F.substring_index(slot[side], " ", -1)).otherwise(slot[side])
+
+    def is_function(pairs: Column) -> Column:
+        return F.size(F.array_distinct(F.transform(pairs, lambda pair: pair[0]))) == F.size(F.array_distinct(pairs))
+
+    values = F.filter("slots", lambda slot: is_placeholder(slot["kind"]) & (slot["kind"] != PRONOUN))
+    names = F.filter("slots", lambda slot: slot["kind"] == NAME)
+    replacements = F.transform(values, lambda slot: F.array(known_as(slot, "expected"), known_as(slot, "found")))
+    origins = F.transform(names, lambda slot: F.array(slot["found"], known_as(slot, "expected")))
+    return is_function(replacements) & is_function(origins)
+
+
+def _judge(copies: DataFrame, window: int, min_words: int) -> DataFrame:
+    """From alignments to the items of which a document has enough words, literally or consistently changed."""
+    literal = _merged(F.when(F.col("is_literal"), F.col("covered"))).alias("literal")
+    per_item = copies.groupBy("key", "item_id", *_ITEM, "common_words")
+    found = per_item.agg(_merged(F.col("covered")).alias("all"), literal)
+    own_words = F.col("item_words") - F.size("common_words")
+    has_own_words = F.size(F.array_except("all", "common_words")) >= F.least(own_words, F.lit(min_words))
+    is_enough = F.when(own_words >= window, has_own_words).otherwise(F.size("all") == F.col("item_words"))
+    outcome = (F.size("all").alias("matched_words"), (F.size("all") > F.size("literal")).alias("reparameterised"))
+    return found.where(is_enough).select("key", "item_id", "item_words", *outcome)
 
 
 def _merged(lists: Column) -> Column:
