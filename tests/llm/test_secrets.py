@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 import time
 
 import pytest
@@ -9,10 +10,11 @@ import pytest
 from tests.llm.support import documents, text_of
 from tests.support import assert_same_rows
 from tripflow.llm import jobs
-from tripflow.llm.secrets import _summary, _value_weight, find_secrets, redact_secrets, scan_secrets
+from tripflow.llm.secrets import PATTERN_KINDS, _summary, _value_weight, find_secrets, redact_secrets, scan_secrets
 
 HEX = "0123456789abcdef" * 2
 VALUE = "9fK2!x#77q"
+ARMOURED = "-----BEGIN MADE UP KEY-----\nbm90IGEga2V5\nanVzdCB0ZXh0\n-----END MADE UP KEY-----"
 
 CASES = [
     ('API_KEY": "abcd1234"', [("assign", "abcd1234")]),
@@ -37,6 +39,25 @@ CASES = [
     (f'k = "{VALUE}"\nk = read()\npwd = k', []),
     ('pwd = os.environ["DB_PWD_1"]\npwd = "<your value>"\npwd = "********"', []),
     (f'pwd_file = "{VALUE}"\npublic_key = "{VALUE}"\nif pwd == "{VALUE}"', []),
+    ("DB_PASS=SuperSecretValue\nDB_USER=someone", [("literal", "SuperSecretValue")]),
+    ("login:\n  passphrase: CorrectHorseBattery  # old", [("literal", "CorrectHorseBattery")]),
+    ("WORD=CorrectHorseBattery\nDB_PASS=$WORD", [("constant", "CorrectHorseBattery")]),
+    ("<pwd>CorrectHorseBattery</pwd>", [("literal", "CorrectHorseBattery")]),
+    ("pwd = user_password\npwd = settings.word\nlogin(pwd=something)\npwd: string\nPass: mountains.", []),
+    (f'pwd = """{VALUE}"\nand more"""', [("literal", f'{VALUE}"\nand more')]),
+    (f'private_key = "{ARMOURED}\n"', [("literal", ARMOURED)]),
+    (f"private_key={ARMOURED}", [("literal", ARMOURED)]),
+    (f"private_key = '{VALUE}\n{VALUE}'", [("literal", f"{VALUE}\n{VALUE}")]),
+    (f"a:\n  private_key: |\n    {VALUE}\n\n    {VALUE}\n  port: 1", [("literal", f"{VALUE}\n\n    {VALUE}")]),
+    ('curl -H "Authorization: Bearer made.up.Token-77"', [("literal", "made.up.Token-77")]),
+    ("Authorization: Bearer $UNKNOWN\nAuthorization: Bearer <yours>", []),
+    (f'pwd = ("{VALUE}")', [("literal", VALUE)]),
+    ('pwd = (\n  "9fK2"\n  "!x#77q"\n)\n"prose"', [("literal", "9fK2"), ("literal", "!x#77q")]),
+    (f'pwd: Optional[dict[str, str]] = "{VALUE}"', [("literal", VALUE)]),
+    (f'pwd: str | None = "{VALUE}"', [("literal", VALUE)]),
+    ('pwd = "9fK2"\npwd += "!x#7"', [("constant", "9fK2"), ("literal", "!x#7")]),
+    (f'<add key="pwd" value="{VALUE}"/><add key="colour" value="{VALUE}"/>', [("literal", VALUE)]),
+    ("- name: DB_PASS\n  value: CorrectHorseBattery", [("literal", "CorrectHorseBattery")]),
     ("The key: patience. A pass: mountains, mostly.", []),
 ]
 
@@ -72,7 +93,48 @@ def test_summaries_weigh_as_much_as_their_sum():
         assert _value_weight(_summary("".join(map(_summary, parts)))) == _value_weight("".join(parts))
 
 
-@pytest.mark.parametrize("unit", ["a=", "pwd=", 'pwd="', "a", "://a:", "x = x + x + 'y'\n", "<a>", "pwd = 'a' + "])
+def plain_patterns(text: str) -> list[tuple[str, int, int]]:
+    """What the three patterns find, by walking the characters."""
+
+    def past(place: int, characters: str, most: int = len(text)) -> int:
+        return place + min(len(text[place:]) - len(text[place:].lstrip(characters)), most)
+
+    def assigned(place: int) -> tuple[int, int] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            sign = past(past(place + len(name), "\"'", 1), " ")
+            if text[place:].lower().startswith(name) and text[sign : sign + 1] in (":", "="):
+                start = past(past(sign + 1, " "), "\"'", 1)
+                return start, past(start, string.ascii_letters + string.digits + "+/_.=-")
+
+    def access(place: int) -> tuple[int, int] | None:
+        return (place, past(place, string.ascii_uppercase + string.digits)) if text.startswith("AKIA", place) else None
+
+    found = []
+    kinds = [("assign", assigned, 8), ("access", access, 16), ("hex", lambda at: (at, past(at, HEX)), 32)]
+    for kind, match, shortest in kinds:
+        place = 0
+        while place < len(text):
+            start, end = match(place) or (0, 0)
+            found += [(kind, start, end)] * (end - start >= shortest)
+            place = end if end > start else place + 1
+    return sorted(found, key=lambda finding: finding[1])
+
+
+def test_the_patterns_equal_a_walk_over_the_characters():
+    rng = random.Random(1)
+    pieces = ["token", "API_key", "Passwd=", "secret: ", "AKIA", "0123456789AB", HEX[:16], "é", *" =:\"'\n.x"]
+    for _ in range(3_000):
+        text = "".join(rng.choices(pieces, k=14))
+        assert [finding[:3] for finding in find_secrets(text) if finding.kind in PATTERN_KINDS] == plain_patterns(text)
+
+
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *("a=", "pwd=", 'pwd="', "a", "://a:", "x = x + x + 'y'\n", "<a>", "pwd = 'a' + "),
+        *('pwd="""', "pwd=(", "pwd: |\n ", "a: b[", "pwd=-----BEGIN A-----\n", "key:", "pwd += 'a'\n", "name=a "),
+    ],
+)
 def test_repetitive_text_takes_linear_time(unit):
     started = time.process_time()
     find_secrets(unit * 20_000)
