@@ -1,3 +1,4 @@
+import string
 import zlib
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from tests.llm.support import documents, prose, text_of
 from tests.support import assert_same_rows, read_rows
 from tripflow.llm import jobs, tables
-from tripflow.llm.quality import classify_quality, fit_preferences, fit_ranker
+from tripflow.llm.quality import classify_quality, fit_preferences, fit_ranker, text_features
 
 
 def spoiled(number: int) -> str:
@@ -43,6 +44,34 @@ def test_the_score_depends_on_the_whole_text_alone(spark, ranker):
     assert {row.doc_id: row.predicted for row in scored if row.text} == {3: 1, None: 1, 4: 0}
 
 
+def test_scores_equal_the_logistic_of_the_weighted_features(spark, ranker):
+    strengths = np.array([text_features(text) for _, text in CORPUS]) @ ranker.weights
+    expected = enumerate((1 / (1 + np.exp(ranker.threshold - strengths))).tolist())
+    assert_same_rows(classify_quality(documents(spark, CORPUS), ranker).select("doc_id", "score"), expected)
+
+
+def test_the_fit_equals_plain_gradient_descent():
+    random = np.random.default_rng(1)
+    features, (winners, losers) = random.normal(size=(50, 4)), random.integers(0, 50, (2, 3_000))
+    differences, weights = features[winners] - features[losers], np.zeros(4)
+    for _ in range(500):
+        weights += (differences / (1 + np.exp(differences @ weights))[:, None]).mean(axis=0) - 0.01 * weights
+    assert fit_preferences(features, winners, losers, ridge=0.01) == pytest.approx(weights, abs=1e-4)
+
+
+def test_gibberish_with_the_layout_of_prose_is_told_apart(spark):
+    vocabulary, letters = prose("vocabulary", 300), string.ascii_lowercase
+    corpus = []
+    for number in range(200):
+        random = np.random.default_rng(number)
+        text = " ".join(vocabulary[rank % 300] for rank in random.zipf(1.3, 150))
+        shuffled = "".join(random.permutation(list(letters)))
+        corpus.append((number, text if number % 2 else text.translate(str.maketrans(letters, shuffled))))
+    ranker = fit_ranker(documents(spark, corpus), labels(spark, [(number, number % 2) for number in range(100)]))
+    predicted = classify_quality(documents(spark, corpus[100:]), ranker).select("doc_id", "predicted")
+    assert_same_rows(predicted, [(number, number % 2) for number in range(100, 200)])
+
+
 def test_labels_too_many_to_broadcast_give_the_same_ranker(spark, monkeypatch):
     corpus, labelled = documents(spark, CORPUS), labels(spark, LABELS)
     broadcast = fit_ranker(corpus, labelled)
@@ -73,7 +102,8 @@ def test_the_weights_behind_noisy_preferences_are_recovered():
     random, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     one, other = random.normal(size=(2, 20_000, 3))
     first_wins = (random.logistic(size=len(one)) < (one - other) @ weights)[:, None]
-    fitted = fit_preferences(np.where(first_wins, one, other), np.where(first_wins, other, one))
+    features = np.concatenate([np.where(first_wins, one, other), np.where(first_wins, other, one)])
+    fitted = fit_preferences(features, *np.arange(len(features)).reshape(2, -1), ridge=1e-5)
     assert fitted == pytest.approx(weights, abs=0.1)
 
 

@@ -3,8 +3,11 @@
 The chance that one document is preferred to another is the logistic function of the difference of their strengths,
 and a strength is linear in features of the text. Only differences are learned, so the model has no intercept and
 does not care how rare poor documents are. The line between kept and rejected is then drawn at a quantile.
+
+The features are statistics of a text's layout, and the shares of its words and of its byte pairs in hashed buckets.
 """
 
+import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
 
@@ -12,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.columns import per_text, whole_text
+from tripflow.llm.arrays import scramble
+from tripflow.llm.columns import per_text, row_key, whole_text
 from tripflow.llm.tables import is_small, stored
 from tripflow.operators.skew import skew_join
 from tripflow.scratch import Scratch
@@ -20,7 +24,10 @@ from tripflow.scratch import Scratch
 # The weights are fitted on at most this many documents of each label, each of them compared this many times.
 SAMPLE_PER_LABEL = 10_000
 COMPARISONS = 5
-RIDGE = 1e-5
+# The ridge is the one of these that best predicts comparisons within a part of that sample which is set aside.
+RIDGES = (1e-3, 1e-4, 1e-5)
+SET_ASIDE = 0.2
+HASH_BUCKETS = 128
 
 # Character classes as UTF-8 bytes: lower case, upper case, digits, line ends, stops, shouts, symbols, other scripts.
 _BYTE_CLASSES = (
@@ -37,6 +44,10 @@ _CLASS_OF_BYTE = np.array([[byte in members for byte in range(256)] for members
 _STATISTICS = len(_BYTE_CLASSES) + 7
 # Every statistic lies between 0 and 1 and enters as a piecewise linear function with these knots.
 _KNOTS = np.array([0.0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0])
+_FEATURES = _STATISTICS * (len(_KNOTS) - 1) + 2 * HASH_BUCKETS
+_BUCKET_OF_PAIR = (scramble(np.arange(1 << 16, dtype=np.uint64)) % HASH_BUCKETS).astype(np.uint8)
+# The curvature is estimated from this many comparisons. That decides the way to the minimum, and not where it lies.
+_CURVATURE_PAIRS = 2_048
 # Strengths lie within this bound and are counted in steps of this size, so their histogram has a bounded size.
 _MAX_STRENGTH = 100.0
 _STEP = 1e-3
@@ -49,15 +60,15 @@ class Ranker:
     weights: np.ndarray
     threshold: float = 0.0
 
-    def strength(self, statistics: Column) -> Column:
-        weights = F.lit(self.weights.reshape(_STATISTICS, -1).tolist())
-        terms = F.zip_with(statistics, weights, _piecewise)
-        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    def strength(self) -> Column:
+        """The strength of a row's `text`."""
+        weights = self.weights
+        total = per_text(lambda text: float(text_features(text) @ weights), "double", whole_text())
         return F.greatest(F.least(total, F.lit(_MAX_STRENGTH)), F.lit(-_MAX_STRENGTH))
 
     def score(self) -> Column:
         """The chance that a row's `text` is preferred to a document right on the threshold."""
-        return 1 / (1 + F.exp(self.threshold - self.strength(_statistics())))
+        return 1 / (1 + F.exp(self.threshold - self.strength()))
 
 
 def fit_ranker(
@@ -75,20 +86,20 @@ def fit_ranker(
     agreed = verdicts.agg(F.min("quality").alias("label"), F.max("quality").alias("best")).where("label = best")
     with Scratch(documents.sparkSession) as scratch:
         agreed = stored(agreed.select("doc_id", "label"), scratch)
-        # Only labelled texts need describing, unless picking them out would mean shuffling all texts.
-        if reject_share is None and is_small(agreed):
-            documents = documents.select("doc_id", "text").join(F.broadcast(agreed), "doc_id", "left_semi")
-        described = stored(documents.select("doc_id", _statistics().alias("statistics")), scratch)
-        labelled = stored(skew_join(described, agreed, ["doc_id"]), scratch)
-        poor, good = (_sample(labelled, label, sample_per_label) for label in (0, 1))
-        if not len(poor) or not len(good):
-            return Ranker(np.zeros(_STATISTICS * (len(_KNOTS) - 1)))
-        ranker = Ranker(fit_preferences(*_compare(good, poor)))
+        texts = documents.select("doc_id", "text")
+        labelled = stored(skew_join(texts.select("doc_id", row_key().alias("key")), agreed, ["doc_id"]), scratch)
+        sizes = dict(labelled.groupBy("label").count().collect())
+        if len(sizes) < 2:
+            return Ranker(np.zeros(_FEATURES))
+        ranker = Ranker(_fit_sample(*_sample(texts, labelled, sizes, sample_per_label)))
+
         if reject_share is None:
-            population, reject_share = labelled, 1 - labelled.agg(F.avg("label")).first()[0]
+            # Only labelled texts need rating, unless picking them out would mean shuffling all texts.
+            rated = texts.join(F.broadcast(agreed), "doc_id", "left_semi") if is_small(agreed) else texts
+            strengths = stored(rated.select("doc_id", ranker.strength().alias("strength")), scratch)
+            strengths, reject_share = skew_join(strengths, agreed, ["doc_id"]), sizes[0] / sum(sizes.values())
         else:
-            population = described
-        strengths = population.select(ranker.strength(F.col("statistics")))
+            strengths = texts.select(ranker.strength().alias("strength"))
         return replace(ranker, threshold=_quantile(strengths, reject_share))
 
 
@@ -101,70 +112,86 @@ def classify_quality(documents: DataFrame, ranker: Ranker) -> DataFrame:
     return documents.withColumn("score", ranker.score()).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def text_statistics(text: str) -> list[float]:
-    """Shares of each character class, then length, word length and five measures of repetition and layout."""
+def text_features(text: str) -> np.ndarray:
+    """How far each statistic has come from each knot to the next, then the roots of the hashed buckets' shares."""
     data = text.encode()
-    words, lines = data.split(), [line for line in data.split(b"\n") if line.strip()]
-    if not words:
-        return [0.0] * _STATISTICS
-    shares = _CLASS_OF_BYTE @ np.bincount(np.frombuffer(data, np.uint8), minlength=256) / len(data)
-    counts = Counter(words)
-    return [
-        *shares.tolist(),
-        min(1.0, np.log(len(words)) / 12),
-        min(1.0, len(data) / len(words) / 30),
-        1 - len(counts) / len(words),
-        (max(counts.values()) - 1) / len(words),
-        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
-        sum(count for word, count in counts.items() if len(word) <= 3) / len(words),
-        sum(line.rstrip().endswith(b".") for line in lines) / len(lines),
-    ]
+    if not (counts := Counter(data.split())):
+        return np.zeros(_FEATURES, np.float32)
+    codes = np.frombuffer(data + b" ", np.uint8)
+    ramps = np.clip((_statistics(data, counts)[:, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1)
+    word_buckets = np.fromiter(map(zlib.crc32, counts), np.int64) % HASH_BUCKETS
+    words = np.bincount(word_buckets, list(counts.values()), HASH_BUCKETS)
+    pairs = np.bincount(_BUCKET_OF_PAIR[codes[:-1].astype(np.uint16) << 8 | codes[1:]], minlength=HASH_BUCKETS)
+    return np.concatenate([ramps.ravel(), np.sqrt(words / words.sum()), np.sqrt(pairs / len(data))], dtype=np.float32)
 
 
-def fit_preferences(preferred: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The weights that minimise the ridge-penalised logistic loss on feature differences, by damped Newton steps."""
-    differences = preferred - other
-    weights = np.zeros(differences.shape[1])
+def fit_preferences(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float) -> np.ndarray:
+    """The weights that minimise the ridge-penalised logistic loss on feature differences, by damped Newton steps.
+
+    Each comparison is between the rows of `features` that `winners` and `losers` name.
+    """
+    weights = np.zeros(features.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ candidate).mean() + RIDGE * candidate @ candidate / 2
+        return _mean_loss(features, winners, losers, candidate) + ridge * candidate @ candidate / 2
 
     while True:
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = RIDGE * weights - upset @ differences / len(upset)
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / len(upset) + RIDGE * np.eye(len(weights))
+        upset = np.exp(-np.logaddexp(0, _margins(features, winners, losers, weights)))
+        pull = np.bincount(winners, upset, len(features)) - np.bincount(losers, upset, len(features))
+        gradient = ridge * weights - np.einsum("i,ij->j", pull, features) / len(upset)
+        doubt = np.cumsum(upset * (1 - upset)) / len(upset)
+        drawn = np.searchsorted(doubt, (np.arange(_CURVATURE_PAIRS) + 0.5) * doubt[-1] / _CURVATURE_PAIRS)
+        differences = features[winners[drawn]].astype(float) - features[losers[drawn]]
+        curvature = differences.T @ differences * doubt[-1] / _CURVATURE_PAIRS + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
-        if step @ gradient < 1e-12:
+        if step @ gradient < 1e-9:
             return weights
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
 
 
-def _statistics() -> Column:
-    return per_text(text_statistics, "array<double>", whole_text())
+def _statistics(data: bytes, counts: Counter) -> np.ndarray:
+    """Shares of each character class, then length, word length and five measures of repetition and layout."""
+    words, lines = counts.total(), [line for line in data.split(b"\n") if line.strip()]
+    shares = _CLASS_OF_BYTE @ np.bincount(np.frombuffer(data, np.uint8), minlength=256) / len(data)
+    layout = [
+        min(1.0, np.log(words) / 12),
+        min(1.0, len(data) / words / 30),
+        1 - len(counts) / words,
+        (max(counts.values()) - 1) / words,
+        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
+        sum(count for word, count in counts.items() if len(word) <= 3) / words,
+        sum(line.rstrip().endswith(b".") for line in lines) / len(lines),
+    ]
+    return np.concatenate([shares, layout])
 
 
-def _features(statistics: np.ndarray) -> np.ndarray:
-    """How far each statistic has come from each knot to the next."""
-    ramps = np.clip((statistics[:, :, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1)
-    return ramps.reshape(len(statistics), -1).astype(np.float32)
+def _sample(texts: DataFrame, labelled: DataFrame, sizes: dict[int, int], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of at most `size` documents of each label, chosen by hash and so alike in every run."""
+    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40)
+    # Without the filter every partition would send its own first rows to be merged.
+    poor, good = (
+        labelled.where((F.col("label") == label) & (draw < (1.1 * size + 100) / sizes[label])).orderBy(draw).limit(size)
+        for label in (0, 1)
+    )
+    chosen = F.broadcast(poor.union(good).select("key", "label").distinct())
+    features = per_text(lambda text: text_features(text).tobytes(), "binary", whole_text()).alias("features")
+    described = texts.select(row_key().alias("key"), "text").join(chosen, "key").select(draw, "label", features)
+    _, labels, vectors = zip(*sorted(described.distinct().collect()))
+    return np.frombuffer(b"".join(vectors), np.float32).reshape(-1, _FEATURES), np.array(labels)
 
 
-def _piecewise(statistic: Column, weights: Column) -> Column:
-    """One statistic's features times their weights."""
-    ramps = ((statistic - low) / width for low, width in zip(_KNOTS.tolist(), np.diff(_KNOTS).tolist()))
-    return sum(weights[knot] * F.greatest(F.least(ramp, F.lit(1.0)), F.lit(0.0)) for knot, ramp in enumerate(ramps))
+def _fit_sample(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Choose the ridge on a split of the sample, unless it is too small for one, and then fit on all of it."""
+    by_label = [np.flatnonzero(labels == label) for label in (1, 0)]
+    aside, rest = zip(*(np.split(rows, [int(SET_ASIDE * len(rows))]) for rows in by_label))
 
+    def loss_aside(ridge: float) -> float:
+        return _mean_loss(features, *_compare(*aside), fit_preferences(features, *_compare(*rest), ridge))
 
-def _sample(labelled: DataFrame, label: int, size: int) -> np.ndarray:
-    """The features of some documents of one label, chosen by hash and so alike in every run."""
-    rows = labelled.where(F.col("label") == label)
-    draw = F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(1 << 40)) / (1 << 40)
-    # Without this filter every partition would send its own first rows to be merged.
-    chosen = rows.where(draw < (1.1 * size + 100) / max(rows.count(), 1)).orderBy(draw).limit(size)
-    statistics = np.array([row[0] for row in chosen.select("statistics").collect()])
-    return _features(statistics) if len(statistics) else statistics
+    ridge = min(RIDGES, key=loss_aside) if all(map(len, aside)) else max(RIDGES)
+    return fit_preferences(features, *_compare(*by_label), ridge)
 
 
 def _compare(good: np.ndarray, poor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +199,18 @@ def _compare(good: np.ndarray, poor: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return good[random.permutation(pairs) % len(good)], poor[random.permutation(pairs) % len(poor)]
 
 
+def _margins(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    strengths = np.einsum("ij,j->i", features, weights)
+    return strengths[winners] - strengths[losers]
+
+
+def _mean_loss(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, weights: np.ndarray) -> float:
+    return np.logaddexp(0, -_margins(features, winners, losers, weights)).mean()
+
+
 def _quantile(strengths: DataFrame, share: float) -> float:
     """The value half way between the weakest `share` of the strengths and the rest, from their whole histogram."""
-    histogram = strengths.toDF("strength").groupBy(F.round(F.col("strength") / _STEP)).count()
+    histogram = strengths.groupBy(F.round(F.col("strength") / _STEP)).count()
     steps, counts = np.array(sorted(histogram.collect())).T
     rejected = round(share * counts.sum())
     padded = np.concatenate([[steps[0] - 2], steps, [steps[-1] + 2]])
