@@ -51,6 +51,20 @@ def test_a_cosine_right_on_the_threshold_links(spark):
     assert_same_rows(linked(spark, rows, 0.5), [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
 
 
+def test_a_vector_travels_a_few_times_and_in_its_own_precision(spark, monkeypatch):
+    def measured(*arguments):
+        shuffled.append((found := tiles(*arguments)).selectExpr("sum(length(vectors))").first()[0])
+        return found
+
+    shuffled, tiles = [], grid_join._tiles
+    monkeypatch.setattr(grid_join, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(grid_join, "_tiles", measured)
+    vectors = np.random.default_rng(1).normal(size=(1_000, 16)).astype(np.float32)
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    assert_same_rows(linked(spark, rows, 0.75), all_pairs(rows, 0.75))
+    assert shuffled[0] <= (math.sqrt(2 * spark.sparkContext.defaultParallelism) + 1) * vectors.nbytes
+
+
 def test_distant_intervals_are_skipped():
     grid, everything = np.linspace(-1, 1, 8_192)[:, None], range(8_192)
     leaves = list(close_leaves(grid, everything, everything, 0.01))

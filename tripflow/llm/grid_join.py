@@ -3,7 +3,8 @@
 Böhm et al., "Epsilon Grid Order" (2001). Unit vectors reach a cosine exactly when they lie within some epsilon of
 each other. They are sorted by their cell in a grid of that width over the leading principal dimensions, so that an
 interval of the order fills a small box. Two intervals are joined by joining their parts, unless their boxes are more
-than epsilon apart. Spark runs the recursion down to blocks of bounded size, and each task carries it on from there.
+than epsilon apart. Spark runs the recursion down to runs of blocks, as long as a task can hold, and each task carries
+it on from there. A vector is shuffled once for each run near its own, so long runs keep the shuffle small.
 
 The join is exact. It skips much where the variance sits in a few dimensions, and little where it is spread evenly.
 """
@@ -28,10 +29,16 @@ GRID_DIMENSIONS = 8
 FAN_OUT = 8
 BLOCK_ROWS = 2048
 LEAF_ROWS = 256
+# The size of a run, unless a label has too few vectors to occupy the cluster with runs as long as that.
+RUN_BYTES = 16 << 20
 # Added to epsilon wherever something is skipped, so that rounding never costs a link.
 _ALLOWANCE = 1e-6
 
-_BLOCKS = "space string, low array<double>, high array<double>, nodes binary, copies binary, grid binary, units binary"
+_BLOCKS = (
+    "space string, low array<double>, high array<double>, size long, nodes binary, copies binary, vectors binary, "
+    "number_type string"
+)
+_FOUND = "node long, links long, root long"
 
 
 def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -58,10 +65,9 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
         distinct = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint", "space", "vector")
         points = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         points = stored(points.withColumn("node", F.monotonically_increasing_id()), scratch)
-        blocks = stored(_blocks(points, _principal_axes(points), reach), scratch)
-        tiles = _close_blocks(stored(_numbered(blocks), scratch), reach).join(blocks, "block").groupBy("tile")
-        found = tiles.applyInArrow(lambda tile: _join_tile(tile, min_cosine, reach), "node long, links long, root long")
-        found = stored(found, scratch)
+        axes = _principal_axes(points)
+        tiles = _tiles(stored(_blocks(points, axes, reach), scratch), reach, scratch).groupBy("tile")
+        found = stored(tiles.applyInArrow(lambda tile: _join_tile(tile, axes, min_cosine, reach), _FOUND), scratch)
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("node", "root"))
@@ -87,8 +93,12 @@ def _units(vectors: pa.ListArray, length: int) -> np.ndarray:
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(length, lengths.max())))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :length]
+    return _normalised(matrix)[:, :length]
+
+
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True).astype(float)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _principal_axes(points: DataFrame) -> np.ndarray:
@@ -123,13 +133,7 @@ def _blocks(points: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
             packed = []
             for start, end in runs(batch["space"].dictionary_encode().indices.to_numpy()):
                 for first in range(start, end, BLOCK_ROWS):
-                    block = batch.slice(first, min(BLOCK_ROWS, end - first))
-                    vectors = block["vector"]
-                    grid = _units(vectors, len(axes)) @ axes
-                    arrays = {"nodes": block["node"].to_numpy(), "copies": block["copies"].to_numpy(), "grid": grid}
-                    arrays["units"] = _units(vectors, len(vectors[0]))
-                    box = {"space": block["space"][0].as_py(), "low": grid.min(axis=0), "high": grid.max(axis=0)}
-                    packed.append(box | {name: array.tobytes() for name, array in arrays.items()})
+                    packed.append(_packed(batch.slice(first, min(BLOCK_ROWS, end - first)), axes))
             yield pa.RecordBatch.from_pylist(packed)
 
     order = ("space", "cell", "node")
@@ -138,28 +142,46 @@ def _blocks(points: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
     return ordered.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
-def _numbered(blocks: DataFrame) -> DataFrame:
-    """The boxes of the blocks, with each one's `place` in the order of its space."""
-    place = F.row_number().over(Window.partitionBy("space").orderBy("block")) - 1
-    return blocks.select("space", "block", "low", "high", place.cast("long").alias("place"))
-
-
-def _close_blocks(boxes: DataFrame, reach: float) -> DataFrame:
-    """The pairs of blocks that may hold a link, each as a `tile` with a row per `block`."""
+def _packed(block: pa.RecordBatch, axes: np.ndarray) -> dict:
+    """A block's box and points. Its vectors travel in single precision if that loses nothing."""
+    grid, values = _units(block["vector"], len(axes)) @ axes, block["vector"].flatten().to_numpy()
+    with np.errstate(over="ignore"):
+        values = single if np.array_equal(single := values.astype(np.float32), values) else values
+    arrays = {"nodes": block["node"].to_numpy(), "copies": block["copies"].to_numpy(), "vectors": values}
+    box = {"space": block["space"][0].as_py(), "low": grid.min(axis=0), "high": grid.max(axis=0), "size": values.nbytes}
+    return box | {name: array.tobytes() for name, array in arrays.items()} | {"number_type": values.dtype.name}
+
+
+def _tiles(blocks: DataFrame, reach: float, scratch: Scratch) -> DataFrame:
+    """The blocks of each `tile`: of one `run`, or of two that may hold a link between them."""
+    in_space = Window.partitionBy("space")
+    in_order = in_space.orderBy("block")
+    fewest_runs = math.sqrt(2 * blocks.sparkSession.sparkContext.defaultParallelism)
+    run_bytes = F.least(F.sum("size").over(in_space) / fewest_runs, F.lit(RUN_BYTES))
+    stretch = F.floor((F.sum("size").over(in_order) - F.col("size")) / run_bytes).alias("stretch")
+    place = F.dense_rank().over(in_space.orderBy("stretch")).cast("long") - 1
+    run = F.min("block").over(Window.partitionBy("space", "stretch"))
+    boxes = blocks.select("space", "block", "low", "high", stretch).withColumns({"place": place, "run": run})
+    boxes = stored(boxes, scratch)
+    return _close_runs(boxes, reach).join(boxes.select("run", "block"), "run").join(blocks, "block")
+
+
+def _close_runs(boxes: DataFrame, reach: float) -> DataFrame:
+    """The pairs of runs that may hold a link, each as a `tile` with a row per `run`. A run's boxes share a `place`."""
     last = boxes.agg(F.max("place")).first()[0] or 0
-    pairs = boxes.where("place = 0").select("space", F.lit(0).alias("left"), F.lit(0).alias("right"))
+    pairs = boxes.select("space", F.lit(0).alias("left"), F.lit(0).alias("right")).distinct()
     spans = [FAN_OUT**level for level in range(64) if FAN_OUT**level <= last] or [1]
     for span in reversed(spans):
         intervals = boxes.groupBy("space", F.floor(F.col("place") / span).alias("interval")).agg(
-            F.struct(_corner(F.min, "low"), _corner(F.max, "high"), F.min("block").alias("block")).alias("box")
+            F.struct(_corner(F.min, "low"), _corner(F.max, "high"), F.min("run").alias("run")).alias("box")
         )
         for side in ("left", "right"):
             first = F.col(side).cast("long") * FAN_OUT
             parts = pairs.withColumn(side, F.explode(F.sequence(first, first + FAN_OUT - 1)))
             pairs = parts.drop(f"{side}_box").join(intervals.toDF("space", side, f"{side}_box"), ["space", side])
         pairs = pairs.where((F.col("left") <= F.col("right")) & (_squared_gap("left_box", "right_box") <= reach**2))
-    tile = F.array_distinct(F.array("left_box.block", "right_box.block"))
-    return pairs.select(tile.alias("tile"), F.explode(tile).alias("block"))
+    tile = F.array_distinct(F.array("left_box.run", "right_box.run"))
+    return pairs.select(tile.alias("tile"), F.explode(tile).alias("run"))
 
 
 def _corner(extreme: Callable[[Column], Column], name: str) -> Column:
@@ -174,23 +196,30 @@ def _squared_gap(one: str, other: str) -> Column:
     return sum(gap(axis) ** 2 for axis in range(GRID_DIMENSIONS))
 
 
-def _join_tile(tile: pa.Table, min_cosine: float, reach: float) -> pa.Table:
-    """Join one block with itself or with another: for each linked `node`, its `links` and the `root` of its group."""
-    nodes, copies, grid, units = (
-        np.frombuffer(b"".join(tile[name].to_pylist()), kind)
-        for name, kind in (("nodes", np.int64), ("copies", np.int64), ("grid", float), ("units", float))
-    )
-    grid, units = grid.reshape(len(nodes), -1), units.reshape(len(nodes), -1)
-    first = range(len(tile["nodes"][0].as_py()) // nodes.itemsize)
+def _join_tile(tile: pa.Table, axes: np.ndarray, min_cosine: float, reach: float) -> pa.Table:
+    """Join one run with itself or with another: for each linked `node`, its `links` and the `root` of its group."""
+    blocks = tile.sort_by("block").to_pylist()
+    nodes, copies = (np.frombuffer(b"".join(block[name] for block in blocks), np.int64) for name in ("nodes", "copies"))
+    sizes = [len(block["nodes"]) // nodes.itemsize for block in blocks]
+    vectors = (np.frombuffer(block["vectors"], block["number_type"]) for block in blocks)
+    units = np.concatenate([_normalised(values.reshape(size, -1)) for values, size in zip(vectors, sizes)])
+    grid = units[:, : len(axes)] @ axes[: units.shape[1]]
+    first = range(sum(size for block, size in zip(blocks, sizes) if block["run"] == blocks[0]["run"]))
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
+    # Merging groups takes a pass over all points, so links wait until there are as many of them.
+    waiting, count = [np.zeros((2, 0), np.int64)], 0
     for left, right in close_leaves(grid, first, range(len(first), len(nodes)) or first, reach):
         is_link = units[left.start : left.stop] @ units[right.start : right.stop].T >= min_cosine
         ones, others = np.nonzero(np.triu(is_link, 1) if left == right else is_link)
         ones, others = ones + left.start, others + right.start
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
-        merge_groups(roots, ones, others)
+        waiting.append(np.stack([ones, others]))
+        if (count := count + len(ones)) > len(nodes):
+            merge_groups(roots, *np.concatenate(waiting, axis=1))
+            waiting, count = waiting[:1], 0
+    merge_groups(roots, *np.concatenate(waiting, axis=1))
     lowest = nodes.copy()
     np.minimum.at(lowest, roots, nodes)
     return pa.table({"node": nodes, "links": links, "root": lowest[roots]}).filter(links > 0)
