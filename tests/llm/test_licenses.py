@@ -63,6 +63,18 @@ def test_the_report(spark, tmp_path):
     assert_same_rows(jobs.license_findings(spark, str(tmp_path)), expected)
 
 
+def test_a_template_of_several_paragraphs_matches_its_copy_but_not_its_heading(spark):
+    licence = "\n\n".join(["Made Up Licence", *(f"{text_of(paragraph, 30)}." for paragraph in range(3))])
+    scanned = scan_licenses(documents(spark, [(1, licence), (2, "A made up licence")]), {"own": [licence]})
+    assert_same_rows(scanned.selectExpr("doc_id", "inline(matches)"), [(1, block, "own", 1.0) for block in (1, 2, 3)])
+
+
+def test_each_creative_commons_licence_gets_its_own_label(spark):
+    names = ["CC BY", "CC BY-SA", "CC BY-ND", "CC BY-NC", "CC BY-NC-ND", "CC BY-NC-SA"]
+    scanned = scan_licenses(documents(spark, enumerate(f"License: {name} 4.0" for name in names)))
+    assert_same_rows(scanned.select("doc_id", "matches.label"), enumerate([n.lower().replace(" ", "-")] for n in names))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 

@@ -13,6 +13,7 @@ import re
 import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tripflow.llm.columns import with_computed
 from tripflow.llm.tables import stored
 
 CONTAINMENT = 0.8
+# In a template of several blocks, one with fewer tokens is taken for a heading, unless none is longer.
+HEADING_TOKENS = 5
 
 # Names that give a licence away, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -36,8 +39,10 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "cc-by": ["Creative Commons Attribution 4.0 International", "under CC BY 4.0"],
+    "cc-by": ["Creative Commons Attribution 4.0 International", "CC BY 4.0"],
     "cc-by-nc": ["Creative Commons Attribution-NonCommercial", "CC BY-NC"],
+    "cc-by-nc-nd": ["Creative Commons Attribution-NonCommercial-NoDerivatives", "CC BY-NC-ND"],
+    "cc-by-nc-sa": ["Creative Commons Attribution-NonCommercial-ShareAlike", "CC BY-NC-SA"],
     "cc-by-nd": ["Creative Commons Attribution-NoDerivatives", "CC BY-ND"],
     "cc-by-sa": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
     "cc0": ["CC0 1.0 Universal"],
@@ -75,6 +80,7 @@ def scan_licenses(
     `mentions` are the places where a phrase's words stand in a row, as `word` (from 0) and `label`. `matches` are the
     blocks that hold at least `containment` of a template, as `block` (from 0), `label` and `containment`. Both are
     sorted and list every case, tied or not. A-Z counts as a-z, and ASCII other than letters and digits parts words.
+    Templates are cut into blocks like texts. A label such as cc-by-nc gives way in a block that also has cc-by-nc-sa.
 
     A null or empty text has no words and finds nothing; a text of any length is read whole. Rows with null or
     repeated ids each get their own result, an empty table gives none, and other columns are ignored. The templates
@@ -87,10 +93,15 @@ def scan_licenses(
     matched = _containment_join(blocks, template_sets, _rarest_first(blocks, vocabulary))
     listed = F.sort_array(F.collect_set(F.struct("block", "label", "containment")))
     found = matched.groupBy("row").agg(listed.alias("found"))
-    matches = F.coalesce("found", F.array()).alias("matches")
+    matches = F.coalesce(F.filter("found", _is_most_specific), F.array()).alias("matches")
     return scanned.join(found, "row", "left").select("doc_id", "n_words", "mentions", matches)
 
 
+def _is_most_specific(match: Column) -> Column:
+    prefix = F.concat(match["label"], F.lit("-"))
+    return ~F.exists("found", lambda other: (other["block"] == match["block"]) & other["label"].startswith(prefix))
+
+
 def _words_of(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(_LOWER_ASCII))
 
@@ -102,11 +113,12 @@ def _template_sets(templates: Mapping[str, Sequence[str]], containment: float) -
     sets = []
     for label, sentences in templates.items():
         for sentence in sentences:
-            words = _words_of(sentence)
-            if not (tokens := {f"{first} {second}" for first, second in zip(words, words[1:])}):
+            blocks = [set(map(" ".join, pairwise(_words_of(block)))) for block in re.split(_BLOCK_END, sentence)]
+            if not (longest := max(map(len, blocks))):
                 raise ValueError(f"a template needs two words or more: {sentence!r}")
-            needed = math.ceil(Fraction(str(containment)) * len(tokens))
-            sets.append({"label": label, "tokens": tokens, "needed": needed})
+            for tokens in (block for block in blocks if len(block) >= min(longest, HEADING_TOKENS)):
+                needed = math.ceil(Fraction(str(containment)) * len(tokens))
+                sets.append({"label": label, "tokens": tokens, "needed": needed})
     return sets
 
 
