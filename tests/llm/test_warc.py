@@ -6,10 +6,11 @@ import random
 import pytest
 
 from tests.llm.support import text_of
-from tests.support import assert_same_rows
-from tripflow.llm import jobs, tables
+from tests.support import assert_same_rows, read_rows
+from tripflow.llm import jobs, tables, warc
 from tripflow.llm.warc import read_warc, write_warc
 from tripflow.llm.warc_records import DamagedRecord, format_record, format_response, parse_records, parse_response
+from tripflow.sources import file_bytes
 
 LONG = text_of("long", 8_000)
 # A payload that imitates the framing around it.
@@ -63,7 +64,10 @@ def segmented(page_id: int, block: bytes, total: int | None = None) -> list[byte
     ]
 
 
-def test_scattered_segments_are_joined_and_faults_are_named(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, file_bytes.WHOLE_FILE_BYTES])
+def test_scattered_segments_are_joined_and_faults_are_named(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(file_bytes, "WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr(file_bytes, "PIECE_BYTES", 5_000)
     # These records are damaged on purpose.
     block = format_response(LONG.encode())
     records = [*segmented(1, block), segmented(1, block)[1], *segmented(2, block)[::2], *segmented(3, block)[:2]]
@@ -102,6 +106,18 @@ def test_no_damaged_byte_raises_anything_else():
             continue
 
 
+def test_the_job_equals_a_plain_version_on_a_whole_table_with_a_huge_page(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 2 << 20)
+    rows = [(row["page_id"], row["url"], row["html"]) for row in read_rows(sample_dir, "pages")]
+    rows.append((-1, "u", LONG * 200))
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    first, expected = {html: page_id for page_id, _, html in sorted(rows, reverse=True)}, []
+    for page_id, _, html in rows:
+        record = ("response", None) if first[html] == page_id else ("revisit", first[html])
+        expected.append((page_id, len(html.encode()), digest(html), *record, None))
+    assert_same_rows(jobs.archived_pages(spark, str(tmp_path)).drop("segments"), expected)
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     pages(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert_same_rows(jobs.archived_pages(spark, str(tmp_path)), [])

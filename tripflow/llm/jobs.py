@@ -80,7 +80,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{Scratch(spark).path}/archives"
     warc.write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "segments", "problem")
-    return warc.read_warc(spark, folder).select(*columns)
+    return warc.read_warc(spark, folder, with_payloads=False).select(*columns)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

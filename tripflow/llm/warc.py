@@ -11,17 +11,20 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.llm.columns import whole_text
-from tripflow.llm.tables import look_up, stored
+from tripflow.llm.tables import is_small, stored
 from tripflow.llm.warc_records import (
     DamagedRecord,
     format_record,
@@ -30,9 +33,14 @@ from tripflow.llm.warc_records import (
     parse_response,
     response_head,
 )
+from tripflow.operators.skew import skew_join
 from tripflow.scratch import Scratch
+from tripflow.sources import file_bytes, range_tasks
+from tripflow.sources.files import described
 
 SEGMENT_BYTES = 32 << 10
+# The most bytes of record blocks in one written file, before compression.
+FILE_BYTES = 1 << 30
 _MAX_SEGMENT_BYTES = 8 << 20
 _BATCH_BYTES = 4 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
@@ -45,6 +53,8 @@ _CAPTURES = (
     "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, "
     "refers_to long, segments int, problem string"
 )
+# A finished capture, or else a segment.
+_PARSED = f"{_PARTS}, payload binary, payload_bytes long, payload_digest string, segments int"
 _HEADERS = ("page_id", "url", "record_type", "stated_digest", "refers_to")
 
 
@@ -60,7 +70,8 @@ def write_warc(
     Of equal payloads of at least `min_revisit_bytes`, the one with the smallest `page_id` is the response and the
     others revisit it. A null id comes last and ties go by `url`; rows equal in all three columns are recorded alike.
     Null html is the empty payload, and a null id or url is left out of the record. White space and control
-    characters in a url are percent-encoded. An empty table gives no records, and other columns are ignored.
+    characters in a url are percent-encoded. A page of any length is written whole, in segments of `segment_bytes`.
+    An empty table gives no records, and other columns are ignored.
     """
     if not 0 < segment_bytes <= _MAX_SEGMENT_BYTES:
         raise ValueError(f"segment_bytes must be between 1 and {_MAX_SEGMENT_BYTES}")
@@ -73,14 +84,19 @@ def write_warc(
     with Scratch(spark) as scratch:
         copies = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
         repeated = copies.agg(F.min(rank).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-        marked = look_up(digested, stored(repeated.drop("copies"), scratch), ["sha1"], "left")
+        firsts = stored(repeated.drop("copies"), scratch)
+        if is_small(firsts):
+            marked = digested.join(F.broadcast(firsts), "sha1", "left")
+        else:
+            marked = skew_join(digested, firsts, ["sha1"], "left")
         original = F.when(F.col("first") != rank, F.col("first")).alias("original")
         records = marked.select("page_id", "url", "url_hash", "payload", "sha1", original).mapInArrow(
             lambda batches: _format(batches, date, segment_bytes), "record binary"
         )
         # Spark's text writer brings the commit protocol and every file system, but insists on a separator. A gzip
         # member of under 16 MB ends in a zero byte, so that byte is left for the writer to add.
-        records.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep="\0")
+        writer = records.select(F.col("record").cast("string")).write
+        writer.option("maxRecordsPerFile", FILE_BYTES // segment_bytes).text(folder, compression="none", lineSep="\0")
 
     files = FileSystem(spark, folder)
     for name in files.names(folder):
@@ -88,29 +104,48 @@ def write_warc(
             files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """One row per response or revisit in a folder's .warc and .warc.gz files.
 
     A row has `page_id`, `url`, `record_type`, `payload` (null for a revisit), `payload_bytes` and `payload_digest`
     (base32 SHA-1) of the full payload, `refers_to` (the page that a revisit repeats), the number of `segments`, and
     a `problem`. That is null unless segments are missing or conflict, the total length, the framing or the digest is
     wrong; then there is no payload. An archive that breaks off gives its earlier records and one row with a problem.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(glob_literal(folder))
-    archives = files.select("path", "content")
-    schemas = [to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PARTS, _CAPTURES)]
 
-    def unsplit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched((_capture(part) for part in _parts(batches) if not part["number"]), schemas[1], "payload")
+    Each file is parsed once, and what it holds is kept in the shared folder; much less without `with_payloads`. A large
+    file is streamed. Spark then takes off its compression, so damage to that fails the job instead of giving a row.
+    """
+    captures = StructType.fromDDL(_CAPTURES)
+    parsed_schema, capture_schema = to_arrow_schema(StructType.fromDDL(_PARSED)), to_arrow_schema(captures)
+    unwanted = dict.fromkeys(["block"] if with_payloads else ["block", "payload"])
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched((part for part in _parts(batches) if part["number"]), schemas[0], "block")
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (part if part["number"] else _capture(part) | unwanted for part in _parts(batches))
+        return _batched(rows, parsed_schema, "block", "payload")
 
     def rejoined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(map(_capture, _rows(batches)), schemas[1], "payload")
+        return _batched((_capture(record) | unwanted for record in _rows(batches)), capture_schema, "payload")
+
+    with Scratch(spark) as scratch:
+        sources = _archive_pieces(spark, folder, scratch)
+        parsed = stored(reduce(DataFrame.union, (pieces.mapInArrow(parse, _PARSED) for pieces in sources)))
+    reassembled = reassemble(parsed.where(F.col("block").isNotNull())).mapInArrow(rejoined, captures)
+    return parsed.where(F.col("block").isNull()).select(*captures.fieldNames()).unionByName(reassembled)
+
+
+def _archive_pieces(spark: SparkSession, folder: str, scratch: Scratch) -> Iterator[DataFrame]:
+    """Tables of `file_name` and `content`, in which each archive's rows follow each other in one task."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(glob_literal(folder))
+    is_large, is_compressed = F.col("size_bytes") > file_bytes.WHOLE_FILE_BYTES, F.col("file_name").endswith(".gz")
+    yield described(listing, "content").where(~is_large).select("file_name", "content")
 
-    reassembled = reassemble(archives.mapInArrow(segments, _PARTS)).mapInArrow(rejoined, _CAPTURES)
-    return archives.mapInArrow(unsplit, _CAPTURES).unionByName(reassembled)
+    large = described(listing).where(is_large)
+    if compressed := list(file_bytes.stored_sizes(large.where(is_compressed))):
+        cut = partial(range_tasks.cut_into_pieces, piece_bytes=file_bytes.PIECE_BYTES)
+        yield file_bytes.read_lines(spark, compressed).mapInArrow(cut, from_arrow_schema(range_tasks.PIECE_SCHEMA))
+    if large.where(~is_compressed).count():
+        pieces = file_bytes.read_pieces(large.where(~is_compressed), scratch)
+        yield pieces.repartition("file_name").sortWithinPartitions("file_name", "offset")
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
@@ -176,9 +211,9 @@ def _record_id(page: dict, sha1: bytes, segment: int = 1) -> str:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for archive in _rows(batches):
+    for file_name, pieces in groupby(_rows(batches), itemgetter("file_name")):
         try:
-            for fields, block in parse_records(archive["content"]):
+            for fields, block in parse_records(map(itemgetter("content"), pieces)):
                 if fields.get("warc-type") in ("response", "revisit", "continuation"):
                     yield {
                         "origin": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
@@ -192,7 +227,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                         "refers_to": _number(fields, "refers-to-page-id"),
                     }
         except DamagedRecord as error:
-            yield {"number": None, "url": archive["path"], "problem": str(error)}
+            yield {"number": None, "url": file_name, "problem": str(error)}
 
 
 def _capture(record: dict) -> dict:
@@ -227,12 +262,12 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, step).to_pylist()
 
 
-def _batched(rows: Iterable[dict], schema: pa.Schema, bulk: str) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches of a bounded size, most of which is in the column `bulk`."""
+def _batched(rows: Iterable[dict], schema: pa.Schema, *bulk: str) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of a bounded size, most of which is in the columns `bulk`."""
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += len(row.get(bulk) or b"") + 256
+        size += sum(len(row.get(name) or b"") for name in bulk) + 256
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0

@@ -3,7 +3,7 @@
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 CHUNK_BYTES = 8 << 10
@@ -30,10 +30,25 @@ def response_head(fields: Mapping[str, object]) -> bytes:
     return _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", **fields})
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or compressed archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
+class _Joined(io.RawIOBase):
+    """Some pieces as one stream, of which only the current piece is in memory."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        if not (size := self._current.readinto(buffer)):
+            self._current = io.BytesIO(next(self._pieces, b""))
+        return size or self._current.readinto(buffer)
+
+
+def parse_records(archive: bytes | Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, by lower-case name, and the block of each record of a plain or compressed archive, or its pieces."""
+    stream = io.BufferedReader(_Joined([archive] if isinstance(archive, bytes) else archive))
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     try:
         while version := stream.readline():
