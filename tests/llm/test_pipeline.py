@@ -5,7 +5,7 @@ from tests.llm.support import text_of
 from tests.support import assert_same_rows
 from tripflow.llm.tables import stored
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, score string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, score string, original string"
 QUESTION = text_of("question", 25)
 # The credential is made up for the test.
 LEAK = f'{text_of("leak", 80)} token = "0123456789abcdef"'
@@ -15,7 +15,7 @@ PLANTED = {60: f"{GOOD[3]} more", 61: GOOD[4], 62: f"{text_of(62, 60)} {QUESTION
 
 
 def rows(texts):
-    return [(doc_id, text, None, "web", None if text is None else len(text), "a", "b") for doc_id, text in texts]
+    return [(doc_id, text, None, "web", None if text is None else len(text), *"abc") for doc_id, text in texts]
 
 
 def write_tables(spark, folder, texts):
@@ -59,5 +59,14 @@ def test_null_and_empty_texts_pass_a_stage_that_has_nothing_against_them(spark,
     assert_same_rows(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), docs.collect())
 
 
+def test_the_end_of_a_very_long_text_decides_its_fate(spark, tmp_path):
+    long = text_of("long", 100_000)
+    folder = write_tables(spark, tmp_path, [(1, f"{long} {QUESTION}"), (2, f"{long} {LEAK}")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name in ("quality", "decontamination", "secrets"):
+        docs = stored(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    assert_same_rows(docs, rows([(2, f"{long} {LEAK}".replace("0123456789abcdef", "<redacted>"))]))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), [])

@@ -1,4 +1,8 @@
-"""The operators as steps of a corpus pipeline. Each takes documents and, but for packing, returns documents."""
+"""The operators as steps of a corpus pipeline. Each takes documents and, but for packing, returns documents.
+
+Every stage reads texts of any length whole, gives no rows for an empty table, and passes further columns through,
+whatever their names.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of `benchmark`. Null and empty texts stay."""
+    """Drop every row whose text holds an item of `benchmark`.
+
+    Null and empty texts stay. Repeated rows share their fate, and a text that holds several items goes like any other.
+    """
     return decontamination.remove_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
