@@ -75,10 +75,13 @@ def new_rides_in_order(deliveries: DataFrame, stored: DataFrame, order: str, ind
     the distinct rows of its first delivery, and a row without an id enters once per delivery that holds it.
     """
     rows = deliveries.select(*TRIP_COLUMNS, order)
-    first = rows.groupBy("ride_id").agg(F.min(order).alias("_first"))
-    first = first.join(known_ids(rows, stored, index), "ride_id", "left_anti")
-    enters = F.col("ride_id").isNull() | (F.col(order) == F.col("_first"))
-    return skew_join(rows, first, ["ride_id"], "left").where(enters).drop("_first").distinct()
+    known, are_few = _match_ids(rows, stored, index)
+    first = rows.groupBy("ride_id").agg(F.min(order).alias("_first")).join(known, "ride_id", "left_anti")
+    if are_few:
+        marked = rows.join(F.broadcast(first), "ride_id", "left")
+    else:
+        marked = skew_join(rows, first, ["ride_id"], "left")
+    return marked.where(F.col("ride_id").isNull() | (F.col(order) == F.col("_first"))).drop("_first").distinct()
 
 
 def newest_versions(deliveries: DataFrame, order: str) -> DataFrame:

@@ -65,7 +65,7 @@ def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id
         landing = warehouse.raw_zone.land(due)
         warehouse.replace_staging_table(month)
         staged = stage_landing(warehouse, landing, scratch)
-        if not staged.accepted_months(landing):
+        if not staged.accepted_months:
             return LoadResult([], 0, staged.rejected, _report_missing(warehouse, [month]))
         inserted = merge_new_rides(table, staged.trips, month, run_id)
     logger.info("loaded %s: %d rows inserted", month, inserted)
@@ -101,7 +101,7 @@ def backfill(
         months = [month for month in months_due(warehouse.spark, first_run, as_of) if month not in loaded]
         landing = warehouse.raw_zone.land(scan_archives(archives, months))
         staged = stage_landing(warehouse, landing, scratch)
-        accepted = staged.accepted_months(landing)
+        accepted = staged.accepted_months
         missing = _report_missing(warehouse, [month for month in months if month not in accepted])
         inserted = table.append(_inserts(table, staged.trips, accepted), months=accepted)
     logger.info("loaded %d months: %d rows inserted", len(accepted), inserted)

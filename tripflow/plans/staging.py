@@ -12,6 +12,9 @@ from tripflow.sources.raw_zone import Landing, archive_key, landed_month
 from tripflow.sources.trip_csv import parse_records
 from tripflow.sources.warehouse import Warehouse
 
+# The keys of up to this many rejected archives, 39 characters each, are broadcast.
+BROADCAST_ARCHIVES = 100_000
+
 _VERDICT = ["archive", "load_month", "reason", "bad_records", "archive_key"]
 
 
@@ -21,23 +24,23 @@ class StagedArchives:
 
     trips: DataFrame
     rejected: DataFrame
-
-    def accepted_months(self, landing: Landing) -> list[str]:
-        """The months that have an archive which was not rejected."""
-        if self.rejected.isEmpty():
-            return landing.months
-        accepted = landing.archives().join(self.rejected.select("archive"), "archive", "left_anti")
-        return sorted(row.load_month for row in accepted.select("load_month").distinct().collect())
+    accepted_months: list[str]
 
 
 def stage_landing(warehouse: Warehouse, landing: Landing, scratch: Scratch) -> StagedArchives:
     """Parse the landed files once, and reject whole every archive that is unusable or holds a bad record."""
     records = scratch.keep(parse_records(landing.files))
-    unfit = _verdicts(landing, records).where(F.col("reason").isNotNull())
-    rejected = warehouse.report("rejected_archives", unfit)
+    verdicts, is_unfit = scratch.keep(_verdicts(landing, records)), F.col("reason").isNotNull()
+    unfit, months = verdicts.agg(F.count_if(is_unfit), F.collect_set(F.when(~is_unfit, F.col("load_month")))).first()
+    rejected = warehouse.report("rejected_archives", verdicts.where(is_unfit), unfit)
+
     origin = (landed_month("file_name").alias("load_month"), archive_key("file_name").alias("archive_key"))
-    rows = records.select(*TRIP_COLUMNS, *origin)
-    return StagedArchives(skew_join(rows, rejected.select("archive_key"), ["archive_key"], "left_anti"), rejected)
+    rows, keys = records.select(*TRIP_COLUMNS, *origin), rejected.select("archive_key")
+    if unfit > BROADCAST_ARCHIVES:
+        rows = skew_join(rows, keys, ["archive_key"], "left_anti")
+    elif unfit:
+        rows = rows.join(F.broadcast(keys), "archive_key", "left_anti")
+    return StagedArchives(rows, rejected, sorted(months))
 
 
 def audit_landing(landing: Landing) -> DataFrame:

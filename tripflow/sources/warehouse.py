@@ -178,11 +178,11 @@ class Warehouse:
         location = self.path("derived", name, "current")
         return self.spark.read.parquet(location) if self.files.exists(location) else None
 
-    def report(self, topic: str, findings: DataFrame) -> DataFrame:
-        """Store a run's findings under reports/<topic>/, log how many there are, and return them as stored."""
+    def report(self, topic: str, findings: DataFrame, count: int | None = None) -> DataFrame:
+        """Store a run's findings under reports/<topic>/, log their `count`, and return them as stored."""
         path = self.path("reports", topic, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
         stored = write_and_read(findings, path, self.spark)
-        if count := stored.count():
+        if count := stored.count() if count is None else count:
             logger.warning("%d %s; see %s", count, topic.replace("_", " "), path)
         return stored
 
