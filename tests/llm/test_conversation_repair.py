@@ -11,7 +11,7 @@ from tests.llm import plain
 from tests.llm.support import sha256, turns_table
 from tests.support import assert_same_rows, records, rows
 from tripflow.llm import tables
-from tripflow.llm.conversation_repair import repair_conversations
+from tripflow.llm.conversation_repair import repair_conversations, repaired_turns
 from tripflow.llm.conversations import in_segments
 from tripflow.llm.summaries import summarize_repairs
 from tripflow.llm.turn_edits import CLOSING, END, START, Costs, as_one_step, best_route, plan_edits, steps_of
@@ -64,9 +64,11 @@ def test_a_repair_worked_out_by_hand(spark):
         (5, "assistant", "Bye."),
         (6, "assistant", " "),
     ]
-    (repair,) = records(repair_conversations(turns_table(spark, [(9, *turn) for turn in reversed(said)])))
+    repaired = repair_conversations(turns_table(spark, [(9, *turn) for turn in reversed(said)]))
+    (repair,) = records(repaired)
     mended = [*said[:2], said[3], (None, "user", ""), said[4]]
     assert [tuple(turn.values()) for turn in repair.pop("turns")] == mended
+    assert rows(repaired_turns(repaired)) == [(9, place, *turn[1:]) for place, turn in enumerate(mended)]
     faults = {"gaps": 2, "blank": 1, "duplicate": 1, "truncated": 1, "illegal": 3}
     assert repair == {"conv_id": 9, "segment": 0, "n_segments": 1, "audit": "KKDKIKD", "cost": 9, **faults}
 

@@ -60,6 +60,13 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), segment_turns
     return repaired.unionByName(_repaired(_in_context(cut, costs, segment_turns), costs))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """Repaired conversations as a table of turns again. The new numbers ascend, but jump between segments."""
+    turns = repaired.select("conv_id", "segment", F.posexplode("turns").alias("place", "said"))
+    number = F.shiftleft("segment", 32) + F.col("place")
+    return turns.select("conv_id", number.alias("turn"), "said.role", "said.text")
+
+
 def _with_own_firsts(whole: DataFrame) -> DataFrame:
     """Add `firsts`, the places of the turns whose role and text are new."""
     spoken = with_computed(whole, spoken=F.arrays_zip("turns.role", "turns.text"))
