@@ -1,5 +1,6 @@
 """Session set-up. The jobs also run in a session built elsewhere, whatever its time zone."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts chmod for each local file and folder. This halves the cost of a start.
+    DEFAULT_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
