@@ -1,5 +1,7 @@
 """Array helpers for code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -23,6 +25,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker have freed. Both Arrow's allocator and glibc's would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and end of each stretch of equal values."""
     return pairwise([*np.flatnonzero(run_starts(values)).tolist(), len(values)])

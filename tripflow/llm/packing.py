@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import offsets, run_starts, text_slices
+from tripflow.llm.arrays import offsets, release_memory, run_starts, text_slices
 from tripflow.llm.columns import whole_text
 from tripflow.llm.hilbert import hilbert_keys
 from tripflow.llm.tables import stored
@@ -48,11 +48,13 @@ def pack_documents(
     id_type = np.dtype("<u2" if max(Vocabulary(definition).size - 1, end_id) < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from (_encode(part, shared.value, end_id, id_type) for part in text_slices(batches))
+        release_memory()
+
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    encoded = texts.mapInArrow(
-        lambda batches: (_encode(part, shared.value, end_id, id_type) for part in text_slices(batches)),
-        "doc_id long, curve_key long, doc_tokens long, ids binary",
-    )
+    encoded = texts.mapInArrow(encode, "doc_id long, curve_key long, doc_tokens long, ids binary")
     encoded = stored(encoded.withColumns({"ids_hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}))
     shared.unpersist()
 

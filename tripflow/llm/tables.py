@@ -10,11 +10,17 @@ from tripflow.session import default_settings
 
 # A table of narrow, fixed-width rows is broadcast up to this many of them: some tens of megabytes.
 BROADCAST_ROWS = 500_000
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch exists several times over, outside the heap and in Python, and ten thousand documents are large.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size. It lasts, as results are lazy.
+
+    A batch exists several times over, outside the heap and in Python, and ten thousand documents are large.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +32,7 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
     They go with `scratch` when that is removed. Without one they stay, for a lazy result to read.
     """
+    use_small_batches(rows.sparkSession)
     with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return (scratch or Scratch(rows.sparkSession)).keep(rows)
 
