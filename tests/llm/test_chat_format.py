@@ -39,7 +39,7 @@ def hostile_turns(chat_format: ChatFormat) -> list[tuple]:
         ("{% if loop.first %}a{% elif 's' in m.role and loop.index0 % 2 == 1 %}b{% else %}c{% endif %}", "abc"),
         ("{{ 1 + 7 % 4 - 2 }}{{ '' or 'x' }}{{ (true and 0) ~ '}}' }}", "2x0}}" * 3),
         (" a {# note #} {{- 'b\\n' -}} \n c", " a b\nc" * 3),
-        ("{% set n = 'x' %}{% if loop.last %}{% set n = n + m.role | capitalize %}{% endif %}{{ n }}", "xxxAssistant"),
+        ("{% set n = 'x' %}{% if loop.last %}{% set n = n + m.role|capitalize %}{% endif %}{{ n }}", "xxxAssistant"),
     ],
 )
 def test_the_template_language(body, rendered):
@@ -83,7 +83,8 @@ def test_what_lies_outside_the_sandbox_is_refused_when_compiling(source, complai
 
 def test_the_mask_and_the_generation_prompt():
     text, spans = CHATML.compile(add_generation_prompt=True, learn_closing=True).render(CHAT[1:])
-    assert text == "<|im_start|>user\n Hi <|im_end|>\n<|im_start|>assistant\nHé 𝒳!<|im_end|>\n<|im_start|>assistant\n"
+    turns = "<|im_start|>user\n Hi <|im_end|>\n<|im_start|>assistant\nHé 𝒳!<|im_end|>\n"
+    assert text == turns + "<|im_start|>assistant\n"
     assert [text[start:end] for start, end in spans] == ["Hé 𝒳!<|im_end|>"]
     nested = "-{% generation %}a{% generation %}b{% endgeneration %}{% endgeneration %}"
     assert compile_template(LOOP % nested).render(CHAT[:2]) == ("-ab-ab", [(1, 3), (4, 6)])

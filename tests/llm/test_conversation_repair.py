@@ -84,7 +84,8 @@ def test_messy_conversations_equal_the_plain_repair_however_they_are_cut(spark,
 def test_a_flood_under_one_id_is_cut_into_bounded_segments(spark, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     flood = spark.range(0, 30_000, 1, 4).selectExpr("7L conv_id", "if(id < 20000, null, id) turn", "'user' role")
-    whole, cut = in_segments(flood.withColumn("text", F.lit("Hi.")).union(turns_table(spark, [(8, 0, "user", "")])), 500)
+    turns = flood.withColumn("text", F.lit("Hi.")).union(turns_table(spark, [(8, 0, "user", "")]))
+    whole, cut = in_segments(turns, 500)
     assert rows(whole.select("conv_id", "n_turns")) == [(8, 1)]
     sizes = cut.select("segment", "n_segments", "turns_before", "n_turns", F.size("turns"))
     assert_same_rows(sizes, [(segment, 60, 500 * segment, 30_000, 500) for segment in range(60)])

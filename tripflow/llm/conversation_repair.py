@@ -42,8 +42,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), segment_turns
     A turn's first fault counts: `blank` if it has only white space, `duplicate` if its role and text came earlier, and
     `truncated` if it does not end in one of .!? before any white space. Blank and duplicate turns are deleted. The
     others are kept, given the role that is due, or deleted, and empty turns are inserted, whichever has the least
-    `cost`. `audit` spells the edits as K, R, D and I; of equally cheap ones it is the first in ASCII. A role is known by
-    its initial. `gaps` counts skipped turn numbers, and is null where that overflows; `illegal` counts neighbours
+    `cost`. `audit` spells the edits as K, R, D and I; of equally cheap ones it is the first in ASCII. A role is known
+    by its initial. `gaps` counts skipped turn numbers, and is null where that overflows; `illegal` counts neighbours
     whose roles must not follow each other. An inserted turn has no number.
 
     There is a row for each `segment` of `n_segments`, and nearly always just one. Over a conversation's segments

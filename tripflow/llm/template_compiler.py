@@ -7,6 +7,7 @@ the loop's body sets is forgotten at the next message, so any stretch of a conve
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from tripflow.llm.template_syntax import Node, TemplateError, parse
@@ -151,7 +152,7 @@ def _fold_call(call: Node, function: Callable) -> Node:
 def _flattened(statements: Sequence[Node]) -> Node:
     """One block without blocks inside it, in which neighbouring fixed texts are one."""
     merged = []
-    for statement in (inner for outer in statements for inner in (outer.children if outer.kind == "block" else [outer])):
+    for statement in chain.from_iterable(each.children if each.kind == "block" else [each] for each in statements):
         if (text := _fixed_text(statement)) is None:
             merged.append(statement)
         elif text:
