@@ -4,25 +4,25 @@ Shingles are 62-bit hashes. A set is known by a `fingerprint` of 16 bytes, a has
 so all copies of a text are one set from the start.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tripflow.llm.arrays import offsets, run_starts, runs, scramble, text_bytes, text_slices
+from tripflow.llm.arrays import offsets, run_starts, scramble, text_bytes, text_slices
 from tripflow.llm.columns import row_key, whole_text
+from tripflow.llm.parcels import FAN_OUT, FINGERPRINT, PARCELS, Entries, Hop, plan_hops, unpack
 from tripflow.llm.tables import shuffle_partitions
 
 # About how many shingles a task packs at a time, and how many one bucket of the shuffle holds.
 PACKED_SHINGLES = 800_000
 BUCKET_SHINGLES = 2_500_000
 
-_FINGERPRINT = np.dtype([("head", "<u8"), ("tail", "<u4"), ("size", "<u4")])
-_PARCELS = "bucket int, fingerprints binary, counts binary, shingles binary"
 # The top bit of a packed shingle says that it is already known to be shared.
 _KNOWN = np.uint64(1 << 63)
 # Words up to this long are hashed eight bytes at a time, all at once; the few longer ones singly.
@@ -48,15 +48,21 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
 def shared_shingles(documents: DataFrame, width: int, total_shingles: int, min_share: Fraction) -> DataFrame:
     """The distinct sets of which at least `min_share` occurs in other sets: `fingerprint`, `size` and `shared`.
 
-    Shingles travel packed by bucket, at little more than eight bytes each. However common one is, a batch sends a
-    single entry of it to its bucket; the others are already known to be shared and are spread over all buckets.
+    Shingles travel in parcels to the bucket of their value, and the shared ones on to the bucket of their set. However
+    common a shingle is, each batch and each bucket on the way passes on a single entry of it. The others are already
+    known to be shared, and are spread over all buckets.
     """
-    buckets = max(shuffle_partitions(documents.sparkSession), -(-total_shingles // BUCKET_SHINGLES))
-    texts = documents.select(whole_text().alias("text"))
-    by_shingle = texts.mapInArrow(lambda batches: _pack_texts(batches, width, buckets), _PARCELS)
-    by_set = by_shingle.groupBy("bucket").applyInArrow(lambda parcels: _drop_lonely(parcels, buckets), _PARCELS)
-    return by_set.groupBy("bucket").applyInArrow(
-        lambda parcels: _gather(parcels, min_share), "fingerprint binary, size long, shared array<long>"
+    least = min(shuffle_partitions(documents.sparkSession), FAN_OUT)
+    first, *further = plan_hops(max(least, -(-total_shingles // BUCKET_SHINGLES)))
+    texts, batch_size = documents.select(whole_text().alias("text")), PACKED_SHINGLES
+    parcels = texts.mapInArrow(lambda batches: _pack_texts(batches, width, batch_size, first), PARCELS)
+    for hop in further:
+        parcels = _relay(parcels, Entries.distinct, _send_by_shingle, hop)
+    parcels = _relay(parcels, _drop_lonely, _send_by_set, first)
+    for hop in further:
+        parcels = _relay(parcels, Entries.distinct, _send_by_set, hop)
+    return parcels.groupBy("bucket").applyInArrow(
+        lambda arrived: _gather(arrived, min_share), "fingerprint binary, size long, shared array<long>"
     )
 
 
@@ -98,82 +104,78 @@ def _fingerprint(members: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(members.tobytes())[:12] + len(members).to_bytes(4, "little")
 
 
-def _pack_texts(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _pack_texts(batches: Iterator[pa.RecordBatch], width: int, batch_size: int, hop: Hop) -> Iterator[pa.RecordBatch]:
     waiting: dict[bytes, np.ndarray] = {}
     for part in text_slices(batches):
         sets = shingle_sets(part["text"], width)
         waiting.update((_fingerprint(members), members) for members in sets if len(members))
-        if sum(map(len, waiting.values())) >= PACKED_SHINGLES:
-            yield _pack_sets(waiting, buckets)
+        if sum(map(len, waiting.values())) >= batch_size:
+            yield _pack_sets(waiting, hop)
             waiting = {}
     if waiting:
-        yield _pack_sets(waiting, buckets)
+        yield _pack_sets(waiting, hop)
 
 
-def _pack_sets(sets: dict[bytes, np.ndarray], buckets: int) -> pa.RecordBatch:
-    fingerprints = np.frombuffer(b"".join(sets), _FINGERPRINT)
-    shingles = np.concatenate(list(sets.values()))
+def _pack_sets(sets: dict[bytes, np.ndarray], hop: Hop) -> pa.RecordBatch:
+    """Batches set out from buckets all over, also equal ones of different tasks. A retried task picks the same."""
+    names = b"".join(sets)
+    fingerprints = np.frombuffer(names, FINGERPRINT)
     owners = np.repeat(np.arange(len(sets), dtype=np.int32), fingerprints["size"])
-    order = np.argsort(shingles)
-    repeats = np.flatnonzero(~run_starts(shingles[order]))
-    later, earlier = order[repeats], order[repeats - 1]
-    routes = shingles.copy()
-    routes[later] = scramble(routes[later] ^ fingerprints["head"][owners[later]])
-    shingles[later] |= _KNOWN
-    shingles[earlier] |= _KNOWN
-    return _pack(routes % buckets, fingerprints, owners, shingles)
-
-
-def _drop_lonely(parcels: pa.Table, buckets: int) -> pa.Table:
-    """Keep the shingles that two different sets hold, and pack them by set."""
-    fingerprints, owners, packed = _unpack(parcels)
-    shingles, is_shared = packed & ~_KNOWN, packed >= _KNOWN
-    order = np.argsort(shingles)
-    repeats = np.flatnonzero(~run_starts(shingles[order]))
+    origin = xxhash.xxh3_64_intdigest(names, seed=TaskContext.get().partitionId())
+    return _send_by_shingle(Entries(fingerprints, owners, np.concatenate(list(sets.values()))), origin, hop)
+
+
+def _relay(
+    parcels: DataFrame,
+    sift: Callable[[Entries], Entries],
+    send: Callable[[Entries, int, Hop], pa.RecordBatch],
+    hop: Hop,
+) -> DataFrame:
+    """Bring each bucket's parcels together, and send on what `sift` leaves of their entries."""
+
+    def pass_on(arrived: pa.Table) -> pa.Table:
+        entries, bucket = unpack(arrived)
+        return pa.table(send(sift(entries), bucket, hop))
+
+    return parcels.groupBy("bucket").applyInArrow(pass_on, PARCELS)
+
+
+def _send_by_shingle(entries: Entries, origin: int, hop: Hop) -> pa.RecordBatch:
+    """The entries are distinct, so a shingle that recurs among them is shared. They are marked so in place."""
+    targets = entries.members & ~_KNOWN
+    later, earlier = _repeats(targets)
+    targets[later] = scramble(targets[later] ^ entries.fingerprints["head"][entries.owners[later]])
+    entries.members[later] |= _KNOWN
+    entries.members[earlier] |= _KNOWN
+    return hop.send(entries, origin, targets)
+
+
+def _send_by_set(entries: Entries, origin: int, hop: Hop) -> pa.RecordBatch:
+    return hop.send(entries, origin, entries.fingerprints["head"][entries.owners])
+
+
+def _drop_lonely(entries: Entries) -> Entries:
+    """Keep the shingles that two different sets hold."""
+    shingles, is_shared = entries.members & ~_KNOWN, entries.members >= _KNOWN
+    later, earlier = _repeats(shingles)
     # Copies of one set may come from several batches. Only a change of owner makes a shingle shared.
-    entries = np.union1d(order[repeats], order[repeats - 1])
-    shared = shingles[order[repeats[owners[order[repeats]] != owners[order[repeats - 1]]]]]
-    is_shared[entries[np.isin(shingles[entries], shared)]] = True
-    owners, shingles = _distinct_by_owner(owners[is_shared], shingles[is_shared])
-    return pa.table(_pack(fingerprints["head"][owners] % buckets, fingerprints, owners, shingles))
+    value = np.cumsum(run_starts(shingles[later]))
+    changes_owner = np.bincount(value, entries.owners[later] != entries.owners[earlier])[value] > 0
+    is_shared[later[changes_owner]] = is_shared[earlier[changes_owner]] = True
+    return entries._replace(members=shingles).take(is_shared).distinct()
+
+
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all but one of each value's occurrences, by value, and for each that of the one before."""
+    order = np.argsort(values)
+    repeats = np.flatnonzero(~run_starts(values[order]))
+    return order[repeats], order[repeats - 1]
 
 
 def _gather(parcels: pa.Table, min_share: Fraction) -> pa.Table:
-    fingerprints, owners, shingles = _unpack(parcels)
-    owners, shingles = _distinct_by_owner(owners, shingles)
+    fingerprints, owners, shingles = unpack(parcels)[0].distinct()
     counts, sizes = np.bincount(owners), fingerprints["size"].astype(np.int64)
     lists = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), shingles.astype(np.int64))
     names = pa.array([fingerprint.tobytes() for fingerprint in fingerprints], pa.binary())
     sets = pa.table({"fingerprint": names, "size": sizes, "shared": lists})
     return sets.filter(counts * min_share.denominator >= sizes * min_share.numerator)
-
-
-def _distinct_by_owner(owners: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((shingles, owners))
-    owners, shingles = owners[order], shingles[order]
-    is_new = run_starts(owners) | run_starts(shingles)
-    return owners[is_new], shingles[is_new]
-
-
-def _pack(buckets: np.ndarray, fingerprints: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-    """One parcel per bucket, which names each set once. Entries must come in the order of their owners."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, owners, shingles = buckets[order], owners[order], shingles[order]
-    numbers, names, counts, contents = [], [], [], []
-    for start, end in runs(buckets):
-        firsts = np.flatnonzero(run_starts(owners[start:end]))
-        numbers.append(int(buckets[start]))
-        names.append(fingerprints[owners[start + firsts]].tobytes())
-        counts.append(np.diff(firsts, append=end - start).astype("<u4").tobytes())
-        contents.append(shingles[start:end].tobytes())
-    columns = [pa.array(numbers, pa.int32()), *(pa.array(column, pa.binary()) for column in (names, counts, contents))]
-    return pa.record_batch(columns, ["bucket", "fingerprints", "counts", "shingles"])
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct fingerprints, and for each entry its owner among them and its shingle."""
-    names, counts, shingles = (b"".join(parcels[name].to_pylist()) for name in ("fingerprints", "counts", "shingles"))
-    coded = pa.Array.from_buffers(pa.binary(16), len(names) // 16, [None, pa.py_buffer(names)]).dictionary_encode()
-    fingerprints = np.frombuffer(coded.dictionary.buffers()[1], _FINGERPRINT, len(coded.dictionary))
-    owners = np.repeat(coded.indices.to_numpy(), np.frombuffer(counts, "<u4"))
-    return fingerprints, owners, np.frombuffer(shingles, np.uint64)
