@@ -3,14 +3,16 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, smallest_reachable, text_of
 from tests.support import assert_same_rows
-from tripflow.llm import partenum, shingles
+from tripflow.llm import candidate_cells, parcels, shingles
 from tripflow.llm.partenum import near_duplicate_classes, remove_near_duplicates, set_signatures
+from tripflow.scratch import Scratch
 
 CLASHING = ("key", "fingerprint", "node", "class", "n_shingles", "document", "count")
 
@@ -56,8 +58,11 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert_same_rows(classes(spark, rows), all_pairs(rows))
 
 
-def test_a_family_that_fills_many_blocks_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(partenum, "BLOCK_SETS", 8)
+def test_a_family_that_fills_many_blocks_and_hops_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(candidate_cells, "BLOCK_SETS", 8)
+    monkeypatch.setattr(candidate_cells, "BLOCK_SKETCHES", 8)
+    monkeypatch.setattr(candidate_cells, "_COMPARISONS_PER_MOVE", 0)
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     monkeypatch.setattr(shingles, "PACKED_SHINGLES", 1)
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 100)
     rng, words = random.Random(2), prose("family", 24)
@@ -67,6 +72,41 @@ def test_a_family_that_fills_many_blocks_loses_no_link(spark, monkeypatch):
     assert_same_rows(classes(spark, rows, min_similarity=0.6, shingle_words=2), expected)
 
 
+def test_pages_of_stock_paragraphs_are_told_apart_before_their_sets_move(spark, monkeypatch):
+    rng, stock = random.Random(3), [text_of(("stock", number), 30) for number in range(24)]
+    pages = [" ".join([text_of("frame", 60), *sorted(rng.sample(stock, 6))]) for _ in range(500)]
+    narrow, given_cells = candidate_cells._narrow, []
+
+    def counting(cells, *arguments):
+        given_cells.append(cells.count())
+        return narrow(cells, *arguments)
+
+    monkeypatch.setattr(candidate_cells, "_narrow", counting)
+    assert_same_rows(classes(spark, list(enumerate(pages))), all_pairs(list(enumerate(pages))))
+    sketches_moved, sets_moved = given_cells
+    assert 0 < sets_moved < len(pages) < sketches_moved / 10
+
+
+def test_only_a_crowded_cell_of_strangers_is_split_by_signature(spark):
+    strangers = [(1, 1 + node % 50, node) for node in range(100, 1_100)]
+    family = [(2, signature, node) for node in range(100, 1_100) for signature in (60, 61, 62)]
+    few = [(3, 70 + node, node) for node in range(100, 110)]
+    holdings = spark.createDataFrame(strangers + family + few, "cell long, signature long, node long")
+    whole = {(cell, 0, node) for cell, _, node in family + few}
+    parts = candidate_cells.split_loose_cells(holdings, Scratch(spark))
+    assert_same_rows(parts.select("cell", "part", "node"), [*strangers, *whole])
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(1, 400), st.integers(0, 400), st.integers(0, 400), st.integers(0, 2**32))
+def test_sketches_of_any_lengths_never_overstate_a_difference(common, own, other, seed):
+    members = np.random.default_rng(seed).integers(1, 1 << 62, own + common + other).astype(np.uint64)
+    held = members[: own + common], members[own:]
+    sketches = [candidate_cells.sketch(shared, len(shared), Fraction(3, 4)).view(np.int64) for shared in held]
+    first, second = candidate_cells._folded(pa.array(sketches))
+    assert np.bitwise_count(first ^ second).sum() <= own + other
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(1, 300), st.floats(0, 1), st.integers(0, 2**32))
 def test_sets_on_the_threshold_share_a_signature(common, split, seed):

@@ -10,8 +10,8 @@ Three steps keep the candidates few, and none loses a link:
 * A shingle that no other set has is a known difference. It is counted instead of signed, and most sets go with that.
 * Signatures are taken rarest first, and only until a similar set could not have missed them all. Boilerplate comes
   last, so it rarely gathers candidates.
-* Candidates are verified in bounded blocks, and only while they are not yet known to be connected. A flood of near
-  copies costs about one comparison each.
+* Candidates are compared in bounded blocks, first by small sketches, and only while they are not yet known to be
+  connected; see `candidate_cells`.
 """
 
 import math
@@ -21,10 +21,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import offsets, scramble
+from tripflow.llm.candidate_cells import link_candidates
 from tripflow.llm.columns import row_key
 from tripflow.llm.shingles import describe_sets, shared_shingles
 from tripflow.llm.tables import look_up, stored
@@ -37,9 +38,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 # There are this many times the groups that the guarantee needs. The spare ones let common signatures be skipped.
 SPARE_GROUPS = 1.75
-# A block of candidates holds about this many sets or shingles, whichever is reached first.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 500_000
 
 _PARTS = 3
 _SUBSETS = np.array(list(combinations(range(_PARTS), _PARTS - 1)))
@@ -66,7 +64,7 @@ def near_duplicate_classes(
         members = stored(describe_sets(documents, shingle_words), scratch)
         total = members.agg(F.sum("n_shingles")).first()[0] or 0
         sets = stored(_numbered(shared_shingles(documents, shingle_words, total, similarity)), scratch)
-        links = _verify(_cells(sets, similarity, scratch), sets, similarity, scratch)
+        links = link_candidates(_cells(sets, similarity, scratch), sets, similarity, scratch)
         classes = sets.join(connected_components(links), "node", "left")
         # A set that was never a candidate is a class of its own, under its fingerprint. A node number is shorter.
         classes = classes.select("fingerprint", F.unhex(F.hex(F.coalesce("component", "node"))).alias("class"))
@@ -118,7 +116,7 @@ def _numbered(sets: DataFrame) -> DataFrame:
     """Give each set a `node` number, the lower the less of it is its own. A family's lowest is its most typical."""
     oddness = F.floor(127 * (1 - F.size("shared") / F.col("size")))
     node = F.shiftleft(oddness, 56) + F.monotonically_increasing_id()
-    return sets.withColumns({"node": node, "weight": F.size("shared")})
+    return sets.withColumns({"node": node, "n_shared": F.size("shared")})
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
@@ -147,7 +145,7 @@ def _signature_batch(signed: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
 
 def _cells(sets: DataFrame, similarity: Fraction, scratch: Scratch) -> DataFrame:
-    """Rows of `cell` and `node` such that any two similar sets are in one cell.
+    """Rows of `cell`, `signature` and `node` such that any two similar sets are in one cell.
 
     A signature's cell is the lowest node that has it, so the many signatures of one family make only a few cells.
     """
@@ -162,74 +160,4 @@ def _cells(sets: DataFrame, similarity: Fraction, scratch: Scratch) -> DataFrame
     spent = F.sum("cost").over(up_to_here(["node", "band"], *order)) - F.col("cost")
     ranked = counted.withColumn("cost", cost).withColumn("spent", spent)
     guests = ranked.where((F.col("spent") <= F.col("spare")) & (F.col("cell") != F.col("node")))
-    weighed = guests.select("cell", "node").distinct().join(sets.select("node", "weight"), "node")
-    return stored(weighed, scratch)
-
-
-def _verify(cells: DataFrame, sets: DataFrame, similarity: Fraction, scratch: Scratch) -> DataFrame:
-    """Edges that connect the same sets as all true links do.
-
-    Each block of a cell is first solved together with the cell's own node, which a family mostly links to. Only
-    those that stay apart from it are then compared with the other blocks of the cell.
-    """
-
-    def link(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(sets.select("node", "size", "shared"), "node").groupBy("cell", "row", "column")
-        roots = loaded.applyInArrow(lambda tile: _link(tile, similarity), "cell long, node long, root long")
-        return stored(roots, scratch)
-
-    def tiles(rows: DataFrame, row: Column, column: Column, probes: bool) -> DataFrame:
-        return rows.select("cell", "node", row.alias("row"), column.alias("column"), F.lit(probes).alias("probes"))
-
-    columns = stored(_block_counts(cells, "columns"), scratch)
-    guests = skew_join(cells, columns, ["cell"])
-    hosts = tiles(columns.withColumn("node", F.col("cell")), F.lit(0), _every("columns"), True)
-    first = link(tiles(guests, F.lit(0), _one_of("columns"), True).unionByName(hosts))
-
-    apart = first.where(F.col("root") != F.col("cell")).select("cell", "node")
-    apart = stored(guests.where("columns > 1").join(apart, ["cell", "node"], "left_semi"), scratch)
-    if apart.isEmpty():
-        return first.select("node", "root")
-    rows = stored(_block_counts(apart, "rows"), scratch)
-    probes = tiles(skew_join(apart, rows, ["cell"]), _one_of("rows"), _every("columns"), True)
-    targets = tiles(skew_join(guests, rows, ["cell"]), _every("rows"), _one_of("columns"), False)
-    return first.unionByName(link(probes.unionByName(targets))).select("node", "root")
-
-
-def _block_counts(cells: DataFrame, name: str) -> DataFrame:
-    blocks = F.greatest(F.count("*") / BLOCK_SETS, F.sum("weight") / BLOCK_SHINGLES)
-    return cells.groupBy("cell").agg(F.ceil(blocks).cast("int").alias(name))
-
-
-def _one_of(blocks: str) -> Column:
-    return F.pmod(F.hash("node"), F.col(blocks))
-
-
-def _every(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-
-def _link(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    """Each set's `root`: the lowest node that links of the tile's probes connect it with."""
-    tile = tile.sort_by("node").combine_chunks()
-    nodes, sizes, lists = tile["node"].to_numpy(), tile["size"].to_numpy(), tile["shared"].chunk(0)
-    lengths = lists.value_lengths().to_numpy().astype(np.int64)
-    coded = lists.flatten().dictionary_encode()
-    codes, bounds = coded.indices.to_numpy(), offsets(lengths)
-    bits, held = [], np.zeros(-(-len(coded.dictionary) // 64) * 64, bool)
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        held[codes[start:end]] = True
-        bits.append(np.packbits(held).view(np.uint64))
-        held[codes[start:end]] = False
-    bits = np.stack(bits)
-
-    roots, untried = nodes.copy(), np.ones(len(nodes), bool)
-    for probe in np.flatnonzero(tile["probes"].to_numpy()):
-        untried[probe] = False
-        needed = -(-similarity.numerator * (sizes + sizes[probe]) // (similarity.numerator + similarity.denominator))
-        others = np.flatnonzero(untried & (roots != roots[probe]) & (np.minimum(lengths, lengths[probe]) >= needed))
-        overlaps = np.bitwise_count(bits[others] & bits[probe]).sum(axis=1, dtype=np.int64)
-        if len(linked := others[overlaps >= needed[others]]):
-            joined = np.append(roots[linked], roots[probe])
-            roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"cell": tile["cell"], "node": nodes, "root": roots})
+    return stored(guests.select("cell", "signature", "node"), scratch)
