@@ -58,7 +58,7 @@ def pack_documents(
     encoded = stored(encoded.withColumns({"ids_hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}))
     shared.unpersist()
 
-    placed = encoded.join(_positions(encoded.select(*_ORDER)).hint("shuffle_hash"), "row")
+    placed = encoded.join(_positions(encoded.select(*_ORDER)), "row")
     return placed.select("doc_id", "position", "ids").mapInArrow(
         lambda batches: _cut(batches, sequence_length, id_type), _PIECES
     )
