@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm import stages
 from tripflow.llm.tables import read_corpus_table, stored
+from tripflow.scratch import Scratch
 
 STAGES = [
     ("quality", stages.drop_low_quality),
@@ -19,8 +20,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to a folder's `documents`.
+
+    Each result is written to the shared folder and read from there, and is freed once the next one is stored.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        folder = Scratch(spark)
+        docs = stored(stage(spark, docs, sf_dir), folder)
+        if previous is not None:
+            previous.remove()
+        previous = folder
     return docs
