@@ -3,18 +3,23 @@
 The merge is insert-only and matches on ride_id alone, over all days, because a correction may move a ride to
 another day. It is not a de-duplication by id: differing rows that share a new id all enter, later corrections
 are ignored, and a null id never matches anything.
+
+A delivery is read twice: once to tally its ids, and once for its rows. The tally is stored, and a lazy result reads it.
+It goes with the `scratch` folder that the caller passes, and without one stays in the shared folder.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.skew import skew_join
+from tripflow.operators.skew import heavy_among_counted, skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
+from tripflow.scratch import Scratch
 
 # A delivery whose ids take no more memory than this is matched against the table without shuffling the table.
 SMALL_DELIVERY_BYTES = 32 << 20
@@ -29,6 +34,43 @@ class IdIndex(Protocol):
         """The same for at most `count` ids, if they can be found without reading most of the stored ones."""
 
 
+@dataclass(frozen=True)
+class IdTally:
+    """A delivery's number of `rows` per ride id, null included. It gives the ids, their size and the heavy ones."""
+
+    per_id: DataFrame
+    ids: int
+    size_bytes: int
+    rows: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= SMALL_DELIVERY_BYTES
+
+    def known(self, stored: DataFrame, index: IdIndex | None) -> DataFrame:
+        """Those of the ids that are stored; see `known_ids`."""
+        ids = self.per_id.select("ride_id").dropna()
+        if self.is_small:
+            if index and (found := index.probe(ids, self.ids)) is not None:
+                return found
+            return ride_ids(stored.join(F.broadcast(ids), "ride_id", "left_semi"))
+        return index.look_up(ids) if index else ids.join(ride_ids(stored), "ride_id", "left_semi")
+
+    def join(self, delivery: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+        """Join the delivery's rows with at most one narrow row for each of its ids."""
+        if self.is_small:
+            return delivery.join(F.broadcast(facts), "ride_id", how)
+        return skew_join(delivery, facts, ["ride_id"], how, heavy_among_counted(self.per_id, ["ride_id"], self.rows))
+
+
+def tally_ids(delivery: DataFrame, scratch: Scratch | None, *measures: Column) -> IdTally:
+    """Count each id's rows, and take any further `measures` of them, in one pass over the delivery."""
+    counted = delivery.groupBy("ride_id").agg(F.count("*").alias("rows"), *measures)
+    per_id = (scratch or Scratch(delivery.sparkSession)).keep(counted)
+    totals = per_id.agg(F.count("ride_id"), F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY), F.sum("rows")).first()
+    return IdTally(per_id, *(total or 0 for total in totals))
+
+
 def ride_ids(trips: DataFrame) -> DataFrame:
     """Each non-null ride id, once."""
     return trips.select("ride_id").where(F.col("ride_id").isNotNull()).distinct()
@@ -41,8 +83,7 @@ def known_ids(source: DataFrame, stored: DataFrame, index: IdIndex | None = None
     `index` of the stored ones, or else broadcast to a scan of those. The ids of a larger delivery are shuffled to the
     index; without one the ids of both sides are shuffled, once and alone.
     """
-    known, _ = _match_ids(source, stored, index)
-    return known
+    return tally_ids(source, None).known(stored, index)
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -55,32 +96,33 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def unseen_rides(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
+def unseen_rides(
+    source: DataFrame, stored: DataFrame, index: IdIndex | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """The source rows, unchanged, whose ride id is null or nowhere in `stored`."""
-    known, are_few = _match_ids(source, stored, index)
-    if are_few:
-        return source.join(F.broadcast(known), "ride_id", "left_anti").select(*source.columns)
-    return skew_join(source, known, ["ride_id"], "left_anti")
+    tally = tally_ids(source, scratch)
+    return tally.join(source, tally.known(stored, index), "left_anti").select(*source.columns)
 
 
-def new_rides(source: DataFrame, stored: DataFrame, index: IdIndex | None = None) -> DataFrame:
+def new_rides(
+    source: DataFrame, stored: DataFrame, index: IdIndex | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """The rows that merging one delivery inserts. Folding after the join reuses any shuffle of it."""
-    return distinct_trips(unseen_rides(project_trips(source), stored, index))
+    return distinct_trips(unseen_rides(project_trips(source), stored, index, scratch))
 
 
-def new_rides_in_order(deliveries: DataFrame, stored: DataFrame, order: str, index: IdIndex | None = None) -> DataFrame:
+def new_rides_in_order(
+    deliveries: DataFrame, stored: DataFrame, order: str, index: IdIndex | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """The rows that merging several deliveries one after another would insert, found in one pass.
 
     The column `order` names a row's delivery and sorts the deliveries; it stays in the result. An id keeps
     the distinct rows of its first delivery, and a row without an id enters once per delivery that holds it.
     """
     rows = deliveries.select(*TRIP_COLUMNS, order)
-    known, are_few = _match_ids(rows, stored, index)
-    first = rows.groupBy("ride_id").agg(F.min(order).alias("_first")).join(known, "ride_id", "left_anti")
-    if are_few:
-        marked = rows.join(F.broadcast(first), "ride_id", "left")
-    else:
-        marked = skew_join(rows, first, ["ride_id"], "left")
+    tally = tally_ids(rows, scratch, F.min(order).alias("_first"))
+    first = tally.per_id.select("ride_id", "_first").join(tally.known(stored, index), "ride_id", "left_anti")
+    marked = tally.join(rows, first, "left")
     return marked.where(F.col("ride_id").isNull() | (F.col(order) == F.col("_first"))).drop("_first").distinct()
 
 
@@ -96,16 +138,3 @@ def without_equal_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str
     renamed = others.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
     equal = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns))
     return rows.join(renamed, equal, "left_anti")
-
-
-def _match_ids(source: DataFrame, stored: DataFrame, index: IdIndex | None) -> tuple[DataFrame, bool]:
-    """The known ids, and whether the delivery's ids, which include them, are few enough to broadcast."""
-    delivered = source.select("ride_id").dropna()
-    count, size = delivered.agg(F.count("*"), F.sum(F.octet_length("ride_id") + _BYTES_PER_ENTRY)).first()
-    if (size or 0) <= SMALL_DELIVERY_BYTES:
-        if index and (found := index.probe(ride_ids(source), count)) is not None:
-            return found, True
-        return ride_ids(stored.join(F.broadcast(delivered), "ride_id", "left_semi")), True
-    if index:
-        return index.look_up(ride_ids(source)), False
-    return ride_ids(source).join(ride_ids(stored), "ride_id", "left_semi"), False

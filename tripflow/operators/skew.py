@@ -26,12 +26,14 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Each holds a fixed share of a partition, so the number of partitions bounds theirs whatever the data. The estimate
     comes from a sample of the key columns. It only steers how work is split, never a result.
     """
-    room = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PARTITION_SHARE)
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
     estimates = sampled.rollup("key").agg((F.count("*") / SAMPLE_FRACTION).cast("long").alias("rows"))
-    sizes = dict(estimates.where(F.col("rows") >= HEAVY_ROWS).orderBy(F.desc("rows")).limit(room + 1).collect())
-    total = sizes.pop(None, 0)
-    return {key: size for key, size in sizes.items() if size * room >= total}
+    return _heaviest(estimates)
+
+
+def heavy_among_counted(counts: DataFrame, keys: Sequence[str], total: int) -> dict[int, int]:
+    """The same, exactly, where each key's `rows` and their `total` have been counted already."""
+    return _heaviest(counts.select(F.xxhash64(*keys).alias("key"), "rows"), total)
 
 
 def is_among(keys: Sequence[str], heavy: Collection[int]) -> Column:
@@ -73,5 +75,13 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return skew_join(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
 
 
+def _heaviest(counts: DataFrame, total: int = 0) -> dict[int, int]:
+    """The heavy ones among the `rows` of each `key`. The row of a null key, if there is one, holds the total."""
+    room = math.ceil(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PARTITION_SHARE)
+    sizes = dict(counts.where(F.col("rows") >= HEAVY_ROWS).orderBy(F.desc("rows")).limit(room + 1).collect())
+    total = sizes.pop(None, total)
+    return {key: size for key, size in sizes.items() if size * room >= total}
+
+
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

@@ -45,8 +45,9 @@ def merge_new_rides(table: TripTable, source: DataFrame, month: str, run_id: str
 
     Merging a month again adds its rows without an id again, unless it is a retry under the same `run_id`.
     """
-    with table.writing():
-        return table.append(new_rides(source, table.scan(), table.ride_index()), run_id and f"run {run_id}", [month])
+    with table.writing(), Scratch(table.spark) as scratch:
+        inserts = new_rides(source, table.scan(), table.ride_index(), scratch)
+        return table.append(inserts, run_id and f"run {run_id}", [month])
 
 
 def load_month(warehouse: Warehouse, archives: DataFrame, run_date: date, run_id: str | None = None) -> LoadResult:
@@ -103,7 +104,7 @@ def backfill(
         staged = stage_landing(warehouse, landing, scratch)
         accepted = staged.accepted_months
         missing = _report_missing(warehouse, [month for month in months if month not in accepted])
-        inserted = table.append(_inserts(table, staged.trips, accepted), months=accepted)
+        inserted = table.append(_inserts(table, staged.trips, accepted, scratch), months=accepted)
     logger.info("loaded %d months: %d rows inserted", len(accepted), inserted)
     publish_models(warehouse, materialize)
     return LoadResult(accepted, inserted, staged.rejected, missing)
@@ -120,7 +121,8 @@ def backfill_staged(table: TripTable, staged: DataFrame, months_per_pass: int =
         months = sorted({row.load_month for row in staged.select("load_month").distinct().collect()} - loaded)
         for first in range(0, len(months), months_per_pass):
             batch = months[first : first + months_per_pass]
-            table.append_month_by_month(_inserts(table, staged, batch), "position", batch)
+            with Scratch(table.spark) as scratch:
+                table.append_month_by_month(_inserts(table, staged, batch, scratch), "position", batch)
     return months
 
 
@@ -130,7 +132,7 @@ def _report_missing(warehouse: Warehouse, months: list[str]) -> list[str]:
     return months
 
 
-def _inserts(table: TripTable, staged: DataFrame, months: list[str]) -> DataFrame:
+def _inserts(table: TripTable, staged: DataFrame, months: list[str], scratch: Scratch) -> DataFrame:
     """What merging the months in the given order adds to the table, with each row's month as `position`."""
     deliveries = staged.where(F.col("load_month").isin(months)).withColumn("position", month_position(months))
-    return new_rides_in_order(deliveries, table.scan(), "position", table.ride_index())
+    return new_rides_in_order(deliveries, table.scan(), "position", table.ride_index(), scratch)

@@ -51,9 +51,9 @@ def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:
     days = [first + timedelta(days=offset) for offset in range((following - first).days)]
     started_at = F.col("started_at")
     began_in_month = (started_at >= midnight(F.lit(first))) & (started_at < midnight(F.lit(following)))
-    with table.writing():
+    with table.writing(), Scratch(table.spark) as scratch:
         remaining = table.stored().where(~table.on_dates(days) | F.col(DAY).isNull())
-        table.replace_days(new_rides(staged.where(began_in_month), remaining), days, drops_ids=True)
+        table.replace_days(new_rides(staged.where(began_in_month), remaining, scratch=scratch), days, drops_ids=True)
 
 
 def compact(table: TripTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Day]:

@@ -53,7 +53,7 @@ def ingest_new_archives(
                 arrival = F.struct("modified_at", "archive").alias("arrival")
                 arrivals = work.keep(landing.archives().select("archive_key", arrival))
                 deliveries = skew_join(staged.trips, arrivals, ["archive_key"])
-                inserts = new_rides_in_order(deliveries, table.scan(), "arrival", table.ride_index())
+                inserts = new_rides_in_order(deliveries, table.scan(), "arrival", table.ride_index(), work)
                 table.append(inserts, f"{prefix}{last}")
             after_merge()
 
@@ -118,7 +118,7 @@ def pass_on_unseen_rides(warehouse: Warehouse, staged: DataFrame, trips: DataFra
     def append(batch: DataFrame, change: str, scratch: Scratch) -> None:
         if table.folder.is_applied(change):
             return
-        unseen = scratch.keep(new_rides(batch, trips, index).withColumn("row_hash", F.xxhash64(*TRIP_COLUMNS)))
+        unseen = scratch.keep(new_rides(batch, trips, index, scratch).withColumn("row_hash", F.xxhash64(*TRIP_COLUMNS)))
         if weeks := table.periods_of(unseen).intersection(table.dates()):
             recurring = scratch.keep(unseen.join(table.read(weeks).select("row_hash"), "row_hash", "left_semi"))
             suspects = table.read(table.periods_of(recurring)).join(recurring, "row_hash", "left_semi")
