@@ -15,6 +15,7 @@ from tripflow.models.stored import update_models
 from tripflow.plans import loading, maintenance, retention
 from tripflow.schema import STAGED_SCHEMA
 from tripflow.session import build_session
+from tripflow.sources.change_feed import UnknownReaderError
 from tripflow.sources.files import list_files, watch_files
 from tripflow.sources.journal import ChangeInProgressError
 from tripflow.sources.lease import WriteConflictError
@@ -25,6 +26,7 @@ from tripflow.streaming.ingest import ingest_new_archives, report_empty_archives
 
 _JOB_PACKAGES = ("models", "sources", "plans", "streaming", "audits", "reports", "network", "learning")
 _ARCHIVES = "*.zip"
+_REFUSALS = (loading.MissingMonthError, WriteConflictError, ChangeInProgressError, UnsafeStoreError, UnknownReaderError)
 
 
 def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -44,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tripflow").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (loading.MissingMonthError, WriteConflictError, ChangeInProgressError, UnsafeStoreError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"tripflow: {error}") from error
 
 
@@ -107,6 +109,14 @@ def _expire(options: argparse.Namespace) -> None:
         print("freed" if row.freed else "unneeded", row.kind, row.size_bytes, row.path, sep="\t")
 
 
+def _readers(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    if options.release:
+        retention.release_reader(warehouse, options.release)
+    for row in (retention.Backlog._fields, *retention.reader_backlogs(warehouse)):
+        print(*row, sep="\t")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in dataset_jobs().items():
         print(f"{name:38}{inspect.getdoc(job).splitlines()[0]}")
@@ -163,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "rewrite the days that have many small files", stored)
     expire = add("expire", _expire, "list the replaced files and past changes that nobody needs any more", stored)
     expire.add_argument("--keep-days", type=float, default=0, help="leave out what is younger than this (0)")
+    readers = add("readers", _readers, "list who follows the trip table, and the changes that wait for them", stored)
+    readers.add_argument("--release", metavar="READER", help="first give up on this reader, so its backlog can expire")
     add("jobs", _list_jobs, "list the jobs that `run` knows")
     run = add("run", _run, "run a report, audit or model over a dataset folder")
     run.add_argument("job", choices=dataset_jobs(), metavar="job", help="a name from `tripflow jobs`")

@@ -10,6 +10,7 @@ storage's own retention rule or for an operator to delete.
 import logging
 from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,15 @@ logger = logging.getLogger(__name__)
 _REPORT = pa.schema([("path", pa.string()), ("kind", pa.string()), ("size_bytes", pa.int64()), ("freed", pa.bool_())])
 
 
+class Backlog(NamedTuple):
+    """The last version that a reader has taken, and the number and size of the changes that wait for it."""
+
+    reader: str
+    version: int
+    changes: int
+    size_bytes: int
+
+
 def expire_history(warehouse: Warehouse, keep: timedelta = timedelta(0)) -> DataFrame:
     """Report each folder that is no longer needed and older than `keep`, with its size and whether it was `freed`.
 
@@ -49,6 +59,23 @@ def trim_feed(warehouse: Warehouse) -> None:
         warehouse.files.remove_if_made_here(path)
 
 
+def reader_backlogs(warehouse: Warehouse) -> list[Backlog]:
+    """What each reader of the trip table keeps from expiring, the slowest first. It may run beside a load."""
+    feed = warehouse.change_feed
+    sizes, backlogs = feed.sizes(), []
+    for reader, reached in feed.readers().items():
+        waiting = [size for version, size in sizes.items() if version > reached]
+        backlogs.append(Backlog(reader, reached, len(waiting), sum(waiting)))
+    return sorted(backlogs, key=lambda backlog: (backlog.version, backlog.reader))
+
+
+def release_reader(warehouse: Warehouse, reader: str) -> None:
+    """Give up on a reader, so that its backlog can expire. If it comes back, it starts again from the whole table."""
+    folder = JournaledFolder(warehouse.spark, warehouse.trip_location)
+    with folder.writing():
+        warehouse.change_feed.release(reader, folder.version)
+
+
 def storage_by_day(table: TripTable) -> DataFrame:
     """Each day's trips, with the size of the table's live files and that of everything in its folder."""
     live = sum(size.size_bytes for size in table.sizes().values())

@@ -1,7 +1,7 @@
 """What each change did to the trip table, kept for the readers that follow it.
 
     <table>/_changes/<version>-<id>/       the rows that the change added, with `sign` 1, and removed, with -1
-    <table>/_readers/<name>/<version>/     how far each reader has come
+    <table>/_readers/<name>/<version>/     how far each reader has come; with `released` in it, it was given up
 
 A correction is the removal of the old row and the addition of the new one, so any sum over the table can be kept
 right by adding up signed rows. Compaction changes no row and leaves no entry. Nothing is kept while there is no reader,
@@ -24,6 +24,10 @@ SIGN = "sign"
 _CHANGES, _READERS = "_changes", "_readers"
 
 
+class UnknownReaderError(LookupError):
+    """No reader of that name follows the table."""
+
+
 def signed(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """Trips as the rows of a feed."""
     additions = project_trips(added).withColumn(SIGN, F.lit(1))
@@ -39,9 +43,23 @@ class ChangeFeed:
         self._location = self._files.qualify(location)
 
     def readers(self) -> dict[str, int]:
-        """Each reader with the last version that it has taken."""
+        """Each reader that has not been released, with the last version that it has taken."""
         folder = f"{self._location}/{_READERS}"
-        return {name: self._files.highest_number(f"{folder}/{name}") for name in self._files.names(folder)}
+        progress = ((name, self._files.highest_number(f"{folder}/{name}")) for name in self._files.names(folder))
+        return {name: last for name, last in progress if not self._files.exists(f"{folder}/{name}/{last}/released")}
+
+    def release(self, reader: str, version: int) -> None:
+        """Keep no more changes for a reader. The caller holds the table's turn, and `version` is the table's own.
+
+        The mark lies at that version, so a late acknowledgement of an earlier one does not bring the reader back.
+        """
+        if (reached := self.readers().get(reader)) is None:
+            raise UnknownReaderError(f"{self._location} keeps no changes for a reader named {reader!r}")
+        self._files.make_folder(f"{self._location}/{_READERS}/{reader}/{max(version, reached)}/released")
+
+    def sizes(self) -> dict[int, int]:
+        """The bytes kept for each version."""
+        return {version: self._files.size(path).size_bytes for version, path in self._entries()}
 
     def record(self, rows: DataFrame, draft: str, version: int) -> None:
         """Add signed rows to the draft of the change that they describe, so that both take effect together."""
