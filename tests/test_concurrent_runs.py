@@ -15,11 +15,12 @@ from tripflow.plans import loading, maintenance
 from tripflow.scratch import materialize
 from tripflow.session import default_settings
 from tripflow.sources import journal
-from tripflow.sources.dataset import read_trips, stream_table
+from tripflow.sources.dataset import read_trips
 from tripflow.sources.journal import ChangeInProgressError, at_one_version
 from tripflow.sources.lease import LEASE_SECONDS, WAIT_SECONDS, Lease, WriteConflictError
 from tripflow.sources.trip_table import TripTable, read_trip_files
 from tripflow.sources.warehouse import TRIP_TABLE, Warehouse
+from tripflow.streaming.followers import DailyTripCounts
 
 
 def ids(warehouse: Warehouse) -> list[str]:
@@ -69,7 +70,7 @@ def test_every_kind_of_second_writer_is_refused_and_changes_nothing(spark, wareh
         lambda: maintenance.compact(second),
         lambda: second.append(staged),
         lambda: second.subscribe("reader"),
-        lambda: stream_table(spark, other.root, "trips"),
+        lambda: DailyTripCounts().follow(other, other),
     ]
     with first.writing():
         before = contents(warehouse)

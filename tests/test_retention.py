@@ -12,8 +12,10 @@ from tests.test_trip_table import Stopped, failing_table
 from tripflow import filesystem
 from tripflow.audits.intake import IntakeLog
 from tripflow.plans import jobs, maintenance
-from tripflow.plans.retention import expire_history
+from tripflow.plans.retention import expire_history, reader_backlogs, release_reader
 from tripflow.schema import TRIP_COLUMNS
+from tripflow.sources.change_feed import UnknownReaderError
+from tripflow.streaming.followers import DailyTripCounts
 
 
 def expired(warehouse, **options) -> list[tuple[str, bool]]:
@@ -66,6 +68,32 @@ def test_a_change_is_kept_until_the_slowest_reader_has_taken_it(spark, warehouse
     assert expired(warehouse) == [("taken_changes", True)]
 
 
+def test_a_released_reader_holds_nothing_back_and_starts_afresh(spark, warehouse):
+    def counted() -> list[tuple]:
+        return rows(DailyTripCounts().follow(warehouse, warehouse).select("TripsCount"))
+
+    def load(ride_id: str) -> None:
+        warehouse.ensure_trip_table().append(trips_frame(spark, [trip(ride_id)]))
+
+    load("a")
+    assert counted() == [(1,)]
+    load("b")
+    (backlog,) = reader_backlogs(warehouse)
+    assert (backlog.reader, backlog.changes) == ("daily_trip_counts", 1) and backlog.size_bytes > 0
+    assert expired(warehouse) == []
+
+    release_reader(warehouse, backlog.reader)
+    load("c")
+    warehouse.change_feed.acknowledge(backlog.reader, backlog.version + 1)
+    assert reader_backlogs(warehouse) == [] and expired(warehouse) == [("taken_changes", True)]
+    with pytest.raises(UnknownReaderError):
+        release_reader(warehouse, backlog.reader)
+
+    assert counted() == [(3,)]
+    load("d")
+    assert counted() == [(4,)] and [backlog.changes for backlog in reader_backlogs(warehouse)] == [0]
+
+
 @pytest.mark.parametrize(("renames", "stored"), [(0, 0), (1, 1)])
 def test_a_draft_goes_only_after_its_change_has_been_completed_or_given_up(spark, warehouse, renames, stored):
     with pytest.raises(Stopped):

@@ -21,7 +21,6 @@ from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.schema import STAGED_SCHEMA, TRIP_SCHEMA
 from tripflow.sources.files import ANY_AGE
 from tripflow.sources.journal import at_one_version
-from tripflow.sources.trip_table import feed_location
 
 # How much of a backlog a stream takes on at a time, and so the most that a stop makes it do again.
 BATCH_BYTES = 1 << 40
@@ -62,16 +61,21 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_trips")
 
 
+def is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder's trips are a table that loads change in place."""
+    location = table_path(data_dir, "trips")
+    return FileSystem(spark, location).exists(f"{location}/_journal")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A table's files as a stream, in batches of about `batch_bytes`, or else all that have arrived at once.
 
-    A warehouse's trip table rewrites its files, so there the stream is that of the rows which merges inserted.
+    A warehouse's trip table rewrites its files, so a stream would count rows twice, and it is refused.
     """
+    if table == "trips" and is_warehouse(spark, data_dir):
+        raise ValueError(f"the trips in {data_dir} are rewritten in place; follow them with streaming.followers")
     reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    location = table_path(data_dir, table)
-    if table == "trips" and FileSystem(spark, location).exists(f"{location}/_journal"):
-        return reader.parquet(glob_literal(feed_location(spark, location)))
     # A stream takes no single file by name, but it does take a pattern.
     return reader.parquet(f"{glob_literal(str(data_dir))}/{{{table}.parquet}}")

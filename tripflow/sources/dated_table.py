@@ -34,6 +34,14 @@ def days_of(rows: DataFrame, day: Column) -> set[Day]:
     return {parse_day(text) for (text,) in rows.select(day.alias("day")).distinct().selectExpr("string(day)").collect()}
 
 
+def on_days(column: str, days: Iterable[Day]) -> Column:
+    """Whether a date column holds one of some days, in a form that prunes partitions."""
+    days = set(days)
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}, key=str))
+    dated = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    return dated | F.col(column).isNull() if None in days else dated
+
+
 def spread_over_tasks(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Shuffle rows for writing: small partitions share a task and a large one is split over as many as it needs."""
     return rows.hint("rebalance", _DATE_BUCKETS, *partition_columns)
@@ -102,10 +110,7 @@ class DatedTable:
 
     def on_dates(self, dates: Iterable[Day]) -> Column:
         """A condition that prunes the table to some of its partitions."""
-        dates = set(dates)
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None}, key=str))
-        dated = F.expr(f"{self.date_column} IN ({listed})") if listed else F.lit(False)
-        return dated | F.col(self.date_column).isNull() if None in dates else dated
+        return on_days(self.date_column, dates)
 
     def dates(self) -> list[Day]:
         return [parse_day(name.partition("=")[2]) for name in self.folder.partitions()]

@@ -1,7 +1,7 @@
 """The trip table: one partition per UTC start day, each file ordered by start and then end station id.
 
 Companions live in its folder once somebody has asked for them, and from then on change with it atomically: an index
-of its ride ids, the signed rows of each change, and for Spark's file streams a copy of all rows that merges inserted.
+of its ride ids, and the signed rows of each change.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from tripflow.filesystem import FileSystem, glob_literal
 from tripflow.functions.time import utc_date
 from tripflow.schema import TRIP_COLUMNS, TRIP_SCHEMA, project_trips
-from tripflow.scratch import write_and_read
 from tripflow.sources.change_feed import SIGN, ChangeFeed, signed
 from tripflow.sources.dated_table import DatedTable, Day, spread_over_tasks, write_partitions
-from tripflow.sources.folder import JournaledFolder, partition_name
+from tripflow.sources.folder import partition_name
 from tripflow.sources.ride_index import RideIndex
 
 DAY = "trip_date"
 STATION_ORDER = ["start_station_id", "end_station_id"]
 
 _MONTH_CHANGE = "month "
-_FEED = "_inserted"
 
 
 def cluster_by_station(dated: DataFrame, *outer: str) -> DataFrame:
@@ -62,21 +60,6 @@ def select_trips(
     return project_trips(stored)
 
 
-def feed_location(spark: SparkSession, location: str) -> str:
-    """The folder to which every merge adds the rows it inserts. Its files are never rewritten, so a stream can read it.
-
-    The first call starts it with the rows stored so far. That takes the table's turn, so it cannot overlap a load and
-    miss its rows. Compaction, corrections and reloads rewrite rows and add nothing to it.
-    """
-    if not FileSystem(spark, location).exists(f"{location}/{_FEED}"):
-        folder = JournaledFolder(spark, location)
-        with folder.writing(), folder.draft() as draft:
-            if not folder.files.exists(f"{location}/{_FEED}"):
-                write_and_read(project_trips(read_trip_files(spark, location)), f"{draft.path}/{_FEED}")
-                folder.publish(draft.path)
-    return f"{location}/{_FEED}"
-
-
 class TripTable(DatedTable):
     """The stored trips, and the record of which months have been merged into them."""
 
@@ -154,10 +137,7 @@ class TripTable(DatedTable):
         return written.get["rows"]
 
     def _accompany_inserts(self, draft: str) -> Sequence[str]:
-        inserted = cache(lambda: project_trips(read_trip_files(self.spark, draft)))
-        if self.folder.files.exists(f"{self.folder.path}/{_FEED}"):
-            write_and_read(inserted(), f"{draft}/{_FEED}")
-        return self._accompany(draft, lambda: signed(inserted()))
+        return self._accompany(draft, cache(lambda: signed(read_trip_files(self.spark, draft))))
 
     def _accompany(self, draft: str, changed: Callable[[], DataFrame], drops_ids: bool = False) -> Sequence[str]:
         """Add to a draft what the readers and the index must know of it. Returns the folders that it outdates."""

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import cached_property, partial
 from typing import Self
@@ -12,17 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import FileSystem, glob_literal
-from tripflow.schema import TRIP_SCHEMA
+from tripflow.schema import TRIP_SCHEMA, project_trips
 from tripflow.scratch import Scratch, write_and_read
 from tripflow.sources.change_feed import ChangeFeed, signed
 from tripflow.sources.dataset import table_path
-from tripflow.sources.dated_table import sql_text
+from tripflow.sources.dated_table import Day, on_days, sql_text
 from tripflow.sources.folder import JournaledFolder
 from tripflow.sources.journal import at_one_version
 from tripflow.sources.period_table import PeriodTable
 from tripflow.sources.raw_zone import RawZone
 from tripflow.sources.stores import open_safe_store
-from tripflow.sources.trip_table import TripTable, read_trip_files, select_trips
+from tripflow.sources.trip_table import DAY, TripTable, read_trip_files, select_trips
 
 logger = logging.getLogger(__name__)
 
@@ -98,8 +98,14 @@ class Warehouse:
 
         It changes nothing and may run beside a load: it gives the rows before that, the rows after it, or an error.
         """
-        read = partial(read_trip_files, self.spark, self.trip_location)
-        return select_trips(at_one_version(self.spark, self.trip_location, read), start, end, stations)
+        return select_trips(self._dated_trips(), start, end, stations)
+
+    def read_days(self, days: Iterable[Day]) -> DataFrame:
+        """The stored trips that began on some days, read as safely as by `read_trips`."""
+        return project_trips(self._dated_trips().where(on_days(DAY, days)))
+
+    def _dated_trips(self) -> DataFrame:
+        return at_one_version(self.spark, self.trip_location, partial(read_trip_files, self.spark, self.trip_location))
 
     def follow_trips(self, reader: str, target: PeriodTable, take: Callable[[DataFrame, int, str], None]) -> int:
         """Hand a derived table the signed trips that it has not seen, exactly once, and return the version reached.

@@ -2,15 +2,21 @@
 
 Each takes in the table's new files and then stops. Given the same `warehouse` again it goes on from there, also
 after a failure; without one it starts afresh in a new warehouse in the shared folder.
+
+If the folder is itself a warehouse, the aggregates of trips follow its table's changes, corrections included. Without
+a `warehouse` to come back to they just read that table, so that it keeps no changes for them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import utc_date
-from tripflow.sources.dataset import read_trips, stream_table
+from tripflow.plans.maintenance import upsert_corrections
+from tripflow.sources.dataset import is_warehouse, read_staged, read_trips, stream_table
 from tripflow.sources.warehouse import Warehouse
-from tripflow.streaming import ingest, live_models
+from tripflow.streaming import followers, ingest, live_models
 
 
 def ingest_arriving_archives(
@@ -39,29 +45,46 @@ def stream_unseen_rides(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def stream_daily_trip_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the daily counts by rider and bike type current."""
-    trips = stream_table(spark, data_dir, "trips")
-    return live_models.daily_trip_counts(warehouse or Warehouse.temporary(spark), trips)
+    return _live(spark, data_dir, warehouse, live_models.daily_trip_counts, followers.DailyTripCounts())
 
 
 def stream_weekly_station_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep weekly departures and arrivals per station current."""
-    trips = stream_table(spark, data_dir, "trips")
-    return live_models.weekly_station_counts(warehouse or Warehouse.temporary(spark), trips)
+    return _live(spark, data_dir, warehouse, live_models.weekly_station_counts, followers.WeeklyStationCounts())
 
 
 def stream_avg_trip_duration(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the average trip length by rider type, bike type and weekday current."""
-    trips = stream_table(spark, data_dir, "trips")
-    return live_models.avg_trip_duration(warehouse or Warehouse.temporary(spark), trips)
+    return _live(spark, data_dir, warehouse, live_models.avg_trip_duration, followers.AvgTripDuration())
 
 
 def stream_sliding_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each station's departures per hour, in windows that open every half hour."""
-    trips = stream_table(spark, data_dir, "trips")
-    return live_models.sliding_station_demand(warehouse or Warehouse.temporary(spark), trips)
+    return _live(spark, data_dir, warehouse, live_models.sliding_station_demand, followers.SlidingStationDemand())
 
 
 def stream_station_busy_spells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each station's spells of departures that are at most half an hour apart."""
-    trips = stream_table(spark, data_dir, "trips")
-    return live_models.station_busy_spells(warehouse or Warehouse.temporary(spark), trips)
+    return _live(spark, data_dir, warehouse, live_models.station_busy_spells, followers.StationBusySpells())
+
+
+def spells_follow_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stations' busy spells right while the staged rides correct and move stored ones."""
+    warehouse, spells = Warehouse.temporary(spark), followers.StationBusySpells()
+    warehouse.ensure_trip_table().append(read_trips(spark, data_dir))
+    spells.follow(warehouse, warehouse)
+    upsert_corrections(warehouse.ensure_trip_table(), read_staged(spark, data_dir))
+    return spells.follow(warehouse, warehouse)
+
+
+def _live(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    over_files: Callable[[Warehouse, DataFrame], DataFrame],
+    over_table: followers.Follower,
+) -> DataFrame:
+    if not is_warehouse(spark, data_dir):
+        return over_files(warehouse or Warehouse.temporary(spark), stream_table(spark, data_dir, "trips"))
+    source = Warehouse(spark, data_dir).reopened()
+    return over_table.follow(source, warehouse) if warehouse else over_table.snapshot(source)

@@ -23,6 +23,7 @@ SPELL_GAP_SECONDS = 30 * 60
 # A week's appended counts are folded into the others once they are this many times as numerous. Each fold is then
 # paid for by the rows since the last one, and all folds together rewrite at most one and a half times the input.
 FOLD_RATIO = 2
+SPELL_COLUMNS = ["Station", "first_departure", "last_departure", "departures"]
 
 _WINDOW_KEYS = ["Station", "window_start", "window_end"]
 
@@ -65,7 +66,7 @@ def sliding_station_demand(
         totals = (F.sum(name).alias(name) for name in ("departures", "electric_departures"))
         return rows.groupBy(*_WINDOW_KEYS).agg(*totals)
 
-    departures = _departures(trips)
+    departures = station_departures(trips)
     schema = _marked(windows(departures), True).schema
     table = warehouse.period_table("sliding_station_demand", schema, week_of("window_start"))
 
@@ -94,7 +95,7 @@ def station_busy_spells(warehouse: Warehouse, trips: DataFrame, gap_seconds: int
     Spells are stored by the week they end in. A batch only appends its own, so its cost does not depend on the
     history. When the backlog is through, they are united once with the stored spells that they reach.
     """
-    departures = _departures(trips).drop("rideable_type")
+    departures = station_departures(trips).drop("rideable_type")
 
     def spells(rows: DataFrame) -> DataFrame:
         return unite_spells(spell_pieces(rows, ["Station"], "started_at", gap_seconds), ["Station"], gap_seconds)
@@ -107,7 +108,12 @@ def station_busy_spells(warehouse: Warehouse, trips: DataFrame, gap_seconds: int
 
     drain(departures, warehouse.path("checkpoints", "busy_spells"), append)
     _unite_appended(table, gap_seconds)
-    return table.read().drop("folded").toDF("Station", "first_departure", "last_departure", "departures")
+    return table.read().drop("folded").toDF(*SPELL_COLUMNS)
+
+
+def station_departures(trips: DataFrame, *also: str) -> DataFrame:
+    """The trips that have a start time and a start `Station`."""
+    return trips.select(station("start"), "started_at", "rideable_type", *also).dropna(subset=["Station", "started_at"])
 
 
 def _unite_appended(table: PeriodTable, gap_seconds: int) -> None:
@@ -139,7 +145,3 @@ def _keep_current(
 
     drain(aggregate, warehouse.path("checkpoints", name), upsert, output_mode="update")
     return table.read()
-
-
-def _departures(trips: DataFrame) -> DataFrame:
-    return trips.select(station("start"), "started_at", "rideable_type").dropna(subset=["Station", "started_at"])
