@@ -1,6 +1,7 @@
 """All conversations here are made up."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.llm.support import sha256, turns_table
 from tests.support import assert_same_rows, records, rows
 from tripflow.llm.chat_format import CHATML, TAGGED, ChatFormat, format_conversations, read_turns
 from tripflow.llm.summaries import summarize_formatting
-from tripflow.llm.template_compiler import compile_template
+from tripflow.llm.template_compiler import RefusedConversationError, compile_template
 from tripflow.llm.template_syntax import Node, TemplateError
 
 CHAT = [("system", "Be brief."), ("user", " Hi "), ("assistant", "Hé 𝒳!")]
@@ -17,6 +18,17 @@ LOOP = "{%% for m in messages %%}%s{%% endfor %%}"
 # Its markers overlap themselves and each other.
 HASHES = ChatFormat("### ", ": ", "##!", ("«x»",))
 
+STRICT = """
+{%- set skipped = 1 if messages[0]['role'] == 'system' else 0 -%}
+{%- if not skipped %}[no system]{% endif -%}
+{%- for m in messages -%}
+    {%- if loop.index0 >= skipped and m.role != ('user' if (loop.index - skipped) % 2 else 'assistant') -%}
+        {{ raise_exception('turn ' ~ loop.index0 ~ ' is out of order') }}
+    {%- endif -%}
+    {% generation %}{{ m.content }}{% endgeneration %}@{{ messages[0].content }};
+{%- endfor -%}
+"""
+
 
 def hostile_turns(chat_format: ChatFormat) -> list[tuple]:
     """Texts and roles put together from markers, parts of markers and things that look like escapes."""
@@ -40,6 +52,12 @@ def hostile_turns(chat_format: ChatFormat) -> list[tuple]:
         ("{{ 1 + 7 % 4 - 2 }}{{ '' or 'x' }}{{ (true and 0) ~ '}}' }}", "2x0}}" * 3),
         (" a {# note #} {{- 'b\\n' -}} \n c", " a b\nc" * 3),
         ("{% set n = 'x' %}{% if loop.last %}{% set n = n + m.role|capitalize %}{% endif %}{{ n }}", "xxxAssistant"),
+        ("{{ m.role not in ['user', 'assistant',] }} {{ not m.role in [] }} ", "True True False True False True "),
+        ("{{ m['content'].strip().upper() | replace('H', '-') }}", "BE BRIEF.-I-É 𝒳!"),
+        ("{{ (m.role ~ ' x').title() if m.role.startswith('u') }}", "User X"),
+        ("{% if tools is defined and tools %}{{ tools }}{% elif m.name is not defined %}-{% endif %}", "---"),
+        ("{{ messages[0]['role'] }}{{ messages | length }}{{ m.role is defined }} ", "system3True " * 3),
+        ("{{ loop.index0 and 6 % loop.index0 or m.role }} ", "system user assistant "),
     ],
 )
 def test_the_template_language(body, rendered):
@@ -51,6 +69,34 @@ def test_what_the_loop_sets_is_forgotten_at_the_next_message():
     assert compile_template(LOOP % body + "{{ n }}", {"n": 1}).render(CHAT)[0] == "12 11 11 1"
 
 
+def test_a_long_chain_of_alternatives_compiles():
+    chain = " or ".join([*(f"m.role == 'tool{number}'" for number in range(60)), "m.role"])
+    assert compile_template(LOOP % f"{{{{ {chain} }}}} ").render(CHAT)[0] == "system user assistant "
+
+
+def test_a_refusal_is_raised_only_where_it_is_reached():
+    template = compile_template(LOOP % "{{ m.role != 'system' or raise_exception('no system turns') }}")
+    assert template.render(CHAT[1:])[0] == "TrueTrue"
+    with pytest.raises(RefusedConversationError, match="no system turns"):
+        template.render(CHAT)
+
+
+@pytest.mark.parametrize("segment_turns", [2, 100])
+def test_the_first_turn_and_a_refusal_reach_every_segment(spark, segment_turns):
+    roles = {"s": "system", "u": "user", "a": "assistant"}
+    chats = {1: "suaua", 2: "uaua", 3: "uauaau", 4: "a", None: "suauu"}
+    turns = [(key, turn, roles[it], f"{it}{turn}") for key, chat in chats.items() for turn, it in enumerate(chat)]
+    table = turns_table(spark, turns, ["refusal", "first_turn"])
+    pieces = records(format_conversations(table, replace(TAGGED, template=STRICT), segment_turns).orderBy("segment"))
+    texts = {key: "".join(piece["text"] for piece in pieces if piece["conv_id"] == key) for key in chats}
+    refusals = {key: f"turn {turn} is out of order" for key, turn in {3: 4, 4: 0, None: 4}.items()}
+    accepted = {1: "s0@s0;u1@s0;a2@s0;u3@s0;a4@s0;", 2: "[no system]u0@u0;a1@u0;u2@u0;a3@u0;"}
+    assert texts == accepted | dict.fromkeys(refusals, "")
+    for piece in pieces:
+        assert piece["refusal"] == refusals.get(piece["conv_id"])
+        assert bool(piece["loss_spans"]) == (piece["conv_id"] in accepted)
+
+
 def test_constants_are_folded_and_dead_branches_dropped():
     source = "{% set a = bos ~ '-' %}{% if 1 > 2 or not quiet %}loud{% else %}{{ a | upper }}{% endif %}!" + LOOP % ""
     _, text, loop = compile_template(source, {"bos": "<s>", "quiet": True}).tree.children
@@ -64,6 +110,10 @@ def test_constants_are_folded_and_dead_branches_dropped():
         (LOOP % "{{ ''.__class__ }}", "expected the end of the tag"),
         (LOOP % "{{ open('notes') }}", "expected the end of the tag"),
         (LOOP % "{{ m.role | eval }}", "no filter"),
+        (LOOP % "{{ '{0.__class__}'.format(m.role) }}", "no filter or method"),
+        (LOOP % "{{ messages[1].role }}", "not among the names"),
+        (LOOP % "{% if loop.last %}{% set a = 1 %}{% endif %}{{ a is defined }}", "only some branches"),
+        (LOOP % "{{ [1, 2 }}", "expected ','"),
         (LOOP % "{% include 'other' %}", "expected a statement or endfor"),
         (LOOP % "{% if loop.last %}{% set a = 1 %}{% endif %}{{ a }}", "not among the names"),
         (LOOP % "{{ '%999999999d' % 1 }}", "does not apply"),

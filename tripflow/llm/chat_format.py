@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import per_row
-from tripflow.llm.conversations import SEGMENT_TURNS, in_segments
-from tripflow.llm.template_compiler import CompiledTemplate, compile_template
+from tripflow.llm.conversations import SEGMENT_TURNS, conversation_key, in_segments
+from tripflow.llm.tables import stored
+from tripflow.llm.template_compiler import CompiledTemplate, RefusedConversationError, compile_template
+from tripflow.operators.skew import skew_join
 
 TURN_TEMPLATE = r"""
 {%- for message in messages -%}
@@ -98,20 +100,51 @@ def format_conversations(
     segments in order, and spans count from their own segment's start. An empty table gives no rows; see
     `conversations` for nulls, ties, repeated rows, long texts and further columns. A faulty template raises
     `TemplateError` before any job starts.
+
+    If the template calls `raise_exception`, all segments of that conversation have no text and no spans, and give the
+    first reason as `refusal`. For the others it is null.
     """
     template = chat_format.compile(**constants)
-    rendered = per_row(
-        lambda roles, texts, earlier, total: template.render(list(zip(roles, texts)), earlier, total),
-        "struct<text: string, loss_spans: array<struct<start: long, end: long>>>",
-        "turns.role",
-        "turns.text",
-        "turns_before",
-        "n_turns",
-    )
-    segments = in_segments(turns, segment_turns).together()
+    whole, cut = in_segments(turns, segment_turns)
+    own_first = F.get("turns", 0) if template.reads_first_message else F.lit(None).cast("struct<text: string>")
+    formatted = _rendered(whole.withColumn("first_turn", own_first), template)
+    if cut is None:
+        return formatted
+    cut = _with_first_turn(cut) if template.reads_first_message else cut.withColumn("first_turn", own_first)
+    cut = _rendered(cut, template)
+    return formatted.unionByName(_refused_as_a_whole(stored(cut)) if template.can_refuse else cut)
+
+
+def _rendered(segments: DataFrame, template: CompiledTemplate) -> DataFrame:
+    def render(roles: list[str], texts: list[str], earlier: int, total: int, first: dict | None) -> tuple:
+        first_message = first and (first["role"], first["text"])
+        try:
+            return *template.render(list(zip(roles, texts)), earlier, total, first_message), None
+        except RefusedConversationError as refusal:
+            return "", [], str(refusal)
+
+    result = "struct<text: string, loss_spans: array<struct<start: long, end: long>>, refusal: string>"
+    rendered = per_row(render, result, "turns.role", "turns.text", "turns_before", "n_turns", "first_turn")
     return segments.withColumn("rendered", rendered).select("conv_id", "segment", "n_segments", "rendered.*")
 
 
+def _with_first_turn(segments: DataFrame) -> DataFrame:
+    openings = segments.where(F.col("turns_before") == 0)
+    return _with_facts(segments, openings.select(conversation_key(), F.get("turns", 0).alias("first_turn")))
+
+
+def _refused_as_a_whole(formatted: DataFrame) -> DataFrame:
+    refused = formatted.where(F.col("refusal").isNotNull()).groupBy(conversation_key())
+    judged = _with_facts(formatted.drop("refusal"), refused.agg(F.min_by("refusal", "segment").alias("refusal")))
+    is_refused, nothing = F.col("refusal").isNotNull(), {"text": F.lit(""), "loss_spans": F.array()}
+    return judged.withColumns({name: F.when(is_refused, none).otherwise(F.col(name)) for name, none in nothing.items()})
+
+
+def _with_facts(segments: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to each segment the one row that `facts` may have for its `conversation`."""
+    return skew_join(segments.select("*", conversation_key()), facts, ["conversation"], "left").drop("conversation")
+
+
 def read_turns(chat_format: ChatFormat = TAGGED) -> Column:
     """The `role` and `text` of each closed turn in a formatted `text`, found by the markers alone."""
 

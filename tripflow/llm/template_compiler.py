@@ -1,14 +1,15 @@
 """Compiling a chat template to Python closures.
 
-The sandbox is a closed list of names, operators and filters, checked when compiling. No attribute of a Python object
-is ever looked up, nothing is evaluated as Python, and the only loop is one pass over the messages. As in Jinja, what
-the loop's body sets is forgotten at the next message, so any stretch of a conversation can be rendered on its own.
+The sandbox is a closed list of names, operators, filters and methods, checked when compiling. No attribute of a Python
+object is ever looked up, nothing is evaluated as Python, and the only loop is one pass over the messages. As in Jinja,
+what the loop's body sets is forgotten at the next message. Of the other messages a template sees only the first and
+their number, so any stretch of a conversation can be rendered on its own.
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
-from typing import NamedTuple
+from typing import NamedTuple, NoReturn
 
 from tripflow.llm.template_syntax import Node, TemplateError, parse
 
@@ -21,13 +22,33 @@ _OPERATORS = {
     ">": operator.gt,
     ">=": operator.ge,
     "in": lambda part, text: part in text,
+    "not in": lambda part, text: part not in text,
+    "list": lambda *items: list(items),
     "+": operator.add,
     "-": operator.sub,
     "~": lambda left, right: f"{left}{right}",
     "%": lambda left, right: operator.index(left) % right,
 }
-_FILTERS = {"trim": str.strip, "lower": str.lower, "upper": str.upper, "capitalize": str.capitalize, "length": len}
+# What a template can call on a string, as a filter or as a method.
+_ON_STRINGS = {"lower": str.lower, "upper": str.upper, "capitalize": str.capitalize, "replace": str.replace}
+_FILTERS = _ON_STRINGS | {"trim": str.strip, "length": len}
+_METHODS = _ON_STRINGS | {
+    "strip": str.strip,
+    "lstrip": str.lstrip,
+    "rstrip": str.rstrip,
+    "title": str.title,
+    "startswith": str.startswith,
+    "endswith": str.endswith,
+}
 _LOOP_FIELDS = ("index", "index0", "first", "last", "length")
+_FIRST_MESSAGE = ("messages.0.role", "messages.0.content")
+_MESSAGE_COUNT = "messages | length"
+# Stands for a name that only some branches have set.
+_UNSURE = Node("unsure")
+
+
+class RefusedConversationError(Exception):
+    """A template called `raise_exception`."""
 
 
 class Output:
@@ -50,6 +71,7 @@ class Output:
             self.spans.append((start, self.length))
 
 
+Message = tuple[str, str]
 Value = Callable[[dict], object]
 Statement = Callable[[dict, Output], None]
 
@@ -63,12 +85,24 @@ class CompiledTemplate(NamedTuple):
     each: Statement
     after: Statement
 
+    @property
+    def reads_first_message(self) -> bool:
+        return any(node.kind == "name" and node.value in _FIRST_MESSAGE for node in _walk(self.tree))
+
+    @property
+    def can_refuse(self) -> bool:
+        return any(node.kind == "refusal" for node in _walk(self.tree))
+
     def render(
-        self, messages: Sequence[tuple[str, str]], earlier: int = 0, total: int | None = None
+        self, messages: Sequence[Message], earlier: int = 0, total: int | None = None, first: Message | None = None
     ) -> tuple[str, list[tuple[int, int]]]:
-        """The text and generated spans of (role, content) pairs, which follow `earlier` ones of `total`."""
+        """The text and generated spans of (role, content) pairs. Raises `RefusedConversationError`.
+
+        If they are a stretch of a conversation, they follow `earlier` ones of `total`, which began with `first`.
+        """
         total = len(messages) if total is None else total
-        names, output = {}, Output()
+        first = first or next(iter(messages), ("", ""))
+        names, output = {_MESSAGE_COUNT: total, **dict(zip(_FIRST_MESSAGE, first))}, Output()
         self.before(names, Output() if earlier else output)
         keys = _loop_names(self.variable)
         for index, (role, content) in enumerate(messages, earlier):
@@ -84,11 +118,12 @@ def compile_template(
 ) -> CompiledTemplate:
     """Parse a template, fold what `constants` decide, and generate its closures. Raises `TemplateError`."""
     functions = _OPERATORS | {f"| {name}": function for name, function in {**_FILTERS, **(filters or {})}.items()}
+    functions |= {f". {name}": function for name, function in _METHODS.items()}
     known = {name: Node("constant", value) for name, value in (constants or {}).items()}
     settings = tuple(Node("set", name, (value,)) for name, value in known.items())
-    tree = _fold(parse(source), known, functions)
+    tree = _fold(parse(source), known | {name: Node("name", name) for name in _FIRST_MESSAGE}, functions)
     places = [place for place, statement in enumerate(tree.children) if statement.kind == "for"]
-    if len(places) != 1 or _count_loops(tree) != 1:
+    if len(places) != 1 or sum(node.kind == "for" for node in _walk(tree)) != 1:
         raise TemplateError("a template needs exactly one loop over the messages, outside any other block")
     (place,) = places
     loop = tree.children[place]
@@ -100,8 +135,10 @@ def _loop_names(variable: str) -> list[str]:
     return [f"{variable}.role", f"{variable}.content", *(f"loop.{field}" for field in _LOOP_FIELDS)]
 
 
-def _count_loops(node: Node) -> int:
-    return (node.kind == "for") + sum(map(_count_loops, node.children))
+def _walk(node: Node) -> Iterator[Node]:
+    yield node
+    for child in node.children:
+        yield from _walk(child)
 
 
 def _fold(node: Node, known: dict[str, Node], functions: Mapping[str, Callable]) -> Node:
@@ -112,21 +149,31 @@ def _fold(node: Node, known: dict[str, Node], functions: Mapping[str, Callable])
 
     match node:
         case Node("name", name):
-            if name not in known:
-                raise TemplateError(f"{name} is not among the names that the template may use: {sorted(known)}")
+            if known.get(name, _UNSURE) is _UNSURE:
+                usable = sorted(name for name, meaning in known.items() if meaning is not _UNSURE)
+                raise TemplateError(f"{name} is not among the names that the template may use: {usable}")
             return known[name]
+        case Node("defined", name):
+            if known.get(name) is _UNSURE:
+                raise TemplateError(f"{name} is set in only some branches; give it a value before them")
+            return Node("constant", name in known or name == "messages")
+        case Node("call", "| length", (Node("name", "messages"),)):
+            return Node("name", _MESSAGE_COUNT)
         case Node("call", name, arguments):
             if name not in functions:
-                raise TemplateError(f"there is no filter {name}")
+                raise TemplateError(f"there is no filter or method {name}")
             return _fold_call(node._replace(children=tuple(map(fold, arguments))), functions[name])
+        case Node("and" | "or", _, (left, right)):
+            if (left := fold(left)).kind == "constant":
+                return left if bool(left.value) == (node.kind == "or") else fold(right)
+            return node._replace(children=(left, fold(right)))
         case Node("choice" | "if", _, (test, then, otherwise)):
-            test, scopes = fold(test), (dict(known), dict(known))
+            if (test := fold(test)).kind == "constant":
+                return fold(then if test.value else otherwise)
+            scopes = (dict(known), dict(known))
             branches = (fold(then, scopes[0]), fold(otherwise, scopes[1]))
-            if test.kind == "constant":
-                known.update(scopes[not test.value])
-                return branches[not test.value]
-            for name in scopes[0].keys() & scopes[1].keys():
-                known[name] = scopes[0][name] if scopes[0][name] is scopes[1][name] else Node("name", name)
+            for name in scopes[0].keys() | scopes[1].keys():
+                known[name] = _after_branches(name, *(scope.get(name, _UNSURE) for scope in scopes))
             return node._replace(children=(test, *branches))
         case Node("set", name, (value,)):
             value = fold(value)
@@ -140,6 +187,13 @@ def _fold(node: Node, known: dict[str, Node], functions: Mapping[str, Callable])
     return node._replace(children=tuple(map(fold, node.children)))
 
 
+def _after_branches(name: str, one: Node, other: Node) -> Node:
+    """What a name stands for where two branches meet again."""
+    if one is _UNSURE or other is _UNSURE:
+        return _UNSURE
+    return one if one is other else Node("name", name)
+
+
 def _fold_call(call: Node, function: Callable) -> Node:
     if any(argument.kind != "constant" for argument in call.children):
         return call
@@ -174,11 +228,21 @@ def _value(node: Node, functions: Mapping[str, Callable]) -> Value:
             return operator.itemgetter(node.value)
         case "choice", [test, then, otherwise]:
             return lambda names: then(names) if test(names) else otherwise(names)
+        case "and", [left, right]:
+            return lambda names: left(names) and right(names)
+        case "or", [left, right]:
+            return lambda names: left(names) or right(names)
+        case "refusal", [reason]:
+            return lambda names: _refuse(reason(names))
         case _, operands:
             function = functions[node.value]
             return lambda names: function(*[operand(names) for operand in operands])
 
 
+def _refuse(reason: object) -> NoReturn:
+    raise RefusedConversationError(reason)
+
+
 def _statement(node: Node, functions: Mapping[str, Callable]) -> Statement:
     if node.kind in ("output", "set", "if"):
         value = _value(node.children[0], functions)

@@ -3,9 +3,10 @@
     {{ value }}   {# comment #}   {% set name = value %}   {% if %} {% elif %} {% else %} {% endif %}
     {% for message in messages %} {% endfor %}   {% generation %} {% endgeneration %}
 
-Values are strings, whole numbers, true and false, and names such as message.role or message['role']. They combine by
-`a if b else c`, `or`, `and`, `not`, comparisons, `in`, `+`, `-`, `~`, `%` and `| filter`. A minus sign just inside a
-tag strips the white space on that side of it.
+Values are strings, whole numbers, true and false, lists, and names such as message.role or messages[0]['role']. They
+combine by `a if b else c`, `or`, `and`, `not`, comparisons, `in`, `not in`, `is defined`, `+`, `-`, `~`, `%`,
+`| filter` and `.method()`. `raise_exception(reason)` refuses a conversation. A minus sign just inside a tag strips the
+white space on that side of it.
 """
 
 import ast
@@ -27,7 +28,8 @@ class TemplateError(ValueError):
 class Node(NamedTuple):
     """A node of the syntax tree.
 
-    Values are a "constant", a "name", a "call" of an operator or filter, and a "choice" of (test, then, otherwise).
+    Values are a "constant", a "name", whether a name is "defined", a "call" of an operator, filter or method,
+    "and" and "or" of (left, right), a "choice" of (test, then, otherwise), and a "refusal" with its reason.
     Statements are a "block", "output", "if" (test, then, otherwise), "set" and "for" of a name, and "generation".
     """
 
@@ -49,12 +51,15 @@ class _Tag:
         self._shown = " ".join(tokens)
         self._tokens = deque(tokens)
 
-    def peek(self) -> str:
-        return self._tokens[0] if self._tokens else ""
+    def peek(self, ahead: int = 0) -> str:
+        return self._tokens[ahead] if ahead < len(self._tokens) else ""
 
     def accept(self, *wanted: str) -> str | None:
         return self._tokens.popleft() if self._tokens and self._tokens[0] in wanted else None
 
+    def _accept_both(self, first: str, second: str) -> str | None:
+        return f"{self.accept(first)} {self.accept(second)}" if (self.peek(), self.peek(1)) == (first, second) else None
+
     def expect(self, *wanted: str) -> None:
         for token in wanted:
             if not self.accept(token):
@@ -87,30 +92,56 @@ class _Tag:
 
     def _operation(self, level: int) -> Node:
         if level == len(_PRECEDENCE):
-            value = self._operand()
-            while self.accept("|"):
-                value = Node("call", f"| {self.name()}", (value,))
-            return value
+            return self._with_suffixes(self._operand())
         if _PRECEDENCE[level] == ("not",):
             return Node("call", "not", (self._operation(level),)) if self.accept("not") else self._operation(level + 1)
         left = self._operation(level + 1)
-        while operator := self.accept(*_PRECEDENCE[level]):
-            right = self._operation(level + 1)
-            short_circuit = {"or": (left, left, right), "and": (left, right, left)}.get(operator)
-            left = Node("choice", None, short_circuit) if short_circuit else Node("call", operator, (left, right))
+        while operator := self._operator(_PRECEDENCE[level]):
+            sides = (left, self._operation(level + 1))
+            left = Node(operator, None, sides) if operator in ("or", "and") else Node("call", operator, sides)
         return left
 
+    def _operator(self, wanted: tuple[str, ...]) -> str | None:
+        return self.accept(*wanted) or (self._accept_both("not", "in") if "in" in wanted else None)
+
+    def _with_suffixes(self, value: Node) -> Node:
+        if value.kind == "name" and self.accept("is"):
+            is_negated, test = self.accept("not"), Node("defined", value.value)
+            self.expect("defined")
+            return Node("call", "not", (test,)) if is_negated else test
+        while self.peek() == "|" or self._is_at_method():
+            function = f"{self.accept('|', '.')} {self.name()}"
+            value = Node("call", function, (value, *(self._values(")") if self.accept("(") else ())))
+        return value
+
+    def _is_at_method(self) -> bool:
+        return self.peek() == "." and self.peek(2) == "("
+
+    def _values(self, closing: str) -> tuple[Node, ...]:
+        values = []
+        while not self.accept(closing):
+            values.append(self._value())
+            if self.peek() != closing:
+                self.expect(",")
+        return tuple(values)
+
     def _operand(self) -> Node:
         if self.accept("("):
             value = self._value()
             self.expect(")")
             return value
+        if self.accept("["):
+            return Node("call", "list", self._values("]"))
+        if self._accept_both("raise_exception", "("):
+            reason = self._value()
+            self.expect(")")
+            return Node("refusal", None, (reason,))
         if truth := self.accept("true", "false", "True", "False"):
             return Node("constant", truth.lower() == "true")
         if not self.peek().isidentifier():
             return Node("constant", self._literal())
         name = self.name()
-        while opening := self.accept(".", "["):
+        while not self._is_at_method() and (opening := self.accept(".", "[")):
             name += f".{self.name() if opening == '.' else self._literal()}"
             if opening == "[":
                 self.expect("]")
