@@ -70,7 +70,7 @@ def test_every_kind_of_second_writer_is_refused_and_changes_nothing(spark, wareh
         lambda: maintenance.compact(second),
         lambda: second.append(staged),
         lambda: second.subscribe("reader"),
-        lambda: DailyTripCounts().follow(other, other),
+        lambda: DailyTripCounts().follow(other, Warehouse.temporary(spark)),
     ]
     with first.writing():
         before = contents(warehouse)
