@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, records, rows, trip, trip_table, trips_frame
 from tests.test_trip_table import Stopped, failing_table
-from tripflow import filesystem
+from tripflow import cli, filesystem
 from tripflow.audits.intake import IntakeLog
 from tripflow.plans import jobs, maintenance
 from tripflow.plans.retention import expire_history, reader_backlogs, release_reader
@@ -94,6 +94,18 @@ def test_a_released_reader_holds_nothing_back_and_starts_afresh(spark, warehouse
     assert counted() == [(4,)] and [backlog.changes for backlog in reader_backlogs(warehouse)] == [0]
 
 
+def test_the_readers_command_lists_and_releases(spark, warehouse, monkeypatch, capsys):
+    def listed(*options: str) -> list[str]:
+        cli.main(["readers", "--warehouse", warehouse.root, *options])
+        return capsys.readouterr().out.splitlines()[1:]
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    warehouse.ensure_trip_table().subscribe("slow")
+    assert listed() == ["slow\t1\t0\t0"] and listed("--release", "slow") == []
+    with pytest.raises(SystemExit, match="keeps no changes"):
+        listed("--release", "slow")
+
+
 @pytest.mark.parametrize(("renames", "stored"), [(0, 0), (1, 1)])
 def test_a_draft_goes_only_after_its_change_has_been_completed_or_given_up(spark, warehouse, renames, stored):
     with pytest.raises(Stopped):
