@@ -160,9 +160,24 @@ def test_redaction_leaves_nothing_to_find(spark):
 
 def test_the_report_digests_the_patterns_and_lists_everything(spark, tmp_path):
     documents(spark, [(1, f"token={HEX} pwd='{VALUE}'"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:6:38,hex:6:38"
+    base = "assign:0:38,hex:6:38"
     expected = [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},literal:44:54"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
     assert_same_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
+
+
+def test_the_report_spans_whole_matches_and_orders_them_by_their_start(spark, tmp_path):
+    cases = [
+        ('😀\0 "Api_Key" : "abcd1234"', (1, 0, 0), "assign:4:24"),
+        ("my_token=AKIA123456789012", (1, 1, 0), "assign:3:25,access:9:25"),
+        (f"{HEX}apikey={HEX}", (1, 0, 2), "hex:0:33,assign:32:71,hex:39:71"),
+        ("token=short\r\nPASSWD:abcdefgh secret=abcdefgh", (2, 0, 0), "assign:13:28,assign:29:44"),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (number, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for number, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_same_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
