@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.time import midnight
 from tripflow.operators.merge import new_rides, newest_versions, ride_ids
-from tripflow.operators.skew import heavy_keys, skew_join
+from tripflow.operators.sieve import sift
+from tripflow.operators.skew import skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 from tripflow.scratch import Scratch
 from tripflow.sources.change_feed import signed
@@ -29,16 +30,19 @@ def upsert_corrections(table: TripTable, staged: DataFrame) -> None:
     """Let each ride's newest delivery replace its stored rows, also when that moves it to another day.
 
     Staged rows without an id match nothing and are left out, so applying the same rows twice changes nothing.
+    Of the table, only the ids and the rows that may be outdated are shuffled. The rest of their days is copied.
     """
     with table.writing(), Scratch(table.spark) as scratch:
         newest = scratch.keep(newest_versions(staged, "load_month"))
-        corrected = ride_ids(newest)
-        outdated = skew_join(table.stored().select("ride_id", DAY), corrected, ["ride_id"], "left_semi")
+        stored_ids = table.stored().select("ride_id", DAY)
+        outdated = scratch.keep(skew_join(stored_ids, ride_ids(newest), ["ride_id"], "left_semi").distinct())
         days = days_of(outdated, F.col(DAY))
-        touched = project_trips(table.stored().where(table.on_dates(days)))
-        heavy = heavy_keys(touched, ["ride_id"])
-        kept, replaced = (skew_join(touched, corrected, ["ride_id"], how, heavy) for how in ("left_anti", "left_semi"))
-        table.replace_days(kept.unionByName(newest), days, difference=signed(newest, replaced))
+        touched, id_hash = project_trips(table.stored().where(table.on_dates(days))), F.xxhash64("ride_id")
+        candidates, unchanged = sift(touched, [id_hash], outdated.select(id_hash.alias("hash")), scratch)
+        marks = ride_ids(outdated).withColumn("is_outdated", F.lit(True))
+        judged = scratch.keep(skew_join(candidates, marks, ["ride_id"], "left"))
+        kept, replaced = project_trips(judged.where(F.col("is_outdated").isNull())), judged.where("is_outdated")
+        table.replace_days(kept.unionByName(newest), days, difference=signed(newest, replaced), staying=unchanged)
 
 
 def reload_month(table: TripTable, staged: DataFrame, month: str) -> None:

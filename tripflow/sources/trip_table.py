@@ -117,15 +117,23 @@ class TripTable(DatedTable):
         return written.get["rows"]
 
     def replace_days(
-        self, trips: DataFrame, days: Iterable[Day], drops_ids: bool = False, difference: DataFrame | None = None
+        self,
+        trips: DataFrame,
+        days: Iterable[Day],
+        drops_ids: bool = False,
+        difference: DataFrame | None = None,
+        staying: DataFrame | None = None,
     ) -> int:
         """Empty some days and add trips, as one change, and return their number. They may read this table.
 
         If an id may leave the table that way, say so: the index is then retired, to be built again when needed.
         Readers are told that all old rows went and all new ones came. If most are the same, pass the `signed` rows
         that make the `difference`.
+
+        Rows that come straight from this table's files are grouped by day already. Passed as `staying`, they are
+        written without a shuffle, and the other trips get files beside theirs, as in an append.
         """
-        rows, written = _laid_out(trips)
+        rows, written = _laid_out(trips, staying=staying)
         days = set(days)
 
         def changed(draft: str) -> DataFrame:
@@ -151,9 +159,11 @@ class TripTable(DatedTable):
         return ()
 
 
-def _laid_out(trips: DataFrame, *outer: str) -> tuple[DataFrame, Observation]:
-    written = Observation()
-    spread = spread_over_tasks(trips.select(*TRIP_COLUMNS, *outer, utc_date("started_at").alias(DAY)), *outer, DAY)
+def _laid_out(trips: DataFrame, *outer: str, staying: DataFrame | None = None) -> tuple[DataFrame, Observation]:
+    written, columns = Observation(), [*TRIP_COLUMNS, *outer, utc_date("started_at").alias(DAY)]
+    spread = spread_over_tasks(trips.select(*columns), *outer, DAY)
+    if staying is not None:
+        spread = spread.unionByName(staying.select(*columns))
     return cluster_by_station(spread.observe(written, F.count("*").alias("rows")), *outer), written
 
 
