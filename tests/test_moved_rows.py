@@ -7,6 +7,8 @@ import pytest
 
 from tests.support import assert_same_rows, trip, trips_frame
 from tests.test_trip_table import data_files
+from tripflow.models.definitions import DAILY_TRIPS
+from tripflow.models.stored import update_models
 from tripflow.operators import sieve
 from tripflow.plans import maintenance
 from tripflow.sources import trip_table
@@ -70,3 +72,15 @@ def test_rides_that_a_full_filter_lets_through_are_not_replaced(spark, warehouse
     assert_same_rows(table.scan(), [*corrections, *others])
     signs = [*({**row, "sign": 1} for row in corrections), *({**row, "sign": -1} for row in [*RIDES[:40], RIDES[0]])]
     assert_same_rows(warehouse.change_feed.read(after=0)[0], signs)
+
+
+def test_the_models_follow_a_correction_of_every_day_that_shuffles_only_its_own_rides(spark, warehouse, moved):
+    table = warehouse.ensure_trip_table()
+    table.append(trips_frame(spark, RIDES))
+    update_models(warehouse)
+    moved.clear()
+    maintenance.upsert_corrections(table, staged(spark, [trip(name, "2021-03-03 08:00") for name in ("r0", "r1")]))
+
+    assert moved == {"joined": 2, "spread": 2}
+    days = update_models(warehouse.reopened()).read()[DAILY_TRIPS].select("TripsCount")
+    assert_same_rows(days, [(199,), (199,), (2,)], ordered=True)
