@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import has_position
 from tripflow.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, duration_micros
+from tripflow.operators.sieve import sift
 from tripflow.operators.skew import skew_join
-from tripflow.schema import TRIP_COLUMNS
+from tripflow.schema import RIDE_DETAILS, TRIP_COLUMNS, project_trips
 from tripflow.scratch import Scratch
 from tripflow.sources.trip_table import TripTable
 from tripflow.sources.warehouse import Warehouse
@@ -21,15 +22,28 @@ def clean_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     A faulty row gets its first fault. Of the sound rows of one id, the first in column order stays and the others
     are a repeated_id. Of those that then differ only in their id, the smallest stays and the others are a
     repeated_ride.
+
+    `trips` is read several times instead of being copied. A sound row that shares neither its id nor its ride with
+    another is shuffled only once, to its day.
     """
     table = TripTable(warehouse.spark, warehouse.table_name(CLEAN_TABLE), warehouse.path("derived", CLEAN_TABLE))
     with table.writing(), Scratch(warehouse.spark) as scratch:
-        judged = scratch.keep(_with_reasons(trips, scratch))
-        table.replace_days(judged.where(F.col("reason").isNull()), table.dates(), drops_ids=True)
+        candidates, single = _sift_repeats(project_trips(trips).where(_fault().isNull()), scratch)
+        faulty = project_trips(trips).where(_fault().isNotNull())
+        judged = scratch.keep(_with_reasons(candidates.unionByName(faulty), scratch))
+        clean = single.unionByName(project_trips(judged.where(F.col("reason").isNull())))
+        table.replace_days(clean, table.dates(), drops_ids=True)
         quarantine = warehouse.replace_table(QUARANTINE_TABLE, judged.where(F.col("reason").isNotNull()))
     return table.scan().unionByName(quarantine, allowMissingColumns=True)
 
 
+def _sift_repeats(sound: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id or ride may occur again, and those that surely stand alone. Only hashes are counted."""
+    hashes = [F.xxhash64("ride_id"), F.xxhash64(*RIDE_DETAILS)]
+    counts = sound.select(F.explode(F.array(*hashes)).alias("hash")).groupBy("hash").count()
+    return sift(sound, hashes, counts.where(F.col("count") > 1).select("hash"), scratch)
+
+
 def _with_reasons(trips: DataFrame, scratch: Scratch) -> DataFrame:
     """The repeats are found by a minimum per key, which folds a flood of one id or one ride before the shuffle."""
     ride = F.struct(*(name for name in TRIP_COLUMNS if name != "ride_id"))
