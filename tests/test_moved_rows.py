@@ -4,15 +4,17 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, trip, trips_frame
 from tests.test_trip_table import data_files
 from tripflow.models.definitions import DAILY_TRIPS
 from tripflow.models.stored import update_models
-from tripflow.operators import sieve
+from tripflow.operators import merge, sieve
 from tripflow.plans import maintenance
 from tripflow.sources import trip_table
 from tripflow.sources.trip_table import STATION_ORDER
+from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming.followers import StationBusySpells
 
 STATION = {"start_station_name": "A", "end_station_id": "0"}
@@ -84,3 +86,35 @@ def test_the_models_follow_a_correction_of_every_day_that_shuffles_only_its_own_
     assert moved == {"joined": 2, "spread": 2}
     days = update_models(warehouse.reopened()).read()[DAILY_TRIPS].select("TripsCount")
     assert_same_rows(days, [(199,), (199,), (2,)], ordered=True)
+
+
+@pytest.mark.parametrize(("words", "compared"), [(sieve.FILTER_WORDS, range(120, 121)), (1, range(200, 480))])
+def test_only_staged_rides_whose_id_may_come_again_are_compared(spark, monkeypatch, words, compared):
+    def counted(rows, *others):
+        joined.append(rows.count())
+        return skew_join(rows, *others)
+
+    joined, skew_join = [], merge.skew_join
+    monkeypatch.setattr(merge, "skew_join", counted)
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    rivals = [{**row, "member_casual": kind} for row in RIDES[:20] for kind in ("member", "casual")]
+    first = [{**row, "load_month": "2021-03"} for row in [*RIDES, *RIDES[20:40], trip(None)]]
+    second = [{**row, "load_month": "2021-04"} for row in [*rivals, *rivals[::2], trip(None)]]
+    deliveries = trips_frame(spark, [*first, *second, trip("undated", load_month=None)])
+
+    assert_same_rows(merge.newest_versions(deliveries, "load_month"), [*rivals, *RIDES[20:]])
+    assert sum(joined) in compared
+
+
+def test_a_write_shares_large_input_among_more_tasks_than_there_are_cores(spark, tmp_path):
+    trips_frame(spark, RIDES).repartition(6).write.parquet(folder := str(tmp_path / "trips"))
+    # This session plans as if there were one core and each file held 20 MB.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.openCostInBytes", "20m")
+    table = Warehouse.temporary(session).ensure_trip_table()
+    table.append(session.read.parquet(folder).withColumn("member_casual", F.spark_partition_id().cast("string")))
+
+    assert_same_rows(table.scan().select("member_casual").distinct(), [("0",), ("1",), ("2",)])
+    assert_same_rows(table.scan().drop("member_casual"), RIDES)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None

@@ -17,6 +17,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.sieve import sift
 from tripflow.operators.skew import heavy_among_counted, skew_join
 from tripflow.schema import TRIP_COLUMNS, project_trips
 from tripflow.scratch import Scratch
@@ -126,11 +127,19 @@ def new_rides_in_order(
     return marked.where(F.col("ride_id").isNull() | (F.col(order) == F.col("_first"))).drop("_first").distinct()
 
 
-def newest_versions(deliveries: DataFrame, order: str) -> DataFrame:
-    """For each non-null ride id, the distinct rows of its last delivery."""
-    rows = deliveries.where(F.col("ride_id").isNotNull()).select(*TRIP_COLUMNS, order)
-    last = rows.groupBy("ride_id").agg(F.max(order).alias("_last"))
-    return distinct_trips(skew_join(rows, last, ["ride_id"]).where(F.col(order) >= F.col("_last")))
+def newest_versions(deliveries: DataFrame, order: str, scratch: Scratch | None = None) -> DataFrame:
+    """For each non-null ride id, the distinct rows of its last delivery.
+
+    A row whose id comes once is its own newest version. So hashes of the ids are counted first, and only the rows
+    whose id may come again are shuffled and compared.
+    """
+    rows = deliveries.where(F.col("ride_id").isNotNull() & F.col(order).isNotNull()).select(*TRIP_COLUMNS, order)
+    id_hash = F.xxhash64("ride_id")
+    repeated = rows.groupBy(id_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
+    candidates, single = sift(rows, [id_hash], repeated, scratch or Scratch(deliveries.sparkSession))
+    last = candidates.groupBy("ride_id").agg(F.max(order).alias("_last"))
+    newest = skew_join(candidates, last, ["ride_id"]).where(F.col(order) >= F.col("_last"))
+    return distinct_trips(newest).unionByName(project_trips(single))
 
 
 def without_equal_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:

@@ -33,7 +33,7 @@ def upsert_corrections(table: TripTable, staged: DataFrame) -> None:
     Of the table, only the ids and the rows that may be outdated are shuffled. The rest of their days is copied.
     """
     with table.writing(), Scratch(table.spark) as scratch:
-        newest = scratch.keep(newest_versions(staged, "load_month"))
+        newest = scratch.keep(newest_versions(staged, "load_month", scratch))
         stored_ids = table.stored().select("ride_id", DAY)
         outdated = scratch.keep(skew_join(stored_ids, ride_ids(newest), ["ride_id"], "left_semi").distinct())
         days = days_of(outdated, F.col(DAY))

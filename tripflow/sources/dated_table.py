@@ -20,6 +20,8 @@ Day = date | str | None
 _DATE_BUCKETS = 1_024
 # A writing task takes this much shuffled data per core of the cluster, within bounds.
 _TASK_MB_PER_CORE, _LEAST_TASK_MB, _MOST_TASK_MB = 2, 16, 256
+# A task that reads files for a write holds its rows to sort or shuffle them, at about seven times their stored size.
+_READ_TASK_MB = 32
 
 
 def parse_day(text: str | None) -> Day:
@@ -52,12 +54,14 @@ def write_partitions(rows: DataFrame, path: str, *partition_columns: str) -> Non
 
     A large cluster wants large files. On a few cores it matters more that a busy day is shared between them,
     and that even a small write uses them all, because opening a file costs more than a few kilobytes of rows.
+    Files are read in small shares, so that a larger input makes more tasks and not ones that spill.
     """
     spark = rows.sparkSession
     task_mb = min(max(_TASK_MB_PER_CORE * spark.sparkContext.defaultParallelism, _LEAST_TASK_MB), _MOST_TASK_MB)
     sizes = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{task_mb}m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        "spark.sql.files.maxPartitionBytes": f"{_READ_TASK_MB}m",
     }
     with default_settings(spark, {**WRITE_SETTINGS, **sizes}):
         rows.write.partitionBy(*partition_columns).parquet(path)
